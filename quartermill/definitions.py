@@ -40,6 +40,11 @@ def self_contained(text: str) -> str:
     return _USES.sub("", f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text)
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a file ``NAME.sql``."""
+    return name in _files()
+
+
 def definition(name: str, period: Period = CURRENT_PERIOD) -> str:
     """One statement over the input tables that returns what the job ``name`` returns for ``period``."""
     literals = {f"'{default}'": f"'{wanted}'" for default, wanted in zip(astuple(CURRENT_PERIOD), astuple(period))}

@@ -68,11 +68,11 @@ def contains_pattern(text: ColumnOrName, pattern: str) -> Column:
 
 def rewrite_aliases(text: ColumnOrName, rules: AliasRules) -> Column:
     """Replace the whole value wherever a rule's pattern matches. Each rule sees the result of the one before."""
-    rewritten = as_column(text)
+    rewritten = text = as_column(text)
     for pattern, canonical in rules:
         literal = re.sub(r"[\\$]", r"\\\g<0>", canonical)
         rewritten = F.regexp_replace(rewritten, rf"\A(?s:.*?)(?:{pattern})(?s:.*)", literal)
-    return rewritten
+    return F.when(contains_pattern(text, "|".join(f"(?:{pattern})" for pattern, _ in rules)), rewritten).otherwise(text)
 
 
 def classify(text: ColumnOrName, pattern: str, matched: str, otherwise: str, on_null: str | None = None) -> Column:

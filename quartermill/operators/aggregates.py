@@ -7,22 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from quartermill.functions import quoted
 from quartermill.functions.lists import join_list, restore_null, split_list
+from quartermill.operators.skew import HotKeys, salted_join
 
 LIST_PIECE_POSITIONS = 16_384
 
 
 def known_groups(df: DataFrame, *by: str) -> GroupedData:
     """Group the rows whose key is known; rows with a null key belong to no group."""
-    for name in by:
-        df = df.where(F.col(name).isNotNull())
-    return df.groupBy(*by)
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in by)).groupBy(*by)
 
 
 def first_values(columns: Sequence[str], order: Sequence[str]) -> list[Column]:
     """Aggregates: each column's own first non-null value in ``order``, so one result may mix several rows."""
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return [F.min_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in columns]
+    position = f"({', '.join(map(quoted, order))})"
+    return [F.expr(f"min_by({name}, if({name} IS NULL, NULL, {position})) AS {name}") for name in map(quoted, columns)]
 
 
 def ordered_concat(
@@ -30,28 +30,33 @@ def ordered_concat(
     key: str,
     order: Sequence[str],
     columns: Sequence[str],
+    hot: HotKeys,
     piece_positions: int = LIST_PIECE_POSITIONS,
 ) -> DataFrame:
     """One row per key, with each column's values as a delimited list in ``order``.
 
     Repeats and nulls keep their place, so the lists of a row line up; a list of one missing item is
-    null. ``order[0]`` must be a row position. Rows are sorted and written out in pieces of at most
-    ``piece_positions`` positions, spread over the cluster; only a key's finished pieces, which are
-    its output, meet in one task.
+    null. ``order[0]`` must be a row position. If there are ``hot`` keys, rows are first sorted and
+    written out in pieces of at most ``piece_positions`` positions, spread over the cluster; only a
+    key's finished pieces, which are its output, then meet in one task.
     """
 
     def concatenate(rows: DataFrame, by: Sequence[str], sort: Sequence[str]) -> DataFrame:
         gathered = known_groups(rows, *by).agg(F.sort_array(F.collect_list(F.struct(*sort, *columns))).alias("_items"))
         return gathered.select(*by, *[join_list(f"_items.{name}").alias(name) for name in columns])
 
-    pieces = concatenate(df.withColumn("_piece", F.floor(F.col(order[0]) / piece_positions)), [key, "_piece"], order)
-    return concatenate(pieces, [key], ["_piece"]).select(key, *[restore_null(name).alias(name) for name in columns])
+    if hot:
+        pieces = df.withColumn("_piece", F.floor(F.col(order[0]) / piece_positions))
+        df, order = concatenate(pieces, [key, "_piece"], order), ["_piece"]
+    return concatenate(df, [key], order).select(key, *[restore_null(name).alias(name) for name in columns])
 
 
-def collapse(df: DataFrame, key: str, order: Sequence[str], first: Sequence[str], lists: Sequence[str]) -> DataFrame:
+def collapse(
+    df: DataFrame, key: str, order: Sequence[str], first: Sequence[str], lists: Sequence[str], hot: HotKeys
+) -> DataFrame:
     """One row per key, with the :func:`first_values` of some columns and the :func:`ordered_concat` of others."""
     heads = known_groups(df, key).agg(*first_values(first, order))
-    return heads.join(ordered_concat(df, key, order, lists), key)
+    return heads.join(ordered_concat(df, key, order, lists, hot), key)
 
 
 def explode_lists(df: DataFrame, lists: Sequence[str]) -> DataFrame:
@@ -75,9 +80,10 @@ def explode_lists(df: DataFrame, lists: Sequence[str]) -> DataFrame:
     )
 
 
-def attach_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
+def attach_group_size(df: DataFrame, key: str, name: str, hot: HotKeys) -> DataFrame:
     """Put on each row the number of rows with its key; null for a null key.
 
     Counting and joining back, unlike a window, never brings a hot key's rows to one task.
     """
-    return df.join(known_groups(df, key).agg(F.count("*").alias(name)), key, "left").select(*df.columns, name)
+    sizes = known_groups(df, key).agg(F.count("*").alias(name))
+    return salted_join(df, sizes, key, hot, "left").select(*df.columns, name)

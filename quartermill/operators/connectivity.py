@@ -7,15 +7,18 @@ none is capped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, count
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.joins import without_match
 from quartermill.operators.merging import union_all
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.session import send_code_with_tasks
 from quartermill.storage import stage, stage_counting
 
@@ -58,57 +61,70 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    followed = df.join(leaders.toDF(column, "_leader"), column, "left")
-    return followed.withColumn(column, F.coalesce("_leader", column)).select(df.columns)
+def _follow(table: DataFrame, columns: Sequence[str], leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns of a stored table by their leaders, where they have one."""
+    followed = table
+    for column in columns:
+        followed = salted_join(followed, leaders.toDF(column, "_leader"), column, HotKeys.of(table, column), "left")
+        followed = followed.withColumn(column, F.coalesce("_leader", column)).select(table.columns)
+    return followed
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of the edges ``a``-``b``, a ``leader`` shared by exactly the nodes connected to it."""
+    edges, edge_count = stage_counting(edges.where("a != b").distinct(), "edges")
+    if not edge_count:
+        return edges.toDF("node", "leader")
+    contractions = []
+    while edge_count:
+        contractions.append(stage(_leaders(edges, seed=len(contractions)), "leaders"))
+        between = _follow(edges, ["a", "b"], contractions[-1]).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, edge_count = stage_counting(between.where("a != b").distinct(), "edges")
+    return reduce(lambda later, earlier: _follow(earlier, ["leader"], later), reversed(contractions))
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
-    """Each text ``member`` with the lowest member (``group_id``) and the ``group_size`` of its connected group.
+    """Each text ``member`` with its connected group's lowest member (``group_id``), ``group_size`` and ``key_count``.
 
     The graph is contracted onto leaders until no edge is left. Each contraction removes a constant
     share of the nodes in expectation (Bögeholz et al. 2020), so the iterations grow with the logarithm
     of the graph's size, not with the length of its chains.
     """
-    hubs = memberships.groupBy("key").agg(F.min("member").alias("a"))
-    spokes = memberships.join(hubs, "key").selectExpr("a", "member AS b")
-    edges, edge_count = stage_counting(spokes.where("a != b").distinct(), "edges")
-    contractions = []
-    while edge_count:
-        leaders = stage(_leaders(edges, seed=len(contractions)), "leaders")
-        contractions.append(leaders)
-        between = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
-        edges, edge_count = stage_counting(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-
-    labelled = memberships.select("member").distinct().withColumn("leader", F.col("member"))
-    if contractions:
-        final = contractions.pop()
-        for leaders in reversed(contractions):
-            final = _follow(leaders, "leader", final)
-        labelled = _follow(labelled, "leader", final)
-    labelled = stage(labelled, "groups")
-    groups = labelled.groupBy("leader").agg(F.min("member").alias("group_id"), F.count("*").alias("group_size"))
-    return labelled.join(groups, "leader").drop("leader")
+    hubs = memberships.groupBy("key").agg(F.min("member").alias("hub"))
+    spokes = salted_join(memberships, hubs, "key", HotKeys.of(memberships, "key"))
+    leaders = _contract(spokes.selectExpr("hub AS a", "member AS b"))
+    labelled = stage(
+        memberships.selectExpr("member", "0 AS keys")
+        .union(hubs.selectExpr("hub", "1"))
+        .groupBy("member")
+        .agg(F.sum("keys").alias("keys"))
+        .join(leaders.toDF("member", "leader"), "member", "left")
+        .selectExpr("member", "keys", "coalesce(leader, member) AS leader"),
+        "groups",
+    )
+    groups = labelled.groupBy("leader").agg(
+        F.min("member").alias("group_id"), F.count("*").alias("group_size"), F.sum("keys").alias("key_count")
+    )
+    return salted_join(labelled, groups, "leader", HotKeys.of(labelled, "leader")).drop("leader", "keys")
 
 
 def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``member`` that the ``origins`` reach, with its fewest ``hops`` and the lowest neighbour (``via``) a hop nearer.
+    """Each ``member`` that the ``origins`` reach, its fewest ``hops``, and its lowest neighbour a hop nearer (``via``).
 
     A breadth-first search with one staged level per hop. A level's neighbours lie in that level, the
     one before or the next, so only two levels are ever checked for members already seen.
     """
-    start = origins.selectExpr("member", "0 AS hops", "string(NULL) AS via")
-    levels = [stage(start, "level")]
-    for hops in count(1):
-        entered = memberships.join(levels[-1], "member", "semi").groupBy("key").agg(F.min("member").alias("via"))
+    hot_members, hot_keys = HotKeys.of(memberships, "member"), HotKeys.of(memberships, "key")
+    levels = [stage(origins.selectExpr("member", "0 AS hops", "string(NULL) AS via"), "level")]
+    while True:
+        frontier = salted_join(memberships, levels[-1], "member", hot_members, "semi")
+        entered = frontier.groupBy("key").agg(F.min("member").alias("via"))
         reached = (
-            memberships.join(entered, "key")
+            salted_join(memberships, entered, "key", hot_keys)
             .groupBy("member")
-            .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
-            .join(union_all(levels[-2:]), "member", "anti")
+            .agg(F.lit(len(levels)).alias("hops"), F.min("via").alias("via"))
         )
-        level, size = stage_counting(reached, "level")
+        level, size = stage_counting(without_match(reached, union_all(levels[-2:]), ["member"]), "level")
         if not size:
             return union_all(levels)
         levels.append(level)

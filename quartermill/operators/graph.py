@@ -1,8 +1,8 @@
 """Iterative measures of an undirected, weighted graph.
 
 A graph is a table of ``node``, ``neighbour`` and ``weight`` that holds each edge in both directions.
-Each iteration is a join and an aggregation that is combined on the map side, so a hub's edges never
-meet in one task. Results are staged in shared storage between iterations.
+Each iteration is a salted join and an aggregation that is combined on the map side, so a hub's edges
+never meet in one task. Pass a stored graph; results are staged between iterations.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.storage import stage, stage_counting
 
 # PageRank iterations planned as one query share a single shuffle of the edges.
@@ -31,12 +32,14 @@ def page_rank(graph: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """Each node's ``node_weight`` and weighted PageRank ``score``, starting from equal scores that add up to 1."""
     nodes, node_count = stage_counting(node_weights(graph), "nodes")
     even_share = 1 / max(node_count, 1)
-    shares = stage(graph.join(nodes, "node").selectExpr("node", "neighbour", "weight / node_weight AS share"), "shares")
+    hubs = HotKeys.of(graph, "node")
+    weighed = salted_join(graph, nodes, "node", hubs)
+    shares = stage(weighed.selectExpr("node", "neighbour", "weight / node_weight AS share"), "shares")
     receiver = F.col("neighbour").alias("node")
     received = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = shares.join(scores, "node").groupBy(receiver).agg(received)
+        scores = salted_join(shares, scores, "node", hubs).groupBy(receiver).agg(received)
         if iteration % ITERATIONS_PER_STAGE == 0:
             scores = stage(scores, "scores")
     return nodes.join(scores, "node").select("node", "node_weight", "score")
@@ -44,10 +47,11 @@ def page_rank(graph: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 def k_core(graph: DataFrame, min_degree: int) -> DataFrame:
     """The largest part of the graph in which every node has ``min_degree`` edges, by peeling until nothing changes."""
-    edge_count = graph.count()
+    edge_count, hubs = graph.count(), HotKeys.of(graph, "node")
     while edge_count:
         strong = node_weights(graph).where(F.col("degree") >= min_degree).select("node")
-        kept = graph.join(strong, "node", "semi").join(strong.toDF("neighbour"), "neighbour", "semi")
+        kept = salted_join(graph, strong, "node", hubs, "semi")
+        kept = salted_join(kept, strong.toDF("neighbour"), "neighbour", hubs, "semi")
         graph, kept_count = stage_counting(kept, "core")
         if kept_count == edge_count:
             break
@@ -57,21 +61,20 @@ def k_core(graph: DataFrame, min_degree: int) -> DataFrame:
 
 def merge_nodes(graph: DataFrame, communities: DataFrame) -> DataFrame:
     """The graph between the ``community`` values of the nodes. Edges within one become a loop."""
-    labels = communities.select("node", "community")
+    labels, hubs = communities.select("node", "community"), HotKeys.of(graph, "node")
     return (
-        graph.join(labels, "node")
-        .join(labels.toDF("neighbour", "other"), "neighbour")
+        salted_join(salted_join(graph, labels, "node", hubs), labels.toDF("neighbour", "other"), "neighbour", hubs)
         .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
         .agg(F.sum("weight").alias("weight"))
     )
 
 
 def best_communities(graph: DataFrame, members: DataFrame, total_weight: int) -> DataFrame:
-    """Add to ``members`` (``node``, ``node_weight``, ``community``) where each would add most modularity, as ``best``."""
+    """Add to ``members`` (``node``, ``node_weight``, ``community``) the ``best`` community for modularity."""
     volumes = members.groupBy(F.col("community").alias("choice")).agg(F.sum("node_weight").alias("volume"))
+    choices = members.selectExpr("node AS neighbour", "community AS choice")
     ties = (
-        graph.where("node != neighbour")
-        .join(members.selectExpr("node AS neighbour", "community AS choice"), "neighbour")
+        salted_join(graph.where("node != neighbour"), choices, "neighbour", HotKeys.of(graph, "neighbour"))
         .select("node", "choice", "weight")
         .union(members.selectExpr("node", "community", "0L"))
         .groupBy("node", "choice")
@@ -79,7 +82,7 @@ def best_communities(graph: DataFrame, members: DataFrame, total_weight: int) ->
     )
     gain = f"tie - node_weight / {total_weight}D * (volume - if(choice = community, node_weight, 0))"
     return (
-        ties.join(volumes, "choice")
+        salted_join(ties, volumes, "choice", HotKeys.of(members, "community"))
         .join(members, "node")
         .groupBy("node", "node_weight", "community")
         .agg(F.expr(f"max_by(choice, struct({gain}, choice = community, choice)) AS best"))

@@ -1,8 +1,4 @@
-"""Equi-joins for enriching facts.
-
-None carries a broadcast hint. Spark broadcasts a side only after measuring it; otherwise it shuffles
-both, and adaptive execution splits the partitions of hot keys on the fact side.
-"""
+"""Equi-joins for enriching facts. Spark broadcasts a side only if it finds it small, and otherwise shuffles both."""
 
 from __future__ import annotations
 
@@ -12,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartermill.functions import quoted
 from quartermill.operators.layout import rename_columns
+from quartermill.operators.skew import SALT, HotKeys
 
 
 def lookup(
@@ -23,22 +21,35 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     role: str | None = None,
+    hot: HotKeys = HotKeys(),
 ) -> DataFrame:
     """Attach to each row of ``df`` every matching row of ``dimension``.
 
     ``on`` lists shared key names, or maps keys of ``df`` to those of the dimension; a dimension key
     with a name of its own is kept. With ``null_safe`` a null key matches a null key. ``role``
     prefixes the dimension's columns, so that one dimension can be joined several times. ``how`` is
-    ``left``, ``inner``, ``semi`` or ``anti``.
+    ``left``, ``inner``, ``semi`` or ``anti``. ``hot`` are the hot values of the first key in ``df``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    if hot:
+        ours, theirs = next(iter(keys.items()))
+        df, dimension, keys = hot.deal(df, ours), hot.copy(dimension, theirs), {**keys, SALT: SALT}
     shared = {theirs: f"_key_{theirs}" for ours, theirs in keys.items() if ours == theirs}
     names = {name: f"{role}_{name}" if role else name for name in dimension.columns} | shared
-    sides = [(F.col(ours), F.col(names[theirs])) for ours, theirs in keys.items()]
-    condition = [ours.eqNullSafe(theirs) if null_safe else ours == theirs for ours, theirs in sides]
-    return df.join(rename_columns(dimension, names), condition, how).drop(*shared.values())
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{quoted(ours)} {equals} {quoted(names[theirs])}" for ours, theirs in keys.items())
+    return df.join(rename_columns(dimension, names), F.expr(condition), how).drop(*shared.values(), SALT)
+
+
+def without_match(counted: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose key is not among the distinct ``targets``.
+
+    The optimizer would move an anti join below the aggregation, and so shuffle every row of a hot key.
+    """
+    found = targets.selectExpr(*map(quoted, on), "true AS _found")
+    return counted.join(found, list(on), "left").where("_found IS NULL").drop("_found")
 
 
 def fill_missing(df: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -57,7 +68,7 @@ def attach_child_count(parents: DataFrame, children: DataFrame, on: Sequence[str
     return align(parents, [children.groupBy(*on).agg(F.count("*").alias(name))], on)
 
 
-def as_of_day(events: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
+def as_of_day(events: DataFrame, states: DataFrame, key: str, day: str, hot: HotKeys = HotKeys()) -> DataFrame:
     """Give each event the latest ``state`` of its key dated on or before its day; null if there is none.
 
     ``states`` has the columns ``key``, ``day`` and ``state``, with at most one row per key and day.
@@ -77,4 +88,4 @@ def as_of_day(events: DataFrame, states: DataFrame, key: str, day: str) -> DataF
         .where(F.col("state").isNull() & F.col("_in_force").isNotNull())
         .select(key, day, F.col("_in_force").alias("state"))
     )
-    return events.join(in_force, [key, day], "left")
+    return lookup(events, in_force, [key, day], hot=hot)

@@ -42,11 +42,11 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str = "the table
         raise MissingColumnsError(f"{table} lacks the columns {missing}")
 
 
-def _with_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def _check_names(names: Sequence[str]) -> Sequence[str]:
     unusable = [name for name, uses in Counter(names).items() if uses > 1 or not name]
     if unusable:
         raise ValueError(f"empty or repeated column names: {unusable}")
-    return df.toDF(*names)
+    return names
 
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -64,12 +64,12 @@ def drop_columns(df: DataFrame, *names: str) -> DataFrame:
 def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Rename all at once, so that one column may take the name that another gives up."""
     require_columns(df, names)
-    return _with_names(df, [names.get(name, name) for name in df.columns])
+    return df.toDF(*_check_names([names.get(name, name) for name in df.columns]))
 
 
 def sanitize_headers(df: DataFrame) -> DataFrame:
     """Delete the non-ASCII characters of every column name, for databases that accept no others."""
-    return _with_names(df, ["".join(filter(str.isascii, name)) for name in df.columns])
+    return df.toDF(*_check_names(["".join(filter(str.isascii, name)) for name in df.columns]))
 
 
 def parse_dates(df: DataFrame, *names: str) -> DataFrame:
@@ -80,16 +80,17 @@ def parse_dates(df: DataFrame, *names: str) -> DataFrame:
 
 def conform(df: DataFrame, layout: Layout) -> DataFrame:
     """Shape ``df`` to ``layout``. The optimizer makes one projection of it."""
-    require_columns(df, layout.keep)
-    shaped = rename_columns(select_columns(df, list(layout.names)), layout.names)
+    require_columns(df, [*layout.keep, *layout.names])
+    _check_names(list(layout.names.values()))
+    shaped = df.selectExpr(*[f"{quoted(source)} AS {quoted(name)}" for source, name in layout.names.items()])
     typed: dict[str, Column] = {}
-    for field in shaped.schema:
-        if field.name in layout.dates:
-            typed[field.name] = as_date(quoted(field.name), field.dataType)
-        elif field.name in layout.amounts:
-            typed[field.name] = F.col(quoted(field.name)).cast(TOTAL)
-        if field.name in layout.texts:
-            typed[field.name] = as_text(typed.get(field.name, quoted(field.name)))
+    for source, name in layout.names.items():
+        if name in layout.dates:
+            typed[name] = as_date(quoted(name), df.schema[source].dataType)
+        elif name in layout.amounts:
+            typed[name] = F.expr(f"CAST({quoted(name)} AS {TOTAL})")
+        if name in layout.texts:
+            typed[name] = as_text(typed.get(name, quoted(name)))
     return shaped.withColumns(typed)
 
 

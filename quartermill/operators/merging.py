@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.operators.aggregates import known_groups
+from quartermill.operators.joins import lookup
 from quartermill.operators.ranking import latest_rows
+from quartermill.operators.skew import HotKeys, is_small
+from quartermill.storage import stage
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -19,11 +22,11 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
-def overlay(layers: DataFrame, by: Sequence[str], layer: str) -> DataFrame:
+def overlay(layers: DataFrame, by: Sequence[str], layer: str, hot: HotKeys = HotKeys()) -> DataFrame:
     """For each known key keep all rows of the highest ``layer`` that holds it, and none of the others.
 
     ``replaced`` tells whether a lower layer held the key too. Only such contested keys are joined
-    back, so while they are few the rows themselves are not shuffled.
+    back. They are staged, so that Spark knows when they are few and then leaves the rows unshuffled.
     """
     contested = (
         known_groups(layers, *by)
@@ -31,9 +34,10 @@ def overlay(layers: DataFrame, by: Sequence[str], layer: str) -> DataFrame:
         .where(F.col("_bottom") < F.col("_top"))
         .drop("_bottom")
     )
+    if not is_small(contested):
+        contested = stage(contested, "contested-keys")
     return (
-        layers.dropna(subset=list(by))
-        .join(contested, list(by), "left")
+        lookup(layers.dropna(subset=list(by)), contested, by, hot=hot)
         .where(F.col("_top").isNull() | (F.col(layer) == F.col("_top")))
         .select(*layers.columns, F.col("_top").isNotNull().alias("replaced"))
     )

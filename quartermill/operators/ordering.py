@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions import ColumnOrName
 from quartermill.operators.joins import lookup
+from quartermill.operators.skew import is_small
 from quartermill.storage import stage
 
 HOT_GROUP_ROWS = 250_000
@@ -54,7 +55,7 @@ def _by_group_size(
 ) -> DataFrame:
     """Apply ``hot`` to the groups of more than ``hot_rows`` rows and ``ordinary`` to the rest."""
     hot_keys = df.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_rows).drop("_rows")
-    if hot_keys.isEmpty():
+    if (hot_rows >= HOT_GROUP_ROWS and is_small(df)) or hot_keys.isEmpty():
         return ordinary(df)
     hot_keys = stage(hot_keys, "hot-keys")
     return ordinary(lookup(df, hot_keys, by, how="anti", null_safe=True)).unionByName(
@@ -74,7 +75,7 @@ def number_rows(
 
     def across_tasks(rows: DataFrame) -> DataFrame:
         placed = with_position(rows, [*by, *order], name)
-        firsts = placed.groupBy(*by).agg(F.min(name).alias("_first"))
+        firsts = stage(placed.groupBy(*by).agg(F.min(name).alias("_first")), "group-starts")
         numbered = lookup(placed, firsts, by, null_safe=True).withColumn(name, F.col(name) - F.col("_first") + 1)
         return numbered.drop("_first")
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.operators.ordering import number_rows
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.storage import stage
 
 OWNERS_PER_TILE = 500
@@ -20,8 +21,9 @@ def _rank_items(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> D
     members = stage(members.select("owner", "item").dropna().distinct(), "members")
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
     sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    share_of_own = F.expr(f"(size * {min_jaccard.numerator} + {min_jaccard.denominator - 1}) div {min_jaccard.denominator}")
-    shareable = stage(members.join(frequencies, "item").join(sizes, "owner"), "shareable")
+    share_of_own = F.expr(f"(size * {min_jaccard.numerator} - 1) div {min_jaccard.denominator} + 1")
+    shareable = salted_join(members, frequencies, "item", HotKeys.of(members, "item"))
+    shareable = stage(salted_join(shareable, sizes, "owner", HotKeys.of(members, "owner")), "shareable")
     ranked = number_rows(shareable, ["owner"], [F.desc("frequency"), F.desc("item")], "rank")
     return stage(ranked.withColumn("needs", F.greatest(F.lit(min_shared), share_of_own)), "ranked")
 
@@ -30,7 +32,9 @@ def _rare_overlaps(rare: DataFrame) -> DataFrame:
     """Count the rare items that two owners share. An item with many owners is dealt out to several tasks."""
     tiles = F.least(F.ceil(F.col("frequency") / OWNERS_PER_TILE), F.lit(MAX_TILES))
     left = rare.select("item", F.pmod(F.xxhash64("owner"), tiles).alias("tile"), F.col("owner").alias("owner_a"))
-    right = rare.select("item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.col("owner").alias("owner_b"))
+    right = rare.select(
+        "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.col("owner").alias("owner_b")
+    )
     # A stated partition count keeps adaptive execution from merging inputs that are small but fan out.
     tasks = int(rare.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -59,7 +63,9 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: Fraction
         return (shared >= min_shared) & (shared * min_jaccard.denominator >= either * min_jaccard.numerator)
 
     ranked = _rank_items(members, min_shared, min_jaccard)
-    owners = ranked.where("rank = needs").selectExpr("owner", "size", "needs - 1 AS held", "struct(frequency, item) AS cut")
+    owners = ranked.where("rank = needs").selectExpr(
+        "owner", "size", "needs - 1 AS held", "struct(frequency, item) AS cut"
+    )
     # Every shared item that was not counted as rare is held back by the owner whose cut is lower.
     candidates = (
         _rare_overlaps(ranked.where("rank >= needs"))
@@ -75,7 +81,9 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: Fraction
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
         .agg((F.max("rare_shared") + F.count("found")).alias("shared"))
         .where(qualifies(shared))
-        .selectExpr("owner_a", "owner_b", "shared", "size_a", "size_b", "shared / (size_a + size_b - shared) AS jaccard")
+        .selectExpr(
+            "owner_a", "owner_b", "shared", "size_a", "size_b", "shared / (size_a + size_b - shared) AS jaccard"
+        )
     )
 
 

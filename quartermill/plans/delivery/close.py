@@ -27,7 +27,7 @@ from quartermill.sinks.datasets import publish_period
 from quartermill.sinks.snapshots import Snapshots
 from quartermill.sinks.tables import CatalogTables, Tables
 from quartermill.sources.tables import read_inputs
-from quartermill.storage import output_folder
+from quartermill.storage import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -105,14 +105,11 @@ def control_totals(deliveries: list[Delivery]) -> DataFrame:
 
 
 def period_close(
-    spark: SparkSession,
-    data_dir: str,
-    destination: str | None = None,
-    period: Period = CURRENT_PERIOD,
-    run_time: datetime = CURRENT_RUN_TIME,
+    spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD, run_time: datetime = CURRENT_RUN_TIME
 ) -> DataFrame:
-    """Run the quarterly close and return the control totals of each report in each destination."""
-    return control_totals(close_period(spark, data_dir, output_folder(spark, destination), period, run_time)).drop("dt_ref")
+    """Run the whole close in a scratch folder, and return the control totals of each report in each destination."""
+    deliveries = close_period(spark, data_dir, scratch_folder(spark, "close"), period, run_time)
+    return control_totals(deliveries).drop("dt_ref")
 
 
 class RunStopped(Exception):
@@ -126,7 +123,7 @@ def period_close_restart(spark: SparkSession, data_dir: str, stop_after: str = P
         if report.name == stop_after:
             raise RunStopped(report.name)
 
-    close = partial(close_period, spark, data_dir, output_folder(spark, None))
+    close = partial(close_period, spark, data_dir, scratch_folder(spark, "close"))
     earlier = close(PREVIOUS_PERIOD, PREVIOUS_RUN_TIME)
     with suppress(RunStopped):
         close(CURRENT_PERIOD, CURRENT_RUN_TIME, on_delivered=stop)

@@ -20,7 +20,7 @@ from quartermill.sinks.datasets import publish_period, read_history, replace_dat
 from quartermill.sinks.snapshots import Snapshots
 from quartermill.sinks.tables import CatalogTables
 from quartermill.sources.tables import read_inputs
-from quartermill.storage import output_folder, stage
+from quartermill.storage import output_folder, scratch_folder, stage
 
 DRAFT_DAY = date(2024, 10, 5)
 RECENT_RUNS = ((PREVIOUS_PERIOD, PREVIOUS_RUN_TIME), (CURRENT_PERIOD, CURRENT_RUN_TIME))
@@ -84,7 +84,7 @@ def report_table_refresh(spark: SparkSession, data_dir: str, period: Period = CU
     report = stage(COMPANY_REPORT.build(ReportBasis(read_inputs(spark, data_dir), period)), "company-report")
     in_quarter = period.contains("emp_15_dt_contrato")
     earlier, quarter = report.where(~in_quarter), report.where(in_quarter)
-    tables, name = CatalogTables(spark, output_folder(spark, None)), COMPANY_REPORT.name
+    tables, name = CatalogTables(spark, scratch_folder(spark, "tables")), COMPANY_REPORT.name
     loads = [
         partial(tables.append, name, earlier),
         partial(tables.append, name, quarter),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from quartermill.session import run_together
 from quartermill.sinks.snapshots import Snapshots
 from quartermill.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookExport, export_workbooks
 from quartermill.sources.tables import read_inputs, read_table
-from quartermill.storage import output_folder
+from quartermill.storage import output_folder, scratch_folder
 
 
 def workbook_export(
@@ -44,27 +44,33 @@ def workbook_export(
     )
 
 
-def period_close_from_workbooks(
-    spark: SparkSession,
-    data_dir: str,
-    destination: str | None = None,
-    period: Period = CURRENT_PERIOD,
-    run_time: datetime = CURRENT_RUN_TIME,
-) -> DataFrame:
-    """Close a period from the landed workbooks alone, publish the reports as workbooks, and back those up.
+def close_from_workbooks(
+    files: DataFrame, destination: str, period: Period, run_time: datetime | None = None
+) -> dict[str, WorkbookExport]:
+    """Close ``period`` from a landing table alone, publish the three reports as workbooks, and back those up.
 
-    Returns the unit indicators as read back from the published workbooks. Each run needs a
-    ``run_time`` of its own, because that names its backup.
+    ``destination`` gets the folders ``workbooks``, ``workbook_backups`` and ``quarantined_files``. The
+    backup is named after ``run_time``, which defaults to now and cannot be that of a finished run.
     """
-    folder, label = output_folder(spark, destination), run_label(run_time)
-    backups = Snapshots(spark, f"{folder}/workbook_backups")
+    spark, label = files.sparkSession, run_label(run_time or datetime.now(timezone.utc))
+    backups = Snapshots(spark, f"{destination}/workbook_backups")
     if label in backups:
         raise FileExistsError(f"the run {label} has finished before; give this one another run time")
-    basis = ReportBasis(inputs_from_workbooks(read_table(spark, data_dir, "planilhas"), folder), period).staged()
+    basis = ReportBasis(inputs_from_workbooks(files, destination), period).staged()
+
+    def publish(report: Report) -> tuple[str, WorkbookExport]:
+        folder = f"{destination}/workbooks/period={period.label}"
+        return report.name, export_workbooks(report.build(basis), folder, report.name, [report.sort_by])
+
+    exports = dict(run_together(spark, *[partial(publish, report) for report in REPORTS]))
+    backups.take(label, {name: export.files() for name, export in exports.items()})
+    return exports
 
-    def publish(report: Report) -> WorkbookExport:
-        return export_workbooks(report.build(basis), f"{folder}/workbooks/period={period.label}", report.name, [report.sort_by])
 
-    exports = dict(zip(REPORTS, run_together(spark, *[partial(publish, report) for report in REPORTS])))
-    backups.take(label, {report.name: export.files() for report, export in exports.items()})
-    return exports[UNIT_INDICATORS].rows().drop("file_no", "sheet_row")
+def period_close_from_workbooks(
+    spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD, run_time: datetime = CURRENT_RUN_TIME
+) -> DataFrame:
+    """Run the close from workbooks in a scratch folder, and return the unit indicators read back from its output."""
+    files = read_table(spark, data_dir, "planilhas")
+    exports = close_from_workbooks(files, scratch_folder(spark, "close"), period, run_time)
+    return exports[UNIT_INDICATORS.name].rows().drop("file_no", "sheet_row")

@@ -6,13 +6,18 @@ taking the row that comes first in its sheet.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.operators.aggregates import known_groups
+from quartermill.operators.joins import lookup
 from quartermill.operators.layout import parse_dates
 from quartermill.operators.periods import up_to
 from quartermill.operators.ranking import first_rows
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.period import Period
 from quartermill.sources.schemas import DATE_TEXT_COLUMNS
 
@@ -27,16 +32,6 @@ def contracted_projects(portfolio: DataFrame, period: Period) -> DataFrame:
     return up_to(projects(portfolio), "data_contrato", period)
 
 
-def link_rows(projetos_empresas: DataFrame) -> DataFrame:
-    """The rows that name both a project and a company, repeats included."""
-    return projetos_empresas.select("codigo_projeto", "cnpj").dropna()
-
-
-def links(projetos_empresas: DataFrame) -> DataFrame:
-    """The distinct pairs of project code and company tax ID."""
-    return link_rows(projetos_empresas).distinct()
-
-
 def companies(informacoes_empresas: DataFrame) -> DataFrame:
     """The first company row of each tax ID."""
     return first_rows(informacoes_empresas, "cnpj", "linha")
@@ -47,7 +42,46 @@ def units(info_unidades: DataFrame) -> DataFrame:
     return first_rows(info_unidades, "unidade", "linha")
 
 
-def collaborations(projects: DataFrame, projetos_empresas: DataFrame) -> DataFrame:
-    """Each company and unit that work together on some of ``projects``, with the number of those ``projects``."""
-    partners = links(projetos_empresas).join(projects, "codigo_projeto")
-    return known_groups(partners, "cnpj", "unidade").agg(F.count("*").alias("projects"))
+@dataclass
+class Links:
+    """The link sheet, and joins from it that split its hot keys: one company or one consortium may dominate it."""
+
+    sheet: DataFrame
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows that name both a project and a company, repeats included."""
+        return self.sheet.selectExpr("codigo_projeto", "cnpj").where("codigo_projeto IS NOT NULL AND cnpj IS NOT NULL")
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The distinct pairs of project code and company tax ID."""
+        return self.rows.distinct()
+
+    @cached_property
+    def hot_projects(self) -> HotKeys:
+        return HotKeys.of(self.sheet, "codigo_projeto")
+
+    @cached_property
+    def hot_companies(self) -> HotKeys:
+        return HotKeys.of(self.sheet, "cnpj")
+
+    def join_projects(self, links: DataFrame, per_project: DataFrame) -> DataFrame:
+        """Those ``links``, derived from this sheet, whose project is in ``per_project``, with its columns."""
+        return salted_join(links, per_project, "codigo_projeto", self.hot_projects)
+
+    def join_companies(self, links: DataFrame, per_company: DataFrame, null_safe: bool = False) -> DataFrame:
+        """All ``links``, derived from this sheet, with the columns of ``per_company``; null for an unknown company."""
+        return lookup(links, per_company, ["cnpj"], null_safe=null_safe, hot=self.hot_companies)
+
+    def rows_with(self, per_project: DataFrame) -> DataFrame:
+        """The :attr:`rows` of the projects in ``per_project``, with its columns."""
+        return self.join_projects(self.rows, per_project)
+
+    def pairs_with(self, per_project: DataFrame) -> DataFrame:
+        """The :attr:`pairs` of the projects in ``per_project``, with its columns."""
+        return self.join_projects(self.pairs, per_project)
+
+    def collaborations(self, some_projects: DataFrame) -> DataFrame:
+        """Each company and unit that work together on ``some_projects``, with the number of those ``projects``."""
+        return known_groups(self.pairs_with(some_projects), "cnpj", "unidade").agg(F.count("*").alias("projects"))

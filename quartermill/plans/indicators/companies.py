@@ -23,11 +23,11 @@ def company_indicators(spark: SparkSession, data_dir: str, period: Period = CURR
     portfolio, link_sheet, companies, filings = read_tables(
         spark, data_dir, "portfolio", "projetos_empresas", "informacoes_empresas", "pedidos_pi"
     )
-    links = entities.links(link_sheet)
-    projects = attach_child_count(entities.contracted_projects(portfolio, period), links, ["codigo_projeto"], "partners")
+    links, projects = entities.Links(link_sheet), entities.contracted_projects(portfolio, period)
+    projects = attach_child_count(projects, links.pairs, ["codigo_projeto"], "partners")
     projects = attach_child_count(projects, up_to(filings, "data_pedido", period), ["codigo_projeto"], "filings")
     indicators = (
-        links.join(projects, "codigo_projeto")
+        links.pairs_with(projects)
         .groupBy("cnpj")
         .agg(
             *period_measures("data_contrato", period, "projects"),
@@ -50,17 +50,18 @@ def _in_every_breakdown(df: DataFrame, *carried: str) -> DataFrame:
 
 
 def industry_size_indicators(spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD) -> DataFrame:
-    """Companies, projects and funding by industry division and company size, with subtotals that count nothing twice."""
-    portfolio, links, companies = read_tables(spark, data_dir, "portfolio", "projetos_empresas", "informacoes_empresas")
+    """Companies, projects and funding by industry division and size, with subtotals that count nothing twice."""
+    portfolio, sheet, companies = read_tables(spark, data_dir, "portfolio", "projetos_empresas", "informacoes_empresas")
+    links = entities.Links(sheet)
     classes = entities.companies(companies).selectExpr("cnpj", "left(cnae_subclasse, 2) AS divisao", "porte")
-    partners = entities.link_rows(links).join(entities.contracted_projects(portfolio, period), "codigo_projeto")
+    partners = links.rows_with(entities.contracted_projects(portfolio, period))
     company_counts = (
         _in_every_breakdown(partners.select("cnpj").distinct().join(classes, "cnpj", "left"))
         .groupBy(BREAKDOWN)
         .agg(F.count("*").alias("company_count"))
     )
     project_counts = (
-        _in_every_breakdown(partners.join(classes, "cnpj", "left"), "codigo_projeto", "valor_fomento")
+        _in_every_breakdown(links.join_companies(partners, classes), "codigo_projeto", "valor_fomento")
         .distinct()
         .groupBy(BREAKDOWN)
         .agg(F.count("*").alias("project_count"), total("valor_fomento").alias("funding"))
@@ -73,9 +74,11 @@ def partner_value_allocation(spark: SparkSession, data_dir: str, period: Period
     portfolio, links = read_tables(spark, data_dir, "portfolio", "projetos_empresas")
     partners = known_groups(links, "codigo_projeto", "cnpj").agg(F.min("linha").alias("listed_at"))
     projects = entities.contracted_projects(portfolio, period)
+    funded = attach_child_count(projects, partners, ["codigo_projeto"], "partner_count")
+    numbered = number_rows(partners, ["codigo_projeto"], ["listed_at"], "partner_no")
     return (
-        number_rows(partners, ["codigo_projeto"], ["listed_at"], "partner_no")
-        .join(attach_child_count(projects, partners, ["codigo_projeto"], "partner_count"), "codigo_projeto")
+        entities.Links(links)
+        .join_projects(numbered, funded)
         .select(
             "codigo_projeto",
             "cnpj",
@@ -92,7 +95,7 @@ def top_companies_per_unit(
     """Each unit's main partner companies, and the share of the unit's projects that each takes part in."""
     portfolio, links = read_tables(spark, data_dir, "portfolio", "projetos_empresas")
     projects = entities.contracted_projects(portfolio, period)
-    pairs = known_groups(entities.links(links).join(projects, "codigo_projeto"), "unidade", "cnpj").agg(
+    pairs = known_groups(entities.Links(links).pairs_with(projects), "unidade", "cnpj").agg(
         F.count("*").alias("project_count"), total("valor_fomento").alias("funding")
     )
     main = top_rows(pairs, ["unidade"], [F.desc("project_count"), F.desc("funding"), "cnpj"], count, "company_rank")
@@ -110,8 +113,8 @@ def company_cohort_retention(spark: SparkSession, data_dir: str, period: Period
     """How many companies sign their first contract each year, and how many of them sign again in each later year."""
     portfolio, links = read_tables(spark, data_dir, "portfolio", "projetos_empresas")
     return (
-        entities.link_rows(links)
-        .join(entities.contracted_projects(portfolio, period), "codigo_projeto")
+        entities.Links(links)
+        .rows_with(entities.contracted_projects(portfolio, period))
         .select("cnpj", F.year("data_contrato").alias("year"))
         .distinct()
         .withColumn("cohort_year", F.min("year").over(Window.partitionBy("cnpj")))
@@ -133,8 +136,8 @@ def company_engagement_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     engaged_until = F.max("end_date").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     idle_days = F.datediff("start_date", engaged_until) - 1
     return (
-        entities.links(links)
-        .join(entities.projects(portfolio).where("data_contrato <= data_termino"), "codigo_projeto")
+        entities.Links(links)
+        .pairs_with(entities.projects(portfolio).where("data_contrato <= data_termino"))
         .groupBy("cnpj", F.col("data_contrato").alias("start_date"))
         .agg(F.max("data_termino").alias("end_date"), F.count("*").alias("started"))
         .withColumn("gap_days", F.when(idle_days > 0, idle_days))

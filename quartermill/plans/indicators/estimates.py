@@ -25,8 +25,8 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def company_sketches(projects: DataFrame, projetos_empresas: DataFrame) -> DataFrame:
     """A HyperLogLog summary of the partner companies of each technology and quarter."""
     return (
-        entities.link_rows(projetos_empresas)
-        .join(projects, "codigo_projeto")
+        entities.Links(projetos_empresas)
+        .rows_with(projects)
         .groupBy("tecnologia_habilitadora", quarter_label(quarter_number("data_contrato")).alias("dt_ref"))
         .agg(F.hll_sketch_agg(F.xxhash64("cnpj"), SKETCH_BITS).alias("sketch"))
     )
@@ -65,7 +65,9 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str, period: Period =
     group = ["area_aplicacao", "contract_year"]
     totals = (
         entities.contracted_projects(read_table(spark, data_dir, "portfolio"), period)
-        .select("area_aplicacao", F.year("data_contrato").alias("contract_year"), row_total(*AMOUNT_COLUMNS).alias("total"))
+        .select(
+            "area_aplicacao", F.year("data_contrato").alias("contract_year"), row_total(*AMOUNT_COLUMNS).alias("total")
+        )
         .where("total IS NOT NULL")
         .withColumn("rough", F.col("total").cast("double"))
     )
@@ -78,7 +80,10 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str, period: Period =
         .agg(
             F.count("*").alias("project_count"),
             F.min("total").alias("min_total"),
-            *[F.expr(f"min(if(rough = estimates[{index}], total, NULL)) AS {name}") for index, name in enumerate(QUANTILES)],
+            *[
+                F.expr(f"min(if(rough = estimates[{index}], total, NULL)) AS {name}")
+                for index, name in enumerate(QUANTILES)
+            ],
             F.max("total").alias("max_total"),
         )
     )

@@ -70,7 +70,8 @@ def cooperation_by_quarter(spark: SparkSession, data_dir: str, period: Period =
     portfolio, links, companies = read_tables(spark, data_dir, "portfolio", "projetos_empresas", "informacoes_empresas")
     size = F.col("porte")
     partnerships = (
-        links.join(entities.companies(companies).select("cnpj", "porte"), "cnpj", "left")
+        entities.Links(links)
+        .join_companies(links, entities.companies(companies).select("cnpj", "porte"))
         .groupBy("codigo_projeto")
         .agg(
             (F.count("*") > 1).alias("flagged"),

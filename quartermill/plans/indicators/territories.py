@@ -9,6 +9,7 @@ from quartermill.functions.money import ratio, total
 from quartermill.operators.joins import fill_missing
 from quartermill.operators.merging import union_all
 from quartermill.operators.periods import period_distinct, period_measures
+from quartermill.operators.skew import HotKeys, broadcast_if_small, salted_join
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans import entities
 from quartermill.plans.reports.basis import ReportBasis
@@ -30,12 +31,13 @@ def territory_indicators(spark: SparkSession, data_dir: str, period: Period = CU
     Projects and value add up from level to level. Units and companies are counted anew at each.
     """
     basis = ReportBasis(read_inputs(spark, data_dir), period)
+    projects = basis.reusable_projects("unit_cod_uf", "unit_cod_municipio", "valor_total")
     contracts = (
-        _at_every_level(basis.projects)
+        _at_every_level(projects)
         .groupBy(*TERRITORY, "unidade")
         .agg(*period_measures("data_contrato", period, "projects", {"value": "valor_total"}))
     )
-    partners = entities.link_rows(basis.inputs.projetos_empresas).join(basis.projects, "codigo_projeto")
+    partners = basis.links.rows_with(projects)
     companies = period_distinct(_at_every_level(partners), TERRITORY, "cnpj", "data_contrato", period, "companies")
     country = literal_table(spark, [("country",)], "geo_level string")
     territories = (
@@ -53,16 +55,15 @@ def territory_indicators(spark: SparkSession, data_dir: str, period: Period = CU
 
 def state_flows(spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD) -> DataFrame:
     """Which states' companies work with which states' units, and what share of a state's links each flow is."""
-    portfolio, links, companies, units = read_tables(
+    portfolio, link_sheet, companies, units = read_tables(
         spark, data_dir, "portfolio", "projetos_empresas", "informacoes_empresas", "info_unidades"
     )
-    projects = entities.contracted_projects(portfolio, period).join(
-        entities.units(units).selectExpr("unidade", "upper(trim(uf)) AS unit_uf"), "unidade", "left"
-    )
+    links, projects = entities.Links(link_sheet), entities.contracted_projects(portfolio, period)
+    unit_states = entities.units(units).selectExpr("unidade", "upper(trim(uf)) AS unit_uf")
+    company_states = entities.companies(companies).selectExpr("cnpj", "upper(trim(uf)) AS company_uf")
+    placed = salted_join(projects, unit_states, "unidade", HotKeys.of(portfolio, "unidade"), "left")
     flows = (
-        entities.links(links)
-        .join(projects, "codigo_projeto")
-        .join(entities.companies(companies).selectExpr("cnpj", "upper(trim(uf)) AS company_uf"), "cnpj", "left")
+        links.join_companies(links.pairs_with(broadcast_if_small(placed, portfolio)), company_states)
         .groupBy("company_uf", "unit_uf")
         .agg(
             F.count("*").alias("link_count"),
@@ -70,4 +71,5 @@ def state_flows(spark: SparkSession, data_dir: str, period: Period = CURRENT_PER
             F.count_distinct("codigo_projeto").alias("project_count"),
         )
     )
-    return flows.withColumn("link_share", ratio("link_count", F.sum("link_count").over(Window.partitionBy("company_uf"))))
+    state_links = F.sum("link_count").over(Window.partitionBy("company_uf"))
+    return flows.withColumn("link_share", ratio("link_count", state_links))

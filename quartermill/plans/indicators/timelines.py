@@ -34,13 +34,16 @@ def _quarter_labels(since: date, until: date) -> list[str]:
 
 def build_unit_history(basis: ReportBasis, since: date) -> DataFrame:
     """The unit indicators of every quarter from ``since``, or from the unit's first contract, to the period's end."""
-    projects = basis.projects.withColumn("quarter", quarter_number("data_contrato"))
-    contracts = projects.selectExpr("unidade", "quarter", "1 AS projects", "valor_total AS value", "valor_fomento AS funding")
+    projects = basis.reusable_projects("valor_total", "valor_fomento").withColumn(
+        "quarter", quarter_number("data_contrato")
+    )
+    contracts = projects.selectExpr(
+        "unidade", "quarter", "1 AS projects", "valor_total AS value", "valor_fomento AS funding"
+    )
     # A company adds to the count to date only in the first quarter in which it works with the unit.
     first_quarter = F.min("quarter").over(Window.partitionBy("unidade", "cnpj"))
     partners = (
-        entities.link_rows(basis.inputs.projetos_empresas)
-        .join(projects, "codigo_projeto")
+        basis.links.rows_with(projects)
         .select("unidade", "cnpj", "quarter")
         .distinct()
         .withColumn("newcomers", (F.col("quarter") == first_quarter).cast("int"))

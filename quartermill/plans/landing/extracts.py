@@ -15,7 +15,7 @@ from quartermill.sources.schemas import SCHEMAS
 
 
 def ingest_csv_folder(spark: SparkSession, folder: str, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Store the named tables of a CSV landing folder as typed tables of ``data_dir``, with each row's ``source_file``."""
+    """Store the named tables of a CSV landing folder in ``data_dir``, typed and with each row's ``source_file``."""
     tables = read_csv_folder(spark, folder, {name: SCHEMAS[name] for name in names})
     writes = [partial(replace_dataset, table, data_dir, f"{name}.parquet") for name, table in tables.items()]
     return dict(zip(tables, run_together(spark, *writes)))

@@ -77,7 +77,9 @@ def latest_file_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("file_count"),
             F.count_if(~dated).alias("invalid_count"),
         )
-        .select("folder_path", "latest.file_id", "latest.file_name", "latest.modified_at", "file_count", "invalid_count")
+        .select(
+            "folder_path", "latest.file_id", "latest.file_name", "latest.modified_at", "file_count", "invalid_count"
+        )
     )
 
 

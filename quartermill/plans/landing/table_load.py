@@ -78,7 +78,9 @@ def load_workbook_tables(files: DataFrame, folder: str) -> DataFrame:
     accepted = records.where(F.col("reason").isNull())
 
     def append(table: str, columns: list[str]) -> list[tuple]:
-        values = [F.get("cells.value", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns]
+        values = [
+            F.get("cells.value", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns
+        ]
         rows = accepted.where(~is_file_record() & (F.col("table_name") == table)).select(*values)
         rows.write.mode("append").parquet(_table_path(folder, table))
         loaded = read_loaded_table(spark, folder, table)

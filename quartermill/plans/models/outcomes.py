@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.operators.joins import lookup
+from quartermill.operators.skew import HotKeys
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans import entities
 from quartermill.sources.tables import read_table, read_tables
@@ -27,14 +28,22 @@ ANCHOR_AMOUNTS = ("valor_fomento", "valor_unidade", "valor_parceiro")
 
 def _with_group_rates(projects: DataFrame, groups: Sequence[str], base_rate: float) -> DataFrame:
     """Add ``GROUP_rate``: how often the group's other training projects filed. A project never sees its own outcome."""
-    training, own = projects.where("label IS NOT NULL"), F.col("label")
+    rated, training, own = projects, projects.where("label IS NOT NULL"), F.col("label")
     for group in groups:
         record = training.groupBy(group).agg(F.sum("label").alias("successes"), F.count("*").alias("trials"))
         successes = F.zeroifnull("successes") - F.zeroifnull(own) + PRIOR_PROJECTS * base_rate
         trials = F.zeroifnull("trials") - own.isNotNull().cast("int") + PRIOR_PROJECTS
-        rated = lookup(projects, record, [group], null_safe=True).withColumn(f"{group}_rate", successes / trials)
-        projects = rated.drop("successes", "trials")
-    return projects
+        rated = lookup(rated, record, [group], null_safe=True, hot=HotKeys.of(projects, group))
+        rated = rated.withColumn(f"{group}_rate", successes / trials).drop("successes", "trials")
+    return rated
+
+
+def _fitted_chance(training: DataFrame, features: Sequence[str]) -> Column:
+    """Fit a logistic regression of ``label``, and give it as a column expression that needs no model on executors."""
+    vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(maxIter=15, regParam=0.01, tol=1e-4).fit(vectors)
+    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def filing_propensity(
@@ -48,7 +57,9 @@ def filing_propensity(
     portfolio, filings = read_tables(spark, data_dir, "portfolio", "pedidos_pi")
     contracted = entities.contracted_projects(portfolio, period)
     successes = (
-        filings.join(contracted, "codigo_projeto")
+        filings.select("codigo_projeto", "data_pedido")
+        .distinct()
+        .join(contracted, "codigo_projeto")
         .where(F.datediff("data_pedido", "data_contrato").between(0, FILING_WINDOW_DAYS))
         .selectExpr("codigo_projeto", "true AS succeeded")
         .distinct()
@@ -71,14 +82,10 @@ def filing_propensity(
     if base_rate in (None, 0, 1):
         scored = projects.withColumn("chance", F.lit(base_rate).cast("double"))
     else:
-        inputs = F.array("size", "length", *[f"{group}_rate" for group in RATE_GROUPS])
-        featured = (
-            _with_group_rates(projects, RATE_GROUPS, base_rate)
-            .fillna({"size": usual_size or 0.0, "length": usual_length or 0.0})
-            .withColumn("features", array_to_vector(inputs))
-        )
-        model = LogisticRegression(maxIter=15, regParam=0.01, tol=1e-4).fit(featured.where("label IS NOT NULL"))
-        scored = model.transform(featured).withColumn("chance", vector_to_array(F.col("probability"))[1])
+        usual = {"size": usual_size or 0.0, "length": usual_length or 0.0}
+        featured = _with_group_rates(projects, RATE_GROUPS, base_rate).fillna(usual)
+        features = [*usual, *[f"{group}_rate" for group in RATE_GROUPS]]
+        scored = featured.withColumn("chance", _fitted_chance(featured.where("label IS NOT NULL"), features))
     return scored.where("label IS NULL").selectExpr("codigo_projeto", "filed", "chance AS probability")
 
 

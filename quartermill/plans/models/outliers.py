@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.money import ratio, row_total
 from quartermill.operators.joins import lookup
+from quartermill.operators.skew import HotKeys, is_small
 from quartermill.plans import entities
+from quartermill.session import run_together
 from quartermill.sources.schemas import AMOUNT_COLUMNS
 from quartermill.sources.tables import read_table
 from quartermill.storage import stage
@@ -34,7 +38,9 @@ def _measures(projects: DataFrame) -> DataFrame:
         "funding": F.col("valor_fomento"),
         "duration_days": F.datediff("data_termino", "data_contrato"),
     }
-    shares = {"funder_share": ratio("valor_fomento", project_total), "company_share": ratio("valor_empresa", project_total)}
+    shares = {
+        "funder_share": ratio("valor_fomento", project_total), "company_share": ratio("valor_empresa", project_total)
+    }
     values = [measure.cast("double").alias(name) for name, measure in (sizes | shares).items()]
     logarithm = F.signum("value") * F.log1p(F.abs("value"))
     return (
@@ -52,7 +58,8 @@ def _norms(measures: DataFrame, name: str, min_peers: int) -> DataFrame:
         F.percentile_approx("value", 0.5, 1_000).alias("peer_median"),
         F.percentile_approx("scaled", [0.25, 0.5, 0.75], 1_000).alias("quartiles"),
     )
-    return measures.groupBy("measure", *PEER_GROUPS[name]).agg(norm.alias(name)).where(f"{name}.peer_count >= {min_peers}")
+    norms = measures.groupBy("measure", *PEER_GROUPS[name]).agg(norm.alias(name))
+    return norms.where(f"{name}.peer_count >= {min_peers}")
 
 
 def _deviation(quartiles: Column) -> Column:
@@ -60,16 +67,21 @@ def _deviation(quartiles: Column) -> Column:
     return (F.col("scaled") - quartiles[1]) / spread
 
 
-def unusual_projects(spark: SparkSession, data_dir: str, threshold: float = 5.0, min_peers: int = MIN_PEERS) -> DataFrame:
+def unusual_projects(
+    spark: SparkSession, data_dir: str, threshold: float = 5.0, min_peers: int = MIN_PEERS
+) -> DataFrame:
     """Flag amounts, funding shares and durations that are unusual for the project's unit and technology.
 
     One row per project and unusual measure. ``score`` is the signed distance from the peers' median in
     robust standard deviations, taken from quartiles so that the outliers themselves cannot widen it.
     """
     measures = stage(_measures(entities.projects(read_table(spark, data_dir, "portfolio"))), "measures")
+    norms = run_together(spark, *[partial(stage, _norms(measures, name, min_peers), "norms") for name in PEER_GROUPS])
     compared = measures
-    for name, keys in PEER_GROUPS.items():
-        compared = lookup(compared, _norms(measures, name, min_peers), ["measure", *keys], null_safe=True)
+    for keys, norm in zip(PEER_GROUPS.values(), norms):
+        on = [*keys, "measure"]
+        hot = HotKeys() if is_small(norm) else HotKeys.of(measures, on[0])
+        compared = lookup(compared, norm, on, null_safe=True, hot=hot)
     return (
         compared.withColumn("norm", F.coalesce(*PEER_GROUPS))
         .select(

@@ -12,9 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.functions import ColumnOrName
 from quartermill.functions.text import strip_accents
 from quartermill.plans import entities
-from quartermill.session import literal_table
+from quartermill.session import literal_table, spread
 from quartermill.sources.tables import read_table
 from quartermill.storage import stage_counting
 
@@ -25,9 +26,10 @@ TERMS_PER_TOPIC = 6
 _TOPIC_SCHEMA = "topic_no int, top_terms string, contract_year int, project_count bigint, topic_share double"
 
 
-def title_words(title: str) -> Column:
+def title_words(title: ColumnOrName) -> Column:
     """The distinct words of a whole title, in lower case and without accents."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(strip_accents(F.coalesce(title, F.lit("")))), F.lit(r"[\p{L}\p{N}]+"), 0))
+    plain = F.lower(strip_accents(F.coalesce(title, F.lit(""))))
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
 def technology_classifier(spark: SparkSession, data_dir: str, train_before: date = date(2024, 1, 1)) -> DataFrame:
@@ -45,7 +47,9 @@ def technology_classifier(spark: SparkSession, data_dir: str, train_before: date
     )
     unseen = projects.where("trains IS NOT TRUE")
     if not training_rows:
-        return unseen.selectExpr("codigo_projeto", "given_label", "string(NULL) AS predicted_label", "double(NULL) AS confidence")
+        return unseen.selectExpr(
+            "codigo_projeto", "given_label", "string(NULL) AS predicted_label", "double(NULL) AS confidence"
+        )
     training = projects.where("trains")
     labels = StringIndexer(inputCol="given_label", outputCol="label").fit(training)
     stages = [HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS), NaiveBayes(smoothing=0.1)]
@@ -55,7 +59,9 @@ def technology_classifier(spark: SparkSession, data_dir: str, train_before: date
     return named.select("codigo_projeto", "given_label", "predicted_label", confidence)
 
 
-def title_topics(spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 10, seed: int = 1) -> DataFrame:
+def title_topics(
+    spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 10, seed: int = 1
+) -> DataFrame:
     """Discover themes in project titles with latent Dirichlet allocation, and follow them year by year.
 
     One row per theme and contract year. ``top_terms`` describes the theme, ``project_count`` counts the
@@ -74,7 +80,7 @@ def title_topics(spark: SparkSession, data_dir: str, topics: int = 12, iteration
     if not title_count:
         return literal_table(spark, [], _TOPIC_SCHEMA)
     vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(titles)
-    documents = vocabulary.transform(titles)
+    documents = vocabulary.transform(spread(titles))
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
     words = vocabulary.vocabulary
     terms = literal_table(
@@ -88,7 +94,11 @@ def title_topics(spark: SparkSession, data_dir: str, topics: int = 12, iteration
     return (
         model.transform(documents)
         .select("contract_year", vector_to_array(F.col("topicDistribution")).alias("weights"))
-        .selectExpr("contract_year", "array_position(weights, array_max(weights)) - 1 AS main", "posexplode(weights) AS (topic, weight)")
+        .selectExpr(
+            "contract_year",
+            "array_position(weights, array_max(weights)) - 1 AS main",
+            "posexplode(weights) AS (topic, weight)",
+        )
         .groupBy("topic", "contract_year")
         .agg(F.count_if(F.col("topic") == F.col("main")).alias("project_count"), F.avg("weight").alias("topic_share"))
         .join(terms, "topic")

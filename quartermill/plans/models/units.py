@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from quartermill.operators.aggregates import known_groups
 from quartermill.operators.graph import undirected
+from quartermill.operators.joins import lookup
 from quartermill.operators.ordering import number_rows, with_position
 from quartermill.operators.ranking import top_rows
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.plans import entities
 from quartermill.session import run_together
 from quartermill.sources.tables import read_table, read_tables
@@ -28,7 +30,9 @@ CLUSTERING_STARTS = 4
 def _technology_profiles(projects: DataFrame, min_projects: int) -> DataFrame:
     """For each unit with enough labelled projects, their ``project_count`` and ``profile`` of shares per technology."""
     counts = stage(known_groups(projects, "unidade", "tecnologia_habilitadora").count(), "technology-counts")
-    technologies = sorted(row[0] for row in counts.select("tecnologia_habilitadora").distinct().take(MAX_TECHNOLOGIES + 1))
+    technologies = sorted(
+        row[0] for row in counts.select("tecnologia_habilitadora").distinct().take(MAX_TECHNOLOGIES + 1)
+    )
     if len(technologies) > MAX_TECHNOLOGIES:
         raise ValueError(f"there are more than {MAX_TECHNOLOGIES} technologies; clean the labels first")
 
@@ -42,7 +46,9 @@ def _technology_profiles(projects: DataFrame, min_projects: int) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("tecnologia_habilitadora", "count"))).alias("counts"),
         )
         .where(F.col("project_count") >= min_projects)
-        .select("unidade", "project_count", F.transform(F.lit(technologies).cast("array<string>"), share).alias("profile"))
+        .select(
+            "unidade", "project_count", F.transform(F.lit(technologies).cast("array<string>"), share).alias("profile")
+        )
     )
 
 
@@ -80,15 +86,16 @@ def unit_recommendations(
     """
     portfolio, links = read_tables(spark, data_dir, "portfolio", "projetos_empresas")
     earlier = entities.projects(portfolio).where(F.col("data_contrato") < train_before)
-    history = stage(entities.collaborations(earlier, links), "history")
-    popular = with_position(history.groupBy("unidade").count(), [F.desc("count"), "unidade"], "popularity").drop("count")
+    history = stage(entities.Links(links).collaborations(earlier), "history")
+    reach = history.groupBy("unidade").count()
+    popular = with_position(reach, [F.desc("count"), "unidade"], "popularity").drop("count")
     homes = stage(
-        history.join(popular, "unidade")
+        salted_join(history, popular, "unidade", HotKeys.of(history, "unidade"))
         .groupBy("cnpj")
         .agg(F.max_by("unidade", F.struct("projects", "popularity")).alias("home"), F.count("*").alias("known")),
         "homes",
     )
-    visits = history.join(homes, "cnpj").where("unidade != home")
+    visits = salted_join(history, homes, "cnpj", HotKeys.of(history, "cnpj")).where("unidade != home")
     kinship = (
         undirected(visits.selectExpr("home AS node", "unidade AS neighbour", "1 AS weight"))
         .groupBy(F.col("node").alias("home"), F.col("neighbour").alias("unidade"))
@@ -97,10 +104,11 @@ def unit_recommendations(
     )
     kin = number_rows(stage(kinship, "kinship"), ["home"], [F.desc("count"), "popularity"], "place")
     wanted = homes.selectExpr("cnpj", "home", f"explode(sequence(1, known + {count})) AS place")
+    by_kinship = lookup(wanted, kin, ["home", "place"], how="inner", hot=HotKeys.of(homes, "home"))
+    by_popularity = lookup(wanted, popular, {"place": "popularity"}, how="inner", hot=HotKeys.of(wanted, "place"))
     candidates = (
-        wanted.join(kin, ["home", "place"])
-        .selectExpr("cnpj", "unidade", "popularity", "count AS kinship")
-        .union(wanted.join(popular, F.expr("place = popularity")).selectExpr("cnpj", "unidade", "popularity", "0"))
+        by_kinship.selectExpr("cnpj", "unidade", "popularity", "count AS kinship")
+        .union(by_popularity.selectExpr("cnpj", "unidade", "popularity", "0"))
         .groupBy("cnpj", "unidade")
         .agg(F.max("kinship").alias("kinship"), F.max("popularity").alias("popularity"))
         .join(history, ["cnpj", "unidade"], "anti")

@@ -19,7 +19,7 @@ NODE_COLUMNS = ("substring_index(node, ':', 1) AS node_kind", "substring(node, i
 
 def _collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio, links = read_tables(spark, data_dir, "portfolio", "projetos_empresas")
-    return entities.collaborations(entities.projects(portfolio), links)
+    return entities.Links(links).collaborations(entities.projects(portfolio))
 
 
 def _network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,9 @@ def network_core(spark: SparkSession, data_dir: str, min_degree: int = 3) -> Dat
     """The stable core of the network: companies and units that each work with ``min_degree`` others in it."""
     network = _network(spark, data_dir)
     inside = graph.node_weights(graph.k_core(network, min_degree)).selectExpr("node", "degree AS core_degree")
-    return inside.join(graph.node_weights(network), "node").selectExpr(*NODE_COLUMNS, "core_degree", "degree AS full_degree")
+    return inside.join(graph.node_weights(network), "node").selectExpr(
+        *NODE_COLUMNS, "core_degree", "degree AS full_degree"
+    )
 
 
 def partner_communities(spark: SparkSession, data_dir: str, sweeps: int = 8) -> DataFrame:
@@ -68,7 +70,9 @@ def partner_communities(spark: SparkSession, data_dir: str, sweeps: int = 8) ->
     clusters = let_companies_choose(graph.node_weights(network).selectExpr("node", "node_weight", "node AS community"))
     merged = graph.modularity_communities(stage(graph.merge_nodes(network, clusters), "clusters"), total_weight, sweeps)
     members = let_companies_choose(
-        clusters.join(merged.toDF("community", "merged"), "community").selectExpr("node", "node_weight", "merged AS community")
+        clusters.join(merged.toDF("community", "merged"), "community").selectExpr(
+            "node", "node_weight", "merged AS community"
+        )
     ).selectExpr(*NODE_COLUMNS, "node_weight", "community")
     communities = members.groupBy("community").agg(
         F.expr("max_by(node_id, struct(node_kind = 'unit', node_weight, node_id)) AS community_id"),

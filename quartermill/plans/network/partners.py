@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import TAX_ID_DIGITS, digits, name_key
 from quartermill.operators.connectivity import connected_groups, hops_from
-from quartermill.operators.joins import attach_child_count
 from quartermill.operators.similarity import overlapping_sets
 from quartermill.plans import entities
 from quartermill.sources.tables import read_table
@@ -18,7 +17,7 @@ FIRM_DIGITS = 8
 
 
 def _project_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    links = entities.links(read_table(spark, data_dir, "projetos_empresas"))
+    links = entities.Links(read_table(spark, data_dir, "projetos_empresas")).pairs
     return stage(links.selectExpr("cnpj AS member", "codigo_projeto AS key"), "links")
 
 
@@ -31,12 +30,8 @@ def partner_pairs(spark: SparkSession, data_dir: str, min_shared: int = 2) -> Da
 
 def partner_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's network, named after its lowest tax ID, with the network's companies and projects."""
-    memberships = _project_memberships(spark, data_dir)
-    networks = connected_groups(memberships)
-    projects = memberships.groupBy("key").agg(F.min("member").alias("member")).join(networks, "member")
-    return attach_child_count(networks, projects, ["group_id"], "project_count").selectExpr(
-        "member AS cnpj", "group_id AS network_id", "group_size AS company_count", "project_count"
-    )
+    networks = connected_groups(_project_memberships(spark, data_dir))
+    return networks.toDF("cnpj", "network_id", "company_count", "project_count")
 
 
 def partner_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +55,4 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("cnpj").alias("member"), F.explode(F.array(F.coalesce(branch, itself), name)).alias("key"))
         .dropna()
     )
-    return connected_groups(stage(ties, "ties")).withColumnRenamed("member", "cnpj")
+    return connected_groups(stage(ties, "ties")).selectExpr("member AS cnpj", "group_id", "group_size")

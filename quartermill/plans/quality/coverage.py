@@ -46,8 +46,9 @@ def report_reconciliation(spark: SparkSession, data_dir: str, period: Period = C
     unit that filed it, and the project report for its project.
     """
     basis = ReportBasis(read_inputs(spark, data_dir), period)
-    company_rows = weighted_links(basis).groupBy("codigo_projeto").agg(F.sum("report_rows").alias("report_rows"))
-    units = known_groups(basis.projects.join(company_rows, "codigo_projeto"), "unidade").agg(
+    projects = basis.reusable_projects("valor_total", "versions", "filings")
+    weights = weighted_links(basis, projects).groupBy("codigo_projeto").agg(F.sum("report_rows").alias("report_rows"))
+    units = known_groups(projects.join(weights, "codigo_projeto"), "unidade").agg(
         F.count("*").alias("project_count"),
         F.sum("report_rows").alias("company_rows"),
         total("valor_total").alias("project_value"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import fold_name, normal_tax_id
 from quartermill.operators.aggregates import known_groups
+from quartermill.operators.joins import without_match
 from quartermill.operators.merging import union_all
 from quartermill.sources.schemas import BOOKKEEPING_COLUMNS
 from quartermill.sources.tables import read_tables
@@ -38,7 +39,9 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = dict(zip(names, read_tables(spark, data_dir, *names)))
     referring = union_all(
         [
-            tables[table].selectExpr(f"'{relation}' AS relation", f"'{target}' AS target", f"{key} AS key_value", "linha")
+            tables[table].selectExpr(
+                f"'{relation}' AS relation", f"'{target}' AS target", f"{key} AS key_value", "linha"
+            )
             for relation, (table, key, target, _) in RELATIONS.items()
         ]
     )
@@ -48,12 +51,11 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             for target, key in sorted({relation[2:] for relation in RELATIONS.values()})
         ]
     )
-    return (
-        referring.groupBy("relation", "target", "key_value")
-        .agg(F.count("*").alias("row_count"), F.min("linha").alias("first_linha"))
-        .join(targets.distinct(), ["target", "key_value"], "anti")
-        .select("relation", "key_value", "row_count", "first_linha")
+    counted = referring.groupBy("relation", "target", "key_value").agg(
+        F.count("*").alias("row_count"), F.min("linha").alias("first_linha")
     )
+    orphans = without_match(counted, targets.distinct(), ["target", "key_value"])
+    return orphans.select("relation", "key_value", "row_count", "first_linha")
 
 
 def _keyed_versions(name: str, sheet: DataFrame) -> DataFrame:
@@ -102,11 +104,11 @@ def tax_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("ambiguous")
     )
     return (
-        known_groups(links, "cnpj")
-        .agg(F.count("*").alias("link_rows"))
-        .join(known, "cnpj", "anti")
+        without_match(known_groups(links, "cnpj").agg(F.count("*").alias("link_rows")), known, ["cnpj"])
         .withColumn("normal_form", normal_tax_id("cnpj"))
         .join(candidates, "normal_form", "left")
         .withColumn("status", status)
-        .selectExpr("cnpj", "link_rows", "normal_form", "status", "if(candidates = 1, candidate, NULL) AS repaired_cnpj")
+        .selectExpr(
+            "cnpj", "link_rows", "normal_form", "status", "if(candidates = 1, candidate, NULL) AS repaired_cnpj"
+        )
     )

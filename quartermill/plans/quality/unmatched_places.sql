@@ -1,6 +1,6 @@
 -- uses: company_dimension, unit_dimension, official_places
 WITH unmatched AS (
-    SELECT 'company' AS origin, municipio, uf, count(*) AS row_count
+    SELECT 'company' AS origin, municipio, uf, count(DISTINCT empresa_linha) AS row_count
     FROM company_dimension WHERE municipio_linha IS NULL GROUP BY ALL
     UNION ALL
     SELECT 'unit', municipio, uf, count(*) FROM unit_dimension WHERE municipio_linha IS NULL GROUP BY ALL

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import as_date
+from quartermill.functions.lists import SEPARATOR, split_list
 from quartermill.functions.money import row_total
 from quartermill.operators.aggregates import known_groups
 from quartermill.operators.layout import parse_dates
 from quartermill.operators.profiling import profile_columns
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.sinks.datasets import replace_dataset
 from quartermill.sources.schemas import AMOUNT_COLUMNS, BOOKKEEPING_COLUMNS, DATE_TEXT_COLUMNS
 from quartermill.sources.tables import read_inputs, read_tables
@@ -32,20 +34,18 @@ def _rules(portfolio: DataFrame) -> dict[str, Column]:
 
 
 def invalid_rows(portfolio: DataFrame, info_unidades: DataFrame) -> DataFrame:
-    """The portfolio rows that break a rule, unchanged, with the rules' names as ``reasons``."""
+    """The portfolio rows that break a rule, unchanged, with the list of those rules as ``reasons``."""
     repeated = (
         known_groups(portfolio, "codigo_projeto")
         .agg(F.min("linha").alias("first_linha"), F.count("*").alias("uses"))
         .where("uses > 1")
     )
     units = info_unidades.selectExpr("unidade", "true AS known_unit").distinct()
-    reasons = F.array_compact(F.array(*[F.when(broken, name) for name, broken in _rules(portfolio).items()]))
-    return (
-        portfolio.join(repeated, "codigo_projeto", "left")
-        .join(units, "unidade", "left")
-        .select(*portfolio.columns, reasons.alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )
+    reasons = F.concat_ws(SEPARATOR, *[F.when(broken, name) for name, broken in _rules(portfolio).items()])
+    checked = portfolio
+    for key, findings in (("codigo_projeto", repeated), ("unidade", units)):
+        checked = salted_join(checked, findings, key, HotKeys.of(portfolio, key), "left")
+    return checked.select(*portfolio.columns, reasons.alias("reasons")).where("reasons != ''")
 
 
 def portfolio_validation(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def portfolio_validation(spark: SparkSession, data_dir: str, destination: str |
     quarantine = replace_dataset(invalid_rows(portfolio, units), folder, "portfolio_quarantine")
     clean = parse_dates(portfolio.join(quarantine, "linha", "anti"), *DATE_TEXT_COLUMNS)
     replace_dataset(clean, folder, "portfolio_clean")
-    return quarantine.select("linha", F.explode("reasons").alias("rule_name"), "codigo_projeto")
+    return quarantine.select("linha", F.explode(split_list("reasons")).alias("rule_name"), "codigo_projeto")
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:

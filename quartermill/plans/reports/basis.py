@@ -9,26 +9,29 @@ are therefore shuffled once per project, not once per partner.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.money import row_total
 from quartermill.functions.text import classify
-from quartermill.operators.aggregates import first_values
+from quartermill.operators.aggregates import first_values, known_groups
 from quartermill.operators.joins import attach_child_count, lookup
 from quartermill.operators.layout import parse_dates
 from quartermill.operators.periods import up_to
+from quartermill.operators.skew import HotKeys, broadcast_if_small, is_small
 from quartermill.period import Period
+from quartermill.plans.entities import Links
 from quartermill.plans.reports.dimensions import build_company_dimension, build_unit_dimension
 from quartermill.session import run_together
 from quartermill.sources.schemas import AMOUNT_COLUMNS
 from quartermill.sources.tables import Inputs
 from quartermill.storage import stage
 
-# What the kind of a private institution contains.
+# The two published unit types, and what the kind of a private institution contains.
+PRIVATE, PUBLIC = "Privada", "Pública"
 PRIVATE_INSTITUTION = "Privada|Privado"
 
 UNIT_VALUES = ("unit_cod_municipio", "unit_no_municipio", "unit_cod_uf", "unit_type")
@@ -47,7 +50,7 @@ PROJECT_VALUES = (
 
 def unit_type(institution_kind: str) -> Column:
     """The published type of a unit. One of unknown kind is reported as private."""
-    return classify(institution_kind, PRIVATE_INSTITUTION, "Privada", otherwise="Pública", on_null="Privada")
+    return classify(institution_kind, PRIVATE_INSTITUTION, PRIVATE, otherwise=PUBLIC, on_null=PRIVATE)
 
 
 @dataclass
@@ -56,26 +59,47 @@ class ReportBasis:
 
     inputs: Inputs
     period: Period
+    is_staged: bool = field(default=False, init=False)
 
     @cached_property
-    def versions(self) -> DataFrame:
-        """The portfolio rows contracted by the period's end, once per matching unit row."""
-        dated = parse_dates(self.inputs.portfolio.where("codigo_projeto IS NOT NULL"), "data_contrato")
-        units = build_unit_dimension(self.inputs.info_unidades, self.inputs.municipios)
-        return lookup(up_to(dated, "data_contrato", self.period), units, ["unidade"], null_safe=True, role="unit")
+    def links(self) -> Links:
+        return Links(self.inputs.projetos_empresas)
+
+    @cached_property
+    def units(self) -> DataFrame:
+        """One row per unit name, null included: its first known place and type, and its number of ``unit_rows``."""
+        described = build_unit_dimension(self.inputs.info_unidades, self.inputs.municipios).withColumn(
+            "unit_type", unit_type("tipo_instituicao")
+        )
+        units = (
+            described.withColumnsRenamed({name: f"unit_{name}" for name in ("cod_municipio", "no_municipio", "cod_uf")})
+            .groupBy("unidade")
+            .agg(*first_values(UNIT_VALUES, ["unidade_linha", "municipio_linha"]), F.count("*").alias("unit_rows"))
+        )
+        return broadcast_if_small(units, self.inputs.info_unidades)
+
+    @cached_property
+    def contracts(self) -> DataFrame:
+        """The portfolio rows contracted by the period's end, with their unit. An unknown unit counts as one row."""
+        portfolio = self.inputs.portfolio
+        dated = up_to(parse_dates(portfolio, "data_contrato"), "data_contrato", self.period)
+        return lookup(dated, self.units, ["unidade"], null_safe=True, hot=HotKeys.of(portfolio, "unidade")).fillna(
+            {"unit_rows": 1, "unit_type": PRIVATE}
+        )
 
     @cached_property
     def projects(self) -> DataFrame:
-        """One row per contracted project that has a link: its first known values, ``versions`` and ``filings``."""
-        order = ["linha", "unit_unidade_linha", "unit_municipio_linha"]
-        picked = (
-            self.versions.join(self.inputs.projetos_empresas.select("codigo_projeto").distinct(), "codigo_projeto")
-            .withColumns({"unit_type": unit_type("unit_tipo_instituicao"), "valor_total": row_total(*AMOUNT_COLUMNS)})
-            .groupBy("codigo_projeto")
-            .agg(*first_values(UNIT_VALUES + PROJECT_VALUES, order), F.count("*").alias("versions"))
+        """One row per contracted project that has a link: its first known values, ``versions`` and ``filings``.
+
+        ``versions`` is how many combinations of portfolio row and unit row each of its links meets.
+        """
+        totalled = self.contracts.withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
+        picked = known_groups(totalled, "codigo_projeto").agg(
+            *first_values(UNIT_VALUES + PROJECT_VALUES, ["linha"]), F.sum("unit_rows").alias("versions")
         )
+        linked = picked.join(self.links.sheet.select("codigo_projeto").distinct(), "codigo_projeto")
         filings = up_to(self.inputs.pedidos_pi, "data_pedido", self.period)
-        return attach_child_count(parse_dates(picked, "data_termino"), filings, ["codigo_projeto"], "filings")
+        return attach_child_count(parse_dates(linked, "data_termino"), filings, ["codigo_projeto"], "filings")
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -83,10 +107,20 @@ class ReportBasis:
         return build_company_dimension(self.inputs.informacoes_empresas, self.inputs.municipios, self.inputs.cnae)
 
     def staged(self) -> ReportBasis:
-        """Store the project table and the company dimension, so that several reports compute them once."""
-        self.projects, self.companies = run_together(
-            self.projects.sparkSession,
-            partial(stage, self.projects, "projects"),
-            partial(stage, self.companies, "companies"),
-        )
+        """Store the project table and the company dimension, once, and continue from the stored copies."""
+        if not self.is_staged:
+            self.projects, self.companies = run_together(
+                self.inputs.portfolio.sparkSession,
+                lambda: stage(self.projects, "projects"),
+                lambda: stage(self.companies, "companies"),
+            )
+            self.is_staged = True
         return self
+
+    def reusable_projects(self, *columns: str) -> DataFrame:
+        """Code, unit, contract date and ``columns`` of the projects, for a job that reads them more than once.
+
+        They are staged unless the portfolio is so small that computing them again is quicker.
+        """
+        projects = self.projects.selectExpr("codigo_projeto", "unidade", "data_contrato", *columns)
+        return projects if self.is_staged or is_small(self.inputs.portfolio) else stage(projects, "projects")

@@ -23,12 +23,15 @@ PLACE_KEYS = {"municipio": "no_municipio", "uf": "sg_uf"}
 
 def official_places(municipios: DataFrame) -> DataFrame:
     """The place lookup with folded names."""
-    return municipios.withColumn("no_municipio", fold_name("no_municipio")).withColumnRenamed("linha", "municipio_linha")
+    return municipios.withColumn("no_municipio", fold_name("no_municipio")).withColumnRenamed(
+        "linha", "municipio_linha"
+    )
 
 
 def clean_places(df: DataFrame, aliases: AliasRules) -> DataFrame:
     """Fold ``municipio`` and replace known aliases, whatever the state."""
-    return df.withColumn("municipio", rewrite_aliases(fold_name("municipio"), aliases))
+    folded = df.withColumn("municipio", fold_name("municipio"))
+    return folded.withColumn("municipio", rewrite_aliases("municipio", aliases))
 
 
 def resolve_places(df: DataFrame, municipios: DataFrame, aliases: AliasRules, role: str | None = None) -> DataFrame:

@@ -57,7 +57,9 @@ UNIT_INDICATORS = Layout(
         "unit_type": "ind_02_tipo_ict",
         **UNIT_MEASURES,
     },
-    amounts=("ind_05_valor_proj_acum", "ind_06_valor_proj_trim", "ind_07_valor_aporte_acum", "ind_08_valor_aporte_trim"),
+    amounts=(
+        "ind_05_valor_proj_acum", "ind_06_valor_proj_trim", "ind_07_valor_aporte_acum", "ind_08_valor_aporte_trim"
+    ),
 )
 
 COMPANY_REPORT = Layout(

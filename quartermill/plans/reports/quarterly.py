@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import threshold_flag
 from quartermill.operators.aggregates import first_values, known_groups, ordered_concat
-from quartermill.operators.joins import align, lookup
+from quartermill.operators.joins import align
 from quartermill.operators.layout import conform
 from quartermill.operators.periods import period_distinct, period_measures, stamp, up_to
+from quartermill.operators.skew import is_small
 from quartermill.period import CURRENT_PERIOD, Period
-from quartermill.plans.entities import link_rows
 from quartermill.plans.reports import layouts
 from quartermill.plans.reports.basis import UNIT_VALUES, ReportBasis
 from quartermill.sinks.datasets import publish_period
@@ -33,12 +33,13 @@ def cooperative(link_count: str) -> Column:
 
 def build_project_report(basis: ReportBasis) -> DataFrame:
     """One row per project, with its partners folded into five aligned lists."""
-    versions = basis.versions.selectExpr("codigo_projeto", "linha AS portfolio_linha")
-    entries = basis.inputs.projetos_empresas.join(versions, "codigo_projeto")
-    partners = lookup(entries, basis.companies, ["cnpj"], null_safe=True)
-    lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS)
-    # Every project has lists. As a left join, the optimizer drops them for a caller who selects none.
-    report = basis.projects.join(lists, "codigo_projeto", "left")
+    links = basis.links
+    versions = basis.contracts.selectExpr(
+        "codigo_projeto", "linha AS portfolio_linha", "explode(sequence(1, unit_rows))"
+    )
+    partners = links.join_projects(links.join_companies(links.sheet, basis.companies, null_safe=True), versions)
+    lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS, links.hot_projects)
+    report = basis.projects.join(lists, "codigo_projeto")
     return conform(stamp(report, basis.period), layouts.PROJECT_REPORT)
 
 
@@ -48,12 +49,12 @@ def build_unit_indicators(basis: ReportBasis) -> DataFrame:
     Money, companies and filings are each aggregated at their own grain, so that no amount is counted
     once per partner. A filing counts for the unit that filed it, whatever its project.
     """
-    period, projects = basis.period, basis.projects
+    period, projects = basis.period, basis.reusable_projects(*UNIT_VALUES, "valor_total", "valor_fomento")
     contracts = known_groups(projects, "unidade").agg(
         *first_values(UNIT_VALUES, ["codigo_projeto"]),
         *period_measures("data_contrato", period, "projects", {"value": "valor_total", "funding": "valor_fomento"}),
     )
-    partners = link_rows(basis.inputs.projetos_empresas).join(projects, "codigo_projeto")
+    partners = basis.links.rows_with(projects)
     companies = period_distinct(partners, ["unidade"], "cnpj", "data_contrato", period, "companies")
     filings = known_groups(up_to(basis.inputs.pedidos_pi, "data_pedido", period), "unidade").agg(
         *period_measures("data_pedido", period, "filings")
@@ -61,15 +62,15 @@ def build_unit_indicators(basis: ReportBasis) -> DataFrame:
     return conform(stamp(align(contracts, [companies, filings], ["unidade"]), period), layouts.UNIT_INDICATORS)
 
 
-def weighted_links(basis: ReportBasis) -> DataFrame:
-    """The links of reported projects, each with the ``report_rows`` that it has in the company report.
+def weighted_links(basis: ReportBasis, projects: DataFrame) -> DataFrame:
+    """The links of the reported ``projects``, each with the ``report_rows`` that it has in the company report.
 
     A link stands ``entries`` times in its project's lists: once per version of the project and
     matching company row. Each entry then meets every matching company row again.
     """
     matches = basis.companies.groupBy("cnpj").agg(F.count("*").alias("matches"))
-    links = basis.inputs.projetos_empresas.join(basis.projects.select("codigo_projeto", "versions"), "codigo_projeto")
-    return lookup(links, matches, ["cnpj"], null_safe=True).selectExpr(
+    links = basis.links.join_projects(basis.links.sheet, projects.select("codigo_projeto", "versions"))
+    return basis.links.join_companies(links, matches, null_safe=True).selectExpr(
         "codigo_projeto",
         "cnpj",
         "versions * coalesce(matches, 1) AS entries",
@@ -83,16 +84,16 @@ def build_company_report(basis: ReportBasis) -> DataFrame:
     Both row counts are summed from link weights and joined to the project and company tables, so the
     wide rows are made last and are neither shuffled nor windowed.
     """
-    links = stage(weighted_links(basis), "weighted-links")
-    per_company = known_groups(links, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
+    if is_small(basis.links.sheet):
+        links = weighted_links(basis, basis.projects)
+    else:
+        links = stage(weighted_links(basis, basis.staged().projects), "weighted-links")
     per_project = known_groups(links, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
+    per_company = known_groups(links, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
     projects = basis.projects.join(per_project, "codigo_projeto").withColumn("cooperative", cooperative("project_rows"))
     companies = basis.companies.withColumn("known_cnpj", F.col("cnpj")).join(per_company, "cnpj", "full")
-    report = (
-        lookup(links, companies, ["cnpj"], null_safe=True)
-        .join(projects, "codigo_projeto")
-        .withColumn("entry", F.explode(F.sequence(F.lit(1), "entries")))
-    )
+    partners = basis.links.join_companies(links, companies, null_safe=True)
+    report = basis.links.join_projects(partners, projects).selectExpr("*", "explode(sequence(1, entries))")
     return conform(stamp(report, basis.period), layouts.COMPANY_REPORT)
 
 
@@ -134,5 +135,5 @@ def unit_indicators(
 def company_report(
     spark: SparkSession, data_dir: str, destination: str | None = None, period: Period = CURRENT_PERIOD
 ) -> DataFrame:
-    """Write the company report: each project's partners with their details, participation counts and cooperative flag."""
+    """Write the company report: each project's partners with their details, counts and cooperative flag."""
     return COMPANY_REPORT.publish(spark, data_dir, destination, period)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.dates import utc_date
 from quartermill.operators.merging import overlay, upsert
 from quartermill.operators.ranking import first_rows, latest_rows
+from quartermill.operators.skew import HotKeys
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.session import run_together
 from quartermill.sinks.datasets import replace_dataset
@@ -78,7 +79,7 @@ def portfolio_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
         revisions.select(month, "revisao_id", *PROJECT_FIELDS)
     )
     layers = sources.selectExpr("*", "if(source_label = 'base', 0, int(replace(source_label, '-', ''))) AS layer")
-    return overlay(layers, ["codigo_projeto"], "layer").select(sources.columns)
+    return overlay(layers, ["codigo_projeto"], "layer", HotKeys.of(sources, "codigo_projeto")).select(sources.columns)
 
 
 def portfolio_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,8 @@ def portfolio_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in fields)
     return (
         old.join(new, "codigo_projeto")
-        .selectExpr("codigo_projeto", f"stack({len(fields)}, {pairs}) AS (field_name, old_value, new_value)", "revisao_id")
+        .selectExpr(
+            "codigo_projeto", f"stack({len(fields)}, {pairs}) AS (field_name, old_value, new_value)", "revisao_id"
+        )
         .where("old_value IS DISTINCT FROM new_value")
     )

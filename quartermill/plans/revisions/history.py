@@ -11,6 +11,7 @@ from quartermill.functions.dates import utc_date
 from quartermill.operators.joins import as_of_day, fill_missing
 from quartermill.operators.ordering import HOT_GROUP_ROWS, with_neighbour
 from quartermill.operators.ranking import first_rows, latest_rows
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.layouts import UNIT_MEASURES
@@ -64,9 +65,10 @@ def filings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("revisao_id", F.lit(None).cast("bigint"))
         .select("codigo_projeto", state.alias("original"))
     )
+    hot = HotKeys.of(filings, "codigo_projeto")
+    revised = as_of_day(filings, daily, "codigo_projeto", "data_pedido", hot)
     return (
-        as_of_day(filings, daily, "codigo_projeto", "data_pedido")
-        .join(originals, "codigo_projeto", "left")
+        salted_join(revised, originals, "codigo_projeto", hot, "left")
         .withColumn("state", F.when(F.isnotnull("data_pedido"), F.coalesce("state", "original")))
         .selectExpr(
             "linha",
@@ -81,7 +83,7 @@ def filings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_restatement(spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD) -> DataFrame:
-    """The units whose published indicators would change if a closed period were run again with the rows entered since."""
+    """The units whose published indicators would change if a closed period were rerun with the rows entered since."""
 
     def edition(inputs: Inputs, name: str) -> DataFrame:
         measures = [f"{UNIT_MEASURES[f'{measure}_acum']} AS {measure}_{name}" for measure in RESTATED_MEASURES]

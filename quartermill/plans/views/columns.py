@@ -48,7 +48,9 @@ def companies_without_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.drop_columns(read_table(spark, data_dir, "informacoes_empresas"), "cnpj")
 
 
-COMPANIES_WITH_ASCII_HEADINGS_SQL = "SELECT cnpj AS CNPJ, empresa AS Razo, municipio AS Municpio FROM informacoes_empresas"
+COMPANIES_WITH_ASCII_HEADINGS_SQL = """
+SELECT cnpj AS CNPJ, empresa AS Razo, municipio AS Municpio FROM informacoes_empresas
+"""
 
 
 def companies_with_ascii_headings(spark: SparkSession, data_dir: str) -> DataFrame:

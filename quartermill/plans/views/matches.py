@@ -9,6 +9,7 @@ from quartermill.operators.aggregates import known_groups
 from quartermill.operators.joins import align, attach_child_count, lookup
 from quartermill.operators.merging import overlay
 from quartermill.operators.periods import up_to
+from quartermill.operators.skew import HotKeys
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports.dimensions import COMPANY_PLACE_ALIASES, resolve_places
 from quartermill.sources.tables import read_tables
@@ -22,7 +23,7 @@ FROM portfolio p RIGHT JOIN projetos_empresas l ON l.codigo_projeto = p.codigo_p
 def links_with_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the portfolio rows of its project. Projects without links are absent."""
     links, portfolio = read_tables(spark, data_dir, "projetos_empresas", "portfolio")
-    matched = lookup(links, portfolio, ["codigo_projeto"], role="project")
+    matched = lookup(links, portfolio, ["codigo_projeto"], role="project", hot=HotKeys.of(links, "codigo_projeto"))
     return matched.select("linha", "codigo_projeto", "cnpj", "project_linha", "project_unidade")
 
 
@@ -35,7 +36,7 @@ FROM portfolio p LEFT JOIN info_unidades u ON u.unidade = p.unidade
 def projects_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio row with the rows of its unit."""
     portfolio, units = read_tables(spark, data_dir, "portfolio", "info_unidades")
-    matched = lookup(portfolio, units, ["unidade"], role="unit")
+    matched = lookup(portfolio, units, ["unidade"], role="unit", hot=HotKeys.of(portfolio, "unidade"))
     return matched.select("linha", "unidade", "unit_linha", "unit_tipo_instituicao")
 
 
@@ -48,7 +49,7 @@ FROM projetos_empresas l LEFT JOIN informacoes_empresas e ON e.cnpj IS NOT DISTI
 def links_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its company rows as the reports match them: a missing tax ID matches a missing one."""
     links, companies = read_tables(spark, data_dir, "projetos_empresas", "informacoes_empresas")
-    matched = lookup(links, companies, ["cnpj"], null_safe=True, role="company")
+    matched = lookup(links, companies, ["cnpj"], null_safe=True, role="company", hot=HotKeys.of(links, "cnpj"))
     return matched.select("linha", "cnpj", "company_linha", "company_empresa")
 
 
@@ -90,9 +91,11 @@ LEFT JOIN info_unidades holder ON holder.unidade = p.unidade
 def filing_and_project_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing with the state of the unit that filed it and of the unit that holds its project."""
     filings, portfolio, units = read_tables(spark, data_dir, "pedidos_pi", "portfolio", "info_unidades")
-    matched = lookup(filings, portfolio, ["codigo_projeto"], role="project")
-    matched = lookup(matched, units, ["unidade"], role="filer")
-    matched = lookup(matched, units, {"project_unidade": "unidade"}, role="holder")
+    matched = lookup(filings, portfolio, ["codigo_projeto"], role="project", hot=HotKeys.of(filings, "codigo_projeto"))
+    matched = lookup(matched, units, ["unidade"], role="filer", hot=HotKeys.of(filings, "unidade"))
+    matched = lookup(
+        matched, units, {"project_unidade": "unidade"}, role="holder", hot=HotKeys.of(portfolio, "unidade")
+    )
     return matched.select("linha", "unidade", "filer_uf", "project_unidade", "holder_uf")
 
 
@@ -145,4 +148,4 @@ def revised_or_original_funding(spark: SparkSession, data_dir: str) -> DataFrame
     layers = portfolio.selectExpr("codigo_projeto", "valor_fomento", "false AS revised").union(
         revisions.selectExpr("codigo_projeto", "valor_fomento", "true")
     )
-    return overlay(layers, ["codigo_projeto"], "revised").drop("replaced")
+    return overlay(layers, ["codigo_projeto"], "revised", HotKeys.of(layers, "codigo_projeto")).drop("replaced")

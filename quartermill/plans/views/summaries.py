@@ -11,6 +11,7 @@ from quartermill.operators.layout import parse_dates
 from quartermill.operators.ordering import with_position
 from quartermill.operators.periods import period_measures, up_to
 from quartermill.operators.ranking import top_rows
+from quartermill.operators.skew import HotKeys
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.landing.library import dated_files, newest_first
 from quartermill.sources.tables import read_table
@@ -70,7 +71,8 @@ FROM projetos_empresas WHERE codigo_projeto IS NOT NULL GROUP BY codigo_projeto
 
 def tax_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's tax IDs as one list in sheet order, which the project report withholds."""
-    return ordered_concat(read_table(spark, data_dir, "projetos_empresas"), "codigo_projeto", ["linha"], ["cnpj"])
+    links = read_table(spark, data_dir, "projetos_empresas")
+    return ordered_concat(links, "codigo_projeto", ["linha"], ["cnpj"], HotKeys.of(links, "codigo_projeto"))
 
 
 COMPANY_REGISTRATIONS_SQL = """
@@ -86,7 +88,7 @@ FROM informacoes_empresas WHERE cnpj IS NOT NULL GROUP BY cnpj
 def company_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tax ID, with its first known name and the places of all its rows as aligned lists."""
     companies = read_table(spark, data_dir, "informacoes_empresas")
-    return collapse(companies, "cnpj", ["linha"], first=["empresa"], lists=["municipio", "uf"])
+    return collapse(companies, "cnpj", ["linha"], ["empresa"], ["municipio", "uf"], HotKeys.of(companies, "cnpj"))
 
 
 AREA_INDICATORS_SQL = """
@@ -120,7 +122,8 @@ FROM projetos_empresas
 def links_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the number of links of its project and of its company."""
     links = read_table(spark, data_dir, "projetos_empresas").drop("registrado_em")
-    return attach_group_size(attach_group_size(links, "codigo_projeto", "project_links"), "cnpj", "company_links")
+    counted = attach_group_size(links, "codigo_projeto", "project_links", HotKeys.of(links, "codigo_projeto"))
+    return attach_group_size(counted, "cnpj", "company_links", HotKeys.of(links, "cnpj"))
 
 
 LINKS_IN_REPORT_ORDER_SQL = """

@@ -25,7 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of each column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile each piece of generated code once: a close has more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }

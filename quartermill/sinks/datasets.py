@@ -73,6 +73,6 @@ def read_screened(spark: SparkSession, path: str, schema: StructType) -> Screene
 
 def write_screened(df: DataFrame, folder: str, name: str) -> Screened:
     """Write accepted and quarantined rows to folders of their own in a single pass over ``df``."""
-    rows = with_outcome(df)
-    rows.write.partitionBy("outcome").option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{folder}/{name}")
-    return read_screened(df.sparkSession, f"{folder}/{name}", rows.schema)
+    rows, path = with_outcome(df), f"{folder}/{name}"
+    rows.write.partitionBy("outcome").option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    return read_screened(df.sparkSession, path, rows.schema)

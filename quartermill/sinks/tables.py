@@ -11,11 +11,12 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quartermill.functions import quoted
 from quartermill.operators.layout import sanitize_headers, select_columns
 from quartermill.session import literal_table
-from quartermill.storage import absolute_uri, make_folder
+from quartermill.storage import absolute_uri, exists, make_folder
 
 
 class CatalogTables:
@@ -27,11 +28,8 @@ class CatalogTables:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
         self.spark = spark
-        digest = hashlib.sha256(absolute_uri(spark, location).encode()).hexdigest()
-        self.database = database or f"quartermill_{digest[:12]}"
         self.location = unquote(absolute_uri(spark, location))
-        literal = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{literal}'")
+        self.database = database or f"quartermill_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table. Repeats are not removed."""
@@ -52,11 +50,18 @@ class CatalogTables:
     def _full_name(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
+    def _create(self, name: str, schema: StructType) -> None:
+        path, literal = f"{self.location}/{name}", self.location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{literal}'")
+        if exists(self.spark, f"{path}/_SUCCESS"):
+            schema = self.spark.read.parquet(path).schema
+        make_folder(self.spark, path)
+        self.spark.catalog.createTable(self._full_name(name), path, "parquet", schema)
+
     def _load(self, name: str, df: DataFrame, overwrite: bool) -> None:
         rows, table = sanitize_headers(df), self._full_name(name)
         if not self.spark.catalog.tableExists(table):
-            make_folder(self.spark, f"{self.location}/{name}")
-            self.spark.catalog.createTable(table, f"{self.location}/{name}", "parquet", rows.schema)
+            self._create(name, rows.schema)
         columns = self.read(name).columns
         unknown = sorted(set(rows.columns) - set(columns))
         if unknown:
@@ -86,7 +91,7 @@ class JdbcTables:
         self.replace(name, self.read(name).limit(0))
 
     def read(self, name: str) -> DataFrame:
-        """The table's current content. Put Spark's ``partitionColumn`` options in ``properties`` to read in parallel."""
+        """The table's current content. It is read in parallel if ``properties`` name a ``partitionColumn``."""
         return self.spark.read.jdbc(self.url, f'"{name}"', properties=dict(self.properties))
 
     def _load(self, name: str, df: DataFrame, mode: str) -> None:

@@ -63,8 +63,9 @@ def decode_workbooks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
                 records += _records(content.as_py())
                 sources += [index] * (len(records) - len(sources))
                 if len(records) >= _RECORDS_PER_BATCH or index == batch.num_rows - 1:
-                    columns = batch.select(keep).take(sources).columns + pa.Table.from_pylist(records, arrow_schema).columns
-                    yield from pa.table(columns, keep + arrow_schema.names).to_batches(_RECORDS_PER_BATCH)
+                    kept, decoded = batch.select(keep).take(sources), pa.Table.from_pylist(records, arrow_schema)
+                    joined = pa.table(kept.columns + decoded.columns, keep + decoded.column_names)
+                    yield from joined.to_batches(_RECORDS_PER_BATCH)
                     sources, records = [], []
 
     send_code_with_tasks()

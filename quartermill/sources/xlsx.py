@@ -76,7 +76,9 @@ def first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
     strings = [_text(item) for item in optional_part("sharedStrings").iterfind("{*}si")]
     date_styles = _date_styles(optional_part("styles"))
     from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
-    row_tag, cell_tag, value_tag, inline_tag = (book.tag.replace("}workbook", f"}}{tag}") for tag in ("row", "c", "v", "is"))
+    row_tag, cell_tag, value_tag, inline_tag = (
+        book.tag.replace("}workbook", f"}}{tag}") for tag in ("row", "c", "v", "is")
+    )
 
     def read(cell: ElementTree.Element) -> Cell:
         stored_as, value = cell.get("t", "n"), cell.findtext(value_tag, "")

@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quartermill.session import run_together
+from quartermill.operators.skew import is_small
+from quartermill.session import run_together, setting
 from quartermill.sources.schemas import SCHEMAS
-from quartermill.sources.tables import read_table
+from quartermill.sources.tables import read_tables
 from quartermill.storage import scratch_folder
 
 # Bounds a micro-batch, and with it what the rows of one hot key can add to a single task.
 BYTES_PER_BATCH = 64 << 30
 REPLAY_BATCHES = 3
+# Each state partition commits files in every batch, which for a small replay costs more than the work.
+SMALL_REPLAY_PARTITIONS = "2"
 
 
 def read_feed(spark: SparkSession, feeds: str, name: str) -> DataFrame:
     """The feed of the input table ``name``, in the folder ``feeds/name``, with that table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(f"{feeds}/{name}")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.parquet(f"{feeds}/{name}")
 
 
 def start(writer: DataStreamWriter, folder: str, name: str) -> StreamingQuery:
@@ -48,7 +53,8 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
 def split_in_order(table: DataFrame, order: Column, batches: int) -> list[DataFrame]:
     """Cut a table into consecutive ranges of ``order`` of about equal size. Every row is in exactly one."""
     position = order.cast("double")
-    cuts = table.select(position.alias("position")).approxQuantile("position", [n / batches for n in range(1, batches)], 0.01)
+    shares = [number / batches for number in range(1, batches)]
+    cuts = table.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     batch_no = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
     return [table.where(batch_no == number) for number in range(batches)]
 
@@ -66,12 +72,12 @@ def replay(
     dropped into the feeds, the job is started anew from its saved progress.
     """
     folder = scratch_folder(spark, "replay")
-
-    def arrivals(name: str) -> list[DataFrame]:
-        return split_in_order(read_table(spark, data_dir, name), F.col(arrival_order[name]), batches)
-
-    for batch in zip(*run_together(spark, *[partial(arrivals, name) for name in arrival_order])):
-        drops = [partial(rows.write.parquet, f"{folder}/feeds/{name}", "append") for name, rows in zip(arrival_order, batch)]
+    tables = dict(zip(arrival_order, read_tables(spark, data_dir, *arrival_order)))
+    small = all(map(is_small, tables.values()))
+    for batch in zip(*[split_in_order(tables[name], F.col(order), batches) for name, order in arrival_order.items()]):
+        drops = [partial(rows.write.parquet, f"{folder}/feeds/{name}", "append") for name, rows in zip(tables, batch)]
         run_together(spark, *drops)
-        finish(start_job(spark, f"{folder}/feeds", folder))
+        with setting(spark, "spark.sql.shuffle.partitions", SMALL_REPLAY_PARTITIONS) if small else nullcontext():
+            queries = start_job(spark, f"{folder}/feeds", folder)
+        finish(queries)
     return folder

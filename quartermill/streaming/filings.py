@@ -22,7 +22,9 @@ def _pairs(contract_events: DataFrame, filing_events: DataFrame) -> DataFrame:
     contracts = contract_events.where("is_contract").selectExpr(
         "linha AS portfolio_linha", "codigo_projeto", "unidade", "day AS data_contrato"
     )
-    filings = filing_events.where("NOT is_contract").selectExpr("linha AS pedido_linha", "codigo_projeto", "day AS data_pedido")
+    filings = filing_events.where("NOT is_contract").selectExpr(
+        "linha AS pedido_linha", "codigo_projeto", "day AS data_pedido"
+    )
     return (
         contracts.join(filings, "codigo_projeto")
         .select("portfolio_linha", "pedido_linha", "codigo_projeto", "unidade", "data_contrato", "data_pedido")
@@ -35,7 +37,8 @@ def match_batch(events: DataFrame, batch_id: int, folder: str) -> None:
     """Remember a micro-batch, and store the pairs whose later row is in it. Doing so twice changes nothing."""
     new = replace_dataset(events, f"{folder}/seen", f"batch={batch_id}")
     seen = events.sparkSession.read.schema(f"{new.schema.toDDL()}, batch bigint").parquet(f"{folder}/seen")
-    pairs = _pairs(new, seen.where(F.col("batch") <= batch_id)).union(_pairs(seen.where(F.col("batch") < batch_id), new))
+    earlier = seen.where(F.col("batch") < batch_id).drop("batch")
+    pairs = _pairs(new, earlier.union(new)).union(_pairs(earlier, new))
     replace_dataset(pairs, f"{folder}/first_year_filings", f"batch={batch_id}")
 
 
@@ -44,7 +47,9 @@ def start_project_filings(spark: SparkSession, feeds: str, folder: str) -> list[
     contracts = read_feed(spark, feeds, "portfolio").select(
         F.lit(True).alias("is_contract"), "linha", "codigo_projeto", "unidade", parse_date("data_contrato").alias("day")
     )
-    filings = read_feed(spark, feeds, "pedidos_pi").selectExpr("false", "linha", "codigo_projeto", "NULL", "data_pedido")
+    filings = read_feed(spark, feeds, "pedidos_pi").selectExpr(
+        "false", "linha", "codigo_projeto", "NULL", "data_pedido"
+    )
     events = contracts.union(filings).dropna(subset=["codigo_projeto", "day"])
     writer = events.writeStream.foreachBatch(lambda batch, batch_id: match_batch(batch, batch_id, folder))
     return [start(writer, folder, "first_year_filings")]
@@ -56,6 +61,6 @@ def first_year_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_project_filings(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Replay contracts and filings side by side, and return each filing made within a year of its project's contract."""
+    """Replay contracts and filings side by side, and return each filing made in its project's first year."""
     arrival_order = {"portfolio": "linha", "pedidos_pi": "linha"}
     return first_year_filings(spark, replay(spark, data_dir, arrival_order, start_project_filings, batches))

@@ -29,8 +29,8 @@ class KeyedTable:
 
     def follow(self, updates: DataFrame, folder: str) -> StreamingQuery:
         """Start keeping the table under ``folder`` equal to a streaming aggregation."""
-        writer = updates.writeStream.outputMode("update")
-        return start(writer.foreachBatch(lambda changed, batch_id: self.store(changed, batch_id, folder)), folder, self.name)
+        writer = updates.writeStream.foreachBatch(lambda changed, batch_id: self.store(changed, batch_id, folder))
+        return start(writer.outputMode("update"), folder, self.name)
 
     def store(self, changed: DataFrame, batch_id: int, folder: str) -> None:
         """Store the new rows of the keys that one micro-batch changed."""

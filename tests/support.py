@@ -20,7 +20,11 @@ from quartermill.sources.schemas import AMOUNT_COLUMNS, SCHEMAS
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Store rows of an input table. ``linha`` defaults to the row's position and any other column to null."""
     records = [
-        {"linha": position, **row, **{name: Decimal(str(row[name])) for name in AMOUNT_COLUMNS if row.get(name) is not None}}
+        {
+            "linha": position,
+            **row,
+            **{name: Decimal(str(row[name])) for name in AMOUNT_COLUMNS if row.get(name) is not None},
+        }
         for position, row in enumerate(rows, start=1)
     ]
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -85,9 +89,21 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: s
     """The result has the columns, types and rows of the statement, in any row order."""
     actual = _comparable(result.toArrow() if isinstance(result, DataFrame) else result)
     expected = _comparable(run_sql(data_dir, statement))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     if actual.equals(expected):
         return
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
         assert all(map(_same, got, wanted)), f"{got} differs from {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def drop_stored_column(data_dir: str, table: str, column: str) -> None:
+    path = Path(data_dir, f"{table}.parquet")
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its modification time, to tell whether anything was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
