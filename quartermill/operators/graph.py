@@ -30,19 +30,21 @@ def node_weights(graph: DataFrame) -> DataFrame:
 
 def page_rank(graph: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each node's ``node_weight`` and weighted PageRank ``score``, starting from equal scores that add up to 1."""
-    nodes, node_count = stage_counting(node_weights(graph), "nodes")
-    even_share = 1 / max(node_count, 1)
-    hubs = HotKeys.of(graph, "node")
-    weighed = salted_join(graph, nodes, "node", hubs)
-    shares = stage(weighed.selectExpr("node", "neighbour", "weight / node_weight AS share"), "shares")
-    receiver = F.col("neighbour").alias("node")
+    # The iterations work on numbers in place of names. Staging fixes the numbering.
+    nodes, node_count = stage_counting(node_weights(graph).withColumn("id", F.monotonically_increasing_id()), "nodes")
+    hubs, receivers = HotKeys.of(graph, "node"), nodes.selectExpr("node AS neighbour", "id AS receiver")
+    numbered = salted_join(salted_join(graph, nodes, "node", hubs), receivers, "neighbour", hubs)
+    shares = stage(numbered.selectExpr("id", "receiver", "weight / node_weight AS share"), "shares")
+
+    even_share, hub_ids = 1 / max(node_count, 1), HotKeys.of(shares, "id")
+    receiver = F.col("receiver").alias("id")
     received = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
+    scores = nodes.select("id", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = salted_join(shares, scores, "node", hubs).groupBy(receiver).agg(received)
+        scores = salted_join(shares, scores, "id", hub_ids).groupBy(receiver).agg(received)
         if iteration % ITERATIONS_PER_STAGE == 0:
             scores = stage(scores, "scores")
-    return nodes.join(scores, "node").select("node", "node_weight", "score")
+    return nodes.join(scores, "id").select("node", "node_weight", "score")
 
 
 def k_core(graph: DataFrame, min_degree: int) -> DataFrame:

@@ -37,6 +37,11 @@ def broadcast_if_small(df: DataFrame, bound: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(bound) else df
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small table whose rows are costly. A larger one is read in parallel anyway."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small(scan) else scan
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a join key, null included, that would each fill half a shuffle partition or more."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions import quoted
 from quartermill.functions.text import ascii_only
+from quartermill.operators.skew import spread
 from quartermill.plans.landing.files import SOURCE_FOLDER
 from quartermill.session import literal_table, run_together, setting
 from quartermill.sinks.datasets import replace_dataset
@@ -35,7 +36,7 @@ def read_loaded_table(spark: SparkSession, folder: str, table: str) -> DataFrame
 
 def _named_records(files: DataFrame) -> DataFrame:
     """Decoded records with their ``table_name``, an ASCII ``header``, and the ``reason`` if their file is skipped."""
-    records = decode_workbooks(files, ["planilha_id", "file_name"]).withColumns(
+    records = decode_workbooks(spread(files), ["planilha_id", "file_name"]).withColumns(
         {
             "table_name": file_stem("file_name"),
             "header": F.transform("header", lambda name: F.coalesce(ascii_only(name), F.lit(""))),

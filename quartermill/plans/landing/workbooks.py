@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.lists import join_list
+from quartermill.operators.skew import spread
 from quartermill.plans.landing.files import winning_files
 from quartermill.session import run_together
 from quartermill.sinks.datasets import replace_dataset, write_screened
@@ -58,7 +59,7 @@ def workbook_validation(spark: SparkSession, data_dir: str, destination: str | N
     after no input sheet and so is not opened.
     """
     files = read_table(spark, data_dir, "planilhas")
-    judged = stage(_judged_records(files).where(is_file_record()), "judged-files")
+    judged = stage(_judged_records(spread(files)).where(is_file_record()), "judged-files")
     _quarantine(files, judged, output_folder(spark, destination))
     required = _required_columns()
     checked = judged.select(
@@ -81,7 +82,7 @@ def workbook_ingest(
     Unusable files are quarantined with the reason, beside the table.
     """
     files = read_table(spark, data_dir, "planilhas").where(F.col("file_name") == f"{sheet}.xlsx")
-    rows = ingest_workbooks(files, WORKBOOK_SCHEMAS[sheet], ["planilha_id"])
+    rows = ingest_workbooks(spread(files), WORKBOOK_SCHEMAS[sheet], ["planilha_id"])
     return write_screened(rows, output_folder(spark, destination), sheet).accepted
 
 
@@ -90,7 +91,7 @@ def inputs_from_workbooks(files: DataFrame, folder: str) -> Inputs:
 
     Each workbook is decoded once. Rows are ordered by file and then by their place in it.
     """
-    judged = stage(_judged_records(winning_files(files)), "decoded-workbooks")
+    judged = stage(_judged_records(winning_files(spread(files))), "decoded-workbooks")
     position = F.col("planilha_id").cast("decimal(20,0)") * _ROWS_PER_FILE + F.col("sheet_row")
     rows = judged.where(~is_file_record() & F.col("reason").isNull()).withColumn("linha", position)
 

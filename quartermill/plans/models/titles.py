@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import unicodedata
 from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StopWordsRemover, StringIndexer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    HashingTF,
+    IndexToString,
+    StopWordsRemover,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions import ColumnOrName
 from quartermill.functions.text import strip_accents
 from quartermill.plans import entities
-from quartermill.session import literal_table, spread
+from quartermill.session import literal_table
 from quartermill.sources.tables import read_table
 from quartermill.storage import stage_counting
 
@@ -59,48 +68,42 @@ def technology_classifier(spark: SparkSession, data_dir: str, train_before: date
     return named.select("codigo_projeto", "given_label", "predicted_label", confidence)
 
 
-def title_topics(
-    spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 10, seed: int = 1
-) -> DataFrame:
-    """Discover themes in project titles with latent Dirichlet allocation, and follow them year by year.
+def title_topics(spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 10) -> DataFrame:
+    """Discover themes in project titles and follow them year by year.
 
-    One row per theme and contract year. ``top_terms`` describes the theme, ``project_count`` counts the
-    projects that are mainly about it, and ``topic_share`` is its share of that year's titles.
+    A title is too short to mix many themes, so each goes to one: titles are clustered by k-means on
+    the angle between their words, weighted by rarity. One row per theme and contract year that has
+    a project. ``top_terms`` describes the theme and ``topic_share`` is its share of that year's titles.
     """
-    stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese")))
-    titles, title_count = stage_counting(
-        entities.projects(read_table(spark, data_dir, "portfolio"))
-        .select(
-            F.year("data_contrato").alias("contract_year"),
-            F.array_except(title_words("titulo_publico"), title_words(stop_words)).alias("words"),
-        )
-        .where(F.size("words") > 0),
-        "titles",
+    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
+    plain_stop_words = [unicodedata.normalize("NFD", word).encode("ascii", "ignore").decode() for word in stop_words]
+    worded = entities.projects(read_table(spark, data_dir, "portfolio")).select(
+        F.year("data_contrato").alias("contract_year"), title_words("titulo_publico").alias("all_words")
     )
+    telling = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=plain_stop_words).transform(worded)
+    titles, title_count = stage_counting(telling.drop("all_words"), "titles", where=F.size("words") > 0)
     if not title_count:
         return literal_table(spark, [], _TOPIC_SCHEMA)
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(titles)
-    documents = vocabulary.transform(spread(titles))
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
-    words = vocabulary.vocabulary
-    terms = literal_table(
-        spark,
-        [
-            (topic.topic, ", ".join(words[index] for index in topic.termIndices))
-            for topic in model.describeTopics(TERMS_PER_TOPIC).collect()
-        ],
-        "topic int, top_terms string",
-    )
+    # The floor gives a direction even to a title whose words all weigh nothing.
+    titles = titles.where(F.size("words") > 0).withColumn("floor", F.lit(1e-9))
+    steps = [
+        CountVectorizer(inputCol="words", outputCol="present", vocabSize=VOCABULARY_SIZE),
+        IDF(inputCol="present", outputCol="weighted"),
+        VectorAssembler(inputCols=["weighted", "floor"], outputCol="features"),
+        KMeans(k=topics, maxIter=iterations, distanceMeasure="cosine", seed=0, predictionCol="topic"),
+    ]
+    model = Pipeline(stages=steps).fit(titles)
+    words, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()
+    terms = [
+        (topic, ", ".join(words[index] for index in (-centre[:-1]).argsort()[:TERMS_PER_TOPIC] if centre[index] > 0))
+        for topic, centre in enumerate(centres)
+    ]
+    titles_of_year = F.sum("project_count").over(Window.partitionBy("contract_year"))
     return (
-        model.transform(documents)
-        .select("contract_year", vector_to_array(F.col("topicDistribution")).alias("weights"))
-        .selectExpr(
-            "contract_year",
-            "array_position(weights, array_max(weights)) - 1 AS main",
-            "posexplode(weights) AS (topic, weight)",
-        )
+        model.transform(titles)
         .groupBy("topic", "contract_year")
-        .agg(F.count_if(F.col("topic") == F.col("main")).alias("project_count"), F.avg("weight").alias("topic_share"))
-        .join(terms, "topic")
+        .agg(F.count("*").alias("project_count"))
+        .withColumn("topic_share", F.col("project_count") / titles_of_year)
+        .join(literal_table(spark, terms, "topic int, top_terms string"), "topic")
         .selectExpr("topic + 1 AS topic_no", "top_terms", "contract_year", "project_count", "topic_share")
     )

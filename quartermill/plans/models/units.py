@@ -66,11 +66,10 @@ def unit_segments(spark: SparkSession, data_dir: str, segments: int = 8, min_pro
     model = min(run_together(spark, *starts), key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(points).withColumn("segment_no", F.col("prediction") + 1)
     centres = assigned.groupBy("segment_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    return assigned.join(centres, "segment_no").selectExpr(
-        "unidade",
-        "project_count",
-        "segment_no",
-        "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x)) AS centre_distance",
+    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return assigned.join(F.broadcast(centres), "segment_no").select(
+        "unidade", "project_count", "segment_no", distance.alias("centre_distance")
     )
 
 

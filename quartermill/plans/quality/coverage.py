@@ -38,6 +38,21 @@ def report_exclusions(spark: SparkSession, data_dir: str, period: Period = CURRE
     )
 
 
+def company_report_inflation(spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD) -> DataFrame:
+    """Before a close, the tax IDs whose links would take more than one company-report row each, and how many.
+
+    A company that is entered ``n`` times takes ``n`` squared rows per link, so a few repeats, or a few
+    missing IDs, can swamp the report. The rows are counted without being built.
+    """
+    basis = ReportBasis(read_inputs(spark, data_dir), period)
+    return (
+        weighted_links(basis, basis.projects)
+        .groupBy("cnpj")
+        .agg(F.count("*").alias("link_rows"), F.sum("report_rows").alias("report_rows"))
+        .where("report_rows > link_rows")
+    )
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD) -> DataFrame:
     """Set the three reports against each other per unit.
 

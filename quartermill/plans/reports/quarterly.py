@@ -84,15 +84,16 @@ def build_company_report(basis: ReportBasis) -> DataFrame:
     Both row counts are summed from link weights and joined to the project and company tables, so the
     wide rows are made last and are neither shuffled nor windowed.
     """
-    if is_small(basis.links.sheet):
-        links = weighted_links(basis, basis.projects)
-    else:
-        links = stage(weighted_links(basis, basis.staged().projects), "weighted-links")
+    small = is_small(basis.links.sheet)
+    links = weighted_links(basis, basis.projects) if small else stage(weighted_links(basis, basis.staged().projects))
     per_project = known_groups(links, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
     per_company = known_groups(links, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
     projects = basis.projects.join(per_project, "codigo_projeto").withColumn("cooperative", cooperative("project_rows"))
     companies = basis.companies.withColumn("known_cnpj", F.col("cnpj")).join(per_company, "cnpj", "full")
     partners = basis.links.join_companies(links, companies, null_safe=True)
+    if small:
+        # Repeated keys can turn few rows into millions. A stated count keeps them from being merged into one task.
+        partners = partners.repartition(links.sparkSession.sparkContext.defaultParallelism, "codigo_projeto")
     report = basis.links.join_projects(partners, projects).selectExpr("*", "explode(sequence(1, entries))")
     return conform(stamp(report, basis.period), layouts.COMPANY_REPORT)
 

@@ -67,12 +67,6 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly; a scan that is wide enough is not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def send_code_with_tasks() -> None:
     """Let tasks carry this package's few Python helpers, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(quartermill)

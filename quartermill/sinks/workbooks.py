@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
 from quartermill.functions import quoted
 from quartermill.operators.ordering import number_rows
@@ -60,23 +62,24 @@ def _file_name(name: str, has_series: bool) -> Column:
     return F.concat_ws("_", F.lit(name), series, F.format_string("%05d.xlsx", "_file_no"))
 
 
-def _pack(rows: DataFrame, name: str, order: Sequence[str], series: str | None, rows_per_file: int) -> DataFrame:
-    header = rows.columns
+def _pack(numbered: DataFrame, schema: StructType, rows_per_file: int, file_name: Column, tasks: int) -> DataFrame:
+    """Rows with a ``_series`` and a ``_row`` within it, as workbooks. A sheet streams into its file row by row."""
+    header, file_schema = schema.names, to_arrow_schema(StructType.fromDDL(_FILE_SCHEMA))
 
-    def pack_group(group: pa.Table) -> pa.Table:
-        columns = group.sort_by("_row").select(header).columns
-        content = xlsx.pack_sheet([header, *zip(*(column.to_pylist() for column in columns))])
-        key = group.select(["_name", "_series", "_file_no"]).rename_columns(["relative_path", "series", "file_no"])
-        return key.slice(0, 1).append_column("file_content", pa.array([content], pa.binary()))
+    def pack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for file, sheet in groupby(rows, key=lambda row: row[:-1]):
+            content = xlsx.pack_sheet(header, (row[-1] for row in sheet))
+            yield pa.record_batch([[value] for value in (*file, content)], schema=file_schema)
 
     send_code_with_tasks()
     return (
-        number_rows(rows, [series] if series else [], order, "_row")
-        .withColumn("_series", (F.col(series) if series else F.lit(None)).cast("string"))
-        .withColumn("_file_no", F.expr(f"int((_row - 1) div {rows_per_file} + 1)"))
-        .withColumn("_name", _file_name(name, series is not None))
-        .groupBy("_name")
-        .applyInArrow(pack_group, _FILE_SCHEMA)
+        numbered.withColumn("_file_no", F.expr(f"int((_row - 1) div {rows_per_file} + 1)"))
+        .repartition(tasks, "_series", "_file_no")
+        .sortWithinPartitions("_series", "_row")
+        .withColumn("_sheet_row", F.expr(f"string((_row - 1) % {rows_per_file} + 2)"))
+        .select(file_name.alias("name"), "_series", "_file_no", xlsx.row_xml(schema, "_sheet_row").alias("xml"))
+        .mapInArrow(pack_files, _FILE_SCHEMA)
     )
 
 
@@ -96,15 +99,15 @@ def export_workbooks(
     """
     if not 1 <= rows_per_file <= MAX_DATA_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_DATA_ROWS} data rows")
-    unfit = [field.name for field in df.schema if not isinstance(field.dataType, (StringType, DateType, NumericType))]
-    if unfit:
-        raise TypeError(f"cells hold text, dates and numbers; convert the columns {unfit} first")
     spark = df.sparkSession
     checked, fitting = stage_counting(df.withColumn("_fits", _fits_in_cells(df.schema)), "export", F.col("_fits"))
     if fitting or series:
-        files = _pack(checked.where("_fits").drop("_fits"), name, order, series, rows_per_file)
+        numbered = number_rows(checked.where("_fits"), [series] if series else [], order, "_row")
+        numbered = numbered.withColumn("_series", (F.col(series) if series else F.lit(None)).cast("string"))
+        tasks = 2 * fitting // rows_per_file + (spark.sparkContext.defaultParallelism if series else 1)
+        files = _pack(numbered, df.schema, rows_per_file, _file_name(name, series is not None), tasks)
     else:
-        files = literal_table(spark, [(f"{name}_00001.xlsx", None, 1, xlsx.pack_sheet([df.columns]))], _FILE_SCHEMA)
+        files = literal_table(spark, [(f"{name}_00001.xlsx", None, 1, xlsx.pack_sheet(df.columns, []))], _FILE_SCHEMA)
     with new_version(spark, f"{folder}/{name}") as version:
         manifest, rejects = run_together(
             spark,

@@ -1,14 +1,20 @@
-"""Packing the rows of one bounded group as an XLSX file inside a task."""
+"""The XLSX format for writing: Spark renders each row as XML, and a task zips the rows of one sheet."""
 
 from __future__ import annotations
 
 import io
 import re
-from collections.abc import Sequence
-from datetime import date
-from decimal import Decimal
+from collections.abc import Iterable, Sequence
+from itertools import batched
+from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZipFile
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, NumericType, StringType, StructType
+
+from quartermill.functions import quoted
+
 _FORMATS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_FORMATS}/spreadsheetml/2006/main"
 _RELATION = f"{_FORMATS}/officeDocument/2006/relationships"
@@ -43,46 +49,61 @@ _FIXED_PARTS = {
 }
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
-# Markup, characters that XML cannot hold, and an underscore that would read as the format's own escape.
-_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_DAY_ZERO, _FIRST_SERIAL_DAY = date(1899, 12, 30), date(1900, 3, 1)
+_TEXT_OPEN, _TEXT_CLOSE = '" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
+# Characters that XML cannot hold, and an underscore that would read as the format's own escape for them.
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
 
-def _escape(found: re.Match) -> str:
-    return _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"
 
+def _column_letters(index: int) -> str:
+    return (_column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
-def _cell(address: str, value: object) -> str:
-    if isinstance(value, str):
-        text = _NEEDS_ESCAPE.sub(_escape, value)
-        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-    if isinstance(value, date):
-        if value < _FIRST_SERIAL_DAY:
-            return f'<c r="{address}" s="1" t="d"><v>{value.isoformat()}</v></c>'
-        return f'<c r="{address}" s="1"><v>{(value - _DAY_ZERO).days}</v></c>'
-    if isinstance(value, Decimal):
-        return f'<c r="{address}" s="2"><v>{value}</v></c>'
-    return f'<c r="{address}"><v>{value}</v></c>'
 
+def _cell_content(column: str, data_type: DataType) -> str:
+    """SQL for the part of a cell that follows its address; null for a null value."""
+    if isinstance(data_type, StringType):
+        escaped = f"replace(replace(replace({column}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+        return f"'{_TEXT_OPEN}' || {escaped} || '{_TEXT_CLOSE}'"
+    if isinstance(data_type, DateType):
+        # Day numbers are only right from March 1900 on; earlier days are spelt out.
+        spelt = f"""'" t="d"><v>' || string({column})"""
+        numbered = f"""'"><v>' || datediff({column}, DATE '1899-12-30')"""
+        return f"""'" s="1' || if({column} < DATE '1900-03-01', {spelt}, {numbered}) || '</v></c>'"""
+    if isinstance(data_type, NumericType):
+        style = 2 if isinstance(data_type, DecimalType) else 0
+        return f"""'" s="{style}"><v>' || string({column}) || '</v></c>'"""
+    raise TypeError(f"cells hold text, dates and numbers, but {column} is a {data_type.simpleString()}")
 
-def _column_letters(index: int) -> str:
-    return (_column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
+def row_xml(schema: StructType, row_number: str) -> Column:
+    """The columns of ``schema`` as the sheet row whose number is in the text column ``row_number``.
+
+    Nulls leave their cell out, and text is never taken for a formula.
+    """
+    cells = (
+        f"""'<c r="{_column_letters(index)}' || {row_number} || {_cell_content(quoted(field.name), field.dataType)}"""
+        for index, field in enumerate(schema)
+    )
+    return F.expr(f"""concat_ws('', '<row r="', {row_number}, '">', {", ".join(cells)}, '</row>')""")
+
+
+def pack_sheet(header: Sequence[str], rows: Iterable[str]) -> bytes:
+    """A workbook with ``header`` in row 1 and ``rows`` from :func:`row_xml` below. Equal rows give equal bytes."""
+
+    def encoded(xml: str) -> bytes:
+        return _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).replace("\r", "&#13;").encode()
 
-def pack_sheet(rows: Sequence[Sequence[object]]) -> bytes:
-    """A workbook with ``rows`` on its only sheet. Text is never taken for a formula; equal rows give equal bytes."""
-    letters = [_column_letters(index) for index in range(len(rows[0]))]
-    widths = f'<cols><col min="1" max="{len(letters)}" width="{COLUMN_WIDTH}" customWidth="1"/></cols>'
+    names = (f'<c r="{_column_letters(at)}1{_TEXT_OPEN}{escape(name)}{_TEXT_CLOSE}' for at, name in enumerate(header))
+    widths = f'<cols><col min="1" max="{len(header)}" width="{COLUMN_WIDTH}" customWidth="1"/></cols>'
     buffer = io.BytesIO()
     with ZipFile(buffer, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write((_DECLARATION + xml).encode())
         with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{widths}<sheetData>'.encode())
-            for number, row in enumerate(rows, start=1):
-                cells = [_cell(f"{letter}{number}", value) for letter, value in zip(letters, row) if value is not None]
-                sheet.write(f'<row r="{number}">{"".join(cells)}</row>'.encode())
+            sheet.write(encoded(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{widths}<sheetData>'))
+            sheet.write(encoded(f'<row r="1">{"".join(names)}</row>'))
+            for some_rows in batched(rows, 500):
+                sheet.write(encoded("".join(some_rows)))
             sheet.write(b"</sheetData></worksheet>")
     return buffer.getvalue()

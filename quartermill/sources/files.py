@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 
 from quartermill.functions import ColumnOrName
 from quartermill.operators.merging import union_all
-from quartermill.session import literal_table, send_code_with_tasks, spread
+from quartermill.session import literal_table, send_code_with_tasks
 from quartermill.storage import absolute_uri, stage_counting
 
 FOLDERS_PER_TASK = 500
+# Files differ in size, so a core that finishes early should find another task.
+TASKS_PER_CORE = 2
 
 # Checksums and commit markers, which the storage layer keeps beside the data.
 _HELPER_FILES = r"(?s)\A(\..+\.crc|_SUCCESS|_COMPLETE)\z"
@@ -125,4 +127,7 @@ def load_files(manifest: DataFrame, directory: str) -> DataFrame:
                     yield batch.slice(index, 1).append_column("file_content", pa.array([file.read()], pa.binary()))
 
     send_code_with_tasks()
-    return spread(manifest).mapInArrow(read_each, StructType(list(manifest.schema)).add("file_content", "binary"))
+    tasks = manifest.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+    return manifest.repartition(tasks).mapInArrow(
+        read_each, StructType(list(manifest.schema)).add("file_content", "binary")
+    )

@@ -6,7 +6,7 @@ Finding columns by name, typing cells and judging files are column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType, StructType
 
 from quartermill.functions.dates import parse_date
-from quartermill.session import send_code_with_tasks, spread
+from quartermill.session import send_code_with_tasks
 from quartermill.sources import xlsx
 from quartermill.sources.files import FileRequest, list_files, load_files
 
@@ -28,16 +28,16 @@ _RECORD_SCHEMA = (
 _RECORDS_PER_BATCH = 5_000
 
 
-def _records(content: bytes) -> list[dict]:
+def _records(content: bytes, wanted: Collection[str] | None) -> list[dict]:
     """The record of a file, then those of its data rows. A file damaged anywhere gives no rows at all."""
     try:
-        rows = xlsx.first_sheet(content)
+        rows = xlsx.first_sheet(content, wanted)
     except MemoryError:
         raise
     except Exception as error:
         return [{"damage": f"{type(error).__name__}: {error}"}]
     names = rows.pop(1, {})
-    columns = range(max(names, default=-1) + 1)
+    columns = range(max(names, default=-1) + 1) if wanted is None else [at for at in names if names[at][1] in wanted]
     header = [names[index][1] if index in names else None for index in columns]
     return [
         {"header": header, "row_count": len(rows)},
@@ -45,12 +45,13 @@ def _records(content: bytes) -> list[dict]:
     ]
 
 
-def decode_workbooks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def decode_workbooks(files: DataFrame, keep: Sequence[str], wanted: Collection[str] | None = None) -> DataFrame:
     """Unpack the first sheet of each ``file_content``. Works on batches and streams.
 
     Every record has the file's ``keep`` columns and its ``header``, the names in row 1. Each file
     gives one record with a null ``sheet_row`` that holds its ``row_count`` or, if it cannot be read,
     the ``damage``. Each later non-empty row gives one with its ``cells``, lined up with the header.
+    With ``wanted``, the columns of other names are skipped.
     """
     keep = list(keep)
     record_schema = StructType.fromDDL(_RECORD_SCHEMA)
@@ -60,7 +61,7 @@ def decode_workbooks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         for batch in batches:
             sources, records = [], []
             for index, content in enumerate(batch.column("file_content")):
-                records += _records(content.as_py())
+                records += _records(content.as_py(), wanted)
                 sources += [index] * (len(records) - len(sources))
                 if len(records) >= _RECORDS_PER_BATCH or index == batch.num_rows - 1:
                     kept, decoded = batch.select(keep).take(sources), pa.Table.from_pylist(records, arrow_schema)
@@ -71,7 +72,7 @@ def decode_workbooks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     send_code_with_tasks()
     contents = files.select(*keep, "file_content")
     schema = StructType([*contents.drop("file_content").schema, *record_schema])
-    return (contents if files.isStreaming else spread(contents)).mapInArrow(unpack, schema)
+    return contents.mapInArrow(unpack, schema)
 
 
 def is_file_record() -> Column:
@@ -124,7 +125,7 @@ def ingest_workbooks(files: DataFrame, schema: StructType, keep: Sequence[str])
 
     A file that is damaged or lacks a column gives a single row instead, whose ``reason`` is not null.
     """
-    records = decode_workbooks(files, keep).withColumn("reason", rejection_reason(F.lit(schema.names)))
+    records = decode_workbooks(files, keep, schema.names).withColumn("reason", rejection_reason(F.lit(schema.names)))
     wanted = records.where(is_file_record() == F.col("reason").isNotNull())
     return with_typed_columns(wanted, schema, [*keep, "sheet_row", "reason"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+from collections.abc import Collection
 from datetime import date, timedelta
 from xml.etree import ElementTree
 from zipfile import ZipFile
@@ -31,8 +32,13 @@ def _related(archive: ZipFile, part: str) -> dict[str, str]:
 
 def _text(item: ElementTree.Element) -> str:
     """The text of a string item: its plain part or its formatted runs, without phonetic hints."""
-    runs = (part.text if part.tag.endswith("}t") else part.findtext("{*}t") for part in item if part.tag[-3:] != "rPh")
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), "".join(filter(None, runs)))
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += part.findtext("{*}t", "")
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -61,10 +67,11 @@ def _column_index(letters: str) -> int:
     return last if len(letters) == 1 else (_column_index(letters[:-1]) + 1) * 26 + last
 
 
-def first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
+def first_sheet(content: bytes, wanted: Collection[str] | None = None) -> dict[int, dict[int, Cell]]:
     """The filled cells of a workbook's first sheet as ``(kind, value)``, by row number and column index.
 
-    Empty and error cells are left out, and so are rows without any other. A damaged file raises.
+    Empty and error cells are left out, and so are rows without any other. With ``wanted``, a row that
+    is known to be filled keeps only further cells under those names. A damaged file raises.
     """
     archive = ZipFile(io.BytesIO(content))
     book_part = _related(archive, "")["officeDocument"] if "_rels/.rels" in archive.namelist() else "xl/workbook.xml"
@@ -81,9 +88,9 @@ def first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
     )
 
     def read(cell: ElementTree.Element) -> Cell:
-        stored_as, value = cell.get("t", "n"), cell.findtext(value_tag, "")
-        if stored_as == "inlineStr":
-            return TEXT, "".join(map(_text, cell.findall(inline_tag)))
+        if (inline := cell.find(inline_tag)) is not None:
+            return TEXT, _text(inline)
+        stored_as, value = cell.get("t", "n"), cell.findtext(value_tag)
         if stored_as == "e" or not value:
             return TEXT, ""
         if stored_as == "s":
@@ -95,16 +102,19 @@ def first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
         return (DATE, value[:10]) if stored_as == "d" else (TEXT, value)
 
     sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
-    rows, row_number = {}, 0
+    rows, row_number, skipped = {}, 0, set()
     for _, row in ElementTree.iterparse(archive.open(parts[sheet_id])):
         if row.tag != row_tag:
             continue
-        row_number, index = int(row.get("r", row_number + 1)), -1
+        row_number, index, cells = int(row.get("r", row_number + 1)), -1, {}
         for cell in row.findall(cell_tag):
             address = cell.get("r")
             index = _column_index(address.rstrip("0123456789")) if address else index + 1
-            kind, value = read(cell)
-            if value:
-                rows.setdefault(row_number, {})[index] = kind, value
+            if not (cells and index in skipped) and (found := read(cell))[1]:
+                cells[index] = found
+        if cells:
+            rows[row_number] = cells
+        if row_number == 1 and wanted is not None:
+            skipped = {index for index, (_, name) in cells.items() if name not in wanted}
         row.clear()
     return rows

@@ -68,7 +68,7 @@ def test_filing_propensity(spark, data_dir, learnable):
 
 
 def test_amount_imputation(spark, data_dir, learnable):
-    wanted = "SELECT codigo_projeto, valor_empresa FROM projects WHERE valor_empresa IS NULL OR contracted >= '2024-01-01'"
+    wanted = "SELECT codigo_projeto, valor_empresa v FROM projects WHERE v IS NULL OR contracted >= '2024-01-01'"
     result = amount_imputation(spark, data_dir).collect()
     assert Counter(row[:2] for row in result) == Counter(ask(data_dir, wanted))
     assert all(0 <= row.estimate < math.inf for row in result)
@@ -126,7 +126,10 @@ def test_equal_profiles_share_a_segment(spark, tmp_path):
 
 def test_unit_recommendations(spark, data_dir, learnable):
     known, later = defaultdict(set), defaultdict(set)
-    pairs = "SELECT cnpj, unidade, year(contracted) FROM projects NATURAL JOIN links WHERE unidade NOT NULL AND contracted NOT NULL"
+    pairs = """
+        SELECT cnpj, unidade, year(contracted) FROM projects NATURAL JOIN links
+        WHERE unidade NOT NULL AND contracted NOT NULL
+    """
     for cnpj, unit, year in ask(data_dir, pairs):
         (known if year < 2024 else later)[cnpj].add(unit)
     popularity = Counter(unit for units in known.values() for unit in units)
@@ -149,7 +152,8 @@ def test_unit_recommendations(spark, data_dir, learnable):
 def test_forecast_on_held_out_quarters(spark, medium_dir):
     result = contracting_forecast(spark, medium_dir).collect()
     [(signed,)] = ask(
-        medium_dir, "SELECT count(tecnologia_habilitadora) FROM projects WHERE contracted BETWEEN '2023-10-01' AND '2024-09-30'"
+        medium_dir,
+        "SELECT count(tecnologia_habilitadora) FROM projects WHERE contracted BETWEEN '2023-10-01' AND '2024-09-30'",
     )
     assert sum(row.actual_count for row in result) == signed
     assert sum(abs(row.forecast_count - row.actual_count) for row in result) <= 0.3 * signed
@@ -169,14 +173,15 @@ def test_forecast_extends_a_trend_but_not_below_zero(spark, tmp_path):
 
 
 def test_topics_follow_planted_themes(spark, tmp_path):
-    optics, biology = "Laser de fibra ÓPTICA com lente, prisma e espelho", "Enzima para célula em cultura, soro, gene e levedura"
+    optics = "Laser de fibra ÓPTICA com lente, prisma e espelho"
+    biology = "Enzima para célula em cultura, soro, gene e levedura"
     titles = [(optics, 2020)] * 30 + [(biology, 2020)] * 10 + [(biology, 2021)] * 20 + [(None, 2021), ("de", 2021)]
     data_dir = portfolio_dir(
         tmp_path, [{"titulo_publico": title, "data_contrato": f"1/1/{year}"} for title, year in titles]
     )
     result = title_topics(spark, data_dir, topics=2).collect()
     counts = {("optica" in row.top_terms, row.contract_year): row.project_count for row in result}
-    assert counts == {(True, 2020): 30, (False, 2020): 10, (True, 2021): 0, (False, 2021): 20}
+    assert counts == {(True, 2020): 30, (False, 2020): 10, (False, 2021): 20}
 
 
 def test_topic_shares_add_up_within_each_year(spark, messy_dir):
