@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from quartermill.sinks.tables import CatalogTables, JdbcTables
 from quartermill.sources.files import FileRequest, list_files
 from quartermill.sources.schemas import SHEET_SCHEMAS
 from quartermill.sources.tables import read_table
+from quartermill.streaming import feeds, filings, link_ingest, revisions, unit_figures
 
 # How the text of ``--set`` becomes a job parameter, by the type of the parameter's default.
 _PARSERS = {
@@ -33,6 +35,15 @@ _PARSERS = {
     type(None): str,
 }
 
+# Each stream's start function, and how to read what it has stored.
+_STREAMS = {
+    "workbook_ingest": (link_ingest.start_workbook_ingest, lambda *where: link_ingest.ingested_links(*where).accepted),
+    "portfolio_upsert": (revisions.start_portfolio_upsert, revisions.REVISED_PROJECTS.read),
+    "unit_filings": (unit_figures.start_unit_filings, unit_figures.UNIT_FILINGS.read),
+    "unit_companies": (unit_figures.start_unit_companies, unit_figures.UNIT_COMPANIES.read),
+    "project_filings": (filings.start_project_filings, filings.first_year_filings),
+}
+
 
 def _period(values: Sequence[str]) -> Period:
     label, *days = values
@@ -75,6 +86,17 @@ def _close_workbooks(spark: SparkSession, arguments: argparse.Namespace) -> Data
     return literal_table(spark, rows, "report string, folder string, workbooks bigint, rejected_rows bigint")
 
 
+def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    start, read = _STREAMS[arguments.stream]
+    if start is unit_figures.start_unit_companies:
+        if not (arguments.data_dir and arguments.period):
+            raise SystemExit("unit_companies needs --data-dir for the portfolio, and --period")
+        portfolio = read_table(spark, arguments.data_dir, "portfolio")
+        start = partial(start, projects=unit_figures.countable_projects(portfolio, _period(arguments.period)))
+    feeds.finish(start(spark, arguments.feeds, arguments.destination))
+    return read(spark, arguments.destination)
+
+
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return land_directory(spark, arguments.directory, arguments.data_dir).drop("file_content")
 
@@ -118,6 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--period", **period)
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as destination=FOLDER")
 
+    catch_up = command("catch-up", _catch_up, "work off what has arrived in a stream's feeds")
+    catch_up.add_argument("stream", choices=_STREAMS)
+    catch_up.add_argument("feeds", help="holds one folder of Parquet files per input table")
+    catch_up.add_argument("destination")
+    catch_up.add_argument("--data-dir")
+    catch_up.add_argument("--period", **period)
+
     command("jobs", None, "list the jobs")
     command("land", _land, "store a directory of delivered files as the landing table", "directory", "data_dir")
     ingest = command("ingest-csv", _ingest_csv, "store CSV extracts as input tables", "directory", "data_dir")

@@ -66,17 +66,17 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: Fraction
     owners = ranked.where("rank = needs").selectExpr(
         "owner", "size", "needs - 1 AS held", "struct(frequency, item) AS cut"
     )
+    pairs, busy = _rare_overlaps(ranked.where("rank >= needs")), HotKeys.of(ranked, "owner")
+    for side in "ab":
+        pairs = salted_join(pairs, owners.toDF(*[f"{name}_{side}" for name in owners.columns]), f"owner_{side}", busy)
     # Every shared item that was not counted as rare is held back by the owner whose cut is lower.
-    candidates = (
-        _rare_overlaps(ranked.where("rank >= needs"))
-        .join(owners.toDF(*[f"{name}_a" for name in owners.columns]), "owner_a")
-        .join(owners.toDF(*[f"{name}_b" for name in owners.columns]), "owner_b")
-        .where(qualifies(F.expr("least(rare_shared + if(cut_a < cut_b, held_a, held_b), size_a, size_b)")))
-        .selectExpr("*", "if(cut_a < cut_b, owner_a, owner_b) AS owner", "if(cut_a < cut_b, owner_b, owner_a) AS other")
+    at_most = F.expr("least(rare_shared + if(cut_a < cut_b, held_a, held_b), size_a, size_b)")
+    candidates = pairs.where(qualifies(at_most)).selectExpr(
+        "*", "if(cut_a < cut_b, owner_a, owner_b) AS owner", "if(cut_a < cut_b, owner_b, owner_a) AS other"
     )
     shared = F.col("shared")
     return (
-        candidates.join(ranked.where("rank < needs").select("owner", "item"), "owner", "left")
+        salted_join(candidates, ranked.where("rank < needs").select("owner", "item"), "owner", busy, "left")
         .join(ranked.selectExpr("owner AS other", "item", "true AS found"), ["other", "item"], "left")
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
         .agg((F.max("rare_shared") + F.count("found")).alias("shared"))

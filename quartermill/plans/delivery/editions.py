@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.functions.money import TOTAL, total
+from quartermill.functions.money import total
 from quartermill.operators.merging import union_all
 from quartermill.period import CURRENT_PERIOD, CURRENT_RUN_TIME, PREVIOUS_PERIOD, PREVIOUS_RUN_TIME, Period, run_label
 from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.quarterly import COMPANY_REPORT, PROJECT_REPORT, UNIT_INDICATORS
-from quartermill.session import literal_table, run_together
+from quartermill.session import run_together
 from quartermill.sinks.datasets import publish_period, read_history, replace_dataset
 from quartermill.sinks.snapshots import Snapshots
 from quartermill.sinks.tables import CatalogTables
@@ -93,13 +93,16 @@ def report_table_refresh(spark: SparkSession, data_dir: str, period: Period = CU
         partial(tables.empty, name),
         partial(tables.append, name, report),
     ]
-    measures = F.count("*"), F.count_distinct("emp_06_cod_proj"), total(COMPANY_REPORT.value)
     log = []
     for load_no, load in enumerate(loads, start=1):
         load()
         table = tables.read(name)
-        rows, projects, value = table.agg(*measures).first()
-        log.append((load_no, rows, len(table.columns), projects, value))
-    return literal_table(
-        spark, log, f"load_no int, row_count bigint, column_count int, project_count bigint, total_value {TOTAL}"
-    )
+        totals = table.agg(
+            F.lit(load_no).alias("load_no"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+            F.count_distinct("emp_06_cod_proj").alias("project_count"),
+            total(COMPANY_REPORT.value).alias("total_value"),
+        )
+        log.append(stage(totals, "load-totals"))
+    return union_all(log)

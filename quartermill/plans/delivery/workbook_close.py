@@ -12,10 +12,10 @@ from quartermill.functions.money import total
 from quartermill.period import CURRENT_PERIOD, CURRENT_RUN_TIME, Period, run_label
 from quartermill.plans.landing.workbooks import inputs_from_workbooks
 from quartermill.plans.reports.basis import ReportBasis
-from quartermill.plans.reports.quarterly import PROJECT_REPORT, REPORTS, UNIT_INDICATORS, Report
+from quartermill.plans.reports.quarterly import PROJECT_REPORT, REPORTS, UNIT_INDICATORS
 from quartermill.session import run_together
 from quartermill.sinks.snapshots import Snapshots
-from quartermill.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookExport, export_workbooks
+from quartermill.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookExport
 from quartermill.sources.tables import read_inputs, read_table
 from quartermill.storage import output_folder, scratch_folder
 
@@ -28,10 +28,9 @@ def workbook_export(
     rows_per_file: int = ROWS_PER_WORKBOOK,
 ) -> DataFrame:
     """Export the project report as one series of workbooks per state, and describe each workbook as read back."""
-    code, value = PROJECT_REPORT.sort_by, PROJECT_REPORT.value
-    report = PROJECT_REPORT.build(ReportBasis(read_inputs(spark, data_dir), period))
-    folder = f"{output_folder(spark, destination)}/period={period.label}"
-    export = export_workbooks(report, folder, PROJECT_REPORT.name, [code], series="uf", rows_per_file=rows_per_file)
+    code, value = "proj_01_cod_projeto", PROJECT_REPORT.value
+    basis = ReportBasis(read_inputs(spark, data_dir), period)
+    export = PROJECT_REPORT.export(basis, output_folder(spark, destination), "uf", rows_per_file)
     return (
         export.rows(["uf", code, value])
         .groupBy("uf", "file_no")
@@ -57,12 +56,8 @@ def close_from_workbooks(
     if label in backups:
         raise FileExistsError(f"the run {label} has finished before; give this one another run time")
     basis = ReportBasis(inputs_from_workbooks(files, destination), period).staged()
-
-    def publish(report: Report) -> tuple[str, WorkbookExport]:
-        folder = f"{destination}/workbooks/period={period.label}"
-        return report.name, export_workbooks(report.build(basis), folder, report.name, [report.sort_by])
-
-    exports = dict(run_together(spark, *[partial(publish, report) for report in REPORTS]))
+    written = run_together(spark, *[partial(report.export, basis, f"{destination}/workbooks") for report in REPORTS])
+    exports = {report.name: export for report, export in zip(REPORTS, written)}
     backups.take(label, {name: export.files() for name, export in exports.items()})
     return exports
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions import quoted
 from quartermill.functions.text import ascii_only
+from quartermill.operators.merging import union_all
 from quartermill.operators.skew import spread
 from quartermill.plans.landing.files import SOURCE_FOLDER
 from quartermill.session import literal_table, run_together, setting
@@ -74,25 +75,28 @@ def load_workbook_tables(files: DataFrame, folder: str) -> DataFrame:
     whose column names do not survive reduction to ASCII, are listed in ``skipped_files``.
     """
     spark = files.sparkSession
-    records = stage(_named_records(files), "decoded-workbooks")
+    records = stage(_named_records(files).sortWithinPartitions("table_name"), "decoded-workbooks")
     skipped = records.where(is_file_record() & F.col("reason").isNotNull()).select("planilha_id", "file_name", "reason")
     accepted = records.where(F.col("reason").isNull())
 
-    def append(table: str, columns: list[str]) -> list[tuple]:
+    def append(table: str, columns: list[str]) -> DataFrame:
         values = [
             F.get("cells.value", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns
         ]
         rows = accepted.where(~is_file_record() & (F.col("table_name") == table)).select(*values)
         rows.write.mode("append").parquet(_table_path(folder, table))
         loaded = read_loaded_table(spark, folder, table)
-        row_count, *filled = loaded.agg(F.count("*"), *[F.count(quoted(name)) for name in loaded.columns]).first()
-        return [(table, name, row_count, count) for name, count in zip(loaded.columns, filled)]
+        filled = F.create_map(*[part for name in loaded.columns for part in (F.lit(name), F.count(quoted(name)))])
+        counts = loaded.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        return stage(counts.select(F.lit(table).alias("table_name"), "row_count", F.explode("filled")), "profile")
 
     # In a sheet, names that differ only in case are different columns.
     with setting(spark, "spark.sql.caseSensitive", "true"):
         loads = [partial(append, table, columns) for table, columns in _table_columns(accepted).items()]
         _, *profiles = run_together(spark, partial(replace_dataset, skipped, folder, "skipped_files"), *loads)
-    return literal_table(spark, [line for profile in profiles for line in profile], _PROFILE_SCHEMA)
+    if not profiles:
+        return literal_table(spark, [], _PROFILE_SCHEMA)
+    return union_all(profiles).selectExpr("table_name", "key AS column_name", "row_count", "value AS filled_count")
 
 
 def workbook_table_load(

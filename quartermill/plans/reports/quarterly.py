@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from quartermill.functions.text import threshold_flag
 from quartermill.operators.aggregates import first_values, known_groups, ordered_concat
 from quartermill.operators.joins import align
-from quartermill.operators.layout import conform
+from quartermill.operators.layout import Layout, conform
 from quartermill.operators.periods import period_distinct, period_measures, stamp, up_to
 from quartermill.operators.skew import is_small
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports import layouts
 from quartermill.plans.reports.basis import UNIT_VALUES, ReportBasis
 from quartermill.sinks.datasets import publish_period
+from quartermill.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookExport, export_workbooks
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import output_folder, stage
 
 # Tax IDs are deliberately not among the lists: the project report is published without them.
 PARTNER_LISTS = ("cod_municipio", "municipio", "empresa", "cnae_subclasse", "nome_subclasse")
-LINK_ORDER = ("linha", "portfolio_linha", "empresa_linha", "municipio_linha", "cnae_linha")
+COMPANY_ORDER = ("empresa_linha", "municipio_linha", "cnae_linha")
+LINK_ORDER = ("linha", "portfolio_linha", *COMPANY_ORDER)
 
 
 def cooperative(link_count: str) -> Column:
@@ -31,7 +33,7 @@ def cooperative(link_count: str) -> Column:
     return threshold_flag(link_count, 1, "Sim", otherwise="Não")
 
 
-def build_project_report(basis: ReportBasis) -> DataFrame:
+def _project_rows(basis: ReportBasis) -> DataFrame:
     """One row per project, with its partners folded into five aligned lists."""
     links = basis.links
     versions = basis.contracts.selectExpr(
@@ -39,11 +41,10 @@ def build_project_report(basis: ReportBasis) -> DataFrame:
     )
     partners = links.join_projects(links.join_companies(links.sheet, basis.companies, null_safe=True), versions)
     lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS, links.hot_projects)
-    report = basis.projects.join(lists, "codigo_projeto")
-    return conform(stamp(report, basis.period), layouts.PROJECT_REPORT)
+    return basis.projects.join(lists, "codigo_projeto")
 
 
-def build_unit_indicators(basis: ReportBasis) -> DataFrame:
+def _unit_rows(basis: ReportBasis) -> DataFrame:
     """One row per unit with a reported project, and five measures to date and for the period.
 
     Money, companies and filings are each aggregated at their own grain, so that no amount is counted
@@ -59,7 +60,7 @@ def build_unit_indicators(basis: ReportBasis) -> DataFrame:
     filings = known_groups(up_to(basis.inputs.pedidos_pi, "data_pedido", period), "unidade").agg(
         *period_measures("data_pedido", period, "filings")
     )
-    return conform(stamp(align(contracts, [companies, filings], ["unidade"]), period), layouts.UNIT_INDICATORS)
+    return align(contracts, [companies, filings], ["unidade"])
 
 
 def weighted_links(basis: ReportBasis, projects: DataFrame) -> DataFrame:
@@ -71,6 +72,7 @@ def weighted_links(basis: ReportBasis, projects: DataFrame) -> DataFrame:
     matches = basis.companies.groupBy("cnpj").agg(F.count("*").alias("matches"))
     links = basis.links.join_projects(basis.links.sheet, projects.select("codigo_projeto", "versions"))
     return basis.links.join_companies(links, matches, null_safe=True).selectExpr(
+        "linha",
         "codigo_projeto",
         "cnpj",
         "versions * coalesce(matches, 1) AS entries",
@@ -78,7 +80,7 @@ def weighted_links(basis: ReportBasis, projects: DataFrame) -> DataFrame:
     )
 
 
-def build_company_report(basis: ReportBasis) -> DataFrame:
+def _company_rows(basis: ReportBasis) -> DataFrame:
     """One row per partner entry and matching company. The project's amounts repeat in full on each.
 
     Both row counts are summed from link weights and joined to the project and company tables, so the
@@ -94,28 +96,60 @@ def build_company_report(basis: ReportBasis) -> DataFrame:
     if small:
         # Repeated keys can turn few rows into millions. A stated count keeps them from being merged into one task.
         partners = partners.repartition(links.sparkSession.sparkContext.defaultParallelism, "codigo_projeto")
-    report = basis.links.join_projects(partners, projects).selectExpr("*", "explode(sequence(1, entries))")
-    return conform(stamp(report, basis.period), layouts.COMPANY_REPORT)
+    return basis.links.join_projects(partners, projects).selectExpr("*", "explode(sequence(1, entries)) AS entry")
 
 
 @dataclass(frozen=True)
 class Report:
-    """A published report: how to build it, what to sort it by, and which column adds up to its control total."""
+    """A published report: its ``rows``, their ``layout`` and ``order``, and the column of its control total."""
 
     name: str
-    build: Callable[[ReportBasis], DataFrame]
-    sort_by: str
+    rows: Callable[[ReportBasis], DataFrame]
+    layout: Layout
+    order: Sequence[str]
     value: str
 
+    def build(self, basis: ReportBasis) -> DataFrame:
+        """The report with its published columns."""
+        return conform(stamp(self.rows(basis), basis.period), self.layout)
+
     def publish(self, spark: SparkSession, data_dir: str, destination: str | None, period: Period) -> DataFrame:
         """Build this report alone and replace the period's earlier edition under ``destination``."""
         report = self.build(ReportBasis(read_inputs(spark, data_dir), period))
         return publish_period(report, f"{output_folder(spark, destination)}/{self.name}", period.label)
 
-
-PROJECT_REPORT = Report("project_report", build_project_report, "proj_01_cod_projeto", "proj_15_val_total")
-UNIT_INDICATORS = Report("unit_indicators", build_unit_indicators, "ind_01_nome_ict", "ind_05_valor_proj_acum")
-COMPANY_REPORT = Report("company_report", build_company_report, "emp_06_cod_proj", "emp_20_val_total")
+    def export(
+        self, basis: ReportBasis, folder: str, series: str | None = None, rows_per_file: int = ROWS_PER_WORKBOOK
+    ) -> WorkbookExport:
+        """Write the report as workbooks under the period's folder, with its rows in published order."""
+        rows = stamp(self.rows(basis), basis.period).withColumn("position", F.struct(*self.order))
+        report = conform(rows, replace(self.layout, names={**self.layout.names, "position": "position"}))
+        published = list(self.layout.names.values())
+        period_folder = f"{folder}/period={basis.period.label}"
+        return export_workbooks(report, period_folder, self.name, ["position"], series, rows_per_file, published)
+
+
+PROJECT_REPORT = Report(
+    name="project_report",
+    rows=_project_rows,
+    layout=layouts.PROJECT_REPORT,
+    order=("codigo_projeto",),
+    value="proj_15_val_total",
+)
+UNIT_INDICATORS = Report(
+    name="unit_indicators",
+    rows=_unit_rows,
+    layout=layouts.UNIT_INDICATORS,
+    order=("unidade",),
+    value="ind_05_valor_proj_acum",
+)
+COMPANY_REPORT = Report(
+    name="company_report",
+    rows=_company_rows,
+    layout=layouts.COMPANY_REPORT,
+    order=("codigo_projeto", "linha", "entry", *COMPANY_ORDER),
+    value="emp_20_val_total",
+)
 REPORTS = (PROJECT_REPORT, UNIT_INDICATORS, COMPANY_REPORT)
 
 

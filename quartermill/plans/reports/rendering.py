@@ -9,7 +9,7 @@ from quartermill.operators.layout import Layout, conform, for_display
 from quartermill.operators.ordering import with_position
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports.basis import ReportBasis
-from quartermill.plans.reports.quarterly import build_project_report
+from quartermill.plans.reports.quarterly import PROJECT_REPORT
 from quartermill.sinks.delimited import write_csv
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import output_folder
@@ -54,5 +54,5 @@ def partner_list_explode(spark: SparkSession, data_dir: str, period: Period = CU
 
     That happens when a company's name holds the separator.
     """
-    report = build_project_report(ReportBasis(read_inputs(spark, data_dir), period))
+    report = PROJECT_REPORT.build(ReportBasis(read_inputs(spark, data_dir), period))
     return explode_lists(conform(report, PARTNER_ITEMS), ["cod_ibge_empresa", "nome_empresa", "cnae_empresa"])

@@ -15,7 +15,7 @@ from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.layouts import UNIT_MEASURES
-from quartermill.plans.reports.quarterly import build_unit_indicators
+from quartermill.plans.reports.quarterly import UNIT_INDICATORS
 from quartermill.plans.revisions.current import REVISION_ORDER
 from quartermill.sinks.datasets import replace_dataset
 from quartermill.sources.tables import Inputs, read_inputs, read_tables
@@ -87,7 +87,7 @@ def period_restatement(spark: SparkSession, data_dir: str, period: Period = CURR
 
     def edition(inputs: Inputs, name: str) -> DataFrame:
         measures = [f"{UNIT_MEASURES[f'{measure}_acum']} AS {measure}_{name}" for measure in RESTATED_MEASURES]
-        return build_unit_indicators(ReportBasis(inputs, period)).selectExpr("ind_01_nome_ict AS unidade", *measures)
+        return UNIT_INDICATORS.build(ReportBasis(inputs, period)).selectExpr("ind_01_nome_ict AS unidade", *measures)
 
     now = read_inputs(spark, data_dir)
     then = now.entered_before(period.generated_on + timedelta(days=1), "portfolio", "projetos_empresas", "pedidos_pi")

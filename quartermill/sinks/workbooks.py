@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from quartermill.functions import quoted
+from quartermill.operators.layout import select_columns
 from quartermill.operators.ordering import number_rows
 from quartermill.session import literal_table, run_together, send_code_with_tasks
 from quartermill.sinks import xlsx
@@ -90,28 +91,30 @@ def export_workbooks(
     order: Sequence[str],
     series: str | None = None,
     rows_per_file: int = ROWS_PER_WORKBOOK,
+    columns: Sequence[str] | None = None,
 ) -> WorkbookExport:
     """Write ``df`` as numbered workbooks that hold its rows in ``order``, one run of them per ``series`` value.
 
     The export is a new version of ``folder/name``, so it replaces an earlier one as a whole and none
     of the earlier files can linger in it. Rows with a text too long for a cell go to its ``rejects``
     dataset rather than being cut. An empty table without series gives one workbook with the header.
+    If ``columns`` are given, the others serve for ordering only.
     """
     if not 1 <= rows_per_file <= MAX_DATA_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_DATA_ROWS} data rows")
-    spark = df.sparkSession
-    checked, fitting = stage_counting(df.withColumn("_fits", _fits_in_cells(df.schema)), "export", F.col("_fits"))
+    spark, schema = df.sparkSession, StructType([df.schema[column] for column in columns or df.columns])
+    checked, fitting = stage_counting(df.withColumn("_fits", _fits_in_cells(schema)), "export", F.col("_fits"))
     if fitting or series:
         numbered = number_rows(checked.where("_fits"), [series] if series else [], order, "_row")
         numbered = numbered.withColumn("_series", (F.col(series) if series else F.lit(None)).cast("string"))
         tasks = 2 * fitting // rows_per_file + (spark.sparkContext.defaultParallelism if series else 1)
-        files = _pack(numbered, df.schema, rows_per_file, _file_name(name, series is not None), tasks)
+        files = _pack(numbered, schema, rows_per_file, _file_name(name, series is not None), tasks)
     else:
-        files = literal_table(spark, [(f"{name}_00001.xlsx", None, 1, xlsx.pack_sheet(df.columns, []))], _FILE_SCHEMA)
+        files = literal_table(spark, [(f"{name}_00001.xlsx", None, 1, xlsx.pack_sheet(schema.names, []))], _FILE_SCHEMA)
     with new_version(spark, f"{folder}/{name}") as version:
         manifest, rejects = run_together(
             spark,
             lambda: write_files(files, version),
-            lambda: replace_dataset(checked.where("NOT _fits").drop("_fits"), version, "rejects"),
+            lambda: replace_dataset(select_columns(checked.where("NOT _fits"), schema.names), version, "rejects"),
         )
     return WorkbookExport(version, manifest, rejects)

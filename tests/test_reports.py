@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from quartermill.operators.layout import MissingColumnsError
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports.basis import ReportBasis
-from quartermill.plans.reports.quarterly import REPORTS, company_report, project_report, unit_indicators
+from quartermill.plans.reports.quarterly import COMPANY_REPORT, REPORTS, company_report, project_report, unit_indicators
 from quartermill.sources.tables import read_inputs
 from tests.support import bag, drop_stored_column, records, write_inputs
+from tests.workbook_files import read_workbook
 
 EXAMPLE = {
     "portfolio": records(
@@ -112,6 +114,13 @@ def test_company_report(spark, example_dir):
     ]
 
 
+def test_the_company_workbook_lists_partners_in_link_order(spark, example_dir, tmp_path):
+    export = COMPANY_REPORT.export(ReportBasis(read_inputs(spark, example_dir), CURRENT_PERIOD), str(tmp_path))
+    sheet = read_workbook(Path(export.folder, "company_report_00001.xlsx").read_bytes())
+    assert len(sheet.pop(1)) == 27
+    assert [row.get("F") for row in sheet.values()] == ["co2", "co1", "co1", "co3", None, "co3", "co3"]
+
+
 def test_a_quarter_without_contracts_keeps_the_figures_to_date(spark, example_dir):
     idle = Period.quarter(2023, 4, generated_on=date(2024, 2, 5))
     report = unit_indicators(spark, example_dir, period=idle)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quartermill.cli import main
 from quartermill.definitions import definition
 from quartermill.period import CURRENT_PERIOD
 from quartermill.session import literal_table, setting
@@ -100,3 +101,10 @@ def test_a_keyed_table_is_read_from_its_last_full_batch_on(spark, tmp_path):
         assert dict(table.read(spark, str(tmp_path)).collect()) == expected
     parts = {path.split("/")[-2] for path in table.read(spark, str(tmp_path)).inputFiles()}
     assert parts == {"000000000003-full", "000000000004-changes"}
+
+
+def test_the_command_line_catches_up_with_a_feed(spark, messy_dir, tmp_path):
+    rows = pq.read_table(f"{messy_dir}/pedidos_pi.parquet").to_pylist()
+    write_rows(tmp_path / "feeds" / "pedidos_pi" / "all.parquet", "pedidos_pi", rows)
+    main(["catch-up", "unit_filings", f"{tmp_path}/feeds", f"{tmp_path}/out", "--output", f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), messy_dir, definition("stream_unit_filings"))
