@@ -148,8 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--period", **period)
 
     command("jobs", None, "list the jobs")
-    command("land", _land, "store a directory of delivered files as the landing table", "directory", "data_dir")
-    ingest = command("ingest-csv", _ingest_csv, "store CSV extracts as input tables", "directory", "data_dir")
+    command("land", _land, "create or replace the landing table from a directory", "directory", "data_dir")
+    ingest = command(
+        "ingest-csv", _ingest_csv, "create or replace input tables from CSV files", "directory", "data_dir"
+    )
     ingest.add_argument("tables", nargs="+", choices=SHEET_SCHEMAS)
     listing = command("list-files", _list_files, "list the files of a directory", "directory")
     for condition in ("name", "regex", "suffix", "glob"):

@@ -31,9 +31,11 @@ def workbook_export(
     code, value = "proj_01_cod_projeto", PROJECT_REPORT.value
     basis = ReportBasis(read_inputs(spark, data_dir), period)
     export = PROJECT_REPORT.export(basis, output_folder(spark, destination), "uf", rows_per_file)
+    # Every reported project has a code, so an empty cell there is empty text.
     return (
-        export.rows(["uf", code, value])
-        .groupBy("uf", "file_no")
+        export.located_rows([code, value])
+        .fillna({code: ""})
+        .groupBy(F.col("file_series").alias("uf"), "file_no")
         .agg(
             F.count("*").alias("row_count"),
             F.min_by(code, "sheet_row").alias("first_code"),
@@ -68,4 +70,4 @@ def period_close_from_workbooks(
     """Run the close from workbooks in a scratch folder, and return the unit indicators read back from its output."""
     files = read_table(spark, data_dir, "planilhas")
     exports = close_from_workbooks(files, scratch_folder(spark, "close"), period, run_time)
-    return exports[UNIT_INDICATORS.name].rows().drop("file_no", "sheet_row")
+    return exports[UNIT_INDICATORS.name].rows()

@@ -45,7 +45,7 @@ def manifest_export(
     folder = f"{output_folder(spark, destination)}/{export_type.lower()}"
     if export_type == "CSV":
         return read_csv(spark, write_csv(files, folder, name), files.schema)
-    return export_workbooks(files, folder, name, ["folder_path", "file_id"]).rows().select(files.columns)
+    return export_workbooks(files, folder, name, ["folder_path", "file_id"]).rows()
 
 
 def latest_downloads_intake(

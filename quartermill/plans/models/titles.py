@@ -90,7 +90,7 @@ def title_topics(spark: SparkSession, data_dir: str, topics: int = 12, iteration
         CountVectorizer(inputCol="words", outputCol="present", vocabSize=VOCABULARY_SIZE),
         IDF(inputCol="present", outputCol="weighted"),
         VectorAssembler(inputCols=["weighted", "floor"], outputCol="features"),
-        KMeans(k=topics, maxIter=iterations, distanceMeasure="cosine", seed=0, predictionCol="topic"),
+        KMeans(k=topics, maxIter=iterations, distanceMeasure="cosine", solver="row", seed=0, predictionCol="topic"),
     ]
     model = Pipeline(stages=steps).fit(titles)
     words, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()

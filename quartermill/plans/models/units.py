@@ -62,7 +62,9 @@ def unit_segments(spark: SparkSession, data_dir: str, segments: int = 8, min_pro
     if profiles.isEmpty():
         return profiles.selectExpr("unidade", "project_count", "1 AS segment_no", "0D AS centre_distance")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    starts = [partial(KMeans(k=segments, seed=seed, maxIter=10).fit, points) for seed in range(CLUSTERING_STARTS)]
+    # The default block solver fails when there are fewer distinct profiles than segments.
+    clusterings = [KMeans(k=segments, seed=seed, maxIter=10, solver="row") for seed in range(CLUSTERING_STARTS)]
+    starts = [partial(clustering.fit, points) for clustering in clusterings]
     model = min(run_together(spark, *starts), key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(points).withColumn("segment_no", F.col("prediction") + 1)
     centres = assigned.groupBy("segment_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))

@@ -30,7 +30,7 @@ MAX_DATA_ROWS = 1_048_575
 
 ROWS_PER_WORKBOOK = 10_000
 
-_FILE_SCHEMA = "relative_path string, series string, file_no int, file_content binary"
+_FILE_SCHEMA = "relative_path string, file_series string, file_no int, file_content binary"
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,17 @@ class WorkbookExport:
     rejects: DataFrame
 
     def files(self) -> DataFrame:
-        """The manifest (``relative_path``, ``series``, ``file_no``) with the stored ``file_content``."""
+        """The manifest (``relative_path``, ``file_series``, ``file_no``) with the stored ``file_content``."""
         return load_files(self.manifest, self.folder)
 
-    def rows(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """All or some columns as read back from the stored workbooks, with ``file_no`` and ``sheet_row``."""
-        schema = StructType([self.rejects.schema[name] for name in columns or self.rejects.columns])
-        return workbook_rows(self.files(), schema, ["file_no"])
+    def rows(self) -> DataFrame:
+        """The exported table as read back from the workbooks."""
+        return self.located_rows(self.rejects.columns).drop("file_series", "file_no", "sheet_row")
+
+    def located_rows(self, columns: Sequence[str]) -> DataFrame:
+        """Some columns as read back, with each row's ``file_series``, ``file_no`` and ``sheet_row``."""
+        schema = StructType([self.rejects.schema[name] for name in columns])
+        return workbook_rows(self.files(), schema, ["file_series", "file_no"])
 
 
 def _fits_in_cells(schema: StructType) -> Column:

@@ -66,5 +66,7 @@ def test_job_matches_its_definition(request, result_of, name, data):
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["empty_dir"])
-def test_job_copes_with_empty_inputs(result_of, name, data):
+def test_job_copes_with_empty_inputs(result_of, empty_dir, name, data):
     assert result_of(name, data).num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+    if name in DEFINED:
+        assert_matches_sql(result_of(name, data), empty_dir, sql_of(name))

@@ -120,7 +120,8 @@ def test_unit_segments(spark, data_dir, learnable):
 
 
 def test_equal_profiles_share_a_segment(spark, tmp_path):
-    data_dir = portfolio_dir(tmp_path, [{"unidade": unit, "tecnologia_habilitadora": "T"} for unit in "ab" * 5])
+    rows = [{"unidade": unit, "tecnologia_habilitadora": "T"} for unit in "ab" * 5]
+    data_dir = portfolio_dir(tmp_path, [*rows, {"unidade": "too small", "tecnologia_habilitadora": "U"}])
     assert bag(unit_segments(spark, data_dir), "segment_no", "centre_distance") == {(1, 0.0): 2}
 
 

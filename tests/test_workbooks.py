@@ -197,7 +197,7 @@ def test_close_from_workbooks_publishes_and_backs_up_all_reports(spark, medium_d
     backups = Snapshots(spark, str(tmp_path / "out" / "workbook_backups"))
     for name, export in close_from_workbooks(*arguments).items():
         assert_matches_sql(
-            export.rows().drop("file_no", "sheet_row").union(export.rejects), expected_inputs, definition(name)
+            export.rows().union(export.rejects), expected_inputs, definition(name)
         )
         published = Counter((path.name, path.read_bytes()) for path in Path(export.folder).glob("*.xlsx"))
         assert bag(backups.restore("2024.11.05_13h04m05s", name), "relative_path", "file_content") == published
