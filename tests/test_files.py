@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from quartermill.cli import main
 from quartermill.definitions import definition
 from quartermill.plans.landing.extracts import ingest_csv_folder
 from quartermill.plans.landing.files import land_directory, landing_overlay
@@ -21,7 +22,7 @@ from quartermill.sinks.files import write_files
 from quartermill.sources.delimited import read_csv
 from quartermill.sources.files import FileRequest, list_files
 from quartermill.sources.tables import read_table
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, files_under
 
 
 def make_files(folder: Path, contents: dict[str, bytes]) -> str:
@@ -133,3 +134,24 @@ def test_a_new_intake_replaces_the_previous_one(spark, messy_dir, tmp_path):
     latest_downloads_intake(spark, messy_dir, str(tmp_path))
     latest_downloads_intake(spark, messy_dir, str(tmp_path), count=2, base_name="100%")
     assert set(bag(spark.read.parquet(str(tmp_path / "intake")), "new_name")) == {("100%_1.xlsx",), ("100%_2.xlsx",)}
+
+
+def test_the_command_line_lists_lands_and_ingests_a_directory(spark, tmp_path):
+    contents = {"cnae.csv": b"linha,subclasse2,nome_subclasse\n1,007,\n", "origem/notes.txt": b"x"}
+    directory, data_dir = make_files(tmp_path / "landing", contents), str(tmp_path / "data")
+
+    def result_of(command, *arguments):
+        main([command, directory, *arguments, "--output", str(tmp_path / command)])
+        return spark.read.parquet(str(tmp_path / command))
+
+    assert set(bag(result_of("list-files", "--glob", "*.txt"), "relative_path")) == {("origem/notes.txt",)}
+    assert set(bag(result_of("land", data_dir), "folder_path")) == {("",), ("origem",)}
+    nulls = bag(result_of("ingest-csv", data_dir, "cnae"), "column_name", "null_count")
+    assert set(nulls) == {("linha", 0), ("subclasse2", 0), ("nome_subclasse", 1)}
+
+
+def test_writing_files_again_as_a_repeated_task_would_leaves_one_whole_copy(spark, tmp_path):
+    files = literal_table(spark, [("a/b.gz", b"whole")], "relative_path string, file_content binary")
+    for _ in range(2):
+        write_files(files, str(tmp_path))
+    assert [(path.name, path.read_bytes()) for path in files_under(tmp_path)] == [("b.gz", b"whole")]

@@ -157,7 +157,8 @@ def test_forecast_on_held_out_quarters(spark, medium_dir):
         "SELECT count(tecnologia_habilitadora) FROM projects WHERE contracted BETWEEN '2023-10-01' AND '2024-09-30'",
     )
     assert sum(row.actual_count for row in result) == signed
-    assert sum(abs(row.forecast_count - row.actual_count) for row in result) <= 0.3 * signed
+    allowed_share = 0.15 if signed >= 10_000 else 0.3
+    assert sum(abs(row.forecast_count - row.actual_count) for row in result) <= allowed_share * signed
 
 
 def test_forecast_extends_a_trend_but_not_below_zero(spark, tmp_path):
