@@ -13,7 +13,7 @@ from quartermill.operators.aggregates import first_values, known_groups, ordered
 from quartermill.operators.joins import align
 from quartermill.operators.layout import Layout, conform
 from quartermill.operators.periods import period_distinct, period_measures, stamp, up_to
-from quartermill.operators.skew import is_small
+from quartermill.operators.skew import broadcast_if_small, is_small
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports import layouts
 from quartermill.plans.reports.basis import UNIT_VALUES, ReportBasis
@@ -94,8 +94,9 @@ def _company_rows(basis: ReportBasis) -> DataFrame:
     companies = basis.companies.withColumn("known_cnpj", F.col("cnpj")).join(per_company, "cnpj", "full")
     partners = basis.links.join_companies(links, companies, null_safe=True)
     if small:
-        # Repeated keys can turn few rows into millions. A stated count keeps them from being merged into one task.
-        partners = partners.repartition(links.sparkSession.sparkContext.defaultParallelism, "codigo_projeto")
+        # Repeated keys can turn few links into millions of rows, so every core gets a share of the links.
+        partners = partners.repartition(links.sparkSession.sparkContext.defaultParallelism, "linha")
+        projects = broadcast_if_small(projects, basis.inputs.portfolio)
     return basis.links.join_projects(partners, projects).selectExpr("*", "explode(sequence(1, entries)) AS entry")
 
 
