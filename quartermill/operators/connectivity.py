@@ -7,9 +7,9 @@ none is capped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import batched
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,11 @@ from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.session import send_code_with_tasks
 from quartermill.storage import stage, stage_counting
 
-# A task looks at this many Arrow batches of edges at a time, which bounds its memory.
-BATCHES_PER_CHUNK = 50
+# A task looks at about this many edges at a time, which bounds its memory.
+EDGES_PER_CHUNK = 500_000
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that the edges ``a``-``b`` connect each to."""
     root = np.arange(node_count)
     while (root[a] != root[b]).any():
@@ -36,26 +36,36 @@ def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarr
     return root
 
 
-def _chunk_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        while held.num_rows >= size:
+            yield held.slice(0, size)
+            held = held.slice(size)
+    if held:
+        yield held
+
+
+def _chunk_leaders(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """For each node in a chunk of edges, the node of lowest priority that the chunk connects it to."""
-    for chunk in batched(batches, BATCHES_PER_CHUNK):
-        edges = pa.Table.from_batches(chunk)
+    for edges in _chunks(batches, chunk_size):
         ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
         codes, priority = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
         priority[codes] = np.concatenate([edges["a_priority"], edges["b_priority"]])
         by_priority = np.argsort(priority)
         a, b = np.split(np.argsort(by_priority)[codes], 2)
         nodes = ends.dictionary.take(by_priority)
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(_lowest_connected(a, b, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(lowest_connected(a, b, len(nodes)))})
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, edge_count: int, chunk_size: int, seed: int) -> DataFrame:
     """Point every node to a connected node. Fresh random priorities make long chains shrink as fast as stars."""
     send_code_with_tasks()
     return (
-        edges.hint("rebalance", "a")
+        edges.coalesce(math.ceil(edge_count / chunk_size))
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_priority", f"xxhash64(b, {seed}) AS b_priority")
-        .mapInArrow(_chunk_leaders, "node string, leader string")
+        .mapInArrow(partial(_chunk_leaders, chunk_size=chunk_size), edges.toDF("node", "leader").schema)
         .groupBy("node")
         .agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader"))
     )
@@ -70,14 +80,14 @@ def _follow(table: DataFrame, columns: Sequence[str], leaders: DataFrame) -> Dat
     return followed
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def component_leaders(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """For each ``node`` of the edges ``a``-``b``, a ``leader`` shared by exactly the nodes connected to it."""
     edges, edge_count = stage_counting(edges.where("a != b").distinct(), "edges")
     if not edge_count:
         return edges.toDF("node", "leader")
     contractions = []
     while edge_count:
-        contractions.append(stage(_leaders(edges, seed=len(contractions)), "leaders"))
+        contractions.append(stage(_leaders(edges, edge_count, chunk_size, seed=len(contractions)), "leaders"))
         between = _follow(edges, ["a", "b"], contractions[-1]).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges, edge_count = stage_counting(between.where("a != b").distinct(), "edges")
     return reduce(lambda later, earlier: _follow(earlier, ["leader"], later), reversed(contractions))
@@ -92,7 +102,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     """
     hubs = memberships.groupBy("key").agg(F.min("member").alias("hub"))
     spokes = salted_join(memberships, hubs, "key", HotKeys.of(memberships, "key"))
-    leaders = _contract(spokes.selectExpr("hub AS a", "member AS b"))
+    leaders = component_leaders(spokes.selectExpr("hub AS a", "member AS b"))
     labelled = stage(
         memberships.selectExpr("member", "0 AS keys")
         .union(hubs.selectExpr("hub", "1"))

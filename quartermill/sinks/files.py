@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,11 +15,19 @@ from quartermill.session import send_code_with_tasks
 from quartermill.storage import absolute_uri, stage
 
 
-def write_files(files: DataFrame, directory: str) -> DataFrame:
-    """Store each row's ``file_content`` at its ``relative_path`` and return the rows without their bytes.
+@contextmanager
+def whole_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that gets its name only when it is whole, so a lost or repeated task leaves no torn file."""
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None) as file:
+        yield file
+    file_system.move(draft, path)
+
 
-    A file gets its name only when it is whole, so a lost or repeated task leaves no torn file.
-    """
+def write_files(files: DataFrame, directory: str) -> DataFrame:
+    """Store each row's ``file_content`` at its ``relative_path`` and return the rows without their bytes."""
     root_uri = absolute_uri(files.sparkSession, directory)
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,12 +36,8 @@ def write_files(files: DataFrame, directory: str) -> DataFrame:
             for path, content in zip(batch.column("relative_path").to_pylist(), batch.column("file_content")):
                 if ".." in path.split("/"):
                     raise ValueError(f"{path} would lie outside the target directory")
-                folder = posixpath.dirname(f"{root}/{path}")
-                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(draft, compression=None) as file:
+                with whole_file(file_system, f"{root}/{path}") as file:
                     file.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{path}")
             yield batch.drop_columns("file_content")
 
     send_code_with_tasks()
