@@ -1,0 +1,208 @@
+"""Counting the n-grams of a Kneser-Ney model in Spark, into one file of hash arrays per order and shard.
+
+Words are counted first and numbered by frequency. Each order is then one shuffle. A shard holds whole
+contexts, so it can sum them up; its distinct n-grams, less their first word, are the continuation counts of
+the order below. Counts are summed before every shuffle, so a frequent word or phrase is one row per task,
+and travel as compressed *packets* of a few bytes per n-gram.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.llm.arrays import grouped, ragged_range, run_starts, scramble
+from quartermill.llm.hash_arrays import HashArray, map_arrays, narrowest, save_arrays
+from quartermill.llm.runtime import Batches, Columns, map_batches, stage
+from quartermill.llm.words import Words
+
+PACKET = "shard int, width int, rows int, payload binary, tally array<long>"
+START_ID, UNKNOWN_ID = 0, -1
+# No word holds a space.
+_END_HASH = xxhash.xxh3_64_intdigest(b" end")
+_FOLD_ROWS = 1_500_000
+# How many shards a worker keeps open. Mapped ones cost address space only; those read from a remote store cost memory.
+_MAPPED_SHARDS, _READ_SHARDS = 30_000, 32
+
+ShardWriter = Callable[[int, np.ndarray], tuple[list[int], np.ndarray | None]]
+
+
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct tokens, each token's position among them, and each text's first token."""
+    words = Words.of(texts)
+    hashes = np.append(words.distinct_hashes(), np.uint64(_END_HASH))
+    return hashes, np.insert(words.codes, words.offsets[1:], len(hashes) - 1), words.offsets + np.arange(len(texts) + 1)
+
+
+def ngram_columns(ids: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """One column per token: the ids before it, padded at a text's start, and its own."""
+    positions = ragged_range(0, np.diff(offsets))
+    return np.stack([np.where(positions >= back, np.roll(ids, back), START_ID) for back in reversed(range(order))])
+
+
+def ngram_hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the n-grams and of their contexts. A unigram stands for its own context, which spreads them."""
+    hashes = contexts = np.ones(grams.shape[1], np.uint64)
+    for ids in grams:
+        contexts, hashes = hashes, scramble(hashes + ids.view(np.uint64))
+    return hashes, contexts if len(grams) > 1 else hashes
+
+
+def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the positions of the hashes that belong to it."""
+    return grouped(hashes % shards)
+
+
+def shard_uri(folder_uri: str, order: int, shard: int) -> str:
+    """Where a shard is stored. Order 0 is the vocabulary."""
+    return f"{folder_uri}/order-{order}/{shard:06d}.arrow"
+
+
+def summed(table: np.ndarray) -> np.ndarray:
+    """Sort the columns of a table whose last row holds counts, and add up those that agree in all other rows."""
+    keys = table[0]
+    for ids in table[1:-1]:
+        bits = int(ids.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + bits > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys << bits | ids
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    distinct = table.take(order[starts], axis=1)
+    distinct[-1] = np.add.reduceat(table[-1][order], starts)
+    return distinct
+
+
+def packets(table: np.ndarray, route: np.ndarray, shards: int) -> Columns:
+    """Deal a ``summed`` table out by the hashes in ``route``. Differences and byte planes make it compress well."""
+    dealt = []
+    for shard, members in by_shard(route, shards):
+        part = table.take(members, axis=1).view(np.uint64)
+        part[0, 1:] = np.diff(part[0])
+        part = narrowest(part)
+        planes = part.reshape(-1, 1).view(np.uint8).T
+        dealt.append((shard, part.itemsize, len(members), pa.compress(planes.tobytes(), "zstd", asbytes=True), None))
+    return list(zip(*dealt)) or [[]] * 5
+
+
+def ngram_packets(grams: np.ndarray, shards: int) -> Columns:
+    """Count each n-gram once, and deal the counts out by context."""
+    table = summed(np.vstack([grams, np.ones(grams.shape[1], np.int64)]))
+    return packets(table, ngram_hashes(table[:-1])[1], shards)
+
+
+def _unpacked(packet: dict, height: int) -> np.ndarray:
+    width, rows = packet["width"], packet["rows"]
+    planes = np.frombuffer(pa.decompress(packet["payload"], width * rows * height, "zstd"), np.uint8)
+    part = np.ascontiguousarray(planes.reshape(width, -1).T).view(f"u{width}").reshape(height, rows).astype(np.int64)
+    np.cumsum(part[0], out=part[0])
+    return part
+
+
+def _folded(received: Iterator[dict], height: int) -> np.ndarray:
+    """The sum of a shard's packets, holding little more than its distinct rows at any time."""
+    parts, waiting = [np.zeros((height, 0), np.int64)], 0
+    for packet in received:
+        if packet["rows"]:
+            parts.append(_unpacked(packet, height))
+            waiting += packet["rows"]
+        if waiting > max(_FOLD_ROWS, parts[0].shape[1]):
+            parts, waiting = [summed(np.hstack(parts))], 0
+    parts = np.hstack(parts)
+    return summed(parts)
+
+
+def write_shards(sent: DataFrame, height: int, shards: int, write: ShardWriter) -> tuple[DataFrame, list[int]]:
+    """Sum the packets of each shard in a task of its own, and hand the table of that ``height`` to ``write``.
+
+    It returns a tally, and the n-grams to count for the order below. The result is their packets and the
+    sum of the tallies.
+    """
+
+    def one_shard(batches: Batches) -> Iterator[Columns]:
+        received = (packet for batch in batches for packet in batch.to_pylist())
+        first = next(received)
+        tally, lower = write(first["shard"], _folded(chain([first], received), height))
+        yield [None], [None], [None], [None], [tally]
+        if lower is not None:
+            yield ngram_packets(lower, shards)
+
+    every_shard = sent.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard", "0 AS rows")
+    dealt = sent.unionByName(every_shard, allowMissingColumns=True).repartitionById(shards, "shard")
+    results = stage(map_batches(dealt, one_shard, PACKET), "ngram-counts")
+    tallies = results.select(F.posexplode("tally")).groupBy("pos").sum("col").collect()
+    return results.where("shard IS NOT NULL"), [total for _, total in sorted(tallies)]
+
+
+def write_vocabulary(folder_uri: str, shard: int, table: np.ndarray) -> tuple[list[int], None]:
+    """Store words by their rank in the shard, from 1. The tally is the number of tokens and of words."""
+    hashes, counts = table[:, np.argsort(-table[1], kind="stable")]
+    ranks = HashArray.build(hashes.view(np.uint64), np.arange(1, len(counts) + 1), np.uint64)
+    save_arrays(shard_uri(folder_uri, 0, shard), {"ranks": ranks, "counts": narrowest(np.append(0, counts))})
+    return [int(counts.sum()), len(counts)], None
+
+
+def write_ngrams(folder_uri: str, shard: int, table: np.ndarray) -> tuple[list[int], np.ndarray | None]:
+    """Store counts and context profiles. The tally is the sum of the counts, then how many are 1, 2, 3, 4 or more.
+
+    A profile is a context's total and how many words follow it once, twice and more often. Few profiles
+    differ, so a context stores only the number of its own.
+    """
+    grams, counts = table[:-1], table[-1]
+    hashes, contexts = ngram_hashes(grams)
+    arrays = {"counts": HashArray.build(hashes, counts)}
+    if len(grams) > 1:
+        starts = run_starts(contexts)
+        parts = counts, counts == 1, counts == 2, counts > 2
+        profiles = np.stack([np.add.reduceat(part, starts, dtype=np.int64) for part in parts])
+        _, examples, numbers = np.unique(ngram_hashes(profiles)[0], return_index=True, return_inverse=True)
+        arrays["contexts"] = HashArray.build(contexts[starts], numbers + 1)
+        arrays["profiles"] = np.pad(profiles[:, examples].T, ((1, 0), (0, 0)))
+    save_arrays(shard_uri(folder_uri, len(grams), shard), arrays)
+    tally = [int(counts.sum()), *np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()]
+    return tally, grams[1:] if len(grams) > 1 else None
+
+
+class MappedCounts:
+    """A worker's view of the stored counts."""
+
+    def __init__(self, folder_uri: str, shards: int):
+        self._folder_uri, self._shards = folder_uri, shards
+        self._open_shards = _MAPPED_SHARDS if folder_uri.startswith("file:") else _READ_SHARDS
+        self._mapped: dict[tuple[int, int], dict] = {}
+
+    def _shard(self, order: int, shard: int) -> dict:
+        arrays = self._mapped.get((order, shard)) or map_arrays(shard_uri(self._folder_uri, order, shard))
+        if len(self._mapped) < self._open_shards:
+            self._mapped[order, shard] = arrays
+        return arrays
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's id and training count, and each text's first token."""
+        hashes, codes, offsets = token_hashes(texts)
+        ids, counts = np.empty((2, len(hashes)), np.int64)
+        for shard, members in by_shard(hashes, self._shards):
+            arrays = self._shard(0, shard)
+            ranks = arrays["ranks"].get(hashes[members])
+            ids[members] = np.where(ranks, ranks * self._shards + shard, UNKNOWN_ID)
+            counts[members] = arrays["counts"][ranks]
+        return ids[codes], counts[codes], offsets
+
+    def ngrams(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's count and its context's profile; zeros for what was not seen, and for unigrams' profiles."""
+        hashes, contexts = ngram_hashes(grams)
+        counts, profiles = np.zeros(len(hashes), np.int64), np.zeros((len(hashes), 4), np.int64)
+        for shard, members in by_shard(contexts, self._shards):
+            arrays = self._shard(len(grams), shard)
+            if len(grams) > 1:
+                numbers = arrays["contexts"].get(contexts[members])
+                members = members[numbers > 0]
+                profiles[members] = arrays["profiles"].reshape(-1, 4).take(numbers[numbers > 0], axis=0)
+            counts[members] = arrays["counts"].get(hashes[members])
+        return counts, profiles
