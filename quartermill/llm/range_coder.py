@@ -49,6 +49,7 @@ class _Model:
         self._frequencies = _apportion(self._counts, _FREQUENCY_BITS)
         self._below = offsets_of(self._frequencies)
         self._weights = np.ascontiguousarray(_apportion(self._credits.reshape(_MOODS, 3), _WEIGHT_BITS).T)
+        self._weights[1:] <<= _FREQUENCY_BITS
         self._id_at = None
 
     def predict(self) -> None:
