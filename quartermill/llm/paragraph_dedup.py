@@ -3,8 +3,8 @@
 A paragraph is a line. Distinct paragraphs that collide in a band are verified by the exact Jaccard
 similarity of their word shingles, and of each connected cluster only the first occurrence stays.
 
-A passage pasted into a much longer paragraph hardly changes that similarity. So long paragraphs also
-give overlapping *excerpts* at places chosen by their words, which join a cluster when they are equal.
+That cannot see a passage pasted into a much longer paragraph, or one spread over short lines. So texts also
+give overlapping *excerpts* at places chosen by their words, which form a cluster when they are equal.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class Matching:
     """What counts as a repeat.
 
     Paragraphs under ``min_words`` are left alone. A pair exactly at ``similarity`` collides with
-    probability ``recall``, and closer pairs more surely. Any ``passage_words`` that two paragraphs share
+    probability ``recall``, and closer pairs more surely. Any ``passage_words`` that two texts share
     hold a whole excerpt of both.
     """
 
@@ -83,7 +83,7 @@ def _band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
 
 
 def _excerpts(hashes: np.ndarray, offsets: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of every ``passage_words`` words within a paragraph, the run of just over half of them with the lowest hash."""
+    """Of every ``passage_words`` words of a text, the run of just over half of them with the lowest hash."""
     width = passage_words // 2 + 1
     reach = passage_words - width + 1
     passages = ragged_range(offsets[:-1], np.maximum(np.diff(offsets) - passage_words + 1, 0))
@@ -107,7 +107,7 @@ def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
         paragraphs = np.flatnonzero(np.diff(words.offsets) >= max(matching.min_words, matching.shingle_words))
         whole = words.offsets[paragraphs], words.offsets[paragraphs + 1]
         keys = _band_keys(*_shingles(hashes, *whole, matching.shingle_words), bands, rows)
-        firsts, stops = _excerpts(hashes, words.offsets, matching.passage_words)
+        firsts, stops = _excerpts(hashes, np.searchsorted(words.starts, offsets), matching.passage_words)
 
         starts = np.concatenate([lines[paragraphs], words.starts[firsts]])
         ends = np.concatenate([lines[paragraphs + 1], words.ends[stops - 1]])

@@ -57,6 +57,13 @@ def test_passages_inside_longer_paragraphs_are_caught(spark):
     assert (result[40].text, result[40].cluster_ids) == (rows[40][1], [])
 
 
+def test_a_passage_of_short_lines_is_caught(spark):
+    verses = "\n".join(prose(n, 5) for n in range(10))
+    rows = [(n, f"{prose(20 + n, 60)}\n{verses}\n{prose(30 + n, 60)}") for n in range(2)]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert bag(result.selectExpr("doc_id", "n_removed > 0")) == Counter([(0, False), (1, True)])
+
+
 def test_odd_rows_have_defined_results(spark):
     result = remove_repeated_passages(documents(spark, ODD_ROWS)).where("NOT doc_id <=> 7")
     expected = [(doc_id, "" if doc_id == 2**63 - 1 else text) for doc_id, text in ODD_ROWS if doc_id != 7]
