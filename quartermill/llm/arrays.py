@@ -50,9 +50,14 @@ def bounded_slices(offsets: np.ndarray, budget: int) -> Iterator[slice]:
         first = stop
 
 
+def narrowest(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each non-negative label with the ascending positions that hold it."""
-    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+    order = np.argsort(narrowest(labels), kind="stable")
     starts = run_starts(labels[order])
     return zip(labels[order[starts]].tolist(), np.split(order, starts[1:]))
 

@@ -9,17 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from quartermill.llm.arrays import list_array, offsets_of
+from quartermill.llm.arrays import list_array, narrowest, offsets_of
 from quartermill.sinks.files import whole_file
 
 _BUCKET_BITS = 4
 
 
-def narrowest(values: np.ndarray) -> np.ndarray:
-    """Non-negative integers in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
 def _split(hashes: np.ndarray, buckets: int, tail_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     bits = buckets.bit_length() - 1
     return (hashes >> 64 - bits).astype(np.int64), (hashes << bits >> 64 - 8 * tail_type.itemsize).astype(tail_type)

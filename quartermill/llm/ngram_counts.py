@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.llm.arrays import grouped, ragged_range, run_starts, scramble
-from quartermill.llm.hash_arrays import HashArray, map_arrays, narrowest, save_arrays
+from quartermill.llm.arrays import grouped, narrowest, ragged_range, run_starts, scramble
+from quartermill.llm.hash_arrays import HashArray, map_arrays, save_arrays
 from quartermill.llm.runtime import Batches, Columns, map_batches, stage
 from quartermill.llm.words import Words
 

@@ -62,7 +62,7 @@ class PieceLattice:
         self._has_breaks = not any(map(_BREAK.search, self._scores))
         self._weights: dict[str, dict[str, float]] = {}
         self._pair_count = 0
-        self._memo = WordMemo(lambda words: [self._encode_word(word.decode()) for word in words])
+        self._memo = WordMemo(lambda words: list(map(self._encode_word, words)))
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-scoring neighbours, the leftmost on ties, until none make a piece."""

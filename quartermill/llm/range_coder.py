@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 
-from quartermill.llm.arrays import offsets_of
+from quartermill.llm.arrays import narrowest, offsets_of, ragged_range
 
-LANE_IDS = 512
-_FREQUENCY_BITS, _WEIGHT_BITS, _CONTEXT_BITS = 20, 8, 20
+# A prime, so that lanes seldom run in step with a period of the text, when none could learn from another.
+LANE_IDS = 509
+_FREQUENCY_BITS, _WEIGHT_BITS, _CONTEXT_BITS = 20, 8, 18
 MAX_VOCABULARY = 1 << _FREQUENCY_BITS - 1
 
 # The coder's range stays between 2**30 and 2**62, and is topped up with 32-bit words.
@@ -22,12 +23,14 @@ _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 # 2**32 divided by the golden ratio, which spreads neighbouring ids over the context table.
 _SPREAD = 2654435769
 _MOODS = 32
+# How much more one sighting of an id counts than the benefit of the doubt that every id starts with.
+_SIGHTING = 16
 
 
 def _apportion(counts: np.ndarray, bits: int) -> np.ndarray:
     """Positive shares in proportion to each row of ``counts``, adding up to at most ``2 ** bits``."""
     spare = (1 << bits) - counts.shape[-1]
-    return 1 + counts * spare // counts.sum(axis=-1, keepdims=True)
+    return 1 + _quotients(counts * spare, counts.sum(axis=-1, keepdims=True))
 
 
 class _Model:
@@ -47,51 +50,60 @@ class _Model:
 
     def _refresh(self) -> None:
         self._frequencies = _apportion(self._counts, _FREQUENCY_BITS)
-        self._below = offsets_of(self._frequencies)
+        self._below = offsets_of(self._frequencies).astype(np.int32)
         self._weights = np.ascontiguousarray(_apportion(self._credits.reshape(_MOODS, 3), _WEIGHT_BITS).T)
         self._weights[1:] <<= _FREQUENCY_BITS
-        self._id_at = None
+        self._id_at, self._new_ids, self._new_credits = None, [], []
 
     def predict(self) -> None:
         """Look up the guesses and weights for the next step."""
-        self._entries = self._table[self._contexts]
-        self._guesses, self._confidences = self._entries >> 2, self._entries & 3
+        entries = self._table.take(self._contexts)
+        self._guesses, self._confidences = entries >> 2, entries & 3
         self._moods = self._confidences[0] * 8 + self._confidences[1] * 2 + (self._guesses[0] == self._guesses[1])
-        self._base, *self._stakes = self._weights.take(self._moods, axis=1)
+        weights = self._weights.take(self._moods, axis=1)
+        self._base, self._stakes = weights[0], weights[1:]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mass below each lane's id, and the id's own."""
-        starts, sizes = self._base * self._below[ids], self._base * self._frequencies[ids]
-        for guesses, stakes in zip(self._guesses, self._stakes):
-            starts += stakes * (guesses < ids)
-            sizes += stakes * (guesses == ids)
-        return starts, sizes
+        lower, equal = self._stakes * (self._guesses < ids), self._stakes * (self._guesses == ids)
+        starts = self._base * self._below.take(ids) + lower[0] + lower[1]
+        return starts, self._base * self._frequencies.take(ids) + equal[0] + equal[1]
 
     def locate(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets. Cutting out the stakes on the guesses leaves order 0."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(self._vocabulary, dtype=np.int32), self._frequencies)
-        (first, second), (first_stake, second_stake) = self._guesses, self._stakes
-        into_first = targets - self._base * self._below[first] - second_stake * (second < first)
-        into_second = targets - self._base * self._below[second] - first_stake * (first <= second)
-        plain = targets - np.clip(into_first, 0, first_stake) - np.clip(into_second, 0, second_stake)
-        return self._id_at[plain // self._base].astype(np.int64)
+            self._id_at = np.repeat(narrowest(np.arange(self._vocabulary)), self._frequencies)
+        into = targets - self._base * self._below.take(self._guesses)
+        in_order = self._guesses[0] <= self._guesses[1]
+        into[0] -= self._stakes[1] * ~in_order
+        into[1] -= self._stakes[0] * in_order
+        passed = np.minimum(into * (into > 0), self._stakes)
+        return self._id_at.take(((targets - passed[0] - passed[1]) / self._base).astype(np.int64)).astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that came. A wrong guess loses confidence, and is replaced once it has none."""
-        hits = self._guesses == ids
-        doubted = np.where(self._confidences > 0, self._entries - 1, ids.astype(np.int32) << 2)
-        entries = np.where(hits, self._entries + (self._confidences < 3), doubted)
+        hits, unsure = self._guesses == ids, self._confidences == 0
+        changes = (hits & (self._confidences < 3)).view(np.int8) - (~(hits | unsure)).view(np.int8)
+        entries = (self._guesses + unsure * (ids - self._guesses) << 2) + self._confidences + changes
         self._table[self._contexts.ravel()] = entries.ravel()
-        np.add.at(self._credits, self._moods * 3 + np.where(hits[1], 2, hits[0]), 1)
-        np.add.at(self._counts, ids, 16)
         pair = (self._contexts[0] * _SPREAD >> 12) + ids
-        self._contexts[:] = ids, self._vocabulary + (pair & (1 << _CONTEXT_BITS) - 1)
+        self._contexts[0], self._contexts[1] = ids, self._vocabulary + (pair & (1 << _CONTEXT_BITS) - 1)
+        self._new_ids.append(ids)
+        self._new_credits.append(self._moods * 3 + (hits[0] | hits[1]) + hits[1])
         self._steps += 1
         if self._steps.bit_count() == 1:
+            self._counts += _SIGHTING * np.bincount(np.concatenate(self._new_ids), minlength=self._vocabulary)
+            self._credits += np.bincount(np.concatenate(self._new_credits), minlength=_MOODS * 3)
             self._refresh()
 
 
+def _quotients(values: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Exact floor division with 32-bit results. Dividing floats and correcting is quicker than dividing integers."""
+    rough = (values / divisors).astype(np.int32)
+    rests = values - rough * divisors
+    return rough + (rests >= divisors) - (rests < 0)
+
+
 def _shape(count: int) -> tuple[int, int]:
     lanes = max(1, -(-count // LANE_IDS))
     return lanes, -(-count // lanes)
@@ -104,14 +116,15 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     lanes, steps = _shape(len(ids))
     model = _Model(vocabulary, lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << _LOW_BITS + _WORD_BITS)
-    words, used = np.zeros((steps + 2, lanes), np.int64), np.zeros(lanes, np.int64)
+    words, firsts = np.empty(lanes * (steps + 2), np.int64), np.arange(lanes) * (steps + 2)
+    at = firsts.copy()
 
     def shift_out(which: np.ndarray) -> None:
-        words[used[which], which] = low[which] >> _LOW_BITS
-        low[which] = (low[which] & (1 << _LOW_BITS) - 1) << _WORD_BITS
-        used[which] += 1
+        lows, places = low.take(which), at.take(which)
+        words[places], at[which] = lows >> _LOW_BITS, places + 1
+        low[which] = (lows & (1 << _LOW_BITS) - 1) << _WORD_BITS
 
-    for step_ids in np.resize(ids, (lanes, steps)).T.astype(np.int64, order="C"):
+    for step_ids in np.resize(ids, (lanes, steps)).T.astype(np.int32, order="C"):
         model.predict()
         starts, sizes = model.interval(step_ids)
         unit = width >> _TOTAL_BITS
@@ -124,7 +137,8 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     for _ in range(2):
         shift_out(np.arange(lanes))
 
-    digits = words.T[np.arange(steps + 2) < used[:, None]]
+    used = at - firsts
+    digits = words[ragged_range(firsts, used)]
     while (carries := digits >> _WORD_BITS).any():
         digits -= carries << _WORD_BITS
         digits[:-1] += carries[1:]
@@ -145,13 +159,13 @@ def decode_ids(coded: bytes, count: int, vocabulary: int) -> np.ndarray:
     for step in range(steps):
         model.predict()
         unit = width >> _TOTAL_BITS
-        ids[step] = step_ids = model.locate(code // unit)
+        ids[step] = step_ids = model.locate(_quotients(code, unit))
         starts, sizes = model.interval(step_ids)
         code -= unit * starts
         width = unit * sizes
         narrow = np.flatnonzero(width < 1 << _LOW_BITS)
-        at[narrow] += 1
-        code[narrow] = code[narrow] << _WORD_BITS | straddling[at[narrow]] & (1 << _WORD_BITS) - 1
+        at[narrow] = places = at.take(narrow) + 1
+        code[narrow] = code.take(narrow) << _WORD_BITS | straddling.take(places) & (1 << _WORD_BITS) - 1
         width[narrow] <<= _WORD_BITS
         model.learn(step_ids)
     return ids.T.ravel()[:count]

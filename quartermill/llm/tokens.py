@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import os
+import re
+from array import array
 from collections.abc import Callable
-from itertools import batched, islice
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quartermill.llm.arrays import binary_array, bytes_of, offsets_of
+from quartermill.llm.arrays import binary_array, bytes_of
 from quartermill.llm.runtime import once_per_worker
 from quartermill.llm.words import is_space
 
 ID = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, of up to this many bytes each.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_BYTES = 40
-_WORDS_PER_CALL = 2_000
+# A worker forgets its words, some two million, once their hashes and ids take this much.
+MEMO_BYTES = 48 << 20
+
+_PUNCTUATION = ".,;:!?#$%&*"
+_LATIN = range(0x250)
 
 # Letters, digits, marks and contractions around every kind of white space.
-_PROBE = " It's  a\tb.\n\nC1 23 \n 'd e\u0301 \u0301f,\r\ng\u00a0  \u3000  h! \x0b\x0c\u039f\u03a3 of the  "
+_PROBE = " It's  a\tb.\n\nC1 23 \n 'd e\u0301 \u0301f,\r\ng\u00a0  \u3000  h! \x0b\x0c\u039f\u03a3 of \u00dcber, Then  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,61 +37,101 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Encodes texts word by word. ``encode_words`` gives the ids of unseen words as packed ``ID`` bytes."""
+    """Encodes texts word by word. ``encode_words`` gives the ids of unseen words as packed ``ID`` bytes.
+
+    Words are remembered by their sorted 64-bit hashes, in about 35 bytes each.
+    """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._packed, self._offsets = bytearray(), array("q", [0])
+
+    def _rows_of(self, spellings: np.ndarray) -> np.ndarray:
+        """Where the ids of some distinct words are kept, after encoding those that are new."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        order, rows = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows[order] = self._rows[places]
+        is_new = self._hashes[places] != hashes[order]
+        new, places = order[is_new], places[is_new]
+        fresh = self._encode_words([word.decode("utf-8", "replace") for word in spellings[new].tolist()])
+        rows[new] = np.arange(len(new)) + len(self._offsets) - 1
+        self._offsets.extend(accumulate(map(len, fresh), initial=self._offsets.pop()))
+        self._packed += b"".join(fresh)
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        return rows
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their offsets for texts in which the bytes at ``cuts`` begin a word."""
+        if len(self._packed) + self._hashes.nbytes > MEMO_BYTES:
+            self._forget()
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[cuts] = is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = binary_array(data, bounds).dictionary_encode()
-        spellings = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, spellings), object, len(spellings))
-        unseen = np.flatnonzero(np.equal(packed, None))
-        fresh = self._encode_words(spellings[unseen].tolist())
-        packed[unseen] = np.fromiter(fresh, object, len(fresh))
-        short = (entry for entry in zip(spellings[unseen], fresh) if len(entry[0]) <= REMEMBERED_BYTES)
-        self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
-        ids, id_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(words.indices))
+        rows = self._rows_of(words.dictionary.to_numpy(zero_copy_only=False))
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._packed)]
+        known = pa.Array.from_buffers(pa.large_binary(), len(self._offsets) - 1, buffers)
+        ids, id_offsets = bytes_of(known.take(rows).take(words.indices))
         return ids.view(ID), id_offsets[np.searchsorted(bounds, offsets)] // ID.itemsize
 
 
 class TextEncoder:
     """Gives the ids of a ``tokenizers`` definition, without added special tokens, padding or truncation.
 
-    Texts are cut where ASCII white space follows other characters, which the usual pre-tokenizers do
-    too. A definition that encodes a probe text differently when it is cut gets whole texts instead.
+    Texts are cut where ASCII white space follows other characters and where punctuation follows a letter,
+    which the usual pre-tokenizers do too. A word of Latin letters alone goes straight to the tokenizer's
+    model, respelt letter by letter as the steps before the model would. A definition for which these
+    shortcuts change the ids of a probe text gets whole texts instead.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memo = WordMemo(self._encode_words)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        reserved = set("".join(token.content for token in added))
+        self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in set(_PUNCTUATION) - reserved])
         wide_spaces = [chr(point).encode()[-2:] for point in range(0x80, 0x3001) if chr(point).isspace()]
-        self._space_endings = np.frombuffer(b"".join(wide_spaces), ">u2")
-        added = json.loads(definition)["added_tokens"]
-        self.cuts_words = not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        self._ends_in_space = np.isin(np.arange(1 << 16), np.frombuffer(b"".join(wide_spaces), ">u2"))
+
+        spelt = {letter: self._model_input(f"a{letter}") for letter in filter(str.isalpha, map(chr, _LATIN))}
+        letters = {letter: parts[0][1:] for letter, parts in spelt.items() if len(parts) == 1}
+        self._spelling = str.maketrans(letters | {" ": self._model_input(" a")[0][:-1]})
+        self._is_plain = re.compile(f" ?[a{''.join(letters)}]+").fullmatch
+
+        self.cuts_words = not any(token.rstrip or re.search(r"\s|\A\w+\Z", token.content) for token in added)
+        self._memo = WordMemo(self._encode_words)
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self.cuts_words &= self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == whole
+        self._memo = WordMemo(self._encode_words)
+
+    def _model_input(self, text: str) -> list[str]:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if pre_tokenizer is None else [part for part, _ in pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+
+        def ids_of(word: str) -> list[int]:
+            if self.cuts_words and self._is_plain(word):
+                return [token.id for token in tokenize(word.translate(self._spelling))]
+            return encode(word, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        packed = []
-        for some in batched(words, _WORDS_PER_CALL):
-            texts = [word.decode(errors="replace") for word in some]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            packed.extend(binary_array(np.array(encoding.ids, ID), offsets_of(lengths)).to_numpy(zero_copy_only=False))
-        return packed
+        return [array("I", ids_of(word)).tobytes() for word in words]
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
-        spaces = is_space(data) & self.cuts_words
-        cuts = np.flatnonzero(spaces[2:] & ~spaces[1:-1]) + 2
-        return cuts[~np.isin(data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1], self._space_endings)]
+        at = np.flatnonzero((data[2:] < ord("A")) & self.cuts_words) + 2
+        here, before = data[at], data[at - 1]
+        after_space = is_space(before) | self._ends_in_space[data[at - 2].astype(np.int64) << 8 | before]
+        after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+        return at[is_space(here) & ~after_space | self._is_mark[here] & after_letter]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their offsets."""

@@ -16,7 +16,7 @@ from quartermill.llm.token_files import read_tokens, write_tokens
 from quartermill.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　́aZ1.é漢Σ", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u0301aZ1.é漢Σ", "  ", "'s", "the", *",!#İßǅ'", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
@@ -76,7 +76,7 @@ def test_files_hold_every_document_in_id_order(spark, tmp_path):
 def test_positions_run_on_across_files(spark, tmp_path, many_partitions):
     write_tokens(documents(spark, [(n, "a") for n in range(99)]), str(tmp_path), tokenizer_file("word_bpe_49k.json"), 1)
     assert len(list(tmp_path.glob("tokens-*.bin"))) > 1
-    assert {row.doc_id: row.start for row in read_tokens(spark, str(tmp_path)).collect()} == {n: 2 * n for n in range(99)}
+    assert sorted(row[:2] for row in read_tokens(spark, str(tmp_path)).collect()) == [(n, 2 * n) for n in range(99)]
 
 
 def test_a_damaged_block_fails_the_read(spark, tmp_path):
