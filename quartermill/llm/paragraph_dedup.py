@@ -162,7 +162,7 @@ def _colliding(texts: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Every paragraph or excerpt that has a repeat: document key, ``start``, ``end``, ``cluster_id`` and ``is_first``."""
+    """Every repeated paragraph or excerpt: document key, ``start``, ``end``, ``cluster_id`` and ``is_first``."""
     texts = docs.select(*document_key(), text_or_empty())
     schema = f"{KEY_SCHEMA}, start int, end int, node long, bands array<long>"
     units = stage(map_batches(texts, partial(_units, matching=matching), schema), "passages")

@@ -73,7 +73,7 @@ class Forest:
 
     @classmethod
     def grow(cls, sample: np.ndarray, depth: int, cosine: float, recall: float, spill: float, seed: int) -> Forest:
-        """Add trees until the share ``recall`` of probe pairs at exactly ``cosine``, the hardest case, meet in a leaf."""
+        """Add trees until the share ``recall`` of probe pairs at exactly ``cosine``, the hardest case, meet."""
         random = np.random.default_rng(seed)
         probes = sample[np.arange(_PROBES) % len(sample)]
         missed = probes, _turned(probes, cosine, random)

@@ -109,7 +109,8 @@ def _judged(
 
     joined = statistics
     for name in groups:
-        joined = salted_join(joined, thresholds.toDF(name, f"{name}_fences"), name, HotKeys.of(statistics, name), "left")
+        of_group = thresholds.toDF(name, f"{name}_fences")
+        joined = salted_join(joined, of_group, name, HotKeys.of(statistics, name), "left")
     fences = F.coalesce(*[f"{name}_fences" for name in groups])
     broken = [
         F.when(~F.expr(rule.measure).between(fences[rule.name]["low"], fences[rule.name]["high"]), rule.name)
@@ -135,5 +136,5 @@ def rule_verdicts(docs: DataFrame, **options) -> DataFrame:
 
 
 def drop_rule_breakers(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``rule_verdicts`` keeps, with all their columns. Rows equal in id and text go if one of them does."""
+    """The rows that ``rule_verdicts`` keeps, with all their columns. Rows equal in id and text go together."""
     return join_by_key(docs, _judged(docs, **options).where("NOT kept").select(*KEY), "anti")[0]

@@ -46,7 +46,7 @@ ODD_ROWS: list[Row] = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
     (5, "one  TWO\n"),
-    (6, "ÀB àb c 　 \x1c\x00 漢字🙂 é it's  \n\n  <|endoftext|> 12345 #*$%&|<>"),
+    (6, "ÀB àb\u00a0c \u3000 \x1c\x00 漢字🙂 e\u0301 it's  \n\n  <|endoftext|> 12345 #*$%&|<>"),
     (7, "echo " * 300),
     (8, "x" * 3_000),
     (9, prose(9, 30_000)),

@@ -59,7 +59,8 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
     for row in scored:
         counts = [seen[token] for token in tokens_of(row.text)]
         assert (row.n_tokens, row.n_known) == (len(counts), sum(map(bool, counts)))
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (seen.total() + len(seen) + 1)) for c in counts))
+        mass = seen.total() + len(seen) + 1
+        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / mass) for count in counts))
         assert row.score == pytest.approx(sum(math.log10(probability(gram)) for gram in grams_of(row.text, order)))
 
 

@@ -26,7 +26,7 @@ def histogram(sizes):
 
 
 def bins_of(patterns):
-    return [[size for size, repeats in content for _ in range(repeats)] for bins, content in patterns for _ in range(bins)]
+    return [list(Counter(dict(content)).elements()) for bins, content in patterns for _ in range(bins)]
 
 
 @cache
@@ -89,7 +89,8 @@ def test_pieces_and_sequences_hold_exactly_the_documents_ids(spark, as_if_large)
 
 
 def test_lengths_that_fit_nowhere_get_no_place(spark):
-    pieces = literal_table(spark, [(length, "a", "b") for length in (None, 0, 11, 10)], "length long, rank string, offset string")
+    rows = [(length, "a", "b") for length in (None, 0, 11, 10)]
+    pieces = literal_table(spark, rows, "length long, rank string, offset string")
     assert bag(pack(pieces, 10)) == Counter([(10, "a", 0, 0), *[(length, "a", None, None) for length in (None, 0, 11)]])
 
 

@@ -20,7 +20,8 @@ def plain_removal(rows):
     lines = [(doc_id, line) for doc_id, text in sorted(rows) for line in text.splitlines(keepends=True)]
     sets = [shingles_of(line) for _, line in lines]
     pairs = combinations([at for at, shingles in enumerate(sets) if shingles], 2)
-    groups = components(len(lines), [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    groups = components(len(lines), links)
     kept = [line for at, line in enumerate(lines) if at == min(groups[at])]
     return Counter((doc_id, "".join(line for owner, line in kept if owner == doc_id)) for doc_id, _ in rows)
 

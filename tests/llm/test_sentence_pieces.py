@@ -77,14 +77,14 @@ def test_a_unigram_model_gets_the_pieces_of_its_best_path(spark, tmp_path):
     texts = [prose(n, 30).replace(" ", " " * (n % 3)) for n in range(30)] + [" " * 99, "", "er"]
     encoded = encode_pieces(documents(spark, list(enumerate(texts))), str(tmp_path / "unigram.model"), 7)
     # The same pieces in another order are worth the same.
-    assert {row.doc_id: sorted(row.ids) for row in encoded.collect()} == dict(enumerate(map(sorted, processor.encode(texts))))
+    assert [sorted(row.ids) for row in sorted(encoded.collect())] == list(map(sorted, processor.encode(texts)))
 
 
 def test_odd_ids_decode_as_documented(spark):
     lists = [None, [], [1, 264, 264, 2], [0, 264], [None, -1, 32_000], [200, 264]]
     table = literal_table(spark, list(enumerate(lists)), "n int, ids array<int>")
     decoded = [text for _, text in sorted(table.select("n", decode_pieces(spark, "ids", bpe_path())).collect())]
-    assert decoded == [None, "", "a a", " ⁇  a", " ⁇ " * 3, "� a"]
+    assert decoded == [None, "", "a a", " ⁇  a", " ⁇ " * 3, "\ufffd a"]
 
 
 def test_sample_documents_round_trip(spark, small_dir):
