@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 from functools import partial
 
@@ -57,18 +57,19 @@ def close_period(
     """Close ``period`` into the folders ``snapshots``, ``tables`` and ``published`` of ``destination``.
 
     ``run_time`` identifies the run and defaults to now. Pass a stopped run's time to finish it from
-    its snapshot, or a new time to build again from the inputs as they are now. ``tables`` replaces
-    the default catalog database. ``on_delivered`` is told of each report that has reached all three
-    destinations.
+    its snapshot, which needs the same period and dates, or a new time to build again from the inputs as
+    they are now. ``tables`` replaces the default catalog database. ``on_delivered`` is told of each report
+    that has reached all three destinations.
     """
     label = run_label(run_time or datetime.now(timezone.utc))
     snapshots = Snapshots(spark, f"{destination}/snapshots")
+    closed = " ".join(map(str, astuple(period)))
     if label not in snapshots:
         basis = ReportBasis(read_inputs(spark, data_dir), period).staged()
         reports = run_together(spark, *[partial(report.build, basis) for report in REPORTS])
-        snapshots.take(label, {table_name(period, report): rows for report, rows in zip(REPORTS, reports)})
-    elif table_name(period, PROJECT_REPORT) not in snapshots.tables(label):
-        raise FileExistsError(f"snapshot {label} belongs to the close of another period")
+        snapshots.take(label, {table_name(period, report): rows for report, rows in zip(REPORTS, reports)}, closed)
+    elif (noted := snapshots.note(label)) != closed:
+        raise FileExistsError(f"snapshot {label} belongs to the close of another period: {noted}")
 
     tables = tables or CatalogTables(spark, f"{destination}/tables")
     deliveries = []

@@ -19,25 +19,32 @@ def replace_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _replace_periods(rows: DataFrame, history: str) -> set[str]:
+    """Swap in the periods that ``rows`` has, once all rows are written, and return their labels."""
+    observation = Observation()
+    writer = rows.observe(observation, F.collect_set("period").alias("written")).write
+    writer.partitionBy("period").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(history)
+    return set(observation.get["written"])
+
+
 def publish_period(df: DataFrame, history: str, label: str) -> DataFrame:
     """Make ``df`` the whole content of one period of a history, and return it as stored.
 
-    Only the period's own folder is written, so an empty edition empties it and other periods are
-    never touched.
+    If computing it fails, the earlier edition stays. An empty edition empties the period, and other
+    periods are never touched.
     """
-    return replace_dataset(df, history, f"period={label}")
+    if not _replace_periods(df.withColumn("period", F.lit(label)), history):
+        return replace_dataset(df.limit(0), history, f"period={label}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{history}/period={label}")
 
 
 def publish_periods(df: DataFrame, history: str, labels: Sequence[str]) -> DataFrame:
     """Publish many periods in one write, by their ``dt_ref``. Those of ``labels`` without rows end up empty."""
-    observation = Observation()
-    rows = df.withColumn("period", F.col("dt_ref")).hint("rebalance", "period")
-    writer = rows.observe(observation, F.collect_set("period").alias("written")).write
-    writer.partitionBy("period").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(history)
+    written = _replace_periods(df.withColumn("period", F.col("dt_ref")).hint("rebalance", "period"), history)
     stored = child_names(df.sparkSession, history)
-    for label in set(labels) - set(observation.get["written"]):
+    for label in set(labels) - written:
         if f"period={label}" in stored:
-            publish_period(df.limit(0), history, label)
+            replace_dataset(df.limit(0), history, f"period={label}")
     return read_history(df.sparkSession, history, df.schema, labels)
 
 

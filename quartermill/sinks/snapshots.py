@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.session import run_together
 from quartermill.sinks.datasets import replace_dataset
-from quartermill.storage import child_names, is_complete, mark_complete
+from quartermill.storage import child_names, is_complete, mark_complete, read_note, write_note
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,17 @@ class Snapshots:
         """The names of a snapshot's tables."""
         return [name for name in child_names(self.spark, f"{self.root}/{label}") if not name.startswith("_")]
 
-    def take(self, label: str, tables: Mapping[str, DataFrame]) -> None:
+    def note(self, label: str) -> str:
+        """What the run that took a snapshot said about it."""
+        return read_note(self.spark, f"{self.root}/{label}/_NOTE")
+
+    def take(self, label: str, tables: Mapping[str, DataFrame], note: str = "") -> None:
         """Copy ``tables`` under ``label``. An interrupted attempt is redone; a complete snapshot is never touched."""
         if label in self:
             raise FileExistsError(f"snapshot {label} already exists in {self.root}")
         folder = f"{self.root}/{label}"
         run_together(self.spark, *[partial(replace_dataset, df, folder, name) for name, df in tables.items()])
+        write_note(self.spark, f"{folder}/_NOTE", note)
         mark_complete(self.spark, folder)
 
     def restore(self, label: str, name: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,23 +37,42 @@ def output_folder(spark: SparkSession, destination: str | None) -> str:
     return str(destination).rstrip("/") if destination else scratch_folder(spark, "output")
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _stored_observing(df: DataFrame, folder: str, figures: Sequence[Column]) -> tuple[DataFrame, list]:
+    observation = Observation()
+    staged = _stored(df.observe(observation, *[figure.alias(str(at)) for at, figure in enumerate(figures)]), folder)
+    return staged, [observation.get[str(at)] for at in range(len(figures))]
+
+
 def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` to the shared folder and continue from the stored copy.
 
     The copy has no lineage, survives the loss of executors, can be read column by column, and
     tells the optimizer its true size.
     """
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _stored(df, scratch_folder(df.sparkSession, purpose))
 
 
 def stage_counting(df: DataFrame, purpose: str = "stage", where: Column | None = None) -> tuple[DataFrame, int]:
     """Stage ``df`` and, in the same pass, count its rows or those that meet ``where``."""
-    observation = Observation()
     rows = F.count("*") if where is None else F.count_if(where)
-    staged = stage(df.observe(observation, rows.alias("rows")), purpose)
-    return staged, observation.get["rows"]
+    staged, (count,) = _stored_observing(df, scratch_folder(df.sparkSession, purpose), [rows])
+    return staged, count
+
+
+class Iterations:
+    """Staging for a loop that needs only its last result. Two new scratch folders are written in turn."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folders = cycle([scratch_folder(spark, purpose) for _ in range(2)])
+
+    def stage(self, df: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+        """Stage ``df`` and, in the same pass, compute some aggregates of it."""
+        return _stored_observing(df, next(self._folders), figures)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -84,6 +106,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that :func:`write_note` stored; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare that everything in ``folder`` is written. Fails if that was declared before."""
     file_system, marker = _locate(spark, f"{folder}/{_COMPLETE}")

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quartermill.sources.schemas import AMOUNT_COLUMNS, SCHEMAS
@@ -107,3 +107,8 @@ def drop_stored_column(data_dir: str, table: str, column: str) -> None:
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below a folder with its modification time, to tell whether anything was touched."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def latest_job(spark: SparkSession) -> int:
+    """The number of the last Spark job that was started."""
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=-1)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 
@@ -39,6 +40,10 @@ def test_a_restart_needs_only_storage_and_spares_the_earlier_period(spark, messy
         close_period(spark, messy_dir, destination, CURRENT_PERIOD, CURRENT_RUN_TIME, stopping)
     assert not (tmp_path / "published" / "company_report" / "period=202409").exists()
 
+    corrected = replace(CURRENT_PERIOD, last_day=date(2024, 9, 29))
+    with pytest.raises(FileExistsError, match="another period: 202409 2024-07-01 2024-09-30"):
+        close_period(spark, messy_dir, destination, corrected, CURRENT_RUN_TIME)
+
     deliveries = close_period(spark, "no inputs are needed", destination, CURRENT_PERIOD, CURRENT_RUN_TIME)
     assert len(deliveries) == 9
     for delivery in deliveries:

@@ -7,13 +7,14 @@ from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quartermill.session import literal_table
 from quartermill.sinks.datasets import publish_period, publish_periods, read_history
 from quartermill.sinks.snapshots import Snapshots
 from quartermill.sinks.tables import CatalogTables, JdbcTables
 from quartermill.sinks.versions import read_version, write_version
-from quartermill.storage import shared_folder, stage
+from quartermill.storage import Iterations, shared_folder, stage
 from tests.support import bag, files_under
 
 
@@ -31,13 +32,28 @@ def failing(spark):
 def test_publishing_replaces_one_period_alone(spark, tmp_path, edition):
     history = str(tmp_path)
     publish_period(edition(("202406", 1)), history, "202406")
-    earlier = files_under(tmp_path)
+    earlier = files_under(tmp_path / "period=202406")
     for rows in ([("202409", 2), ("202409", 3)], [("202409", 4)], [("202409", 4)], []):
         publish_period(edition(*rows), history, "202409")
         assert bag(read_history(spark, history, edition().schema)) == Counter([("202406", 1), *rows])
     assert files_under(tmp_path / "period=202406") == earlier
 
 
+def test_a_failed_republish_leaves_the_edition_as_it_was(spark, tmp_path, edition, failing):
+    publish_period(edition(("202409", 1)), str(tmp_path), "202409")
+    with pytest.raises(Exception, match="stopped"):
+        publish_period(failing, str(tmp_path), "202409")
+    assert bag(read_history(spark, str(tmp_path), edition().schema)) == Counter([("202409", 1)])
+
+
+def test_a_loop_stages_in_two_folders(spark):
+    loop, rows, folders = Iterations(spark, "loop"), spark.range(3), set()
+    for _ in range(5):
+        rows, (total,) = loop.stage(rows.selectExpr("id + 1 AS id"), F.sum("id"))
+        folders |= {path.rpartition("/")[0] for path in rows.inputFiles()}
+    assert (total, len(folders)) == (18, 2)
+
+
 def test_publishing_many_periods_empties_those_without_rows(spark, tmp_path, edition):
     history = str(tmp_path / "history")
     publish_periods(edition(("01", 1), ("02", 2), ("03", 3)), history, ["01", "02", "03"])
