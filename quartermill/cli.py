@@ -18,7 +18,7 @@ from quartermill.plans.delivery.workbook_close import close_from_workbooks
 from quartermill.plans.landing.extracts import ingest_csv_folder, ingest_summary
 from quartermill.plans.landing.files import land_directory
 from quartermill.session import build_session, literal_table
-from quartermill.sinks.tables import CatalogTables, JdbcTables
+from quartermill.sinks.tables import CatalogTables, JdbcTables, Tables
 from quartermill.sources.files import FileRequest, list_files
 from quartermill.sources.schemas import SHEET_SCHEMAS
 from quartermill.sources.tables import read_table
@@ -70,18 +70,20 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job(spark, arguments.data_dir, **_job_parameters(job, arguments))
 
 
-def _close(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     if arguments.jdbc_url:
-        tables = JdbcTables(spark, arguments.jdbc_url)
-    else:
-        tables = CatalogTables(spark, f"{arguments.destination}/tables", arguments.database)
-    period, run_time = _period(arguments.period), arguments.run_time
+        return JdbcTables(spark, arguments.jdbc_url)
+    return CatalogTables(spark, f"{arguments.destination}/tables", arguments.database)
+
+
+def _close(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    period, run_time, tables = _period(arguments.period), arguments.run_time, _tables(spark, arguments)
     return control_totals(close_period(spark, arguments.data_dir, arguments.destination, period, run_time, tables))
 
 
 def _close_workbooks(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    files = read_table(spark, arguments.data_dir, "planilhas")
-    exports = close_from_workbooks(files, arguments.destination, _period(arguments.period), arguments.run_time)
+    files, tables = read_table(spark, arguments.data_dir, "planilhas"), _tables(spark, arguments)
+    exports = close_from_workbooks(files, arguments.destination, _period(arguments.period), arguments.run_time, tables)
     rows = [(name, export.folder, export.manifest.count(), export.rejects.count()) for name, export in exports.items()]
     return literal_table(spark, rows, "report string, folder string, workbooks bigint, rejected_rows bigint")
 
@@ -126,11 +128,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     close = command("close", _close, "close a period from the input tables", "data_dir", "destination")
-    target = close.add_mutually_exclusive_group()
-    target.add_argument("--database", help="the catalog database for the report tables")
-    target.add_argument("--jdbc-url", help="load the report tables into this database instead")
     workbooks = command("close-workbooks", _close_workbooks, "close from and to workbooks", "data_dir", "destination")
     for closing in (close, workbooks):
+        target = closing.add_mutually_exclusive_group()
+        target.add_argument("--database", help="the catalog database for the report tables")
+        target.add_argument("--jdbc-url", help="load the report tables into this database instead")
         closing.add_argument("--period", required=True, **period)
         closing.add_argument("--run-time", type=datetime.fromisoformat, help="names the run; by default, now")
 

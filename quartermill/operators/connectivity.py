@@ -59,13 +59,13 @@ def _chunk_leaders(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterat
         yield pa.record_batch({"node": nodes, "leader": nodes.take(lowest_connected(a, b, len(nodes)))})
 
 
-def _leaders(edges: DataFrame, edge_count: int, chunk_size: int, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     """Point every node to a connected node. Fresh random priorities make long chains shrink as fast as stars."""
     send_code_with_tasks()
     return (
-        edges.coalesce(math.ceil(edge_count / chunk_size))
+        edges.coalesce(math.ceil(edge_count / EDGES_PER_CHUNK))
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_priority", f"xxhash64(b, {seed}) AS b_priority")
-        .mapInArrow(partial(_chunk_leaders, chunk_size=chunk_size), edges.toDF("node", "leader").schema)
+        .mapInArrow(partial(_chunk_leaders, chunk_size=EDGES_PER_CHUNK), edges.toDF("node", "leader").schema)
         .groupBy("node")
         .agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader"))
     )
@@ -80,14 +80,14 @@ def _follow(table: DataFrame, columns: Sequence[str], leaders: DataFrame) -> Dat
     return followed
 
 
-def component_leaders(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
+def component_leaders(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a``-``b``, a ``leader`` shared by exactly the nodes connected to it."""
     edges, edge_count = stage_counting(edges.where("a != b").distinct(), "edges")
     if not edge_count:
         return edges.toDF("node", "leader")
     contractions = []
     while edge_count:
-        contractions.append(stage(_leaders(edges, edge_count, chunk_size, seed=len(contractions)), "leaders"))
+        contractions.append(stage(_leaders(edges, edge_count, seed=len(contractions)), "leaders"))
         between = _follow(edges, ["a", "b"], contractions[-1]).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges, edge_count = stage_counting(between.where("a != b").distinct(), "edges")
     return reduce(lambda later, earlier: _follow(earlier, ["leader"], later), reversed(contractions))

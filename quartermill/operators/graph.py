@@ -7,14 +7,18 @@ never meet in one task. Pass a stored graph; results are staged between iteratio
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.operators.skew import HotKeys, salted_join
-from quartermill.storage import stage, stage_counting
+from quartermill.storage import Iterations, stage, stage_counting
 
 # PageRank iterations planned as one query share a single shuffle of the edges.
 ITERATIONS_PER_STAGE = 5
+# The largest share of the nodes that may change community in one sweep.
+MOVING_SHARE = 2 / 3
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -49,21 +53,21 @@ def page_rank(graph: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 def k_core(graph: DataFrame, min_degree: int) -> DataFrame:
     """The largest part of the graph in which every node has ``min_degree`` edges, by peeling until nothing changes."""
-    edge_count, hubs = graph.count(), HotKeys.of(graph, "node")
+    edge_count, hubs, waves = graph.count(), HotKeys.of(graph, "node"), Iterations(graph.sparkSession, "core")
     while edge_count:
         strong = node_weights(graph).where(F.col("degree") >= min_degree).select("node")
         kept = salted_join(graph, strong, "node", hubs, "semi")
         kept = salted_join(kept, strong.toDF("neighbour"), "neighbour", hubs, "semi")
-        graph, kept_count = stage_counting(kept, "core")
+        graph, (kept_count,) = waves.stage(kept, F.count("*"))
         if kept_count == edge_count:
             break
         edge_count = kept_count
     return graph
 
 
-def merge_nodes(graph: DataFrame, communities: DataFrame) -> DataFrame:
+def merge_nodes(graph: DataFrame, communities: DataFrame, hubs: HotKeys) -> DataFrame:
     """The graph between the ``community`` values of the nodes. Edges within one become a loop."""
-    labels, hubs = communities.select("node", "community"), HotKeys.of(graph, "node")
+    labels = communities.select("node", "community")
     return (
         salted_join(salted_join(graph, labels, "node", hubs), labels.toDF("neighbour", "other"), "neighbour", hubs)
         .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
@@ -71,41 +75,51 @@ def merge_nodes(graph: DataFrame, communities: DataFrame) -> DataFrame:
     )
 
 
-def best_communities(graph: DataFrame, members: DataFrame, total_weight: int) -> DataFrame:
-    """Add to ``members`` (``node``, ``node_weight``, ``community``) the ``best`` community for modularity."""
+def best_communities(graph: DataFrame, members: DataFrame, total_weight: int, hubs: HotKeys) -> DataFrame:
+    """Add to ``members`` (``node``, ``node_weight``, ``community``) the ``best`` community for modularity.
+
+    ``best_gain`` and ``own_gain`` are the modularity that the node adds there and where it is now.
+    """
     volumes = members.groupBy(F.col("community").alias("choice")).agg(F.sum("node_weight").alias("volume"))
     choices = members.selectExpr("node AS neighbour", "community AS choice")
     ties = (
-        salted_join(graph.where("node != neighbour"), choices, "neighbour", HotKeys.of(graph, "neighbour"))
+        salted_join(graph.where("node != neighbour"), choices, "neighbour", hubs)
         .select("node", "choice", "weight")
         .union(members.selectExpr("node", "community", "0L"))
         .groupBy("node", "choice")
         .agg(F.sum("weight").alias("tie"))
     )
-    gain = f"tie - node_weight / {total_weight}D * (volume - if(choice = community, node_weight, 0))"
+    expected = f"node_weight / {total_weight}D * (volume - if(choice = community, node_weight, 0))"
     return (
         salted_join(ties, volumes, "choice", HotKeys.of(members, "community"))
         .join(members, "node")
+        .withColumn("gain", F.expr(f"2 * (tie - {expected}) / {total_weight}D"))
         .groupBy("node", "node_weight", "community")
-        .agg(F.expr(f"max_by(choice, struct({gain}, choice = community, choice)) AS best"))
+        .agg(
+            F.expr("max_by(choice, struct(gain, choice = community, choice)) AS best"),
+            F.expr("max(gain) AS best_gain"),
+            F.expr("max(gain) FILTER (WHERE choice = community) AS own_gain"),
+        )
     )
 
 
-def modularity_communities(graph: DataFrame, total_weight: int, sweeps: int) -> DataFrame:
+def modularity_communities(graph: DataFrame, total_weight: int, tolerance: float) -> DataFrame:
     """Each node's ``community``, by moving nodes to where they add most modularity (Blondel et al. 2008).
 
-    All nodes choose at once, so neighbours could swap places for ever; a third of them, picked by hash,
-    sit out each sweep. It ends when no node wants to move, or after ``sweeps`` sweeps.
+    It ends when all wanted moves together would add no more than ``tolerance``. All nodes choose at once,
+    so neighbours could swap places for ever. Some, picked by hash, therefore sit out each sweep, and more
+    do after a sweep that lowered the modularity.
     """
     members = node_weights(graph).selectExpr("node", "node_weight", "node AS community")
-    for sweep in range(sweeps):
-        moved = best_communities(graph, members, total_weight).selectExpr(
-            "node",
-            "node_weight",
-            f"if(pmod(xxhash64(node, {sweep}), 3) = 0, community, best) AS community",
-            "best != community AS restless",
+    hubs, sweeps = HotKeys.of(graph, "node"), Iterations(graph.sparkSession, "communities")
+    moving, reached = MOVING_SHARE, 0.0
+    for sweep in count():
+        takes_turn = f"pmod(xxhash64(node, {sweep}), 1000000) < {moving * 1_000_000}"
+        moved = best_communities(graph, members, total_weight, hubs).withColumn(
+            "community", F.expr(f"if({takes_turn}, best, community)")
         )
-        members, restless = stage_counting(moved, "communities", where=F.col("restless"))
-        if not restless:
-            break
-    return members.select("node", "community")
+        staged, (held, attainable) = sweeps.stage(moved, F.sum("own_gain"), F.sum("best_gain"))
+        if held is None or attainable - held <= tolerance:
+            return members.select("node", "community")
+        members = staged.select(members.columns)
+        moving, reached = moving / 2 if held < reached else min(2 * moving, MOVING_SHARE), held

@@ -12,6 +12,8 @@ from quartermill.functions import quoted
 from quartermill.operators.layout import rename_columns
 from quartermill.operators.skew import SALT, HotKeys
 
+_SHARE = "_share"
+
 
 def lookup(
     df: DataFrame,
@@ -22,25 +24,42 @@ def lookup(
     null_safe: bool = False,
     role: str | None = None,
     hot: HotKeys = HotKeys(),
+    crowded: HotKeys = HotKeys(),
 ) -> DataFrame:
     """Attach to each row of ``df`` every matching row of ``dimension``.
 
     ``on`` lists shared key names, or maps keys of ``df`` to those of the dimension; a dimension key
     with a name of its own is kept. With ``null_safe`` a null key matches a null key. ``role``
     prefixes the dimension's columns, so that one dimension can be joined several times. ``how`` is
-    ``left``, ``inner``, ``semi`` or ``anti``. ``hot`` are the hot values of the first key in ``df``.
+    ``left``, ``inner``, ``semi`` or ``anti``.
+
+    ``hot`` are the hot values of the first key in ``df``, and ``crowded`` those in the dimension. A left
+    join takes ``crowded`` values only for a single key, and only such as the dimension really holds.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
+    if crowded and how != "inner" and (how != "left" or len(on) > 1):
+        raise ValueError("only an inner join, or a left join on one key, can split the dimension")
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    ours, theirs = next(iter(keys.items()))
     if hot:
-        ours, theirs = next(iter(keys.items()))
-        df, dimension, keys = hot.deal(df, ours), hot.copy(dimension, theirs), {**keys, SALT: SALT}
-    shared = {theirs: f"_key_{theirs}" for ours, theirs in keys.items() if ours == theirs}
+        df, dimension, keys[SALT] = hot.deal(df, ours), hot.copy(dimension, theirs), SALT
+    if crowded := crowded if null_safe else crowded.without_null():
+        df, dimension, keys[_SHARE] = crowded.copy(df, ours, _SHARE), crowded.deal(dimension, theirs, _SHARE), _SHARE
+    shared = {name: f"_key_{name}" for name in keys if keys[name] == name}
     names = {name: f"{role}_{name}" if role else name for name in dimension.columns} | shared
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{quoted(ours)} {equals} {quoted(names[theirs])}" for ours, theirs in keys.items())
-    return df.join(rename_columns(dimension, names), F.expr(condition), how).drop(*shared.values(), SALT)
+    condition = " AND ".join(f"{quoted(name)} {equals} {quoted(names[keys[name]])}" for name in keys)
+    joined = df.join(rename_columns(dimension, names), F.expr(condition), how)
+    if crowded:
+        # A row is not unmatched just because one of its copies met an empty share of the dimension.
+        joined = joined.where(F.isnotnull(names[_SHARE]) | ~crowded.holds(ours))
+    return joined.drop(*shared.values(), SALT, _SHARE)
+
+
+def skewed_lookup(df: DataFrame, dimension: DataFrame, key: str, **options) -> DataFrame:
+    """A :func:`lookup` between two stored tables on one shared key, which may be hot in either."""
+    return lookup(df, dimension, [key], hot=HotKeys.of(df, key), crowded=HotKeys.of(dimension, key), **options)
 
 
 def without_match(counted: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -63,9 +82,14 @@ def align(spine: DataFrame, parts: Sequence[DataFrame], on: Sequence[str]) -> Da
     return fill_missing(joined, [name for part in parts for name in part.columns if name not in on])
 
 
-def attach_child_count(parents: DataFrame, children: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    """Give each parent its number of child rows, or 0. Children are counted before the join."""
-    return align(parents, [children.groupBy(*on).agg(F.count("*").alias(name))], on)
+def attach_child_count(
+    parents: DataFrame, children: DataFrame, on: Sequence[str], name: str, hot: HotKeys = HotKeys()
+) -> DataFrame:
+    """Give each parent its number of child rows, or 0. Children are counted before the join.
+
+    ``hot`` are the hot values of the first key among parents that repeat it.
+    """
+    return fill_missing(lookup(parents, children.groupBy(*on).agg(F.count("*").alias(name)), on, hot=hot), [name])
 
 
 def as_of_day(events: DataFrame, states: DataFrame, key: str, day: str, hot: HotKeys = HotKeys()) -> DataFrame:

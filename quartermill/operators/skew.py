@@ -9,74 +9,107 @@ and the other side's few rows for those keys are copied to each. Without hot key
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
+
+from quartermill.functions import quoted
 
 SAMPLE_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+SAMPLE_ROWS_PER_PARTITION = 100
 # Slices land on partitions by hash, so it takes several per partition to load them evenly.
 SLICES_PER_PARTITION = 8
 
 SALT = "_salt"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``df``, which starts from file sizes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether the optimizer's estimate of ``df``, which starts from file sizes, is within the broadcast limit."""
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``df`` is estimated to be within the broadcast limit."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(df: DataFrame, bound: DataFrame) -> DataFrame:
-    """Broadcast ``df`` if ``bound``, a stored table with at least as many rows, is small; else leave it to be shuffled.
+def broadcast_if_small(df: DataFrame, *bounds: DataFrame) -> DataFrame:
+    """Broadcast ``df`` if ``bounds``, stored tables with at least as many rows, are small; else it is shuffled.
 
     The optimizer takes any join to be as large as the product of its sides, and would shuffle the
     other table before finding out otherwise.
     """
-    return F.broadcast(df) if is_small(bound) else df
+    return F.broadcast(df) if all(map(is_small, bounds)) else df
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small table whose rows are costly. A larger one is read in parallel anyway."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small(scan) else scan
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many partitions a shuffle has in the session of ``df``."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a join key, null included, that would each fill half a shuffle partition or more."""
+    """The values of a join key, null included, that would each fill half a shuffle partition or more.
 
-    values: tuple = ()
-    slices: int = 1
+    Each has a number of ``slices`` that follows its share. There are at most two values per partition.
+    """
+
+    slices: Mapping[Hashable, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.slices)
 
     @classmethod
-    def of(cls, table: DataFrame, key: str) -> HotKeys:
-        """Sample one column of a stored table. The result also serves for tables derived from it."""
-        rows = 0 if is_small(table) else table.count()
+    def of(cls, table: DataFrame, key: str, weight: str | None = None) -> HotKeys:
+        """Sample one column of a stored table. The result also serves for tables derived from it.
+
+        ``weight`` names a column that says how many rows each row will turn into.
+        """
+        load = F.sum(weight or F.lit(1)).alias("_load")
+        rows, total = (0, 0) if is_small(table) else table.agg(F.count("*"), load).first()
         if not rows:
             return cls()
-        partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sampled = min(rows, SAMPLE_ROWS)
-        counts = table.select(key).sample(sampled / rows, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-        hot = dict(counts.where(F.col("_rows") >= sampled / min(2 * partitions, MAX_HOT_KEYS)).collect())
-        largest_share = max(hot.values(), default=0) / sampled
-        return cls(tuple(hot), max(1, math.ceil(largest_share * partitions * SLICES_PER_PARTITION)))
-
-    def deal(self, facts: DataFrame, key: str) -> DataFrame:
-        """Add the salt to the large side. It follows the input partition, so even identical rows are spread."""
-        return facts.withColumn(SALT, F.when(self._holds(key), F.spark_partition_id() % self.slices).otherwise(0))
-
-    def copy(self, dimension: DataFrame, key: str) -> DataFrame:
+        partitions = shuffle_partitions(table)
+        share = min(1.0, max(SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions) / rows)
+        per_partition = total * share / partitions
+        loads = table.sample(share, seed=0).groupBy(key).agg(load)
+        hot = loads.where(F.col("_load") >= max(2, per_partition / 2)).collect()
+        return cls({value: 2 ** math.ceil(math.log2(SLICES_PER_PARTITION * own / per_partition)) for value, own in hot})
+
+    def without_null(self) -> HotKeys:
+        """The hot keys that can match in a join where null does not."""
+        return HotKeys({value: count for value, count in self.slices.items() if value is not None})
+
+    def deal(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
+        """Add the salt to the side where the keys are hot.
+
+        It follows the input partition, so even identical rows are spread, and the whole numbers or else
+        the first text of the row, so the rows of one partition are too. A repeated task deals the same way again.
+        """
+        numbers, texts = (
+            [quoted(column.name) for column in rows.drop(key).schema if isinstance(column.dataType, kind)]
+            for kind in (IntegralType, StringType)
+        )
+        spread = F.hash(F.spark_partition_id(), *(numbers or texts[:1]))
+        return rows.withColumn(salt, F.pmod(spread, self._slices_of(key)))
+
+    def copy(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         """Add the salt to the other side, repeating the rows of hot keys once per slice."""
-        last = F.when(self._holds(key), self.slices - 1).otherwise(0)
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
-
-    def _holds(self, key: str) -> Column:
-        listed = F.col(key).isin([value for value in self.values if value is not None])
-        return listed | F.isnull(key) if None in self.values else listed
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._slices_of(key) - 1)))
+
+    def holds(self, key: str) -> Column:
+        """Whether a row's key is hot."""
+        return self._slices_of(key) > 1
+
+    def _slices_of(self, key: str) -> Column:
+        slices = F.when(F.isnull(key), self.slices.get(None, 1))
+        known = self.without_null().slices
+        for count in sorted(set(known.values())):
+            slices = slices.when(F.col(key).isin([value for value in known if known[value] == count]), count)
+        return slices.otherwise(1)
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.money import total
 from quartermill.period import CURRENT_PERIOD, CURRENT_RUN_TIME, Period, run_label
+from quartermill.plans.delivery.close import table_name
 from quartermill.plans.landing.workbooks import inputs_from_workbooks
 from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.quarterly import PROJECT_REPORT, REPORTS, UNIT_INDICATORS
 from quartermill.session import run_together
 from quartermill.sinks.snapshots import Snapshots
+from quartermill.sinks.tables import Tables
 from quartermill.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookExport
 from quartermill.sources.tables import read_inputs, read_table
 from quartermill.storage import output_folder, scratch_folder
@@ -46,12 +48,13 @@ def workbook_export(
 
 
 def close_from_workbooks(
-    files: DataFrame, destination: str, period: Period, run_time: datetime | None = None
+    files: DataFrame, destination: str, period: Period, run_time: datetime | None = None, tables: Tables | None = None
 ) -> dict[str, WorkbookExport]:
     """Close ``period`` from a landing table alone, publish the three reports as workbooks, and back those up.
 
     ``destination`` gets the folders ``workbooks``, ``workbook_backups`` and ``quarantined_files``. The
     backup is named after ``run_time``, which defaults to now and cannot be that of a finished run.
+    With ``tables``, the reports are also loaded there, in place of the period's earlier ones.
     """
     spark, label = files.sparkSession, run_label(run_time or datetime.now(timezone.utc))
     backups = Snapshots(spark, f"{destination}/workbook_backups")
@@ -60,6 +63,8 @@ def close_from_workbooks(
     basis = ReportBasis(inputs_from_workbooks(files, destination), period).staged()
     written = run_together(spark, *[partial(report.export, basis, f"{destination}/workbooks") for report in REPORTS])
     exports = {report.name: export for report, export in zip(REPORTS, written)}
+    if tables:
+        run_together(spark, *[partial(tables.replace, table_name(period, each), each.build(basis)) for each in REPORTS])
     backups.take(label, {name: export.files() for name, export in exports.items()})
     return exports
 

@@ -47,6 +47,7 @@ class Links:
     """The link sheet, and joins from it that split its hot keys: one company or one consortium may dominate it."""
 
     sheet: DataFrame
+    weight: str | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -60,19 +61,19 @@ class Links:
 
     @cached_property
     def hot_projects(self) -> HotKeys:
-        return HotKeys.of(self.sheet, "codigo_projeto")
+        return HotKeys.of(self.sheet, "codigo_projeto", self.weight)
 
     @cached_property
     def hot_companies(self) -> HotKeys:
-        return HotKeys.of(self.sheet, "cnpj")
+        return HotKeys.of(self.sheet, "cnpj", self.weight)
 
     def join_projects(self, links: DataFrame, per_project: DataFrame) -> DataFrame:
         """Those ``links``, derived from this sheet, whose project is in ``per_project``, with its columns."""
         return salted_join(links, per_project, "codigo_projeto", self.hot_projects)
 
-    def join_companies(self, links: DataFrame, per_company: DataFrame, null_safe: bool = False) -> DataFrame:
+    def join_companies(self, links: DataFrame, per_company: DataFrame, **options) -> DataFrame:
         """All ``links``, derived from this sheet, with the columns of ``per_company``; null for an unknown company."""
-        return lookup(links, per_company, ["cnpj"], null_safe=null_safe, hot=self.hot_companies)
+        return lookup(links, per_company, ["cnpj"], hot=self.hot_companies, **options)
 
     def rows_with(self, per_project: DataFrame) -> DataFrame:
         """The :attr:`rows` of the projects in ``per_project``, with its columns."""

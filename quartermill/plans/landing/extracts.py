@@ -6,16 +6,25 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartermill.operators.profiling import profile_columns
 from quartermill.session import run_together
 from quartermill.sinks.datasets import replace_dataset
 from quartermill.sources.delimited import read_csv_folder
+from quartermill.sources.files import list_files
 from quartermill.sources.schemas import SCHEMAS
 
 
 def ingest_csv_folder(spark: SparkSession, folder: str, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Store the named tables of a CSV landing folder in ``data_dir``, typed and with each row's ``source_file``."""
+    """Store the named tables of a CSV landing folder in ``data_dir``, typed and with each row's ``source_file``.
+
+    If one of them has no file, or only files without even a header, nothing is written.
+    """
+    table = F.substring_index("file_name", ".", 1)
+    landed = list_files(spark, folder, recursive=False).where((F.col("file_size") > 0) & table.isin(*names))
+    if missing := sorted(set(names) - {name for (name,) in landed.select(table).distinct().collect()}):
+        raise FileNotFoundError(f"{folder} has no extract of {', '.join(missing)}")
     tables = read_csv_folder(spark, folder, {name: SCHEMAS[name] for name in names})
     writes = [partial(replace_dataset, table, data_dir, f"{name}.parquet") for name, table in tables.items()]
     return dict(zip(tables, run_together(spark, *writes)))

@@ -1,102 +1,99 @@
-"""Loading workbooks of unknown shape into the tables that they are named after."""
+"""Loading workbooks of unknown shape into the tables that they are named after.
 
-from __future__ import annotations
+All tables lie in one dataset with a partition each. A row is a map from column name to cell, so one write
+serves any number of tables and columns, and a table gains columns without being rewritten. Each file also
+leaves a row without ``sheet_row`` that names its columns.
+"""
 
-from functools import partial
-from urllib.parse import quote
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from quartermill.functions import quoted
 from quartermill.functions.text import ascii_only
-from quartermill.operators.merging import union_all
-from quartermill.operators.skew import spread
 from quartermill.plans.landing.files import SOURCE_FOLDER
-from quartermill.session import literal_table, run_together, setting
+from quartermill.session import run_together
 from quartermill.sinks.datasets import replace_dataset
-from quartermill.sources.files import FileRequest, file_stem
+from quartermill.sources import xlsx
+from quartermill.sources.files import FileRequest, file_stem, spread_files
 from quartermill.sources.tables import read_table
-from quartermill.sources.workbooks import UNREADABLE, decode_workbooks, is_file_record
+from quartermill.sources.workbooks import UNREADABLE, cell_value, decode_workbooks, is_file_record
 from quartermill.storage import output_folder, stage
 
-# Schemas are worked out centrally, so a load that would define more columns than this is refused.
-MAX_COLUMNS = 100_000
-
-_PROFILE_SCHEMA = "table_name string, column_name string, row_count bigint, filled_count bigint"
+_STORED_SCHEMA = (
+    "planilha_id bigint, sheet_row bigint, cells map<string, struct<kind: string, value: string>>, file_name string"
+)
+# A double holds every whole number of up to 15 digits.
+_COLUMN_TYPE = f"""CASE
+    WHEN every(value.kind = '{xlsx.NUMBER}' AND value.value RLIKE '^-?[0-9]{{1,15}}$') THEN 'bigint'
+    WHEN every(value.kind = '{xlsx.NUMBER}') THEN 'double'
+    WHEN every(value.kind = '{xlsx.DATE}' AND length(value.value) = 10) THEN 'date'
+    WHEN every(value.kind = '{xlsx.DATE}') THEN 'timestamp_ntz'
+    ELSE 'string' END"""
 
 
-def _table_path(folder: str, table: str) -> str:
-    return f"{folder}/tables/table-{quote(table, safe='')}"
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    stored = spark.read.schema(_STORED_SCHEMA).parquet(f"{folder}/tables")
+    return stored.withColumn("table_name", file_stem("file_name"))
 
 
 def read_loaded_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table written by :func:`load_workbook_tables`, with every column that any load gave it."""
-    return spark.read.option("mergeSchema", True).parquet(_table_path(folder, table))
+    """A table written by :func:`load_workbook_tables`, with its columns in the order in which they first came.
 
-
-def _named_records(files: DataFrame) -> DataFrame:
-    """Decoded records with their ``table_name``, an ASCII ``header``, and the ``reason`` if their file is skipped."""
-    records = decode_workbooks(spread(files), ["planilha_id", "file_name"]).withColumns(
-        {
-            "table_name": file_stem("file_name"),
-            "header": F.transform("header", lambda name: F.coalesce(ascii_only(name), F.lit(""))),
-        }
-    )
-    return records.withColumn(
-        "reason",
-        F.when(F.col("damage").isNotNull(), F.concat(F.lit(f"{UNREADABLE}: "), "damage"))
-        .when((F.size("header") == 0) | F.array_contains("header", ""), "empty_column_name")
-        .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated_column_name"),
+    A column of numbers alone or of dates alone gets that type; any other is text.
+    """
+    rows = _stored(spark, folder).where(F.col("table_name") == table)
+    columns = (
+        rows.select("planilha_id", F.posexplode("cells"))
+        .groupBy("key")
+        .agg(F.expr(_COLUMN_TYPE), F.min(F.struct("planilha_id", "pos")).alias("first_seen"))
+        .orderBy("first_seen", "key")
     )
+    typed = [F.col("cells")[name]["value"].try_cast(kind).alias(name) for name, kind, _ in columns.collect()]
+    return rows.where(~is_file_record()).select(*typed)
 
 
-def _table_columns(records: DataFrame) -> dict[str, list[str]]:
-    """Each table's columns: all that any of its files has, in the order in which they first appear."""
-    found = (
-        records.where(is_file_record())
-        .select("table_name", "planilha_id", F.posexplode("header").alias("position", "column_name"))
-        .groupBy("table_name", "column_name")
-        .agg(F.min(F.struct("planilha_id", "position")).alias("first_seen"))
-        .take(MAX_COLUMNS + 1)
+def _judged_files(records: DataFrame) -> DataFrame:
+    """Each file's ASCII ``header``, and the ``reason`` if it is skipped."""
+    header = F.transform("header", lambda name: F.coalesce(ascii_only(name), F.lit("")))
+    reason = (
+        F.when(F.col("damage").isNotNull(), F.concat(F.lit(f"{UNREADABLE}: "), "damage"))
+        .when((F.size(header) == 0) | F.array_contains(header, ""), "empty_column_name")
+        .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column_name")
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the workbooks define more than {MAX_COLUMNS} columns; load fewer kinds at a time")
-    columns: dict[str, list[str]] = {}
-    for column in sorted(found, key=lambda column: column.first_seen):
-        columns.setdefault(column.table_name, []).append(column.column_name)
-    return columns
+    files = records.where(is_file_record())
+    return files.select("planilha_id", "file_name", header.alias("header"), reason.alias("reason"))
 
 
 def load_workbook_tables(files: DataFrame, folder: str) -> DataFrame:
-    """Append each workbook's first sheet to its table, as text, and count the filled cells of the loaded tables.
+    """Append each workbook's first sheet to its table, and count the rows and filled cells of all stored tables.
 
-    Tables are created as needed and gain columns as files bring them. Files that cannot be read, or
-    whose column names do not survive reduction to ASCII, are listed in ``skipped_files``.
+    Tables are created as needed and gain columns as files bring them; names that differ in case are
+    different columns. Files that cannot be read, that have a filled column without a name, or whose names do
+    not survive reduction to ASCII, are listed in ``skipped_files``.
     """
     spark = files.sparkSession
-    records = stage(_named_records(files).sortWithinPartitions("table_name"), "decoded-workbooks")
-    skipped = records.where(is_file_record() & F.col("reason").isNotNull()).select("planilha_id", "file_name", "reason")
-    accepted = records.where(F.col("reason").isNull())
-
-    def append(table: str, columns: list[str]) -> DataFrame:
-        values = [
-            F.get("cells.value", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns
-        ]
-        rows = accepted.where(~is_file_record() & (F.col("table_name") == table)).select(*values)
-        rows.write.mode("append").parquet(_table_path(folder, table))
-        loaded = read_loaded_table(spark, folder, table)
-        filled = F.create_map(*[part for name in loaded.columns for part in (F.lit(name), F.count(quoted(name)))])
-        counts = loaded.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-        return stage(counts.select(F.lit(table).alias("table_name"), "row_count", F.explode("filled")), "profile")
-
-    # In a sheet, names that differ only in case are different columns.
-    with setting(spark, "spark.sql.caseSensitive", "true"):
-        loads = [partial(append, table, columns) for table, columns in _table_columns(accepted).items()]
-        _, *profiles = run_together(spark, partial(replace_dataset, skipped, folder, "skipped_files"), *loads)
-    if not profiles:
-        return literal_table(spark, [], _PROFILE_SCHEMA)
-    return union_all(profiles).selectExpr("table_name", "key AS column_name", "row_count", "value AS filled_count")
+    records = stage(decode_workbooks(spread_files(files), ["planilha_id", "file_name"]), "decoded-workbooks")
+    judged = _judged_files(records)
+    skipped = judged.where("reason IS NOT NULL").drop("header")
+    padded = F.zip_with("header", F.coalesce("cells", F.array()), lambda _, cell: cell)
+    cells = F.transform(padded, lambda cell: cell.withField("value", cell_value(cell, StringType())))
+    rows = (
+        records.select("planilha_id", "sheet_row", "cells")
+        .join(judged.where("reason IS NULL"), "planilha_id")
+        .select("planilha_id", "sheet_row", F.map_from_arrays("header", cells).alias("cells"), "file_name")
+    )
+    run_together(
+        spark,
+        lambda: replace_dataset(skipped, folder, "skipped_files"),
+        lambda: rows.write.partitionBy("file_name").mode("append").parquet(f"{folder}/tables"),
+    )
+    stored = _stored(spark, folder)
+    sizes = stored.groupBy("table_name").agg(F.count("sheet_row").alias("row_count"))
+    entries = stored.select("table_name", F.explode("cells").alias("column_name", "cell"))
+    filled = entries.groupBy("table_name", "column_name").agg(F.count("cell").alias("filled_count"))
+    return filled.join(sizes, "table_name").select("table_name", "column_name", "row_count", "filled_count")
 
 
 def workbook_table_load(

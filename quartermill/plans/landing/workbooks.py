@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.lists import join_list
-from quartermill.operators.skew import spread
 from quartermill.plans.landing.files import winning_files
 from quartermill.session import run_together
 from quartermill.sinks.datasets import replace_dataset, write_screened
+from quartermill.sources.files import spread_files
 from quartermill.sources.schemas import WORKBOOK_SCHEMAS
 from quartermill.sources.tables import Inputs, read_table
 from quartermill.sources.workbooks import (
@@ -40,9 +40,10 @@ def _required_columns() -> Column:
     )
 
 
-def _judged_records(files: DataFrame) -> DataFrame:
-    """The decoded records of the expected files, each with the ``reason``, if any, against its file."""
-    records = decode_workbooks(files.where(_is_expected()), ["planilha_id", "file_name"])
+def _judged_records(files: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """The decoded records of the expected files. One that is rejected has a ``reason`` and no rows."""
+    expected = spread_files(files.where(_is_expected()), scan)
+    records = decode_workbooks(expected, ["planilha_id", "file_name"], _required_columns())
     return records.withColumn("reason", rejection_reason(_required_columns()))
 
 
@@ -59,7 +60,7 @@ def workbook_validation(spark: SparkSession, data_dir: str, destination: str | N
     after no input sheet and so is not opened.
     """
     files = read_table(spark, data_dir, "planilhas")
-    judged = stage(_judged_records(spread(files)).where(is_file_record()), "judged-files")
+    judged = stage(_judged_records(files).where(is_file_record()), "judged-files")
     _quarantine(files, judged, output_folder(spark, destination))
     required = _required_columns()
     checked = judged.select(
@@ -82,7 +83,7 @@ def workbook_ingest(
     Unusable files are quarantined with the reason, beside the table.
     """
     files = read_table(spark, data_dir, "planilhas").where(F.col("file_name") == f"{sheet}.xlsx")
-    rows = ingest_workbooks(spread(files), WORKBOOK_SCHEMAS[sheet], ["planilha_id"])
+    rows = ingest_workbooks(spread_files(files), WORKBOOK_SCHEMAS[sheet], ["planilha_id"])
     return write_screened(rows, output_folder(spark, destination), sheet).accepted
 
 
@@ -91,9 +92,9 @@ def inputs_from_workbooks(files: DataFrame, folder: str) -> Inputs:
 
     Each workbook is decoded once. Rows are ordered by file and then by their place in it.
     """
-    judged = stage(_judged_records(winning_files(spread(files))), "decoded-workbooks")
+    judged = stage(_judged_records(winning_files(files), files), "decoded-workbooks")
     position = F.col("planilha_id").cast("decimal(20,0)") * _ROWS_PER_FILE + F.col("sheet_row")
-    rows = judged.where(~is_file_record() & F.col("reason").isNull()).withColumn("linha", position)
+    rows = judged.where(~is_file_record()).withColumn("linha", position)
 
     def typed(name: str) -> DataFrame:
         return with_typed_columns(rows.where(F.col("file_name") == f"{name}.xlsx"), WORKBOOK_SCHEMAS[name], ["linha"])

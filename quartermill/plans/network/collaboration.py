@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quartermill.operators import graph
 from quartermill.operators.similarity import overlapping_sets
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.plans import entities
 from quartermill.sources.tables import read_tables
 from quartermill.storage import stage
@@ -53,30 +54,30 @@ def network_core(spark: SparkSession, data_dir: str, min_degree: int = 3) -> Dat
     )
 
 
-def partner_communities(spark: SparkSession, data_dir: str, sweeps: int = 8) -> DataFrame:
+def partner_communities(spark: SparkSession, data_dir: str, tolerance: float = 1e-4) -> DataFrame:
     """Divide the network into communities that work mostly among themselves, by raising its modularity.
 
     Each company first joins the unit that it is most closely tied to. Those clusters, far fewer than
-    the companies, then move between communities as wholes. Finally each company chooses again among
-    the communities that have formed. A community is named after its unit with the most collaboration.
+    the companies, then move between communities as wholes, until all further moves together would add no
+    more than ``tolerance``. Finally each company chooses again among the communities that have formed.
+    A community is named after its unit with the most collaboration.
     """
     network = _network(spark, data_dir)
-    total_weight = network.agg(F.sum("weight")).first()[0] or 1
+    total_weight, hubs = network.agg(F.sum("weight")).first()[0] or 1, HotKeys.of(network, "node")
 
     def let_companies_choose(members: DataFrame) -> DataFrame:
-        chosen = graph.best_communities(network.where("node LIKE 'company:%'"), members, total_weight)
+        chosen = graph.best_communities(network.where("node LIKE 'company:%'"), members, total_weight, hubs)
         return stage(chosen.selectExpr("node", "node_weight", "best AS community"), "communities")
 
     clusters = let_companies_choose(graph.node_weights(network).selectExpr("node", "node_weight", "node AS community"))
-    merged = graph.modularity_communities(stage(graph.merge_nodes(network, clusters), "clusters"), total_weight, sweeps)
-    members = let_companies_choose(
-        clusters.join(merged.toDF("community", "merged"), "community").selectExpr(
-            "node", "node_weight", "merged AS community"
-        )
-    ).selectExpr(*NODE_COLUMNS, "node_weight", "community")
+    between_clusters = stage(graph.merge_nodes(network, clusters, hubs), "clusters")
+    merged = graph.modularity_communities(between_clusters, total_weight, tolerance).toDF("community", "merged")
+    regrouped = salted_join(clusters, merged, "community", HotKeys.of(clusters, "community"))
+    settled = let_companies_choose(stage(regrouped.selectExpr("node", "node_weight", "merged AS community"), "merged"))
+    members = settled.selectExpr(*NODE_COLUMNS, "node_weight", "community")
     communities = members.groupBy("community").agg(
         F.expr("max_by(node_id, struct(node_kind = 'unit', node_weight, node_id)) AS community_id"),
         F.expr("count_if(node_kind = 'unit') AS unit_count"),
         F.expr("count_if(node_kind = 'company') AS company_count"),
     )
-    return members.join(communities, "community").drop("community")
+    return salted_join(members, communities, "community", HotKeys.of(settled, "community")).drop("community")

@@ -21,7 +21,7 @@ from quartermill.operators.aggregates import first_values, known_groups
 from quartermill.operators.joins import attach_child_count, lookup
 from quartermill.operators.layout import parse_dates
 from quartermill.operators.periods import up_to
-from quartermill.operators.skew import HotKeys, broadcast_if_small, is_small
+from quartermill.operators.skew import HotKeys, broadcast_if_small
 from quartermill.period import Period
 from quartermill.plans.entities import Links
 from quartermill.plans.reports.dimensions import build_company_dimension, build_unit_dimension
@@ -88,18 +88,28 @@ class ReportBasis:
         )
 
     @cached_property
-    def projects(self) -> DataFrame:
-        """One row per contracted project that has a link: its first known values, ``versions`` and ``filings``.
+    def contracted(self) -> DataFrame:
+        """One row per contracted project: its first known values, ``versions`` and ``filings``.
 
         ``versions`` is how many combinations of portfolio row and unit row each of its links meets.
+        Projects without a link may be among them, so this is for joining to links.
         """
         totalled = self.contracts.withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
         picked = known_groups(totalled, "codigo_projeto").agg(
             *first_values(UNIT_VALUES + PROJECT_VALUES, ["linha"]), F.sum("unit_rows").alias("versions")
         )
-        linked = picked.join(self.links.sheet.select("codigo_projeto").distinct(), "codigo_projeto")
         filings = up_to(self.inputs.pedidos_pi, "data_pedido", self.period)
-        return attach_child_count(parse_dates(linked, "data_termino"), filings, ["codigo_projeto"], "filings")
+        return attach_child_count(parse_dates(picked, "data_termino"), filings, ["codigo_projeto"], "filings")
+
+    @cached_property
+    def projects(self) -> DataFrame:
+        """The :attr:`contracted` projects that have a link, which are the reported ones."""
+        return self.contracted.join(self.links.sheet.select("codigo_projeto").distinct(), "codigo_projeto")
+
+    @cached_property
+    def crowded_companies(self) -> HotKeys:
+        """The tax IDs that fill much of the company sheet."""
+        return HotKeys.of(self.inputs.informacoes_empresas, "cnpj")
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -114,13 +124,10 @@ class ReportBasis:
                 lambda: stage(self.projects, "projects"),
                 lambda: stage(self.companies, "companies"),
             )
-            self.is_staged = True
+            self.contracted, self.is_staged = self.projects, True
         return self
 
     def reusable_projects(self, *columns: str) -> DataFrame:
-        """Code, unit, contract date and ``columns`` of the projects, for a job that reads them more than once.
-
-        They are staged unless the portfolio is so small that computing them again is quicker.
-        """
+        """Code, unit, contract date and ``columns`` of the projects, staged for a job that reads them again."""
         projects = self.projects.selectExpr("codigo_projeto", "unidade", "data_contrato", *columns)
-        return projects if self.is_staged or is_small(self.inputs.portfolio) else stage(projects, "projects")
+        return projects if self.is_staged else stage(projects, "projects")

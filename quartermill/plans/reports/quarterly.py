@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import threshold_flag
 from quartermill.operators.aggregates import first_values, known_groups, ordered_concat
-from quartermill.operators.joins import align
+from quartermill.operators.joins import align, lookup
 from quartermill.operators.layout import Layout, conform
 from quartermill.operators.periods import period_distinct, period_measures, stamp, up_to
-from quartermill.operators.skew import broadcast_if_small, is_small
+from quartermill.operators.skew import HotKeys, broadcast_if_small, shuffle_partitions
 from quartermill.period import CURRENT_PERIOD, Period
+from quartermill.plans.entities import Links
 from quartermill.plans.reports import layouts
 from quartermill.plans.reports.basis import UNIT_VALUES, ReportBasis
 from quartermill.sinks.datasets import publish_period
@@ -26,6 +27,7 @@ from quartermill.storage import output_folder, stage
 PARTNER_LISTS = ("cod_municipio", "municipio", "empresa", "cnae_subclasse", "nome_subclasse")
 COMPANY_ORDER = ("empresa_linha", "municipio_linha", "cnae_linha")
 LINK_ORDER = ("linha", "portfolio_linha", *COMPANY_ORDER)
+ENTRIES_PER_BLOCK = 32
 
 
 def cooperative(link_count: str) -> Column:
@@ -39,9 +41,11 @@ def _project_rows(basis: ReportBasis) -> DataFrame:
     versions = basis.contracts.selectExpr(
         "codigo_projeto", "linha AS portfolio_linha", "explode(sequence(1, unit_rows))"
     )
-    partners = links.join_projects(links.join_companies(links.sheet, basis.companies, null_safe=True), versions)
+    described = links.join_companies(links.sheet, basis.companies, null_safe=True, crowded=basis.crowded_companies)
+    repeated = HotKeys.of(basis.inputs.portfolio, "codigo_projeto")
+    partners = lookup(described, versions, ["codigo_projeto"], how="inner", hot=links.hot_projects, crowded=repeated)
     lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS, links.hot_projects)
-    return basis.projects.join(lists, "codigo_projeto")
+    return basis.contracted.join(lists, "codigo_projeto")
 
 
 def _unit_rows(basis: ReportBasis) -> DataFrame:
@@ -80,24 +84,37 @@ def weighted_links(basis: ReportBasis, projects: DataFrame) -> DataFrame:
     )
 
 
+def _entry_blocks(links: DataFrame) -> DataFrame:
+    """Cut :func:`weighted_links` into blocks of entries, dealt over all tasks: repeated keys can give one millions."""
+    size = ENTRIES_PER_BLOCK
+    blocks = links.selectExpr("*", f"explode(sequence(1, entries, {size})) AS first_entry").selectExpr(
+        "linha",
+        "codigo_projeto",
+        "cnpj",
+        "first_entry",
+        f"least(first_entry + {size} - 1, entries) AS last_entry",
+        "report_rows DIV entries * (last_entry - first_entry + 1) AS report_rows",
+    )
+    return blocks.repartition(shuffle_partitions(links), "linha", "first_entry")
+
+
 def _company_rows(basis: ReportBasis) -> DataFrame:
     """One row per partner entry and matching company. The project's amounts repeat in full on each.
 
     Both row counts are summed from link weights and joined to the project and company tables, so the
     wide rows are made last and are neither shuffled nor windowed.
     """
-    small = is_small(basis.links.sheet)
-    links = weighted_links(basis, basis.projects) if small else stage(weighted_links(basis, basis.staged().projects))
-    per_project = known_groups(links, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
-    per_company = known_groups(links, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
+    blocks = stage(_entry_blocks(weighted_links(basis, basis.staged().projects)), "entry-blocks")
+    links = Links(blocks, weight="report_rows")
+    per_project = known_groups(blocks, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
+    per_company = known_groups(blocks, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
     projects = basis.projects.join(per_project, "codigo_projeto").withColumn("cooperative", cooperative("project_rows"))
     companies = basis.companies.withColumn("known_cnpj", F.col("cnpj")).join(per_company, "cnpj", "full")
-    partners = basis.links.join_companies(links, companies, null_safe=True)
-    if small:
-        # Repeated keys can turn few links into millions of rows, so every core gets a share of the links.
-        partners = partners.repartition(links.sparkSession.sparkContext.defaultParallelism, "linha")
-        projects = broadcast_if_small(projects, basis.inputs.portfolio)
-    return basis.links.join_projects(partners, projects).selectExpr("*", "explode(sequence(1, entries)) AS entry")
+    partners = links.join_companies(
+        blocks, broadcast_if_small(companies, basis.companies, blocks), null_safe=True, crowded=basis.crowded_companies
+    )
+    rows = links.join_projects(partners, broadcast_if_small(projects, basis.projects))
+    return rows.selectExpr("*", "explode(sequence(first_entry, last_entry)) AS entry")
 
 
 @dataclass(frozen=True)
@@ -126,8 +143,8 @@ class Report:
         rows = stamp(self.rows(basis), basis.period).withColumn("position", F.struct(*self.order))
         report = conform(rows, replace(self.layout, names={**self.layout.names, "position": "position"}))
         published = list(self.layout.names.values())
-        period_folder = f"{folder}/period={basis.period.label}"
-        return export_workbooks(report, period_folder, self.name, ["position"], series, rows_per_file, published)
+        target, archive = (f"{root}/period={basis.period.label}" for root in (folder, f"{folder}/superseded"))
+        return export_workbooks(report, target, self.name, ["position"], series, rows_per_file, published, archive)
 
 
 PROJECT_REPORT = Report(

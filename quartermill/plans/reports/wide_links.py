@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.operators.joins import lookup
+from quartermill.operators.joins import lookup, skewed_lookup
+from quartermill.operators.skew import HotKeys, is_small
 from quartermill.plans.reports.dimensions import build_company_dimension, build_unit_dimension
 from quartermill.sources.schemas import PROJECT_FIELDS
 from quartermill.sources.tables import read_tables
 
 
+def _busy_units(links: DataFrame, portfolio: DataFrame) -> HotKeys:
+    """The hot units among links. One large project is enough to make one, which neither sheet shows alone."""
+    if is_small(links) and is_small(portfolio):
+        return HotKeys()
+    return HotKeys.of(skewed_lookup(links, portfolio, "codigo_projeto", null_safe=True), "unidade")
+
+
 def project_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its project, its company, the project's unit and both places.
 
@@ -18,15 +28,24 @@ def project_links(spark: SparkSession, data_dir: str) -> DataFrame:
     links, portfolio, companies, units, places, industries = read_tables(
         spark, data_dir, "projetos_empresas", "portfolio", "informacoes_empresas", "info_unidades", "municipios", "cnae"
     )
-    # Companies come first: their join has the hot keys, and the rows are still narrow then.
+
+    def attach(rows: DataFrame, dimension: DataFrame, key: str, sheets: Sequence[DataFrame]) -> DataFrame:
+        hot, crowded = (HotKeys.of(sheet, key) for sheet in sheets)
+        return lookup(rows, dimension, [key], null_safe=True, hot=hot, crowded=crowded)
+
+    # Companies come first, while the rows are still narrow.
+    wide = links.selectExpr("linha AS link_linha", "codigo_projeto", "cnpj")
+    wide = attach(wide, build_company_dimension(companies, places, industries), "cnpj", [links, companies])
+    wide = attach(wide, portfolio, "codigo_projeto", [links, portfolio])
     wide = lookup(
-        links.selectExpr("linha AS link_linha", "codigo_projeto", "cnpj"),
-        build_company_dimension(companies, places, industries),
-        ["cnpj"],
+        wide,
+        build_unit_dimension(units, places),
+        ["unidade"],
         null_safe=True,
+        role="unit",
+        hot=_busy_units(links, portfolio),
+        crowded=HotKeys.of(units, "unidade"),
     )
-    wide = lookup(wide, portfolio, ["codigo_projeto"], null_safe=True)
-    wide = lookup(wide, build_unit_dimension(units, places), ["unidade"], null_safe=True, role="unit")
     return wide.selectExpr(
         "link_linha",
         "linha AS portfolio_linha",

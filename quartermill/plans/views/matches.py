@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.operators.aggregates import known_groups
-from quartermill.operators.joins import align, attach_child_count, lookup
+from quartermill.operators.joins import align, attach_child_count, lookup, skewed_lookup
 from quartermill.operators.merging import overlay
 from quartermill.operators.periods import up_to
 from quartermill.operators.skew import HotKeys
@@ -23,7 +25,7 @@ FROM portfolio p RIGHT JOIN projetos_empresas l ON l.codigo_projeto = p.codigo_p
 def links_with_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the portfolio rows of its project. Projects without links are absent."""
     links, portfolio = read_tables(spark, data_dir, "projetos_empresas", "portfolio")
-    matched = lookup(links, portfolio, ["codigo_projeto"], role="project", hot=HotKeys.of(links, "codigo_projeto"))
+    matched = skewed_lookup(links, portfolio, "codigo_projeto", role="project")
     return matched.select("linha", "codigo_projeto", "cnpj", "project_linha", "project_unidade")
 
 
@@ -36,7 +38,7 @@ FROM portfolio p LEFT JOIN info_unidades u ON u.unidade = p.unidade
 def projects_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio row with the rows of its unit."""
     portfolio, units = read_tables(spark, data_dir, "portfolio", "info_unidades")
-    matched = lookup(portfolio, units, ["unidade"], role="unit", hot=HotKeys.of(portfolio, "unidade"))
+    matched = skewed_lookup(portfolio, units, "unidade", role="unit")
     return matched.select("linha", "unidade", "unit_linha", "unit_tipo_instituicao")
 
 
@@ -49,7 +51,7 @@ FROM projetos_empresas l LEFT JOIN informacoes_empresas e ON e.cnpj IS NOT DISTI
 def links_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its company rows as the reports match them: a missing tax ID matches a missing one."""
     links, companies = read_tables(spark, data_dir, "projetos_empresas", "informacoes_empresas")
-    matched = lookup(links, companies, ["cnpj"], null_safe=True, role="company", hot=HotKeys.of(links, "cnpj"))
+    matched = skewed_lookup(links, companies, "cnpj", null_safe=True, role="company")
     return matched.select("linha", "cnpj", "company_linha", "company_empresa")
 
 
@@ -91,11 +93,10 @@ LEFT JOIN info_unidades holder ON holder.unidade = p.unidade
 def filing_and_project_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing with the state of the unit that filed it and of the unit that holds its project."""
     filings, portfolio, units = read_tables(spark, data_dir, "pedidos_pi", "portfolio", "info_unidades")
-    matched = lookup(filings, portfolio, ["codigo_projeto"], role="project", hot=HotKeys.of(filings, "codigo_projeto"))
-    matched = lookup(matched, units, ["unidade"], role="filer", hot=HotKeys.of(filings, "unidade"))
-    matched = lookup(
-        matched, units, {"project_unidade": "unidade"}, role="holder", hot=HotKeys.of(portfolio, "unidade")
-    )
+    matched = skewed_lookup(filings, portfolio, "codigo_projeto", role="project")
+    with_unit = partial(lookup, dimension=units, crowded=HotKeys.of(units, "unidade"))
+    matched = with_unit(matched, on=["unidade"], role="filer", hot=HotKeys.of(filings, "unidade"))
+    matched = with_unit(matched, on={"project_unidade": "unidade"}, role="holder", hot=HotKeys.of(portfolio, "unidade"))
     return matched.select("linha", "unidade", "filer_uf", "project_unidade", "holder_uf")
 
 
@@ -110,7 +111,8 @@ FROM portfolio p
 def projects_with_filing_counts(spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD) -> DataFrame:
     """Every portfolio row with its project's number of filings to date."""
     portfolio, filings = read_tables(spark, data_dir, "portfolio", "pedidos_pi")
-    counted = attach_child_count(portfolio, up_to(filings, "data_pedido", period), ["codigo_projeto"], "filing_count")
+    to_date, hot = up_to(filings, "data_pedido", period), HotKeys.of(portfolio, "codigo_projeto")
+    counted = attach_child_count(portfolio, to_date, ["codigo_projeto"], "filing_count", hot)
     return counted.select("linha", "codigo_projeto", "filing_count")
 
 

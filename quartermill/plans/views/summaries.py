@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.money import total
 from quartermill.operators.aggregates import attach_group_size, collapse, first_values, known_groups, ordered_concat
+from quartermill.operators.joins import align
 from quartermill.operators.layout import parse_dates
 from quartermill.operators.ordering import with_position
-from quartermill.operators.periods import period_measures, up_to
+from quartermill.operators.periods import period_distinct, period_measures, up_to
 from quartermill.operators.ranking import top_rows
 from quartermill.operators.skew import HotKeys
 from quartermill.period import CURRENT_PERIOD, Period
@@ -98,16 +99,19 @@ SELECT
     count(*) AS rows_acum,
     count(*) FILTER (contracted >= DATE '2024-07-01') AS rows_trim,
     coalesce(sum(valor_fomento), 0)::DECIMAL(28, 2) AS funding_acum,
-    coalesce(sum(valor_fomento) FILTER (contracted >= DATE '2024-07-01'), 0)::DECIMAL(28, 2) AS funding_trim
+    coalesce(sum(valor_fomento) FILTER (contracted >= DATE '2024-07-01'), 0)::DECIMAL(28, 2) AS funding_trim,
+    count(DISTINCT unidade) AS units_acum,
+    count(DISTINCT unidade) FILTER (contracted >= DATE '2024-07-01') AS units_trim
 FROM dated_portfolio WHERE area_aplicacao IS NOT NULL AND contracted <= DATE '2024-09-30' GROUP BY ALL
 """
 
 
 def area_indicators(spark: SparkSession, data_dir: str, period: Period = CURRENT_PERIOD) -> DataFrame:
-    """Portfolio rows and funding per application area, to date and for the period."""
+    """Portfolio rows, funding and distinct units per application area, to date and for the period."""
     contracted = up_to(parse_dates(read_table(spark, data_dir, "portfolio"), "data_contrato"), "data_contrato", period)
     measures = period_measures("data_contrato", period, "rows", {"funding": "valor_fomento"})
-    return known_groups(contracted, "area_aplicacao").agg(*measures)
+    units = period_distinct(contracted, ["area_aplicacao"], "unidade", "data_contrato", period, "units")
+    return align(known_groups(contracted, "area_aplicacao").agg(*measures), [units], ["area_aplicacao"])
 
 
 LINKS_WITH_COUNTS_SQL = """
@@ -138,24 +142,26 @@ def links_in_report_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(links, ["codigo_projeto", "linha"], "row_no")
 
 
-FILES_BY_RECENCY_SQL = """
+RANKED_FILES_SQL = """
 -- uses: dated_files
 SELECT *, row_number() OVER (ORDER BY modified_at DESC, file_name, file_id) AS recency_rank
 FROM dated_files WHERE modified_at IS NOT NULL
 """
+FILES_BY_RECENCY_SQL = f"SELECT *, 'extrato_' || recency_rank AS label FROM ({RANKED_FILES_SQL})"
 
 
 def _files_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_files(read_table(spark, data_dir, "arquivos")).where("modified_at IS NOT NULL")
 
 
-def files_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All library files that have a valid time, numbered from the newest."""
-    return with_position(_files_with_times(spark, data_dir), newest_first(), "recency_rank")
+def files_by_recency(spark: SparkSession, data_dir: str, base_name: str = "extrato") -> DataFrame:
+    """All library files that have a valid time, numbered from the newest and labelled like ``extrato_1``."""
+    ranked = with_position(_files_with_times(spark, data_dir), newest_first(), "recency_rank")
+    return ranked.withColumn("label", F.concat_ws("_", F.lit(base_name), "recency_rank"))
 
 
 NEWEST_FILES_SQL = f"""
-SELECT * REPLACE (recency_rank::INTEGER AS recency_rank) FROM ({FILES_BY_RECENCY_SQL}) WHERE recency_rank <= 7
+SELECT * REPLACE (recency_rank::INTEGER AS recency_rank) FROM ({RANKED_FILES_SQL}) WHERE recency_rank <= 7
 """
 
 
@@ -164,7 +170,7 @@ def newest_files(spark: SparkSession, data_dir: str, count: int = 7) -> DataFram
     return top_rows(_files_with_times(spark, data_dir), [], newest_first(), count, "recency_rank")
 
 
-NEWEST_FILE_SQL = f"SELECT * EXCLUDE (recency_rank) FROM ({FILES_BY_RECENCY_SQL}) WHERE recency_rank = 1"
+NEWEST_FILE_SQL = f"SELECT * EXCLUDE (recency_rank) FROM ({RANKED_FILES_SQL}) WHERE recency_rank = 1"
 
 
 def newest_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,21 @@ def write_files(files: DataFrame, directory: str) -> DataFrame:
 
     send_code_with_tasks()
     return stage(files.mapInArrow(write_each, files.drop("file_content").schema), "written-files")
+
+
+def archive_files(manifest: DataFrame, directory: str, archive: str) -> None:
+    """Keep the files at the manifest's ``relative_path`` values in ``archive`` instead of ``directory``."""
+    root_uri, archive_uri = (absolute_uri(manifest.sparkSession, folder) for folder in (directory, archive))
+
+    def move_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, root), (_, target) = map(fs.FileSystem.from_uri, (root_uri, archive_uri))
+        for batch in batches:
+            for path in batch.column("relative_path").to_pylist():
+                # An earlier attempt of this task may have moved it.
+                if file_system.get_file_info(f"{root}/{path}").is_file:
+                    file_system.create_dir(posixpath.dirname(f"{target}/{path}"))
+                    file_system.move(f"{root}/{path}", f"{target}/{path}")
+            yield batch
+
+    send_code_with_tasks()
+    manifest.mapInArrow(move_each, manifest.schema).write.format("noop").mode("append").save()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,14 +17,13 @@ from pyspark.sql.types import StringType, StructType
 from quartermill.functions import quoted
 from quartermill.operators.layout import select_columns
 from quartermill.operators.ordering import number_rows
-from quartermill.session import literal_table, run_together, send_code_with_tasks
+from quartermill.session import literal_table, send_code_with_tasks
 from quartermill.sinks import xlsx
 from quartermill.sinks.datasets import replace_dataset
-from quartermill.sinks.files import write_files
-from quartermill.sinks.versions import new_version
-from quartermill.sources.files import load_files
+from quartermill.sinks.files import archive_files, write_files
+from quartermill.sources.files import FileRequest, list_files, load_files
 from quartermill.sources.workbooks import workbook_rows
-from quartermill.storage import stage_counting
+from quartermill.storage import exists, stage, stage_counting
 
 # Limits of the file format.
 MAX_CELL_CHARACTERS = 32_767
@@ -88,6 +89,18 @@ def _pack(numbered: DataFrame, schema: StructType, rows_per_file: int, file_name
     )
 
 
+def _replace_workbooks(files: DataFrame, target: str, name: str, archive: str) -> DataFrame:
+    """Make ``files`` the only workbooks of the export ``name`` in ``target``, and return their manifest."""
+    spark = files.sparkSession
+    if not exists(spark, target):
+        return write_files(files, target)
+    manifest = write_files(stage(files, "workbooks"), target)
+    own = FileRequest(regex=rf"\A{re.escape(name)}(_.*)?_\d{{5,}}\.xlsx\z").matches()
+    surplus = list_files(spark, target, recursive=False).where(own).join(manifest, "relative_path", "anti")
+    archive_files(surplus, target, f"{archive}/{name}-{uuid.uuid4().hex}")
+    return manifest
+
+
 def export_workbooks(
     df: DataFrame,
     folder: str,
@@ -96,13 +109,15 @@ def export_workbooks(
     series: str | None = None,
     rows_per_file: int = ROWS_PER_WORKBOOK,
     columns: Sequence[str] | None = None,
+    archive: str | None = None,
 ) -> WorkbookExport:
     """Write ``df`` as numbered workbooks that hold its rows in ``order``, one run of them per ``series`` value.
 
-    The export is a new version of ``folder/name``, so it replaces an earlier one as a whole and none
-    of the earlier files can linger in it. Rows with a text too long for a cell go to its ``rejects``
-    dataset rather than being cut. An empty table without series gives one workbook with the header.
-    If ``columns`` are given, the others serve for ordering only.
+    The workbooks always go to ``folder/name``. Once all are packed they replace those of the same names, and
+    any further ones of an earlier export are kept under ``archive``, by default ``folder/superseded``. No
+    other file is touched. Rows with a text too long for a cell go to the ``rejects`` dataset rather than being
+    cut. An empty table without series gives one workbook with the header. If ``columns`` are given, the
+    others serve for ordering only.
     """
     if not 1 <= rows_per_file <= MAX_DATA_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_DATA_ROWS} data rows")
@@ -115,10 +130,7 @@ def export_workbooks(
         files = _pack(numbered, schema, rows_per_file, _file_name(name, series is not None), tasks)
     else:
         files = literal_table(spark, [(f"{name}_00001.xlsx", None, 1, xlsx.pack_sheet(schema.names, []))], _FILE_SCHEMA)
-    with new_version(spark, f"{folder}/{name}") as version:
-        manifest, rejects = run_together(
-            spark,
-            lambda: write_files(files, version),
-            lambda: replace_dataset(select_columns(checked.where("NOT _fits"), schema.names), version, "rejects"),
-        )
-    return WorkbookExport(version, manifest, rejects)
+    target = f"{folder}/{name}"
+    manifest = _replace_workbooks(files, target, name, archive or f"{folder}/superseded")
+    rejects = replace_dataset(select_columns(checked.where("NOT _fits"), schema.names), target, "rejects")
+    return WorkbookExport(target, manifest, rejects)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quartermill.storage import absolute_uri
+
 # RFC 4180 with a header. Spark's defaults would trim spaces and escape quotes with backslashes.
 CSV_OPTIONS = {
     "header": "true",
@@ -17,6 +20,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
 }
+_PATH_NAME = "[^/]+"
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType, glob: str = "*") -> DataFrame:
@@ -26,7 +30,10 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, glob: str = "
     rather than turning into nulls. Fields may hold line breaks, so one task reads a whole file.
     """
     reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.option("pathGlobFilter", glob).csv(folder)
+    # Left to itself, Spark would take a sub-folder like ``ano=2023`` for a partition and read that instead.
+    everything = reader.options(pathGlobFilter=glob, recursiveFileLookup=True).csv(folder)
+    depth = len(re.findall(_PATH_NAME, absolute_uri(spark, folder)))
+    return everything.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_NAME)) == depth + 1)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:

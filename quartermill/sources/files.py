@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,12 +16,15 @@ from pyspark.sql.types import StructType
 
 from quartermill.functions import ColumnOrName
 from quartermill.operators.merging import union_all
+from quartermill.operators.skew import estimated_bytes
 from quartermill.session import literal_table, send_code_with_tasks
 from quartermill.storage import absolute_uri, stage_counting
 
 FOLDERS_PER_TASK = 500
 # Files differ in size, so a core that finishes early should find another task.
 TASKS_PER_CORE = 2
+FILE_BYTES_PER_TASK = 16 << 20
+_ENTRIES_PER_BATCH = 10_000
 
 # Checksums and commit markers, which the storage layer keeps beside the data.
 _HELPER_FILES = r"(?s)\A(\..+\.crc|_SUCCESS|_COMPLETE)\z"
@@ -68,6 +72,22 @@ def parent_path(path: ColumnOrName) -> Column:
     return F.when(F.contains(path, F.lit("/")), F.regexp_replace(path, r"/[^/]*\z", ""))
 
 
+def spread_files(files: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal files over all cores at least, with about as many bytes for each task. Decoding costs far more than this.
+
+    ``scan`` is the stored table that ``files`` were picked from, if their own size cannot be estimated.
+    A stream cannot be sorted, so its files are dealt by number.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming:
+        return files.repartition(cores * TASKS_PER_CORE)
+    tasks = max(cores, estimated_bytes(scan or files) // FILE_BYTES_PER_TASK)
+    largest_first = files.sortWithinPartitions(F.length("file_content").desc(), *files.columns)
+    turn = (F.monotonically_increasing_id() + F.hash(F.spark_partition_id())).alias("_turn")
+    dealt = largest_first.select("*", turn).repartitionById(tasks, F.pmod("_turn", tasks).cast("int"))
+    return dealt.drop("_turn")
+
+
 def list_files(spark: SparkSession, directory: str, recursive: bool = True) -> DataFrame:
     """A manifest of ``directory``: ``relative_path``, ``parent_path``, ``file_name``, ``file_size``, ``modified_at``.
 
@@ -81,7 +101,7 @@ def list_files(spark: SparkSession, directory: str, recursive: bool = True) -> D
         file_system, root = fs.FileSystem.from_uri(root_uri)
         for batch in batches:
             for prefix in batch.column("prefix").to_pylist():
-                entries = [
+                entries = (
                     {
                         "relative_path": prefix + entry.base_name,
                         "is_folder": entry.type == fs.FileType.Directory,
@@ -89,8 +109,9 @@ def list_files(spark: SparkSession, directory: str, recursive: bool = True) -> D
                         "modified_at": entry.mtime,
                     }
                     for entry in file_system.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
-                ]
-                yield pa.RecordBatch.from_pylist(entries, entry_schema)
+                )
+                for some in batched(entries, _ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(some), entry_schema)
 
     send_code_with_tasks()
     levels = []

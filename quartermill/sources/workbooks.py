@@ -1,12 +1,13 @@
 """Many XLSX workbooks as one typed table.
 
 Tasks unpack each file into raw cells; a file cannot be split, so parallelism comes from their number.
-Finding columns by name, typing cells and judging files are column expressions.
+Typing cells and judging files are column expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,33 +26,43 @@ _RECORD_SCHEMA = (
     "sheet_row bigint, header array<string>, cells array<struct<kind: string, value: string>>, "
     "row_count bigint, damage string"
 )
-_RECORDS_PER_BATCH = 5_000
+_ROWS_PER_BATCH = 2_000
 
 
-def _records(content: bytes, wanted: Collection[str] | None) -> list[dict]:
-    """The record of a file, then those of its data rows. A file damaged anywhere gives no rows at all."""
+def _records(content: bytes, wanted: Sequence[str] | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The records of a file's data rows, and then its own. Only one batch at a time is held as Python objects."""
+
+    def batch(size: int, **columns: Sequence) -> pa.RecordBatch:
+        return pa.record_batch([columns.get(name, [None] * size) for name in schema.names], schema=schema)
+
     try:
         rows = xlsx.first_sheet(content, wanted)
+        first = next(rows, (1, {}))
+        names = {at: name for at, (_, name) in first[1].items()} if first[0] == 1 else {}
+        leftmost = {name: at for at, name in sorted(names.items(), reverse=True)}
+        width, batches = max(names, default=-1) + 1, []
+        for some in batched(rows if first[0] == 1 else chain([first], rows), _ROWS_PER_BATCH):
+            numbers, filled = zip(*some)
+            width = max(width, *(max(row, default=-1) + 1 for row in filled))
+            places = range(width) if wanted is None else [leftmost.get(name) for name in wanted]
+            batches.append(batch(len(some), sheet_row=numbers, cells=[[*map(row.get, places)] for row in filled]))
     except MemoryError:
         raise
     except Exception as error:
-        return [{"damage": f"{type(error).__name__}: {error}"}]
-    names = rows.pop(1, {})
-    columns = range(max(names, default=-1) + 1) if wanted is None else [at for at in names if names[at][1] in wanted]
-    header = [names[index][1] if index in names else None for index in columns]
-    return [
-        {"header": header, "row_count": len(rows)},
-        *({"sheet_row": number, "header": header, "cells": [*map(row.get, columns)]} for number, row in rows.items()),
-    ]
+        yield batch(1, damage=[f"{type(error).__name__}: {error}"])
+        return
+    if leftmost.keys() >= set(wanted or ()):
+        yield from batches
+    yield batch(1, header=[[*map(names.get, range(width))]], row_count=[sum(map(len, batches))])
 
 
-def decode_workbooks(files: DataFrame, keep: Sequence[str], wanted: Collection[str] | None = None) -> DataFrame:
+def decode_workbooks(files: DataFrame, keep: Sequence[str], wanted: Column | None = None) -> DataFrame:
     """Unpack the first sheet of each ``file_content``. Works on batches and streams.
 
-    Every record has the file's ``keep`` columns and its ``header``, the names in row 1. Each file
-    gives one record with a null ``sheet_row`` that holds its ``row_count`` or, if it cannot be read,
-    the ``damage``. Each later non-empty row gives one with its ``cells``, lined up with the header.
-    With ``wanted``, the columns of other names are skipped.
+    Every record has the file's ``keep`` columns. Each file gives one record with a null ``sheet_row`` that
+    holds its ``row_count`` and ``header``, in which a column without a name is null; or, if it cannot be
+    read, the ``damage``. Each later non-empty row gives one with its ``cells``, lined up with the header or
+    with the array of names ``wanted``. A file that is damaged anywhere or lacks a wanted name gives no rows.
     """
     keep = list(keep)
     record_schema = StructType.fromDDL(_RECORD_SCHEMA)
@@ -59,20 +70,14 @@ def decode_workbooks(files: DataFrame, keep: Sequence[str], wanted: Collection[s
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sources, records = [], []
-            for index, content in enumerate(batch.column("file_content")):
-                records += _records(content.as_py(), wanted)
-                sources += [index] * (len(records) - len(sources))
-                if len(records) >= _RECORDS_PER_BATCH or index == batch.num_rows - 1:
-                    kept, decoded = batch.select(keep).take(sources), pa.Table.from_pylist(records, arrow_schema)
-                    joined = pa.table(kept.columns + decoded.columns, keep + decoded.column_names)
-                    yield from joined.to_batches(_RECORDS_PER_BATCH)
-                    sources, records = [], []
+            for index, (content, names) in enumerate(zip(batch["file_content"], batch["wanted"])):
+                for records in _records(content.as_py(), names.as_py(), arrow_schema):
+                    kept = batch.select(keep).take(pa.repeat(index, len(records)))
+                    yield pa.record_batch(kept.columns + records.columns, keep + records.column_names)
 
     send_code_with_tasks()
-    contents = files.select(*keep, "file_content")
-    schema = StructType([*contents.drop("file_content").schema, *record_schema])
-    return contents.mapInArrow(unpack, schema)
+    contents = files.select(*keep, "file_content", F.lit(wanted).cast("array<string>").alias("wanted"))
+    return contents.mapInArrow(unpack, StructType([*contents.select(keep).schema, *record_schema]))
 
 
 def is_file_record() -> Column:
@@ -81,12 +86,12 @@ def is_file_record() -> Column:
 
 
 def missing_columns(required: Column) -> Column:
-    """The names in the array ``required`` that a decoded record's header lacks, sorted."""
+    """The names in the array ``required`` that a file record's header lacks, sorted."""
     return F.sort_array(F.array_except(required, "header"))
 
 
 def rejection_reason(required: Column) -> Column:
-    """Why a decoded record's file cannot be used, with the details; null if it can."""
+    """Why a file record's file cannot be used, with the details; null if it can, and for a row."""
     missing = missing_columns(required)
     return F.coalesce(
         F.concat(F.lit(f"{UNREADABLE}: "), "damage"),
@@ -94,13 +99,13 @@ def rejection_reason(required: Column) -> Column:
     )
 
 
-def cell_value(cell: str, data_type: DataType) -> Column:
-    """The cell that the SQL expression ``cell`` yields, read as ``data_type``.
+def cell_value(cell: Column, data_type: DataType) -> Column:
+    """A decoded cell, read as ``data_type``.
 
     Text stays as written, and a whole number in a text column reads as its digits. Dates come from
     date cells or day/month/year text. Numbers come from number cells only. All else is null.
     """
-    kind, value = F.expr(f"{cell}.kind"), F.expr(f"{cell}.value")
+    kind, value = cell["kind"], cell["value"]
     number = F.when(kind == xlsx.NUMBER, value)
     if isinstance(data_type, DateType):
         return F.when(kind == xlsx.DATE, value.try_cast("date")).otherwise(parse_date(value))
@@ -113,19 +118,19 @@ def cell_value(cell: str, data_type: DataType) -> Column:
 
 
 def with_typed_columns(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of decoded records and the columns of ``schema``. Of equal names, the leftmost counts."""
-    found = [F.get("cells", F.array_position("header", name).cast("int") - 1) for name in schema.names]
-    return records.select(*keep, F.array(*found).alias("cells")).select(
-        *keep, *[cell_value(f"cells[{index}]", field.dataType).alias(field.name) for index, field in enumerate(schema)]
-    )
+    """The ``keep`` columns and the columns of ``schema``, of records that were decoded with its names as wanted."""
+    cells = [cell_value(F.get("cells", index), field.dataType).alias(field.name) for index, field in enumerate(schema)]
+    return records.select(*keep, *cells)
 
 
 def ingest_workbooks(files: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """The rows of all ``files``, typed by ``schema``, with their ``keep`` columns and ``sheet_row``.
 
-    A file that is damaged or lacks a column gives a single row instead, whose ``reason`` is not null.
+    Of equal names, the leftmost counts. A file that is damaged or lacks a column gives a single row
+    instead, whose ``reason`` is not null.
     """
-    records = decode_workbooks(files, keep, schema.names).withColumn("reason", rejection_reason(F.lit(schema.names)))
+    names = F.lit(schema.names)
+    records = decode_workbooks(files, keep, names).withColumn("reason", rejection_reason(names))
     wanted = records.where(is_file_record() == F.col("reason").isNotNull())
     return with_typed_columns(wanted, schema, [*keep, "sheet_row", "reason"])
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-from collections.abc import Collection
-from datetime import date, timedelta
+from collections.abc import Collection, Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -16,8 +16,10 @@ TEXT, NUMBER, DATE = "text", "number", "date"
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+_MIDNIGHT = "T00:00:00"
 
 Cell = tuple[str, str]
+EMPTY, ERROR = (TEXT, ""), ("error", "")
 
 
 def _related(archive: ZipFile, part: str) -> dict[str, str]:
@@ -54,12 +56,13 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
 
 
 def _date_cell(serial: str, from_1904: bool) -> Cell:
-    days = float(serial) // 1
+    days = float(serial)
     # The 1900 system counts a 29 February 1900 that never was.
-    day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30 if days > 60 else 31)
-    if not 0 <= days <= (date.max - day_zero).days:
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30 if days >= 61 else 31)
+    seconds = round(days * 86_400, 3)
+    if not 0 <= seconds < (datetime.max - day_zero).total_seconds():
         return NUMBER, serial
-    return DATE, (day_zero + timedelta(days)).isoformat()
+    return DATE, (day_zero + timedelta(seconds=seconds)).isoformat().removesuffix(_MIDNIGHT)
 
 
 def _column_index(letters: str) -> int:
@@ -67,11 +70,11 @@ def _column_index(letters: str) -> int:
     return last if len(letters) == 1 else (_column_index(letters[:-1]) + 1) * 26 + last
 
 
-def first_sheet(content: bytes, wanted: Collection[str] | None = None) -> dict[int, dict[int, Cell]]:
-    """The filled cells of a workbook's first sheet as ``(kind, value)``, by row number and column index.
+def first_sheet(content: bytes, wanted: Collection[str] | None = None) -> Iterator[tuple[int, dict[int, Cell]]]:
+    """The rows of a workbook's first sheet, one at a time: their number, and ``(kind, value)`` by column index.
 
-    Empty and error cells are left out, and so are rows without any other. With ``wanted``, a row that
-    is known to be filled keeps only further cells under those names. A damaged file raises.
+    Empty and error cells are left out. So are rows of empty cells, but not one with an error cell. With
+    ``wanted``, a row that is known to be filled keeps only further cells under those names. Damage raises.
     """
     archive = ZipFile(io.BytesIO(content))
     book_part = _related(archive, "")["officeDocument"] if "_rels/.rels" in archive.namelist() else "xl/workbook.xml"
@@ -92,29 +95,30 @@ def first_sheet(content: bytes, wanted: Collection[str] | None = None) -> dict[i
             return TEXT, _text(inline)
         stored_as, value = cell.get("t", "n"), cell.findtext(value_tag)
         if stored_as == "e" or not value:
-            return TEXT, ""
+            return ERROR if value else EMPTY
         if stored_as == "s":
             return TEXT, strings[int(value)]
         if stored_as == "n":
             return _date_cell(value, from_1904) if cell.get("s", "0") in date_styles else (NUMBER, value)
         if stored_as == "b":
             return TEXT, "FALSE" if value == "0" else "TRUE"
-        return (DATE, value[:10]) if stored_as == "d" else (TEXT, value)
+        return (DATE, value.removesuffix(_MIDNIGHT)) if stored_as == "d" else (TEXT, value)
 
     sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
-    rows, row_number, skipped = {}, 0, set()
+    row_number, skipped = 0, set()
     for _, row in ElementTree.iterparse(archive.open(parts[sheet_id])):
         if row.tag != row_tag:
             continue
-        row_number, index, cells = int(row.get("r", row_number + 1)), -1, {}
+        row_number, index, cells, filled = int(row.get("r", row_number + 1)), -1, {}, False
         for cell in row.findall(cell_tag):
             address = cell.get("r")
             index = _column_index(address.rstrip("0123456789")) if address else index + 1
-            if not (cells and index in skipped) and (found := read(cell))[1]:
-                cells[index] = found
-        if cells:
-            rows[row_number] = cells
+            if not (filled and index in skipped) and (found := read(cell)) != EMPTY:
+                filled = True
+                if found is not ERROR:
+                    cells[index] = found
+        if filled:
+            yield row_number, cells
         if row_number == 1 and wanted is not None:
             skipped = {index for index, (_, name) in cells.items() if name not in wanted}
         row.clear()
-    return rows

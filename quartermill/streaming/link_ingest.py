@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quartermill.sinks.datasets import Screened, read_screened, with_outcome
+from quartermill.sources.files import spread_files
 from quartermill.sources.schemas import WORKBOOK_SCHEMAS
 from quartermill.sources.workbooks import ingest_workbooks
 from quartermill.streaming.feeds import REPLAY_BATCHES, append_to, read_feed, replay
@@ -18,7 +19,7 @@ SHEET = "projetos_empresas"
 def start_workbook_ingest(spark: SparkSession, feeds: str, folder: str) -> list[StreamingQuery]:
     """Append the rows of newly landed link workbooks to a table, and quarantine the files that cannot be used."""
     files = read_feed(spark, feeds, "planilhas").where(F.col("file_name") == f"{SHEET}.xlsx")
-    rows = ingest_workbooks(files, WORKBOOK_SCHEMAS[SHEET], ["planilha_id", "remessa_id"])
+    rows = ingest_workbooks(spread_files(files), WORKBOOK_SCHEMAS[SHEET], ["planilha_id", "remessa_id"])
     return [append_to(with_outcome(rows), folder, SHEET, partition_by=["outcome"])]
 
 

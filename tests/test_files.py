@@ -9,6 +9,8 @@ from fnmatch import fnmatchcase
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quartermill.cli import main
 from quartermill.definitions import definition
@@ -20,9 +22,9 @@ from quartermill.session import literal_table, setting
 from quartermill.sinks.delimited import write_csv
 from quartermill.sinks.files import write_files
 from quartermill.sources.delimited import read_csv
-from quartermill.sources.files import FileRequest, list_files
+from quartermill.sources.files import FileRequest, list_files, spread_files
 from quartermill.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, files_under
+from tests.support import assert_matches_sql, bag, files_under, write_inputs
 
 
 def make_files(folder: Path, contents: dict[str, bytes]) -> str:
@@ -97,13 +99,27 @@ def test_a_csv_folder_becomes_tables_named_after_its_files(spark, tmp_path):
     contents = {
         "cnae.a+b c.csv": b"1,007,NA\r\n", "cnae.csv": b"2,,x\r\n", "cnae2.csv": b"3,,\r\n", "old/cnae.csv": b"4,,\r\n"
     }
-    folder = make_files(tmp_path / "landing", {name: header + rows for name, rows in contents.items()})
-    tables = ingest_csv_folder(spark, folder, str(tmp_path / "data"), ["cnae", "municipios"])
+    contents["ano=2023/cnae.csv"] = b"not even a number,,\r\n"
+    folder = make_files(tmp_path / "land ing", {name: header + rows for name, rows in contents.items()})
+    tables = ingest_csv_folder(spark, folder, str(tmp_path / "data"), ["cnae"])
     assert bag(tables["cnae"]) == Counter([(1, "007", "NA", "cnae.a+b c.csv"), (2, None, "x", "cnae.csv")])
-    assert tables["municipios"].isEmpty()
     assert read_table(spark, str(tmp_path / "data"), "cnae").count() == 2
 
 
+def test_a_sub_folder_named_like_a_partition_is_ignored(spark, tmp_path):
+    folder = make_files(tmp_path, {"t.csv": b"a\n1\n", "ano=2023/t.csv": b"a\n2\n"})
+    assert bag(read_csv(spark, folder, StructType.fromDDL("a int"))) == {(1,): 1}
+
+
+def test_a_missing_extract_stops_the_ingest_before_any_write(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "data", municipios=[{"no_municipio": "Kept"}])
+    stored = files_under(tmp_path / "data")
+    contents = {"cnae.csv": b"linha,subclasse2,nome_subclasse\n", "municipios.csv": b"", "old/municipios.csv": b"x"}
+    with pytest.raises(FileNotFoundError, match="no extract of municipios"):
+        ingest_csv_folder(spark, make_files(tmp_path / "landing", contents), data_dir, ["cnae", "municipios"])
+    assert files_under(tmp_path / "data") == stored
+
+
 @pytest.mark.parametrize(
     "content", [b"linha,nome_subclasse,subclasse2\n1,a,b\n", b"linha,subclasse2,nome_subclasse\nx,a,b\n"]
 )
@@ -155,3 +171,10 @@ def test_writing_files_again_as_a_repeated_task_would_leaves_one_whole_copy(spar
     for _ in range(2):
         write_files(files, str(tmp_path))
     assert [(path.name, path.read_bytes()) for path in files_under(tmp_path)] == [("b.gz", b"whole")]
+
+
+def test_files_of_one_row_group_are_spread_over_all_cores_by_size(spark, tmp_path, as_if_large):
+    landed = [{"planilha_id": number, "file_content": os.urandom(number**2)} for number in range(90)]
+    spread = spread_files(read_table(spark, write_inputs(tmp_path, planilhas=landed), "planilhas"))
+    loads = [load for _, load in spread.groupBy(F.spark_partition_id()).agg(F.sum(F.length("file_content"))).collect()]
+    assert len(loads) == spark.sparkContext.defaultParallelism and max(loads) < 1.1 * min(loads)

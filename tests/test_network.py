@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from quartermill.definitions import definition
 from quartermill.operators import connectivity, similarity
+from quartermill.operators.graph import modularity_communities, undirected
 from quartermill.plans.network.collaboration import network_centrality, network_core, partner_communities
 from quartermill.plans.network.partners import company_groups, partner_components, partner_distance
-from quartermill.session import literal_table, setting
+from quartermill.session import literal_table
+from quartermill.storage import Iterations, stage
 from tests.support import bag, records, sql_rows, write_inputs
 
 
@@ -69,10 +71,9 @@ def test_components(spark, data_dir):
 
 
 def test_long_chains_are_joined_although_tasks_see_only_a_few_edges(spark, monkeypatch):
-    monkeypatch.setattr(connectivity, "BATCHES_PER_CHUNK", 1)
+    monkeypatch.setattr(connectivity, "EDGES_PER_CHUNK", 100)
     chains = spark.range(1_200).where("id != 599").selectExpr("id AS key", "explode(array(id, id + 1)) AS number")
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
-        groups = connectivity.connected_groups(chains.selectExpr("key", "format_string('%04d', number) AS member"))
+    groups = connectivity.connected_groups(chains.selectExpr("key", "format_string('%04d', number) AS member"))
     assert bag(groups, "group_id", "group_size", "key_count") == {("0000", 600, 599): 600, ("0600", 601, 600): 601}
 
 
@@ -152,6 +153,26 @@ def test_communities_recover_planted_circles(spark, tmp_path):
     assert Counter((row.unit_count, row.company_count) for row in found) == {(3, 8): 33}
 
 
+def test_communities_end_only_when_no_node_wants_to_move(spark, monkeypatch):
+    random, sweeps, store = Random(0), [], Iterations.stage
+    edges = {tuple(sorted(random.sample(range(200), 2))): random.randrange(1, 1_000) for _ in range(1_500)}
+    monkeypatch.setattr(Iterations, "stage", lambda *arguments: sweeps.append(1) or store(*arguments))
+    rows = [(*pair, weight) for pair, weight in edges.items()]
+    table = literal_table(spark, rows, "node int, neighbour int, weight long")
+    total = 2 * sum(edges.values())
+    community = dict(modularity_communities(stage(undirected(table)), total, tolerance=0).collect())
+    ties, volumes = defaultdict(Counter), Counter()
+    for pair, weight in edges.items():
+        for node, other in (pair, pair[::-1]):
+            ties[node][community[other]] += weight
+            volumes[community[node]] += weight
+    for node, own in ties.items():
+        others = volumes - Counter({community[node]: own.total()})
+        gains = {choice: own[choice] - own.total() * others[choice] / total for choice in [*own, community[node]]}
+        assert gains[community[node]] == pytest.approx(max(gains.values()))
+    assert len(sweeps) > 8
+
+
 def test_communities_have_high_modularity(spark, medium_dir):
     graph = weighted_graph(medium_dir)
     community = {row[:2]: row.community_id for row in partner_communities(spark, medium_dir).collect()}

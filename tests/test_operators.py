@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from itertools import groupby
 from random import Random
 
@@ -75,7 +76,7 @@ def test_top_rows_per_group(spark, skewed, capsys, threshold):
 def test_hot_keys_are_looked_for_in_large_tables_only(spark, skewed):
     assert not HotKeys.of(skewed, "key")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert set(HotKeys.of(skewed, "key").values) == {"hot", None, "a", "b"}
+        assert set(HotKeys.of(skewed, "key").slices) == {"hot", None, "a", "b"}
         assert not HotKeys.of(skewed, "value")
         assert broadcast_if_small(skewed, skewed) is skewed
 
@@ -99,18 +100,27 @@ def test_salting_does_not_change_a_lookup(spark, skewed, how, null_safe):
     dimension = literal_table(spark, [("hot", 1), ("hot", 2), (None, 3), ("k5", 4)], "key string, label int")
     plain, salted = (
         lookup(skewed, dimension, ["key"], how=how, null_safe=null_safe, role="dim", hot=hot)
-        for hot in (HotKeys(), HotKeys(("hot", "a", None), slices=3))
+        for hot in (HotKeys(), HotKeys({"hot": 3, "a": 2, None: 3}))
     )
     assert plain.columns == salted.columns and bag(plain) == bag(salted)
     if how == "inner":
         assert any(key is None for key, *_ in bag(plain)) == null_safe
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_splitting_the_dimension_too_does_not_change_a_lookup(spark, skewed, how, null_safe):
+    rows = [("hot", 1), ("hot", 2), (None, 3), ("k5", 4), ("b", 5)]
+    join = partial(lookup, skewed, literal_table(spark, rows, "key string, label int"), ["key"], how=how, role="dim")
+    split = join(null_safe=null_safe, hot=HotKeys({"hot": 3, "a": 2}), crowded=HotKeys({"hot": 4, None: 8, "b": 2}))
+    assert split.columns == join().columns and bag(split) == bag(join(null_safe=null_safe))
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from("ab"), st.none() | st.text("x ç", max_size=3)), min_size=1, max_size=40))
 def test_exploding_undoes_listing_also_in_pieces(spark, items):
     rows = literal_table(spark, [(at - 9, *item) for at, item in enumerate(items)], "at int, key string, item string")
-    listed = ordered_concat(rows.repartition(3), "key", ["at"], ["item"], HotKeys(("a",)), piece_positions=4)
+    listed = ordered_concat(rows.repartition(3), "key", ["at"], ["item"], HotKeys({"a": 2}), piece_positions=4)
     expected = [
         (key, number, item) for key in "ab" for number, item in enumerate((item for k, item in items if k == key), 1)
     ]

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from quartermill import storage
 from quartermill.operators.layout import MissingColumnsError
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.reports.basis import ReportBasis
@@ -137,7 +138,9 @@ def test_a_missing_input_column_stops_the_job_before_it_writes(spark, example_di
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
-def test_reports_stay_in_the_jvm_and_read_only_what_they_need(spark, example_dir, capsys, report):
+def test_reports_stay_in_the_jvm_and_read_only_what_they_need(spark, example_dir, capsys, monkeypatch, report):
+    store = storage._stored
+    monkeypatch.setattr(storage, "_stored", lambda df, folder: df.explain("formatted") or store(df, folder))
     report.build(ReportBasis(read_inputs(spark, example_dir), CURRENT_PERIOD)).explain("formatted")
     plan = capsys.readouterr().out
     for unwanted in ("Python", "Arrow", "Cartesian", "NestedLoop", "Window", "SinglePartition", "registrado_em"):

@@ -20,13 +20,13 @@ from quartermill.plans.landing.workbooks import workbook_ingest, workbook_valida
 from quartermill.plans.views.transfers import landed_sheet_sizes
 from quartermill.session import literal_table
 from quartermill.sinks.snapshots import Snapshots
-from quartermill.sinks.versions import current_version
+from quartermill.sinks.tables import CatalogTables
 from quartermill.sinks.workbooks import MAX_CELL_CHARACTERS, export_workbooks
 from quartermill.sources.schemas import AMOUNT_COLUMNS, DATE_TEXT_COLUMNS, WORKBOOK_SCHEMAS
 from quartermill.sources.tables import read_table
 from quartermill.sources.workbooks import ingest_workbooks, read_workbooks
 from quartermill.streaming.link_ingest import stream_workbook_ingest
-from tests.support import assert_matches_sql, bag, write_inputs
+from tests.support import assert_matches_sql, bag, latest_job, write_inputs
 from tests.workbook_files import landed, read_workbook, row_xml, workbook, workbook_from_xml
 
 # A stored cell, and how it reads as text, as a date and as an amount.
@@ -41,10 +41,10 @@ CELLS = [
     ("<c><v>35.0</v></c>", "35", None, Decimal(35)),
     ("<c><v>1234.5699999999999</v></c>", "1234.5699999999999", None, Decimal("1234.57")),
     ("<c><v>1E+300</v></c>", "1E+300", None, None),
-    ('<c s="1"><v>45296.75</v></c>', "2024-01-05", date(2024, 1, 5), None),
+    ('<c s="1"><v>45296.75</v></c>', "2024-01-05T18:00:00", date(2024, 1, 5), None),
     ('<c s="2"><v>59</v></c>', "1900-02-28", date(1900, 2, 28), None),
     ('<c s="3"><v>45296</v></c>', "45296", None, Decimal(45296)),
-    ('<c t="d"><v>2024-01-05T10:00:00</v></c>', "2024-01-05", date(2024, 1, 5), None),
+    ('<c t="d"><v>2024-01-05T10:00:00</v></c>', "2024-01-05T10:00:00", date(2024, 1, 5), None),
     ('<c t="b"><v>1</v></c>', "TRUE", None, None),
     ('<c t="e"><v>#N/A</v></c>', None, None, None),
     ('<c s="1"/>', None, None, None),
@@ -85,6 +85,18 @@ def test_headers_blank_rows_and_damage(spark):
     )
 
 
+def test_a_row_of_error_cells_is_a_row_of_nulls(spark):
+    rows = row_xml(1, ["a", "extra"]) + '<row><c t="e"><v>#N/A</v></c></row><row><c/><c t="e"><v>#REF!</v></c></row>'
+    read = ingest(spark, "a string", workbook_from_xml(f"{rows}<row><c/></row>"))
+    assert bag(read, "sheet_row", "a") == Counter([(2, None), (3, None)])
+
+
+def test_a_long_sheet_comes_in_batches_but_not_if_its_end_is_damaged(spark):
+    rows = row_xml(1, ["a"]) + "".join(row_xml(number, [number]) for number in range(2, 5_002))
+    read = ingest(spark, "a bigint", workbook_from_xml(rows), workbook_from_xml(rows + "<row"))
+    assert bag(read, "file", "a") == Counter([(1, None), *((0, number) for number in range(2, 5_002))])
+
+
 def typed(column, value):
     if column in AMOUNT_COLUMNS:
         return value.quantize(
@@ -187,15 +199,38 @@ def test_table_load_appends_gains_columns_and_skips_bad_headers(spark, tmp_path)
     }
     skipped = spark.read.parquet(str(tmp_path / "out" / "skipped_files"))
     assert set(bag(skipped, "planilha_id", "reason")) == {(1, "empty_column_name"), (2, "repeated_column_name")}
-    assert bag(read_loaded_table(spark, str(tmp_path / "out"), "_a [1]: b*")) == Counter([("1", None)])
+    assert bag(read_loaded_table(spark, str(tmp_path / "out"), "_a [1]: b*")) == Counter([(1, None)])
     assert load("second", [["ao", "Ao"], ["p", "q"]]) == {("Ao", 2, 2), ("x.y", 2, 0), ("ao", 2, 1)}
 
 
+def test_table_load_loses_no_cell_and_types_its_columns(spark, tmp_path):
+    cells = '<c><v>4.8151629001E+12</v></c><c s="1"><v>45296.75</v></c><c s="1"><v>45296</v></c><c><v>0.5</v></c>'
+    sheet = row_xml(1, ["id", "at", "day", "share"]) + f"<row>{cells}</row>" + row_xml(3, ["007", None, None, 2])
+    files = landed(("t.xlsx", workbook_from_xml(sheet)), ("t.xlsx", workbook([["id"], [None, "stray"]])))
+    workbook_table_load(spark, write_inputs(tmp_path / "data", planilhas=files), str(tmp_path))
+    assert bag(read_loaded_table(spark, str(tmp_path), "t")) == Counter(
+        [("4815162900100", datetime(2024, 1, 5, 18), date(2024, 1, 5), 0.5), ("007", None, None, 2.0)]
+    )
+    assert bag(spark.read.parquet(f"{tmp_path}/skipped_files")) == {(1, "t.xlsx", "empty_column_name"): 1}
+
+
+def test_table_load_takes_no_more_jobs_for_more_tables(spark, tmp_path):
+    def jobs_for(count):
+        files = landed(*[(f"t{number}.xlsx", workbook([[f"c{number}"], [1]])) for number in range(count)])
+        data_dir, last_job = write_inputs(tmp_path / str(count), planilhas=files), latest_job(spark)
+        assert len(workbook_table_load(spark, data_dir).collect()) == count
+        return latest_job(spark) - last_job
+
+    assert jobs_for(25) <= jobs_for(2) + 2
+
+
 def test_close_from_workbooks_publishes_and_backs_up_all_reports(spark, medium_dir, tmp_path):
     expected_inputs = write_inputs(tmp_path / "expected", **inputs_of(medium_dir))
     arguments = read_table(spark, medium_dir, "planilhas"), str(tmp_path / "out"), CURRENT_PERIOD, CURRENT_RUN_TIME
     backups = Snapshots(spark, str(tmp_path / "out" / "workbook_backups"))
-    for name, export in close_from_workbooks(*arguments).items():
+    tables = CatalogTables(spark, str(tmp_path / "tables"))
+    for name, export in close_from_workbooks(*arguments, tables).items():
+        assert_matches_sql(tables.read(f"202409_{name}"), expected_inputs, definition(name))
         assert_matches_sql(
             export.rows().union(export.rejects), expected_inputs, definition(name)
         )
@@ -241,11 +276,14 @@ def test_export_fills_bounded_workbooks_and_reads_back_unchanged(spark, tmp_path
 def test_a_new_export_replaces_the_old_and_equal_rows_give_equal_files(spark, tmp_path):
     def export(rows):
         export_workbooks(literal_table(spark, rows, EXPORT_SCHEMA), str(tmp_path), "t", ["id"], rows_per_file=3)
-        return {path.name: path.read_bytes() for path in Path(current_version(spark, f"{tmp_path}/t")).glob("*.xlsx")}
+        return {path.name: path.read_bytes() for path in (tmp_path / "t").rglob("t_*.xlsx")}
 
     first = export(EXPORT_ROWS)
+    (tmp_path / "t" / "notes.xlsx").write_bytes(b"not ours")
     assert len(first) == 2 and export(EXPORT_ROWS[::-1]) == first
     assert {name: list(read_workbook(content)) for name, content in export([]).items()} == {"t_00001.xlsx": [1]}
+    assert (tmp_path / "t" / "notes.xlsx").read_bytes() == b"not ours"
+    assert [path.read_bytes() for path in tmp_path.glob("superseded/*/*")] == [first["t_00002.xlsx"]]
 
 
 def test_a_strict_read_fails_on_a_damaged_workbook(spark, tmp_path):
