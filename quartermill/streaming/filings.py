@@ -2,44 +2,63 @@
 
 Either row may come first, by any delay, so both sides must be remembered for good. They are kept as
 Parquet rather than as join state: state would grow without bound and hold all rows of a hot project
-in one task, while a batch join reads only the columns it needs and splits hot keys.
+in one task. The history is partitioned by side and by *span* of a year, so a batch reads only the spans
+that it can match, and its join splits the hot codes of both sides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.functions.dates import parse_date
+from quartermill.operators.joins import lookup
+from quartermill.operators.skew import HotKeys
 from quartermill.sinks.datasets import replace_dataset
 from quartermill.streaming.feeds import REPLAY_BATCHES, read_feed, replay, start
 
 FIRST_YEAR_DAYS = 365
+_PLACE = ["is_contract", "span"]
 
 
 def _pairs(contract_events: DataFrame, filing_events: DataFrame) -> DataFrame:
-    contracts = contract_events.where("is_contract").selectExpr(
-        "linha AS portfolio_linha", "codigo_projeto", "unidade", "day AS data_contrato"
-    )
-    filings = filing_events.where("NOT is_contract").selectExpr(
-        "linha AS pedido_linha", "codigo_projeto", "day AS data_pedido"
+    """A filing in a contract's first year lies in the contract's span or in the next."""
+    contracts = contract_events.selectExpr(
+        "linha AS portfolio_linha",
+        "codigo_projeto",
+        "unidade",
+        "day AS data_contrato",
+        "explode(array(span, span + 1)) AS span",
     )
+    filings = filing_events.selectExpr("linha AS pedido_linha", "codigo_projeto", "day AS data_pedido", "span")
+    hot, crowded = (HotKeys.of(events, "codigo_projeto") for events in (filing_events, contract_events))
     return (
-        contracts.join(filings, "codigo_projeto")
+        lookup(filings, contracts, ["codigo_projeto", "span"], how="inner", hot=hot, crowded=crowded)
         .select("portfolio_linha", "pedido_linha", "codigo_projeto", "unidade", "data_contrato", "data_pedido")
         .withColumn("days_after", F.datediff("data_pedido", "data_contrato"))
         .where(F.col("days_after").between(0, FIRST_YEAR_DAYS))
     )
 
 
+def _spans_near(events: DataFrame, step: int) -> Column:
+    """Whether a row's span is that of one of the ``events``, or a ``step`` from it. The calendar bounds the list."""
+    spans = [row.span for row in events.select("span").distinct().collect()]
+    return F.col("span").isin(spans + [span + step for span in spans])
+
+
 def match_batch(events: DataFrame, batch_id: int, folder: str) -> None:
     """Remember a micro-batch, and store the pairs whose later row is in it. Doing so twice changes nothing."""
-    new = replace_dataset(events, f"{folder}/seen", f"batch={batch_id}")
-    seen = events.sparkSession.read.schema(f"{new.schema.toDDL()}, batch bigint").parquet(f"{folder}/seen")
-    earlier = seen.where(F.col("batch") < batch_id).drop("batch")
-    pairs = _pairs(new, earlier.union(new)).union(_pairs(earlier, new))
-    replace_dataset(pairs, f"{folder}/first_year_filings", f"batch={batch_id}")
+    placed = events.withColumn("span", F.floor(F.unix_date("day") / FIRST_YEAR_DAYS).cast("int"))
+    writer = placed.hint("rebalance", *_PLACE).write.partitionBy(_PLACE).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").parquet(f"{folder}/seen/batch={batch_id}")
+    seen = events.sparkSession.read.schema(f"{placed.schema.toDDL()}, batch bigint").parquet(f"{folder}/seen")
+    new, earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
+    contracts, filings = seen.where("is_contract"), seen.where("NOT is_contract")
+    after_contracts, before_filings = _spans_near(contracts.where(new), 1), _spans_near(filings.where(new), -1)
+    of_new_contracts = _pairs(contracts.where(new), filings.where((new | earlier) & after_contracts))
+    of_new_filings = _pairs(contracts.where(earlier & before_filings), filings.where(new))
+    replace_dataset(of_new_contracts.union(of_new_filings), f"{folder}/first_year_filings", f"batch={batch_id}")
 
 
 def start_project_filings(spark: SparkSession, feeds: str, folder: str) -> list[StreamingQuery]:

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.functions.dates import month_end, quarter_label, quarter_number, utc_date
 from quartermill.functions.money import total
+from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans import entities
 from quartermill.sources.tables import read_table
-from quartermill.storage import stage
-from quartermill.streaming.feeds import REPLAY_BATCHES, append_to, read_feed, replay
+from quartermill.storage import make_folder, stage
+from quartermill.streaming.feeds import BYTES_PER_BATCH, REPLAY_BATCHES, append_to, finish, read_feed, replay, start
 from quartermill.streaming.keyed_table import KeyedTable
 
 # A quarter is reported this many days after it ends.
@@ -22,6 +23,7 @@ REPORTING_LAG_DAYS = 36
 
 UNIT_FILINGS = KeyedTable("unit_filings", ["unidade", "dt_ref"])
 UNIT_COMPANIES = KeyedTable("unit_companies", ["unidade"])
+_FACT_SCHEMA = "unidade string, fact string, subject string, valor_fomento decimal(18,2), recent boolean"
 
 
 def start_unit_filings(spark: SparkSession, feeds: str, folder: str) -> list[StreamingQuery]:
@@ -54,21 +56,40 @@ def countable_projects(portfolio: DataFrame, period: Period) -> DataFrame:
     return stage(projects.select("codigo_projeto", "unidade", "valor_fomento", recent), "projects")
 
 
+def link_facts(links: DataFrame, projects: DataFrame) -> DataFrame:
+    """The distinct facts in some links: a unit has this project, this company, or this company in the period."""
+    facts = "'project', codigo_projeto, 'company', cnpj, 'recent_company', if(recent, cnpj, NULL)"
+    return (
+        salted_join(links, projects, "codigo_projeto", HotKeys.of(links, "codigo_projeto"))
+        .selectExpr("unidade", f"stack(3, {facts}) AS (fact, subject)", "valor_fomento", "recent")
+        .where("subject IS NOT NULL")
+        .withColumns({name: F.when(F.col("fact") == "project", F.col(name)) for name in ("valor_fomento", "recent")})
+        .distinct()
+    )
+
+
 def start_unit_companies(spark: SparkSession, feeds: str, folder: str, projects: DataFrame) -> list[StreamingQuery]:
     """Add new links of the :func:`countable_projects` to their units' project, funding and company figures.
 
-    A link states up to three facts: the unit has this project, this company, and this company in the
-    period. Only the first sighting of each is counted, so the state is one small key per fact, spread
-    evenly even when one unit has most of them.
+    A first stream, which this call waits for, reduces each batch to its :func:`link_facts`, so a hot project or
+    company reaches the state as one row. The second counts only the first sighting of each fact, which also
+    makes a batch that is stored twice harmless. Its state is one small key per fact, spread evenly.
     """
-    facts = "'project', codigo_projeto, 'company', cnpj, 'recent_company', if(recent, cnpj, NULL)"
+    facts_folder = f"{folder}/link_facts"
+
+    def store_facts(links: DataFrame, _batch_id: int) -> None:
+        link_facts(links, projects).write.mode("append").parquet(facts_folder)
+
+    links = read_feed(spark, feeds, "projetos_empresas")
+    make_folder(spark, facts_folder)
+    finish([start(links.writeStream.foreachBatch(store_facts), folder, "link_facts")])
+
     fact = F.col("fact")
     project, recent_project = fact == "project", (fact == "project") & F.col("recent")
     figures = (
-        read_feed(spark, feeds, "projetos_empresas")
-        .join(projects, "codigo_projeto")
-        .selectExpr("unidade", "valor_fomento", "recent", f"stack(3, {facts}) AS (fact, subject)")
-        .where("subject IS NOT NULL")
+        spark.readStream.schema(_FACT_SCHEMA)
+        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        .parquet(facts_folder)
         .dropDuplicates(["unidade", "fact", "subject"])
         .groupBy("unidade")
         .agg(

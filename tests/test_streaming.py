@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 from functools import partial
 from random import Random
 
@@ -108,3 +109,20 @@ def test_the_command_line_catches_up_with_a_feed(spark, messy_dir, tmp_path):
     write_rows(tmp_path / "feeds" / "pedidos_pi" / "all.parquet", "pedidos_pi", rows)
     main(["catch-up", "unit_filings", f"{tmp_path}/feeds", f"{tmp_path}/out", "--output", f"{tmp_path}/result"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), messy_dir, definition("stream_unit_filings"))
+
+
+def test_a_batch_of_filings_reads_only_the_history_that_it_can_match(spark, tmp_path):
+    def events(*rows):
+        schema = "is_contract boolean, linha bigint, codigo_projeto string, unidade string, day date"
+        return literal_table(spark, [(is_contract, day.year, "p", "u", day) for is_contract, day in rows], schema)
+
+    history = events((True, date(2016, 1, 1)), (True, date(2023, 6, 1)), (False, date(2022, 6, 1)))
+    filings.match_batch(history, 0, str(tmp_path))
+    # Every part of the history but the one needed is destroyed on purpose.
+    parts = tmp_path.glob("seen/**/*.parquet")
+    unmatched = [path for path in parts if pq.ParquetFile(path).read()["linha"].to_pylist() != [2023]]
+    for path in unmatched:
+        path.write_bytes(b"unreadable")
+    filings.match_batch(events((False, date(2024, 5, 31))), 1, str(tmp_path))
+    assert len(unmatched) == 2
+    assert bag(filings.first_year_filings(spark, str(tmp_path)), "portfolio_linha", "days_after") == {(2023, 365): 1}
