@@ -1 +1,4 @@
 """Estimates learned from the portfolio. Predictions are trained on earlier contracts only, so later ones test them."""
+
+# MLlib wants a limit on iterations. With this one, a fit ends only when it has converged.
+UNTIL_CONVERGED = 2**31 - 1

@@ -14,6 +14,7 @@ from quartermill.operators.joins import lookup
 from quartermill.operators.skew import HotKeys
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans import entities
+from quartermill.plans.models import UNTIL_CONVERGED
 from quartermill.sources.tables import read_table, read_tables
 from quartermill.storage import stage
 
@@ -41,7 +42,7 @@ def _with_group_rates(projects: DataFrame, groups: Sequence[str], base_rate: flo
 def _fitted_chance(training: DataFrame, features: Sequence[str]) -> Column:
     """Fit a logistic regression of ``label``, and give it as a column expression that needs no model on executors."""
     vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(maxIter=15, regParam=0.01, tol=1e-4).fit(vectors)
+    model = LogisticRegression(maxIter=UNTIL_CONVERGED, regParam=0.01, tol=1e-4).fit(vectors)
     log_odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))
 

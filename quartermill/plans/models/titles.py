@@ -8,28 +8,22 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    HashingTF,
-    IndexToString,
-    StopWordsRemover,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StopWordsRemover, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions import ColumnOrName
 from quartermill.functions.text import strip_accents
+from quartermill.operators.ranking import top_rows
 from quartermill.plans import entities
+from quartermill.plans.models import UNTIL_CONVERGED
 from quartermill.session import literal_table
 from quartermill.sources.tables import read_table
-from quartermill.storage import stage_counting
+from quartermill.storage import stage, stage_counting
 
 WORD_BUCKETS = 1 << 14
-VOCABULARY_SIZE = 20_000
+TOPIC_BUCKETS = 1 << 15
 TERMS_PER_TOPIC = 6
 
 _TOPIC_SCHEMA = "topic_no int, top_terms string, contract_year int, project_count bigint, topic_share double"
@@ -68,11 +62,21 @@ def technology_classifier(spark: SparkSession, data_dir: str, train_before: date
     return named.select("codigo_projeto", "given_label", "predicted_label", confidence)
 
 
-def title_topics(spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 10) -> DataFrame:
+def _top_terms(themed: DataFrame, title_count: int) -> DataFrame:
+    """Each topic's ``top_terms``: of all its words, those that are frequent in it and rare overall."""
+    counts = themed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    rarity = F.log((title_count + 1) / F.sum("count").over(Window.partitionBy("word")))
+    weighted = counts.withColumn("weight", F.col("count") * rarity)
+    best = top_rows(weighted, ["topic"], [F.desc("weight"), "word"], TERMS_PER_TOPIC, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
+
+
+def title_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFrame:
     """Discover themes in project titles and follow them year by year.
 
     A title is too short to mix many themes, so each goes to one: titles are clustered by k-means on
-    the angle between their words, weighted by rarity. One row per theme and contract year that has
+    the angle between their hashed words, weighted by rarity. One row per theme and contract year that has
     a project. ``top_terms`` describes the theme and ``topic_share`` is its share of that year's titles.
     """
     stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
@@ -86,24 +90,20 @@ def title_topics(spark: SparkSession, data_dir: str, topics: int = 12, iteration
         return literal_table(spark, [], _TOPIC_SCHEMA)
     # The floor gives a direction even to a title whose words all weigh nothing.
     titles = titles.where(F.size("words") > 0).withColumn("floor", F.lit(1e-9))
+    clustering = KMeans(k=topics, maxIter=UNTIL_CONVERGED, distanceMeasure="cosine", solver="row", seed=0)
     steps = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=TOPIC_BUCKETS),
         IDF(inputCol="present", outputCol="weighted"),
         VectorAssembler(inputCols=["weighted", "floor"], outputCol="features"),
-        KMeans(k=topics, maxIter=iterations, distanceMeasure="cosine", solver="row", seed=0, predictionCol="topic"),
-    ]
-    model = Pipeline(stages=steps).fit(titles)
-    words, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()
-    terms = [
-        (topic, ", ".join(words[index] for index in (-centre[:-1]).argsort()[:TERMS_PER_TOPIC] if centre[index] > 0))
-        for topic, centre in enumerate(centres)
+        clustering.setPredictionCol("topic"),
     ]
+    assigned = Pipeline(stages=steps).fit(titles).transform(titles)
+    themed = stage(assigned.select("topic", "contract_year", "words"), "topics")
     titles_of_year = F.sum("project_count").over(Window.partitionBy("contract_year"))
     return (
-        model.transform(titles)
-        .groupBy("topic", "contract_year")
+        themed.groupBy("topic", "contract_year")
         .agg(F.count("*").alias("project_count"))
         .withColumn("topic_share", F.col("project_count") / titles_of_year)
-        .join(literal_table(spark, terms, "topic int, top_terms string"), "topic")
+        .join(_top_terms(themed, title_count), "topic")
         .selectExpr("topic + 1 AS topic_no", "top_terms", "contract_year", "project_count", "topic_share")
     )

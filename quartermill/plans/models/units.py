@@ -6,10 +6,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quartermill.operators.aggregates import known_groups
 from quartermill.operators.graph import undirected
@@ -18,61 +18,67 @@ from quartermill.operators.ordering import number_rows, with_position
 from quartermill.operators.ranking import top_rows
 from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.plans import entities
+from quartermill.plans.models import UNTIL_CONVERGED
 from quartermill.session import run_together
 from quartermill.sources.tables import read_table, read_tables
-from quartermill.storage import stage
+from quartermill.storage import stage, stage_counting
 
-# A profile is a dense vector, so the technologies must be a vocabulary and not free text.
-MAX_TECHNOLOGIES = 10_000
 CLUSTERING_STARTS = 4
 
 
-def _technology_profiles(projects: DataFrame, min_projects: int) -> DataFrame:
-    """For each unit with enough labelled projects, their ``project_count`` and ``profile`` of shares per technology."""
-    counts = stage(known_groups(projects, "unidade", "tecnologia_habilitadora").count(), "technology-counts")
-    technologies = sorted(
-        row[0] for row in counts.select("tecnologia_habilitadora").distinct().take(MAX_TECHNOLOGIES + 1)
-    )
-    if len(technologies) > MAX_TECHNOLOGIES:
-        raise ValueError(f"there are more than {MAX_TECHNOLOGIES} technologies; clean the labels first")
+def _technology_shares(projects: DataFrame, min_projects: int) -> DataFrame:
+    """For each unit with enough labelled projects, their ``project_count`` and each ``technology``'s ``share``."""
+    labelled = projects.withColumnRenamed("tecnologia_habilitadora", "technology")
+    counts = stage(known_groups(labelled, "unidade", "technology").count(), "technology-counts")
+    totals = counts.groupBy("unidade").agg(F.sum("count").alias("project_count"))
+    eligible = totals.where(F.col("project_count") >= min_projects)
+    shares = salted_join(counts, eligible, "unidade", HotKeys.of(counts, "unidade"))
+    return stage(shares.withColumn("share", F.expr("count / project_count")).drop("count"), "shares")
+
 
-    def share(technology: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("counts", technology)) / F.col("project_count")
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """An MLlib vector of sorted ``index`` and ``share`` entries. Its JSON form is the way to one without a UDF."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": entries["index"], "values": entries["share"]}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
+
+def _centre_distances(members: DataFrame) -> DataFrame:
+    """From shares with their unit's ``segment_no``, each unit's distance from the mean of its segment."""
+    sizes = members.groupBy("segment_no").agg(F.count_distinct("unidade").alias("units"))
+    sums = members.groupBy("segment_no", "technology").agg(F.sum("share").alias("shares"))
+    centres = sums.join(F.broadcast(sizes), "segment_no").withColumn("mean", F.expr("shares / units"))
+    norms = centres.groupBy("segment_no").agg(F.expr("sum(mean * mean) AS norm"), F.expr("count(*) AS technologies"))
+    # A unit differs from the centre by the whole mean in each technology that it does not use.
+    unused = "if(count(*) = technologies, 0, greatest(norm - sum(mean * mean), 0))"
     return (
-        counts.groupBy("unidade")
-        .agg(
-            F.sum("count").alias("project_count"),
-            F.map_from_entries(F.collect_list(F.struct("tecnologia_habilitadora", "count"))).alias("counts"),
-        )
-        .where(F.col("project_count") >= min_projects)
-        .select(
-            "unidade", "project_count", F.transform(F.lit(technologies).cast("array<string>"), share).alias("profile")
-        )
+        lookup(members, centres, ["technology", "segment_no"], hot=HotKeys.of(members, "technology"))
+        .join(F.broadcast(norms), "segment_no")
+        .groupBy("unidade", "project_count", "segment_no", "norm", "technologies")
+        .agg(F.expr(f"sqrt(sum(pow(share - mean, 2)) + {unused}) AS centre_distance"))
+        .drop("norm", "technologies")
     )
 
 
 def unit_segments(spark: SparkSession, data_dir: str, segments: int = 8, min_projects: int = 5) -> DataFrame:
     """Cluster units into peer groups by their mix of technologies, with each unit's distance from its group's mean.
 
-    The tightest of several k-means runs is kept.
+    Profiles are sparse, so there may be any number of technologies. The tightest of several k-means runs is kept.
     """
-    projects = entities.projects(read_table(spark, data_dir, "portfolio"))
-    profiles = stage(_technology_profiles(projects, min_projects), "profiles")
-    if profiles.isEmpty():
-        return profiles.selectExpr("unidade", "project_count", "1 AS segment_no", "0D AS centre_distance")
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    shares = _technology_shares(entities.projects(read_table(spark, data_dir, "portfolio")), min_projects)
+    numbered = with_position(shares.select("technology").distinct(), ["technology"], "index")
+    technologies, technology_count = stage_counting(numbered, "technologies")
+    if not technology_count:
+        return shares.selectExpr("unidade", "project_count", "1 AS segment_no", "0D AS centre_distance")
+    profile = _sparse_vector(technology_count + 1, F.sort_array(F.collect_list(F.struct("index", "share"))))
+    indexed = salted_join(shares, technologies, "technology", HotKeys.of(shares, "technology"))
+    points = stage(indexed.groupBy("unidade").agg(profile.alias("features")), "profiles")
     # The default block solver fails when there are fewer distinct profiles than segments.
-    clusterings = [KMeans(k=segments, seed=seed, maxIter=10, solver="row") for seed in range(CLUSTERING_STARTS)]
-    starts = [partial(clustering.fit, points) for clustering in clusterings]
+    clustering = partial(KMeans, k=segments, maxIter=UNTIL_CONVERGED, solver="row")
+    starts = [partial(clustering(seed=seed).fit, points) for seed in range(CLUSTERING_STARTS)]
     model = min(run_together(spark, *starts), key=lambda fitted: fitted.summary.trainingCost)
-    assigned = model.transform(points).withColumn("segment_no", F.col("prediction") + 1)
-    centres = assigned.groupBy("segment_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(F.broadcast(centres), "segment_no").select(
-        "unidade", "project_count", "segment_no", distance.alias("centre_distance")
-    )
+    assigned = model.transform(points).selectExpr("unidade", "prediction + 1 AS segment_no")
+    return _centre_distances(stage(salted_join(shares, assigned, "unidade", HotKeys.of(shares, "unidade")), "segments"))
 
 
 def unit_recommendations(

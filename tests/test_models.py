@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from statistics import median
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from quartermill.definitions import self_contained
@@ -125,6 +127,38 @@ def test_equal_profiles_share_a_segment(spark, tmp_path):
     assert bag(unit_segments(spark, data_dir), "segment_no", "centre_distance") == {(1, 0.0): 2}
 
 
+def test_segments_of_very_many_technologies(spark, tmp_path):
+    rows = [{"unidade": unit, "tecnologia_habilitadora": f"{unit < 'c'}{n}"} for unit in "abcd" for n in range(6_000)]
+    found = sorted(unit_segments(spark, portfolio_dir(tmp_path, rows)).collect())
+    assert found[0].segment_no == found[1].segment_no != found[2].segment_no == found[3].segment_no
+    assert {row.centre_distance for row in found} == {0}
+
+
+OUTCOME_CHANGES = [
+    (technology_classifier, {"tecnologia_habilitadora": "other"}),
+    (filing_propensity, {"data_pedido": date(2024, 12, 31)}),
+    (amount_imputation, {"valor_empresa": 1}),
+    (unit_recommendations, {"cnpj": "other"}),
+]
+
+
+@pytest.mark.parametrize("job, changes", OUTCOME_CHANGES)
+def test_held_out_outcomes_never_inform_a_model(spark, small_dir, tmp_path, job, changes):
+    def rows_of(table):
+        return pq.read_table(f"{small_dir}/{table}.parquet").to_pylist()
+
+    recent = {code for (code,) in ask(small_dir, "SELECT codigo_projeto FROM projects WHERE year(contracted) >= 2024")}
+    tables = {
+        table: [row | changes if row["codigo_projeto"] in recent else row for row in rows_of(table)]
+        for table in ("portfolio", "projetos_empresas", "pedidos_pi")
+    }
+    before, after = (
+        sorted(job(spark, data_dir).drop("given_label", "filed", "valor_empresa").collect())
+        for data_dir in (small_dir, write_inputs(tmp_path, **tables))
+    )
+    assert recent and before and [tuple(row) for row in after] == [pytest.approx(tuple(row)) for row in before]
+
+
 def test_unit_recommendations(spark, data_dir, learnable):
     known, later = defaultdict(set), defaultdict(set)
     pairs = """
@@ -186,8 +220,14 @@ def test_topics_follow_planted_themes(spark, tmp_path):
     assert counts == {(True, 2020): 30, (False, 2020): 10, (False, 2021): 20}
 
 
+def test_a_theme_of_rare_words_is_named_among_very_many_words(spark, tmp_path):
+    wordy = " ".join(f"w{number}" for number in range(21_000))
+    data_dir = portfolio_dir(tmp_path, [{"titulo_publico": title} for title in [wordy] * 9 + ["grafeno raro"] * 3])
+    assert ("grafeno, raro", 3) in bag(title_topics(spark, data_dir, topics=2), "top_terms", "project_count")
+
+
 def test_topic_shares_add_up_within_each_year(spark, messy_dir):
-    shares = title_topics(spark, messy_dir, iterations=2).groupBy("contract_year").sum("topic_share").collect()
+    shares = title_topics(spark, messy_dir).groupBy("contract_year").sum("topic_share").collect()
     assert shares and all(share == pytest.approx(1) for _, share in shares)
 
 
