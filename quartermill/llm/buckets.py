@@ -1,13 +1,13 @@
 """Comparing the members of hash buckets, and grouping what turns out to be linked.
 
 ``members`` has a long ``bucket``, a long ``node`` and whatever a comparison needs. No bucket is capped:
-a crowded one is cut into blocks, and every two blocks meet in a *tile* of their own. Pairs exist only
-as a tile's boolean matrix, and leave the task as a spanning forest.
+a crowded one is cut into blocks, and two blocks meet in a *tile* of their own. Pairs exist only
+as a tile's boolean matrix, and leave the task as a spanning forest, the same one if the task is repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import run_starts
-from quartermill.llm.runtime import Batches, Columns, map_batches, stage, whole_groups
+from quartermill.llm.runtime import Batches, Columns, map_batches, stage, stage_counting, whole_groups
 from quartermill.operators.connectivity import component_leaders, lowest_connected
 from quartermill.operators.skew import HotKeys, salted_join
 
@@ -24,31 +24,54 @@ _BUNDLE_ROWS = 128
 _BATCH_ROWS = 10_000
 
 
+def _crowded(members: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """The buckets that need several ``blocks``, and how many there are."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    return stage_counting(sizes.where("blocks > 1"), "crowded-buckets")
+
+
+def _block(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node"), blocks)
+
+
+def _dealt(members: DataFrame, columns: Sequence[str], own: Column, others: Column) -> DataFrame:
+    """Send each member of the block ``own`` to that block's tiles with the blocks in the array ``others``."""
+    other = F.col("other_block")
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
+    return (
+        members.withColumn("other_block", F.explode(others))
+        .select(*columns, tile, F.signum(own - other).cast("byte").alias("side"))
+        .repartition("tile")
+        .sortWithinPartitions("tile", "node")
+    )
+
+
 def tiled(members: DataFrame, block_rows: int) -> DataFrame:
     """The members, partitioned and sorted by ``tile``. Any two members of a bucket share a tile.
 
     ``side`` is 0 in the tile that compares a block with itself, and 1 or -1 in a tile of two blocks.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = stage(sizes.where("blocks > 1"), "crowded-buckets")
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other_block")
-    return (
-        members.join(crowded, "bucket", "left")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            *members.columns,
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.signum(own - other).cast("byte").alias("side"),
+    sized, blocks = members.join(_crowded(members, block_rows)[0], "bucket", "left"), F.coalesce("blocks", F.lit(1))
+    return _dealt(sized, members.columns, _block(blocks), F.sequence(F.lit(0), blocks - 1))
+
+
+def _unsettled_tiles(crowd: DataFrame, columns: Sequence[str], block_rows: int) -> DataFrame:
+    """Tiles for all pairs in a bucket, except those within its largest group of members with one ``leader``."""
+    layouts = (
+        crowd.groupBy("bucket", "leader")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("leader", F.struct("count", "leader")).alias("core"),
+            F.ceil(F.max("count") / block_rows).alias("core_blocks"),
+            F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("outer_blocks"),
         )
-        .repartition("tile")
-        .sortWithinPartitions("tile")
     )
-
-
-def tile_leaders(linked: np.ndarray) -> np.ndarray:
-    """For each row of a square link matrix, the first row that it is connected to."""
-    return lowest_connected(*np.nonzero(np.triu(linked, 1)), len(linked))
+    placed = salted_join(crowd, layouts.where("outer_blocks > 0"), "bucket", HotKeys.of(crowd, "bucket"))
+    in_core, outer = F.col("leader") == F.col("core"), F.col("outer_blocks")
+    own = F.when(in_core, outer + _block("core_blocks")).otherwise(_block(outer))
+    partners = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
+    return _dealt(placed, columns, own, F.sequence(F.lit(0), partners - 1))
 
 
 def _without_loners(batches: Batches) -> Batches:
@@ -58,16 +81,30 @@ def _without_loners(batches: Batches) -> Batches:
 
 
 def bucket_links(members: DataFrame, similar: Callable[[pa.RecordBatch], np.ndarray], block_rows: int) -> DataFrame:
-    """Edges ``a``-``b`` that connect the same nodes as all ``similar`` pairs within buckets do."""
+    """Stored edges ``a``-``b`` that connect the same nodes as all ``similar`` pairs within buckets do.
+
+    Blocks are first compared with themselves only. They differ from bucket to bucket, so that is enough
+    to connect a large group of near copies, whose own pairs then need no comparison at all.
+    """
 
     def spanning_edges(batches: Batches) -> Iterator[Columns]:
         for rows in whole_groups(_without_loners(batches), "tile", _BUNDLE_ROWS):
             tiles, nodes = rows["tile"].to_numpy(), rows["node"].to_numpy()
-            leaders = nodes[tile_leaders(similar(rows) & (tiles[:, None] == tiles))]
-            moved = leaders != nodes
-            yield np.minimum(leaders, nodes)[moved], np.maximum(leaders, nodes)[moved]
-
-    return map_batches(tiled(members, block_rows), spanning_edges, "a long, b long")
+            linked = np.triu(similar(rows) & (tiles[:, None] == tiles), 1)
+            leaders = nodes[lowest_connected(*np.nonzero(linked), len(rows))]
+            yield leaders[leaders != nodes], nodes[leaders != nodes]
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return stage(map_batches(tiles, spanning_edges, "a long, b long").distinct(), "links")
+
+    crowded, crowded_count = _crowded(members, block_rows)
+    own = _block(F.coalesce("blocks", F.lit(1)))
+    links = links_in(_dealt(members.join(crowded, "bucket", "left"), members.columns, own, F.array(own)))
+    if not crowded_count:
+        return links
+    led = members.join(crowded, "bucket", "semi").join(component_leaders(links), "node", "left")
+    crowd = stage(led.withColumn("leader", F.coalesce("leader", "node")), "crowd")
+    return links.union(links_in(_unsettled_tiles(crowd, members.columns, block_rows)))
 
 
 def with_components(rows: DataFrame, edges: DataFrame, *summaries: Column) -> DataFrame:

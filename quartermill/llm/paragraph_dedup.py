@@ -167,8 +167,7 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     schema = f"{KEY_SCHEMA}, start int, end int, node long, bands array<long>"
     units = stage(map_batches(texts, partial(_units, matching=matching), schema), "passages")
     members = _colliding(texts, units).select("node", "text", F.explode("buckets").alias("bucket"))
-    links = bucket_links(members, partial(_similar, matching=matching), matching.block_rows)
-    edges = stage(links.distinct(), "similar-paragraphs")
+    edges = bucket_links(members, partial(_similar, matching=matching), matching.block_rows)
     twice = units.groupBy("node").count().where("count > 1").select("node")
     repeated = stage(twice.union(edges.select(F.explode(F.array("a", "b")))).distinct(), "repeated-nodes")
     occurrences = salted_join(units.drop("bands"), repeated, "node", HotKeys.of(units, "node"), "semi")
