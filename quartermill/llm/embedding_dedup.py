@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quartermill.llm.arrays import grouped, list_array, owners, values_of
 from quartermill.llm.buckets import tiled, with_components
 from quartermill.llm.projection_forest import Forest
-from quartermill.llm.runtime import Batches, Columns, map_batches, stage, stage_counting, whole_groups
+from quartermill.llm.runtime import Batches, Columns, lowest_hashes, map_batches, stage, stage_counting, whole_groups
 from quartermill.operators.connectivity import lowest_connected
 from quartermill.operators.skew import HotKeys, salted_join
 
@@ -57,7 +57,7 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _fit_forest(vectors: DataFrame, count: int, threshold: float, indexing: Indexing) -> Forest:
-    drawn = vectors.orderBy("node").limit(indexing.sample_size).select("embedding").toArrow()[0].combine_chunks()
+    drawn = lowest_hashes(vectors, "node", count, indexing.sample_size).toArrow()["embedding"].combine_chunks()
     by_length = [members for _, members in grouped(drawn.value_lengths().to_numpy())]
     sample = _units(drawn.take(max(by_length, key=len))) if by_length else np.ones((1, 1))
     depth = math.ceil(math.log2(max(count / indexing.leaf_size, 1)))

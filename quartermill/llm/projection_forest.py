@@ -11,6 +11,8 @@ from quartermill.llm.arrays import grouped, offsets_of
 
 _NODE_SAMPLE = 48
 _PROBES = 4_000
+# Keeps a bound off the sampled vector that it came from, whose side would otherwise depend on rounding.
+_CLEARANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -27,12 +29,13 @@ class SpillTree:
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int, spill: float, random: np.random.Generator) -> SpillTree:
         tree = cls(random.standard_normal((depth, sample.shape[1])), [])
+        shares = np.array([1 - spill, 1 + spill]) / 2
         rows, nodes, width = np.arange(len(sample)), np.zeros(len(sample), np.int64), 1
         for level, projections in enumerate(tree.directions @ sample.T):
             tree.bounds.append(np.zeros((width, 2)))
             for node, members in grouped(nodes):
                 ordered = np.sort(projections[rows[members]])
-                tree.bounds[level][node] = ordered[(len(ordered) * (0.5 + np.array([-spill, spill]) / 2)).astype(int)]
+                tree.bounds[level][node] = ordered[(len(ordered) * shares).astype(int)] + _CLEARANCE
             if len(sample) >= 2 * width * _NODE_SAMPLE:
                 rows, nodes = tree._descend(level, projections, rows, nodes)
                 width *= 2

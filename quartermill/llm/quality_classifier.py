@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quartermill.llm.arrays import bytes_of, list_array, offsets_of, owners, row_sums, run_starts, values_of
 from quartermill.llm.boosting import BoostedTrees, Boosting, fit_trees
 from quartermill.llm.documents import computed_from_text, text_or_empty, text_slices
-from quartermill.llm.runtime import Batches, Columns, map_batches
+from quartermill.llm.runtime import Batches, Columns, lowest_hashes, map_batches, stage_counting
 from quartermill.llm.words import Words
 
 # Kinds of bytes whose share of a text is a feature.
@@ -95,21 +95,20 @@ def train_classifier(
 
     At most ``max_examples`` of them are used, drawn by a hash of their id; only those ids are broadcast
     and only their features collected. Null ids and other labels are ignored, as is a document whose
-    labels disagree. With no example left, every score is 0.5.
+    labels disagree. A repeated id gives one example. With no example left, every score is 0.5.
     """
-    drawn = (
+    usable = (
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where("label IN (0, 1)")
-        .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_examples)
+        .join(docs.select("doc_id").distinct(), "doc_id")
     )
+    candidates, count = stage_counting(usable.withColumn("draw", F.xxhash64("doc_id")), "labels")
+    drawn = lowest_hashes(candidates, "draw", count, max_examples)
     labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(drawn), "doc_id")
     examples = map_batches(labelled, _examples, "draw long, label double, features array<double>")
-    sample = examples.orderBy("draw", "features").limit(max_examples).toArrow()
+    sample = examples.groupBy("draw", "label").agg(F.min("features").alias("features")).toArrow().sort_by("draw")
     values, _ = values_of(sample["features"].combine_chunks())
     width = document_features(pa.array([""])).shape[1]
     return fit_trees(values.reshape(-1, width), sample["label"].to_numpy(), settings)

@@ -112,3 +112,17 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and its group of fingerprints linked by two differing bits or fewer."""
     return simhash_groups(read_corpus_table(spark, data_dir))
+
+
+JOBS = (
+    perplexity_scores,
+    repeated_bytes,
+    quality_scores,
+    packed_pieces,
+    stored_tokens,
+    sentence_piece_ids,
+    embedding_duplicates,
+    quality_verdicts,
+    repeated_paragraphs,
+    simhash_duplicates,
+)

@@ -35,6 +35,15 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return stage_counting(df, purpose)[0]
 
 
+def lowest_hashes(df: DataFrame, hashes: str, rows: int, size: int) -> DataFrame:
+    """A repeatable sample: of a table with that many ``rows``, the ``size`` with the lowest 64-bit ``hashes``.
+
+    Higher hashes are dropped where they are read, so the task that picks the lowest gets few more than it needs.
+    """
+    share = (2 * size + 100) / max(rows, 1)
+    return df.where(df[hashes] <= (2 * share - 1) * 2.0**63).orderBy(hashes).limit(size)
+
+
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """The columns under the names and types of ``schema``."""
     arrays = [

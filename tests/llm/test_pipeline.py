@@ -5,24 +5,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quartermill.llm import queries
+from quartermill.llm.__main__ import main
 from quartermill.llm.documents import read_corpus_table
 from quartermill.storage import stage
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import bag
 
-QUERIES = [
-    queries.perplexity_scores,
-    queries.repeated_bytes,
-    queries.quality_scores,
-    queries.packed_pieces,
-    queries.stored_tokens,
-    queries.sentence_piece_ids,
-    queries.embedding_duplicates,
-    queries.quality_verdicts,
-    queries.repeated_paragraphs,
-    queries.simhash_duplicates,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.JOBS, corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +47,8 @@ def test_stages_carry_odd_rows_and_extra_columns(spark, small_dir, name, apply_s
     kept = apply_stage(spark, docs, small_dir)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "row", "score", "removed") <= bag(docs, "doc_id", "row", "score", "removed")
+
+
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["quality_scores", small_dir, f"{tmp_path}/scores"])
+    assert bag(spark.read.parquet(f"{tmp_path}/scores"), "doc_id") == bag(read_corpus_table(spark, small_dir), "doc_id")
