@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,23 +39,31 @@ def _window_anchors(data: np.ndarray, min_length: int, anchor_length: int) -> tu
     return anchors, taken[1:][taken[1:] == taken[:-1]]
 
 
-def _segments(batches: Batches, min_length: int, anchor_length: int) -> Iterator[Columns]:
-    """Runs of up to ``min_length`` windows with one anchor. Only a ``recurring`` one can repeat within itself."""
+def _parts(batches: Batches, min_length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """The rows, bytes and offsets of a few texts, or of overlapping parts of a long one, and where the part begins."""
     for batch in text_slices(batches, _HASHED_BYTES):
         data, offsets = bytes_of(batch["text"])
+        for shift in range(0, len(data) - min_length + 1, _HASHED_BYTES):
+            part = data[shift : shift + _HASHED_BYTES + min_length - 1]
+            yield batch.drop_columns("text"), part, np.minimum(offsets, len(part)), shift
+
+
+def _segments(batches: Batches, min_length: int, anchor_length: int) -> Iterator[Columns]:
+    """Runs of up to ``min_length`` windows with one anchor. Only a ``recurring`` one can repeat within itself."""
+    for rows, data, offsets, shift in _parts(batches, min_length):
         anchors, recurring = _window_anchors(data, min_length, anchor_length)
         firsts = np.union1d(run_starts(anchors), offsets[:-1])
         texts = np.searchsorted(offsets, firsts, "right") - 1
         stops = np.minimum(np.append(firsts[1:], len(anchors)), offsets[texts + 1] - min_length + 1)
-        parts = np.maximum(-((firsts - stops) // min_length), 0)
-        firsts, texts, stops = (np.repeat(values, parts) for values in (firsts, texts, stops))
-        starts = firsts + ragged_range(0, parts) * min_length
+        counts = np.maximum(-((firsts - stops) // min_length), 0)
+        firsts, texts, stops = (np.repeat(values, counts) for values in (firsts, texts, stops))
+        starts = firsts + ragged_range(0, counts) * min_length
         ends = np.minimum(starts + min_length, stops) + min_length - 1
         digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         yield (
-            *batch.drop_columns("text").take(texts).columns,
-            starts - offsets[texts],
-            ends - offsets[texts],
+            *rows.take(texts).columns,
+            starts - offsets[texts] + shift,
+            ends - offsets[texts] + shift,
             anchors[starts].view(np.int64),
             np.array(digests, np.uint64).view(np.int64),
             np.isin(anchors[starts], recurring),

@@ -76,6 +76,7 @@ def test_removal_equals_counting_every_window(spark):
         (26, "z" * 401),
         (27, passage[:200]),
         (28, passage[200:400]),
+        (29, prose(9, 30_000)[40_000:110_000]),
     ]
     assert removal(spark, rows) == Counter(plain_removal(rows, 400))
 
