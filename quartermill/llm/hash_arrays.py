@@ -64,13 +64,12 @@ def save_arrays(uri: str, arrays: Mapping[str, np.ndarray | HashArray]) -> None:
         writer.write_batch(batch)
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray | HashArray]:
-    """Flat views of what ``save_arrays`` stored. A file on a store that is not mounted is read instead of mapped."""
+def map_arrays(path: str) -> dict[str, np.ndarray | HashArray]:
+    """Flat, memory-mapped views of what ``save_arrays`` stored."""
 
     def view(cell: pa.Array) -> np.ndarray | HashArray:
         return HashArray(*map(view, cell.flatten())) if pa.types.is_struct(cell.type) else cell.values.to_numpy()
 
-    file_system, path = fs.FileSystem.from_uri(uri)
-    with pa.memory_map(path) if file_system.type_name == "local" else file_system.open_input_file(path) as file:
+    with pa.memory_map(path) as file:
         batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
     return {name: view(batch[name]) for name in batch.column_names}

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -26,13 +27,14 @@ from quartermill.llm.ngram_counts import (
     ngram_columns,
     ngram_packets,
     packets,
+    shared_counts,
     summed,
     token_hashes,
     write_ngrams,
     write_shards,
     write_vocabulary,
 )
-from quartermill.llm.runtime import Batches, Columns, map_batches, once_per_worker
+from quartermill.llm.runtime import Batches, Columns, map_batches
 from quartermill.sinks.files import whole_file
 from quartermill.storage import absolute_uri
 
@@ -54,6 +56,7 @@ class LanguageModel:
     """Where a model's counts are stored, and the few figures that describe them."""
 
     folder_uri: str
+    name: str  # new for each training, so no worker can mix the files of two
     shards: int
     tokens: int
     words: int
@@ -68,6 +71,10 @@ class LanguageModel:
         with file_system.open_input_stream(path) as file:
             return cls(**json.loads(file.read()) | {"folder_uri": folder_uri})
 
+    def counts(self, spark: SparkSession) -> Callable[[], MappedCounts]:
+        """A function that gives tasks the stored counts."""
+        return shared_counts(spark, f"{self.folder_uri}/{self.name}", self.shards, len(self.discounts))
+
     def probabilities(self, stored: MappedCounts, grams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last token. All unknown words together count as one more word."""
         probabilities = np.full(grams.shape[1], 1 / (self.words + 1))
@@ -87,9 +94,9 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 3, shard_byt
     repeated row counts again. A model without texts gives every token probability one.
     """
     spark, texts = docs.sparkSession, docs.select(text_or_empty())
-    folder_uri = absolute_uri(spark, folder)
+    folder_uri, name = absolute_uri(spark, folder), uuid.uuid4().hex
+    prefix_uri = f"{folder_uri}/{name}"
     shards = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
-    stored = once_per_worker(spark, MappedCounts, folder_uri, shards)
 
     def count_words(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -99,17 +106,18 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 3, shard_byt
 
     def count_ngrams(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            ids, _, offsets = stored().tokens(batch["text"])
+            ids, _, offsets = vocabulary().tokens(batch["text"])
             yield ngram_packets(ngram_columns(ids, offsets, order), shards)
 
     counted = map_batches(texts, count_words, PACKET)
-    _, (tokens, words) = write_shards(counted, 2, shards, partial(write_vocabulary, folder_uri))
+    _, (tokens, words) = write_shards(counted, 2, shards, partial(write_vocabulary, prefix_uri))
+    vocabulary = shared_counts(spark, prefix_uri, shards, order=0)
     counted, estimates = map_batches(texts, count_ngrams, PACKET), []
     for length in range(order, 0, -1):
-        counted, tally = write_shards(counted, length + 1, shards, partial(write_ngrams, folder_uri))
+        counted, tally = write_shards(counted, length + 1, shards, partial(write_ngrams, prefix_uri))
         estimates.insert(0, discounts(tally[1:5]))
 
-    model = LanguageModel(folder_uri, shards, tokens, words, [*tally[:3], sum(tally[3:])], estimates)
+    model = LanguageModel(folder_uri, name, shards, tokens, words, [*tally[:3], sum(tally[3:])], estimates)
     with whole_file(*fs.FileSystem.from_uri(f"{folder_uri}/model.json")) as file:
         file.write(json.dumps(asdict(model)).encode())
     return model
@@ -121,7 +129,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` is the log10 probability under add-one unigrams, for comparison. Every row is scored on
     its own and without a shuffle; a null text is scored as an empty one.
     """
-    stored = once_per_worker(docs.sparkSession, MappedCounts, model.folder_uri, model.shards)
+    stored = model.counts(docs.sparkSession)
 
     def scores(texts: pa.Array) -> Columns:
         ids, counts, offsets = stored().tokens(texts)

@@ -8,18 +8,22 @@ and travel as compressed *packets* of a few bytes per n-gram.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import grouped, narrowest, ragged_range, run_starts, scramble
 from quartermill.llm.hash_arrays import HashArray, map_arrays, save_arrays
-from quartermill.llm.runtime import Batches, Columns, map_batches, stage
+from quartermill.llm.runtime import Batches, Columns, map_batches, once_per_worker, stage
 from quartermill.llm.words import Words
 
 PACKET = "shard int, width int, rows int, payload binary, tally array<long>"
@@ -27,8 +31,8 @@ START_ID, UNKNOWN_ID = 0, -1
 # No word holds a space.
 _END_HASH = xxhash.xxh3_64_intdigest(b" end")
 _FOLD_ROWS = 1_500_000
-# How many shards a worker keeps open. Mapped ones cost address space only; those read from a remote store cost memory.
-_MAPPED_SHARDS, _READ_SHARDS = 30_000, 32
+# A worker keeps this many files mapped, well within what operating systems allow. They cost address space only.
+_MAPPED_SHARDS = 30_000
 
 ShardWriter = Callable[[int, np.ndarray], tuple[list[int], np.ndarray | None]]
 
@@ -59,9 +63,13 @@ def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
     return grouped(hashes % shards)
 
 
-def shard_uri(folder_uri: str, order: int, shard: int) -> str:
-    """Where a shard is stored. Order 0 is the vocabulary."""
-    return f"{folder_uri}/order-{order}/{shard:06d}.arrow"
+def order_folder(prefix: str, order: int) -> str:
+    """Where the shards of an order are stored. Order 0 is the vocabulary."""
+    return f"{prefix}-order-{order}"
+
+
+def _shard_file(prefix: str, order: int, shard: int) -> str:
+    return f"{order_folder(prefix, order)}/{shard:06d}.arrow"
 
 
 def summed(table: np.ndarray) -> np.ndarray:
@@ -140,15 +148,15 @@ def write_shards(sent: DataFrame, height: int, shards: int, write: ShardWriter)
     return results.where("shard IS NOT NULL"), [total for _, total in sorted(tallies)]
 
 
-def write_vocabulary(folder_uri: str, shard: int, table: np.ndarray) -> tuple[list[int], None]:
+def write_vocabulary(prefix_uri: str, shard: int, table: np.ndarray) -> tuple[list[int], None]:
     """Store words by their rank in the shard, from 1. The tally is the number of tokens and of words."""
     hashes, counts = table[:, np.argsort(-table[1], kind="stable")]
     ranks = HashArray.build(hashes.view(np.uint64), np.arange(1, len(counts) + 1), np.uint64)
-    save_arrays(shard_uri(folder_uri, 0, shard), {"ranks": ranks, "counts": narrowest(np.append(0, counts))})
+    save_arrays(_shard_file(prefix_uri, 0, shard), {"ranks": ranks, "counts": narrowest(np.append(0, counts))})
     return [int(counts.sum()), len(counts)], None
 
 
-def write_ngrams(folder_uri: str, shard: int, table: np.ndarray) -> tuple[list[int], np.ndarray | None]:
+def write_ngrams(prefix_uri: str, shard: int, table: np.ndarray) -> tuple[list[int], np.ndarray | None]:
     """Store counts and context profiles. The tally is the sum of the counts, then how many are 1, 2, 3, 4 or more.
 
     A profile is a context's total and how many words follow it once, twice and more often. Few profiles
@@ -164,24 +172,18 @@ def write_ngrams(folder_uri: str, shard: int, table: np.ndarray) -> tuple[list[i
         _, examples, numbers = np.unique(ngram_hashes(profiles)[0], return_index=True, return_inverse=True)
         arrays["contexts"] = HashArray.build(contexts[starts], numbers + 1)
         arrays["profiles"] = np.pad(profiles[:, examples].T, ((1, 0), (0, 0)))
-    save_arrays(shard_uri(folder_uri, len(grams), shard), arrays)
+    save_arrays(_shard_file(prefix_uri, len(grams), shard), arrays)
     tally = [int(counts.sum()), *np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()]
     return tally, grams[1:] if len(grams) > 1 else None
 
 
 class MappedCounts:
-    """A worker's view of the stored counts."""
-
-    def __init__(self, folder_uri: str, shards: int):
-        self._folder_uri, self._shards = folder_uri, shards
-        self._open_shards = _MAPPED_SHARDS if folder_uri.startswith("file:") else _READ_SHARDS
-        self._mapped: dict[tuple[int, int], dict] = {}
+    """A worker's view of the stored counts. A relative ``prefix`` names files that Spark has fetched for it."""
 
-    def _shard(self, order: int, shard: int) -> dict:
-        arrays = self._mapped.get((order, shard)) or map_arrays(shard_uri(self._folder_uri, order, shard))
-        if len(self._mapped) < self._open_shards:
-            self._mapped[order, shard] = arrays
-        return arrays
+    def __init__(self, prefix: str, shards: int):
+        located = os.path.join(SparkFiles.getRootDirectory(), prefix)
+        self._shard = lru_cache(_MAPPED_SHARDS)(lambda order, shard: map_arrays(_shard_file(located, order, shard)))
+        self._shards = shards
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's id and training count, and each text's first token."""
@@ -206,3 +208,20 @@ class MappedCounts:
                 profiles[members] = arrays["profiles"].reshape(-1, 4).take(numbers[numbers > 0], axis=0)
             counts[members] = arrays["counts"].get(hashes[members])
         return counts, profiles
+
+
+def _is_mounted(uri: str) -> bool:
+    return urlsplit(uri).scheme == "file"
+
+
+def shared_counts(spark: SparkSession, prefix_uri: str, shards: int, order: int) -> Callable[[], MappedCounts]:
+    """A function that gives tasks the counts up to ``order``.
+
+    Files on a mounted store are mapped in place. From any other, Spark fetches them once for each executor.
+    """
+    path = unquote(urlsplit(prefix_uri).path)
+    if _is_mounted(prefix_uri):
+        return once_per_worker(spark, MappedCounts, path, shards)
+    for fetched in range(order + 1):
+        spark.sparkContext.addFile(order_folder(prefix_uri, fetched), recursive=True)
+    return once_per_worker(spark, MappedCounts, os.path.basename(path), shards)

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quartermill.llm import ngram_counts
 from quartermill.llm.hash_arrays import HashArray, map_arrays, save_arrays
 from quartermill.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, score_texts, train_language_model
-from quartermill.llm.ngram_counts import MappedCounts, summed
+from quartermill.llm.ngram_counts import summed
 from quartermill.llm.queries import perplexity_scores
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 
@@ -66,7 +67,7 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
 
 def test_probabilities_add_up_to_one_in_any_context(spark, tmp_path):
     model = train_language_model(documents(spark, TRAINING), str(tmp_path), shard_bytes=60_000)
-    stored = MappedCounts(model.folder_uri, model.shards)
+    stored = model.counts(spark)()
     vocabulary = np.unique(stored.tokens(pa.array(["unseen", *(text or "" for _, text in TRAINING)]))[0])
     for context in ("er er", "echo echo", "unseen er", "er unseen"):
         ids = stored.tokens(pa.array([context]))[0]
@@ -74,6 +75,16 @@ def test_probabilities_add_up_to_one_in_any_context(spark, tmp_path):
         assert model.probabilities(stored, grams).sum() == pytest.approx(1)
 
 
+def test_a_model_on_a_store_that_is_not_mounted_is_fetched_by_spark(spark, tmp_path, monkeypatch):
+    def scores():
+        docs = documents(spark, TRAINING)
+        return sorted(row.score for row in score_texts(docs, train_language_model(docs, f"{tmp_path}/a b")).collect())
+
+    mapped_in_place = scores()
+    monkeypatch.setattr(ngram_counts, "_is_mounted", lambda uri: False)
+    assert scores() == mapped_in_place
+
+
 def test_a_model_without_texts_scores_zero(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path))
     assert model.discounts == [FALLBACK_DISCOUNTS] * 3
@@ -90,10 +101,9 @@ def test_the_model_beats_add_one_unigrams_on_held_out_documents(spark, medium_di
 @pytest.mark.parametrize("size", [0, 1, 17, 20_000])
 def test_a_mapped_hash_array_finds_its_keys_and_no_others(tmp_path, size):
     hashes = np.random.default_rng(size).integers(0, 2**64, size + 500, np.uint64)
-    uri = (tmp_path / "table").as_uri()
-    save_arrays(uri, {"table": HashArray.build(hashes[:size], np.arange(1, size + 1))})
+    save_arrays((tmp_path / "table").as_uri(), {"table": HashArray.build(hashes[:size], np.arange(1, size + 1))})
     allocated = pa.total_allocated_bytes()
-    table = map_arrays(uri)["table"]
+    table = map_arrays(f"{tmp_path}/table")["table"]
     assert pa.total_allocated_bytes() - allocated < 4_096
     assert table.get(hashes).tolist() == [*range(1, size + 1), *[0] * 500]
 
