@@ -96,20 +96,21 @@ def unit_recommendations(
     history = stage(entities.Links(links).collaborations(earlier), "history")
     reach = history.groupBy("unidade").count()
     popular = with_position(reach, [F.desc("count"), "unidade"], "popularity").drop("count")
+    busy_units = HotKeys.of(history, "unidade")
     homes = stage(
-        salted_join(history, popular, "unidade", HotKeys.of(history, "unidade"))
+        salted_join(history, popular, "unidade", busy_units)
         .groupBy("cnpj")
         .agg(F.max_by("unidade", F.struct("projects", "popularity")).alias("home"), F.count("*").alias("known")),
         "homes",
     )
     visits = salted_join(history, homes, "cnpj", HotKeys.of(history, "cnpj")).where("unidade != home")
-    kinship = (
+    shared = (
         undirected(visits.selectExpr("home AS node", "unidade AS neighbour", "1 AS weight"))
         .groupBy(F.col("node").alias("home"), F.col("neighbour").alias("unidade"))
         .count()
-        .join(popular, "unidade")
     )
-    kin = number_rows(stage(kinship, "kinship"), ["home"], [F.desc("count"), "popularity"], "place")
+    kinship = stage(salted_join(shared, popular, "unidade", busy_units), "kinship")
+    kin = number_rows(kinship, ["home"], [F.desc("count"), "popularity"], "place")
     wanted = homes.selectExpr("cnpj", "home", f"explode(sequence(1, known + {count})) AS place")
     by_kinship = lookup(wanted, kin, ["home", "place"], how="inner", hot=HotKeys.of(homes, "home"))
     by_popularity = lookup(wanted, popular, {"place": "popularity"}, how="inner", hot=HotKeys.of(wanted, "place"))

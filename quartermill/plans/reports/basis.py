@@ -117,12 +117,17 @@ class ReportBasis:
         return build_company_dimension(self.inputs.informacoes_empresas, self.inputs.municipios, self.inputs.cnae)
 
     def staged(self) -> ReportBasis:
-        """Store the project table and the company dimension, once, and continue from the stored copies."""
+        """Store the project table and the company dimension, once, and continue from the stored copies.
+
+        The links' hot keys are found meanwhile, so that reports built side by side do not each look for them.
+        """
         if not self.is_staged:
-            self.projects, self.companies = run_together(
+            links = self.links
+            self.projects, self.companies, _ = run_together(
                 self.inputs.portfolio.sparkSession,
                 lambda: stage(self.projects, "projects"),
                 lambda: stage(self.companies, "companies"),
+                lambda: (links.hot_projects, links.hot_companies, self.crowded_companies),
             )
             self.contracted, self.is_staged = self.projects, True
         return self
