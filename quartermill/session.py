@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import quartermill
-
 T = TypeVar("T")
 
 # No result depends on these settings; they only make the jobs faster.
@@ -69,4 +68,4 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
 
 def send_code_with_tasks() -> None:
     """Let tasks carry this package's few Python helpers, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(quartermill)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
