@@ -82,15 +82,34 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     return _with_repeat_words(counted).drop("text", "words", "lines")
 
 
-def _fences(rule: Rule, reach: float, accuracy: int) -> Column:
-    quartiles = F.percentile_approx(F.expr(rule.measure), [0.25, 0.75], accuracy)
+def _sketches(statistics: DataFrame, groups: Sequence[str], rules: Sequence[Rule], precision: float) -> DataFrame:
+    """A sketch per ``group`` and ``rule``: the ``count`` of values in each logarithmic bucket (Masson et al. 2019).
+
+    Such sketches merge by adding counts, so they come out the same however the rows are partitioned, a hot
+    group's buckets spread over all tasks, and a language's sketch is the merger of its sources'.
+    """
+    measures = F.create_map(*[part for rule in rules for part in (F.lit(rule.name), F.expr(rule.measure))])
+    base = 1 + 2 * precision
+    bucket = F.zeroifnull(F.signum("value") * F.pow(base, F.round(F.log(base, F.abs("value")))))
+    return (
+        statistics.select(*groups, F.explode(measures).alias("rule", "value"))
+        .groupBy(*groups, "rule", bucket.alias("value"))
+        .count()
+        .withColumn("group", F.explode(F.array(*groups)))
+        .groupBy("group", "rule", "value")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _fences(rule: Rule, reach: float) -> Column:
+    quartiles = F.percentile(F.when(F.col("rule") == rule.name, F.col("value")), [0.25, 0.75], F.col("count"))
     margin = reach * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.least_spread))
     low = quartiles[0] - margin if rule.also_low else F.lit(float("-inf"))
     return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(rule.name)
 
 
 def _judged(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 50, accuracy: int = 2_000
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 50, precision: float = 0.005
 ) -> DataFrame:
     groups = {
         "source_group": F.xxhash64(F.lit("source"), F.isnull("lang"), "lang", "source"),
@@ -99,13 +118,10 @@ def _judged(
     counted = text_statistics(docs, "doc_id", *document_key(), *[group.alias(name) for name, group in groups.items()])
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     statistics = stage(counted.withColumn("base_failed", base_failed), "text-statistics")
-    sketched = (
-        statistics.where("NOT base_failed")
-        .withColumn("group", F.explode(F.array(*groups)))
-        .groupBy("group")
-        .agg(F.count("*").alias("size"), F.struct(*[_fences(rule, reach, accuracy) for rule in rules]).alias("fences"))
-    )
-    thresholds = stage(sketched.where(F.col("size") >= min_group).drop("size"), "thresholds")
+    size, limits = F.sum("count") / len(rules), F.struct(*[_fences(rule, reach) for rule in rules])
+    sketches = _sketches(statistics.where("NOT base_failed"), list(groups), rules, precision)
+    fenced = sketches.groupBy("group").agg(size.alias("size"), limits.alias("fences"))
+    thresholds = stage(fenced.where(F.col("size") >= min_group).drop("size"), "thresholds")
 
     joined = statistics
     for name in groups:
@@ -129,8 +145,8 @@ def rule_verdicts(docs: DataFrame, **options) -> DataFrame:
     too short or mostly repetition, null and empty ones included, are ``base_failed`` and inform no
     threshold. The others break one of the ``rules`` if they lie more than ``reach`` quartile distances
     beyond a quartile; a value on the fence passes. A source with fewer than ``min_group`` such texts uses
-    the fences of its language, and a language with fewer has none. The sketches' rank error is
-    ``1 / accuracy``. Repeated rows each count and each get their row.
+    the fences of its language, and a language with fewer has none. The quartiles have a relative error of
+    ``precision``. Repeated rows each count and each get their row.
     """
     return _judged(docs, **options).drop(*KEY)
 

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quartermill.llm import quality_rules
 from quartermill.llm.boosting import fit_trees
 from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.quality_classifier import drop_low_quality, score_quality, train_classifier
-from quartermill.llm.quality_rules import drop_rule_breakers, rule_verdicts, text_statistics
+from quartermill.llm.quality_rules import drop_rule_breakers, rule_verdicts
 from quartermill.llm.queries import held_out, quality_model, quality_scores, quality_verdicts
+from quartermill.llm.runtime import stage
 from quartermill.session import literal_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import bag
@@ -36,8 +38,8 @@ def test_rule_counts_equal_plain_counting(spark):
     assert bag(rule_verdicts(documents(spark, rows)), *COUNTS) == Counter(plain_counts(*row) for row in rows)
 
 
-def test_rule_statistics_need_no_python(spark, capsys):
-    text_statistics(documents(spark, ODD_ROWS)).explain()
+def test_rules_need_no_python(spark, capsys, monkeypatch):
+    monkeypatch.setattr(quality_rules, "stage", lambda df, purpose: df.explain() or stage(df, purpose))
     rule_verdicts(documents(spark, ODD_ROWS)).explain()
     plans = capsys.readouterr().out
     assert not any(node in plans for node in ("Python", "Pandas", "InArrow"))
@@ -66,7 +68,7 @@ def test_rule_filter_keeps_repeated_rows_null_ids_and_extra_columns(spark):
 def test_rules_keep_good_documents_and_reject_junk(spark, medium_dir):
     verdicts = quality_verdicts(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
     kept = dict(verdicts.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.98 and kept[0] < 0.6
+    assert kept[1] > 0.98 and kept[0] < 0.05
 
 
 def test_trees_learn_an_interaction():
