@@ -51,8 +51,8 @@ class HashArray(NamedTuple):
         return self.values.take(at, mode="clip").astype(np.int64) * found
 
 
-def save_arrays(uri: str, arrays: Mapping[str, np.ndarray | HashArray]) -> None:
-    """Store named arrays as one uncompressed Arrow file."""
+def save_arrays(uri: str, arrays: Mapping[str, np.ndarray | HashArray]) -> int:
+    """Store named arrays as one uncompressed Arrow file, and return their size."""
 
     def cell(value: np.ndarray | HashArray) -> pa.Array:
         if isinstance(value, HashArray):
@@ -62,14 +62,16 @@ def save_arrays(uri: str, arrays: Mapping[str, np.ndarray | HashArray]) -> None:
     batch = pa.record_batch({name: cell(value) for name, value in arrays.items()})
     with whole_file(*fs.FileSystem.from_uri(uri)) as file, pa.ipc.new_file(file, batch.schema) as writer:
         writer.write_batch(batch)
+    return batch.nbytes
 
 
-def map_arrays(path: str) -> dict[str, np.ndarray | HashArray]:
-    """Flat, memory-mapped views of what ``save_arrays`` stored."""
+def map_arrays(uri: str) -> dict[str, np.ndarray | HashArray]:
+    """Flat, memory-mapped views of what ``save_arrays`` stored. A file on a store that is not mounted is read."""
 
     def view(cell: pa.Array) -> np.ndarray | HashArray:
         return HashArray(*map(view, cell.flatten())) if pa.types.is_struct(cell.type) else cell.values.to_numpy()
 
-    with pa.memory_map(path) as file:
+    file_system, path = fs.FileSystem.from_uri(uri)
+    with pa.memory_map(path) if file_system.type_name == "local" else file_system.open_input_file(path) as file:
         batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
     return {name: view(batch[name]) for name in batch.column_names}

@@ -2,6 +2,9 @@
 
 A text's tokens are its words with A-Z lower-cased, and one end token. The model keeps every n-gram with
 its exact count; the discounts are applied when a text is scored.
+
+Counts of up to ``max_mapped_bytes`` are memory-mapped by every worker, and looked up without a shuffle.
+Beyond that, the lookups are sent to the tasks that map their shards. The results are the same.
 """
 
 from __future__ import annotations
@@ -9,9 +12,8 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import row_sums
-from quartermill.llm.documents import computed_from_text, text_or_empty, text_slices, with_fields
-from quartermill.llm.ngram_counts import (
-    PACKET,
-    MappedCounts,
-    ngram_columns,
-    ngram_packets,
-    packets,
-    shared_counts,
-    summed,
-    token_hashes,
-    write_ngrams,
-    write_shards,
-    write_vocabulary,
+from quartermill.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    computed_from_text,
+    join_by_key,
+    text_or_empty,
+    text_slices,
+    with_fields,
 )
-from quartermill.llm.runtime import Batches, Columns, map_batches
+from quartermill.llm.ngram_store import CountStore, MappedCounts, ngram_columns, ngram_route, token_hashes, word_route
+from quartermill.llm.packets import PACKET, ShardedSum
+from quartermill.llm.routed_lookups import Slice, map_looked_up
+from quartermill.llm.runtime import Batches, Columns, map_batches, stage
 from quartermill.sinks.files import whole_file
 from quartermill.storage import absolute_uri
 
+MAX_MAPPED_BYTES = 16 << 30
 # For counts of 1, 2 and more, where a corpus is too small or too regular for the estimates.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+_SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
 def discounts(seen_times: Sequence[int]) -> list[float]:
@@ -58,6 +60,7 @@ class LanguageModel:
     folder_uri: str
     name: str  # new for each training, so no worker can mix the files of two
     shards: int
+    size_bytes: int
     tokens: int
     words: int
     unigram_profile: list[int]
@@ -71,72 +74,127 @@ class LanguageModel:
         with file_system.open_input_stream(path) as file:
             return cls(**json.loads(file.read()) | {"folder_uri": folder_uri})
 
-    def counts(self, spark: SparkSession) -> Callable[[], MappedCounts]:
-        """A function that gives tasks the stored counts."""
-        return shared_counts(spark, f"{self.folder_uri}/{self.name}", self.shards, len(self.discounts))
-
-    def probabilities(self, stored: MappedCounts, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last token. All unknown words together count as one more word."""
-        probabilities = np.full(grams.shape[1], 1 / (self.words + 1))
-        for order, discount in enumerate(self.discounts, start=1):
-            counts, profiles = stored.ngrams(grams[-order:])
-            total, *followers = profiles.T if order > 1 else self.unigram_profile
-            own = counts - np.array([0, *discount])[np.minimum(counts, 3)]
-            spared = sum(amount * number for amount, number in zip(discount, followers))
-            probabilities = np.where(total, (own + spared * probabilities) / np.maximum(total, 1), probabilities)
+    @property
+    def store(self) -> CountStore:
+        return CountStore(f"{self.folder_uri}/{self.name}", self.shards)
+
+    def weights(self, stored: MappedCounts, grams: np.ndarray) -> np.ndarray:
+        """Two rows: each n-gram's discounted share of its context, and the share left to the order below."""
+        discount, (counts, profiles) = self.discounts[len(grams) - 1], stored.ngrams(grams)
+        total, *followers = profiles.T if len(grams) > 1 else self.unigram_profile
+        weights = np.empty((2, len(counts)))
+        weights[0] = counts - np.array([0, *discount])[np.minimum(counts, 3)]
+        weights[1] = sum(amount * number for amount, number in zip(discount, followers)) + (total == 0)
+        return weights / np.maximum(total, 1)
+
+    def probabilities(self, weights: Iterable[np.ndarray]) -> np.ndarray:
+        """Interpolate the ``weights`` of ascending orders. All unknown words together count as one more word."""
+        probabilities = 1 / (self.words + 1)
+        for own, left in weights:
+            probabilities = own + left * probabilities
         return probabilities
 
+    def scores(self, counts: np.ndarray, offsets: np.ndarray, weights: Iterable[np.ndarray]) -> Columns:
+        """The score columns of texts, from their tokens' training ``counts`` and ``weights``."""
+        base = row_sums(np.log10((counts + 1) / (self.tokens + self.words + 1)), offsets)
+        lengths, score = np.diff(offsets), row_sums(np.log10(self.probabilities(weights)), offsets)
+        return lengths, row_sums(counts > 0, offsets).astype(np.int64), base, score, 10 ** (-score / lengths)
+
+
+def _ngram_packets(grams: np.ndarray, shards: int) -> Columns:
+    return ShardedSum(len(grams) + 1, shards, ngram_route).packets(np.vstack([grams, np.ones_like(grams[0])]))
+
+
+def _store_sums(
+    sent: DataFrame, sums: ShardedSum, write: Callable[[int, np.ndarray], int]
+) -> tuple[DataFrame, list[int]]:
+    """Sum and ``write`` the shards of one order. Return the packets for the order below, and a tally.
+
+    The distinct n-grams, less their first word, are the continuation counts of the order below. The tally is
+    the bytes written, the sum of the counts, and how many of them are 1, 2, 3, 4 and more.
+    """
+
+    def finish(shard: int, table: np.ndarray) -> Iterator[Columns]:
+        seen_times = np.bincount(np.minimum(table[-1], 5), minlength=6)[1:].tolist()
+        yield [None], [None], [None], [None], [[write(shard, table), int(table[-1].sum()), *seen_times]]
+        if len(table) > 2:
+            lower = _ngram_packets(table[1:-1], sums.shards)
+            yield *lower, [None] * len(lower[0])
+
+    results = stage(sums.reduce(sent, finish, f"{PACKET}, tally array<long>"), "ngram-counts")
+    tally = sorted(results.select(F.posexplode("tally")).groupBy("pos").sum("col").collect())
+    return results.where("target IS NOT NULL").drop("tally"), [total for _, total in tally]
+
+
+def _counted_ngrams(docs: DataFrame, store: CountStore, order: int, vocabulary_fits: bool) -> DataFrame:
+    def counted(tokens: Slice, _answers: Sequence = ()) -> Columns:
+        return _ngram_packets(ngram_columns(tokens["ids"], tokens["offsets"], order), store.shards)
 
-def train_language_model(docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 8 << 20) -> LanguageModel:
+    if not vocabulary_fits:
+        return map_looked_up(docs, store, [], None, counted, PACKET)
+    vocabulary = store.for_every_worker(docs.sparkSession, order=0)
+
+    def count_in_place(batches: Batches) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            ids, _, offsets = vocabulary().tokens(batch["text"])
+            yield counted({"ids": ids, "offsets": offsets})
+
+    return map_batches(docs.select(text_or_empty()), count_in_place, PACKET)
+
+
+def train_language_model(
+    docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 8 << 20, max_mapped_bytes: int = MAX_MAPPED_BYTES
+) -> LanguageModel:
     """Count all n-grams of all texts into ``folder``, which every executor must reach.
 
     There is one shard per ``shard_bytes`` of text. A null or empty text is the end token alone, and a
     repeated row counts again. A model without texts gives every token probability one.
     """
-    spark, texts = docs.sparkSession, docs.select(text_or_empty())
-    folder_uri, name = absolute_uri(spark, folder), uuid.uuid4().hex
-    prefix_uri = f"{folder_uri}/{name}"
+    texts, name = docs.select(text_or_empty()), uuid.uuid4().hex
+    folder_uri = absolute_uri(docs.sparkSession, folder)
     shards = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
+    store, word_sums = CountStore(f"{folder_uri}/{name}", shards), ShardedSum(2, shards, word_route)
 
     def count_words(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
             hashes, codes, _ = token_hashes(batch["text"])
-            table = summed(np.stack([hashes.view(np.int64), np.bincount(codes)]))
-            yield packets(table, table[0].view(np.uint64), shards)
+            yield word_sums.packets(np.stack([hashes, np.bincount(codes)]))
 
-    def count_ngrams(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches):
-            ids, _, offsets = vocabulary().tokens(batch["text"])
-            yield ngram_packets(ngram_columns(ids, offsets, order), shards)
-
-    counted = map_batches(texts, count_words, PACKET)
-    _, (tokens, words) = write_shards(counted, 2, shards, partial(write_vocabulary, prefix_uri))
-    vocabulary = shared_counts(spark, prefix_uri, shards, order=0)
-    counted, estimates = map_batches(texts, count_ngrams, PACKET), []
+    _, (size, tokens, *words) = _store_sums(map_batches(texts, count_words, PACKET), word_sums, store.write_words)
+    counted, estimates = _counted_ngrams(docs, store, order, size <= max_mapped_bytes), []
     for length in range(order, 0, -1):
-        counted, tally = write_shards(counted, length + 1, shards, partial(write_ngrams, prefix_uri))
-        estimates.insert(0, discounts(tally[1:5]))
+        sums = ShardedSum(length + 1, shards, ngram_route)
+        counted, (written, total, *seen_times) = _store_sums(counted, sums, store.write_ngrams)
+        size += written
+        estimates.insert(0, discounts(seen_times[:4]))
 
-    model = LanguageModel(folder_uri, name, shards, tokens, words, [*tally[:3], sum(tally[3:])], estimates)
+    unigram_profile = [total, *seen_times[:2], sum(seen_times[2:])]
+    model = LanguageModel(folder_uri, name, shards, size, tokens, sum(words), unigram_profile, estimates)
     with whole_file(*fs.FileSystem.from_uri(f"{folder_uri}/model.json")) as file:
         file.write(json.dumps(asdict(model)).encode())
     return model
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, the log10 probability ``score`` and ``perplexity``, replacing such columns.
 
     ``base_score`` is the log10 probability under add-one unigrams, for comparison. Every row is scored on
-    its own and without a shuffle; a null text is scored as an empty one.
+    its own, whatever its id, and a null text as an empty one.
     """
-    stored = model.counts(docs.sparkSession)
+    orders = range(1, len(model.discounts) + 1)
+    if model.size_bytes > max_mapped_bytes:
+
+        def keyed_scores(tokens: Slice, weights: list[np.ndarray]) -> Columns:
+            return *(tokens[name] for name in KEY), *model.scores(tokens["counts"], tokens["offsets"], weights)
+
+        scored = map_looked_up(docs, model.store, orders, model.weights, keyed_scores, f"{KEY_SCHEMA}, {_SCORES}")
+        joined, found = join_by_key(docs, stage(scored.dropDuplicates(KEY), "scores"), "left")
+        return with_fields(joined, found.dropFields(*KEY)).drop(joined.columns[-1])
+    stored = model.store.for_every_worker(docs.sparkSession, len(orders))
 
     def scores(texts: pa.Array) -> Columns:
         ids, counts, offsets = stored().tokens(texts)
-        probabilities = model.probabilities(stored(), ngram_columns(ids, offsets, len(model.discounts)))
-        base = row_sums(np.log10((counts + 1) / (model.tokens + model.words + 1)), offsets)
-        lengths, score = np.diff(offsets), row_sums(np.log10(probabilities), offsets)
-        return lengths, row_sums(counts > 0, offsets).astype(np.int64), base, score, 10 ** (-score / lengths)
+        grams = ngram_columns(ids, offsets, len(orders))
+        return model.scores(counts, offsets, (model.weights(stored(), grams[-order:]) for order in orders))
 
-    schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    return with_fields(docs, computed_from_text(scores, schema))
+    return with_fields(docs, computed_from_text(scores, _SCORES))

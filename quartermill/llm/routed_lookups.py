@@ -1,0 +1,115 @@
+"""Lookups in counts that are too large for one machine: the questions travel, and each task maps one shard.
+
+Texts are stored as *slices*, one row of token arrays each. A slice sends every shard its questions as one
+value and gets one back, in the order in which it asked.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.llm.arrays import binary_array, bytes_of, run_starts
+from quartermill.llm.documents import KEY, document_key, text_or_empty, text_slices
+from quartermill.llm.ngram_store import CountStore, MappedCounts, ngram_columns, ngram_route, token_hashes, word_route
+from quartermill.llm.runtime import Batches, Columns, map_batches, stage
+
+Slice = dict[str, np.ndarray]
+Answer = Callable[[MappedCounts, np.ndarray], np.ndarray]
+_SLICE_BYTES = 256 << 10
+
+
+def _slices(batches: Batches) -> Iterator[tuple[int, Slice]]:
+    for batch in batches:
+        for row in (batch.slice(at, 1).to_pylist()[0] for at in range(len(batch))):
+            yield row.pop("slice"), {name: np.frombuffer(value, np.int64) for name, value in row.items()}
+
+
+def _stored_slices(source: DataFrame, make: Callable[[Batches], Iterator[Sequence]], names: Sequence[str]) -> DataFrame:
+    def as_rows(batches: Batches) -> Iterator[Columns]:
+        return ([[np.asarray(values, np.int64).tobytes()] for values in arrays] for arrays in make(batches))
+
+    rows = map_batches(source, as_rows, ", ".join(f"{name} binary" for name in names))
+    return stage(rows.withColumn("slice", F.monotonically_increasing_id()), "slices")
+
+
+def _questions(tokens: Slice, order: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's words or n-grams, their shards, and the order in which they are asked."""
+    asked = ngram_columns(tokens["ids"], tokens["offsets"], order) if order else tokens["hashes"][None]
+    targets = ((ngram_route if order else word_route)(asked) % shards).astype(np.int32)
+    return asked, targets, np.argsort(targets, kind="stable")
+
+
+def _answers(slices: DataFrame, store: CountStore, order: int, answer: Answer) -> DataFrame:
+    """For each ``slice``, the two 64-bit numbers that ``answer`` gives to each of its questions."""
+    height = max(order, 1)
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for number, tokens in _slices(batches):
+            asked, targets, sent = _questions(tokens, order, store.shards)
+            starts = run_starts(targets[sent])
+            values = binary_array(asked.T[sent].ravel(), np.append(starts, len(sent)) * height)
+            yield np.full(len(starts), number), targets[sent[starts]], values
+
+    def reply(batches: Batches) -> Iterator[Columns]:
+        counts = MappedCounts(store)
+        for batch in batches:
+            data, offsets = bytes_of(batch["values"])
+            answers = answer(counts, data.view(np.int64).reshape(-1, height).T)
+            yield batch["slice"], batch["shard"], binary_array(answers.T.ravel(), offsets // (8 * height) * 2)
+
+    schema = "slice long, shard int, values binary"
+    replies = map_batches(map_batches(slices, ask, schema).repartitionById(store.shards, "shard"), reply, schema)
+    in_order = F.sort_array(F.collect_list(F.struct("shard", F.col("values").cast("string").alias("raw"))))["raw"]
+    joined = F.array_join(in_order, "").cast("binary").alias(f"answers_{order}")
+    return stage(replies.groupBy("slice").agg(joined), "answers")
+
+
+def _received(tokens: Slice, order: int, shards: int) -> np.ndarray:
+    sent = _questions(tokens, order, shards)[2]
+    answers = np.empty((2, len(sent)), np.int64)
+    answers[:, sent] = tokens[f"answers_{order}"].reshape(-1, 2).T
+    return answers
+
+
+def _word_answer(counts: MappedCounts, hashes: np.ndarray) -> np.ndarray:
+    return counts.words(hashes[0])
+
+
+def map_looked_up(
+    docs: DataFrame,
+    store: CountStore,
+    orders: Sequence[int],
+    answer: Answer | None,
+    finish: Callable[[Slice, list[np.ndarray]], Columns],
+    schema: str,
+) -> DataFrame:
+    """Call ``finish`` with each slice of ``docs`` and, for each of the ``orders``, the answers to its n-grams.
+
+    A slice has the document key and the ``offsets`` of its texts, and the ``ids`` and training ``counts`` of its
+    tokens. ``answer`` gives two rows of doubles for some n-grams of one shard.
+    """
+
+    def hashed(batches: Batches) -> Iterator[Sequence[pa.Array | np.ndarray]]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            yield *batch.select(KEY).columns, *token_hashes(batch["text"])
+
+    def numbered(batches: Batches) -> Iterator[Sequence[np.ndarray]]:
+        for _, tokens in _slices(batches):
+            found = _received(tokens, 0, store.shards).take(tokens["codes"], axis=1)
+            yield *(tokens[name] for name in KEY), tokens["offsets"], *found
+
+    def finished(batches: Batches) -> Iterator[Columns]:
+        for _, tokens in _slices(batches):
+            yield finish(tokens, [_received(tokens, order, store.shards).view(np.float64) for order in orders])
+
+    words = _stored_slices(docs.select(*document_key(), text_or_empty()), hashed, [*KEY, "hashes", "codes", "offsets"])
+    known = words.join(_answers(words.select("slice", "hashes"), store, 0, _word_answer), "slice")
+    answered = slices = _stored_slices(known, numbered, [*KEY, "offsets", "ids", "counts"])
+    for order in orders:
+        answered = answered.join(_answers(slices.select("slice", "offsets", "ids"), store, order, answer), "slice")
+    return map_batches(answered, finished, schema)

@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quartermill.llm import ngram_counts
+from quartermill.llm import packets
 from quartermill.llm.hash_arrays import HashArray, map_arrays, save_arrays
 from quartermill.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, score_texts, train_language_model
-from quartermill.llm.ngram_counts import summed
+from quartermill.llm.ngram_store import CountStore, MappedCounts
+from quartermill.llm.packets import summed
 from quartermill.llm.queries import perplexity_scores
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 
@@ -46,16 +47,19 @@ def plain_model(counts, vocabulary):
     return probability
 
 
-@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 100_000), (3, 30_000), (4, 1 << 20)])
-def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
-    train_language_model(documents(spark, TRAINING), str(tmp_path), order, shard_bytes)
+@pytest.mark.parametrize(
+    "order, shard_bytes, max_mapped_bytes", [(1, 100_000, 10**9), (3, 30_000, 10**9), (4, 10**6, 10**9), (3, 20_000, 0)]
+)
+def test_scores_equal_the_textbook_model(spark, tmp_path, monkeypatch, order, shard_bytes, max_mapped_bytes):
+    monkeypatch.setattr(packets, "FAN_OUT", 3)
+    train_language_model(documents(spark, TRAINING), str(tmp_path), order, shard_bytes, max_mapped_bytes)
     model = LanguageModel.load(spark, str(tmp_path))
     seen = Counter(token for _, text in TRAINING for token in tokens_of(text))
     assert (model.tokens, model.words) == (seen.total(), len(seen))
     probability = plain_model(Counter(gram for _, text in TRAINING for gram in grams_of(text, order)), len(seen))
 
     rows = ODD_ROWS + [(200 + n, prose(500 + n, 150, 20_000)) for n in range(5)]
-    scored = score_texts(documents(spark, rows), model).collect()
+    scored = score_texts(documents(spark, rows), model, max_mapped_bytes).collect()
     assert len(scored) == len(rows)
     for row in scored:
         counts = [seen[token] for token in tokens_of(row.text)]
@@ -67,12 +71,13 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
 
 def test_probabilities_add_up_to_one_in_any_context(spark, tmp_path):
     model = train_language_model(documents(spark, TRAINING), str(tmp_path), shard_bytes=60_000)
-    stored = model.counts(spark)()
+    stored = MappedCounts(model.store)
     vocabulary = np.unique(stored.tokens(pa.array(["unseen", *(text or "" for _, text in TRAINING)]))[0])
     for context in ("er er", "echo echo", "unseen er", "er unseen"):
         ids = stored.tokens(pa.array([context]))[0]
         grams = np.stack(np.broadcast_arrays(ids[0], ids[1], vocabulary))
-        assert model.probabilities(stored, grams).sum() == pytest.approx(1)
+        weights = [model.weights(stored, grams[-order:]) for order in (1, 2, 3)]
+        assert model.probabilities(weights).sum() == pytest.approx(1)
 
 
 def test_a_model_on_a_store_that_is_not_mounted_is_fetched_by_spark(spark, tmp_path, monkeypatch):
@@ -81,7 +86,7 @@ def test_a_model_on_a_store_that_is_not_mounted_is_fetched_by_spark(spark, tmp_p
         return sorted(row.score for row in score_texts(docs, train_language_model(docs, f"{tmp_path}/a b")).collect())
 
     mapped_in_place = scores()
-    monkeypatch.setattr(ngram_counts, "_is_mounted", lambda uri: False)
+    monkeypatch.setattr(CountStore, "is_mounted", lambda store: False)
     assert scores() == mapped_in_place
 
 
