@@ -46,15 +46,6 @@ def _dealt(members: DataFrame, columns: Sequence[str], own: Column, others: Colu
     )
 
 
-def tiled(members: DataFrame, block_rows: int) -> DataFrame:
-    """The members, partitioned and sorted by ``tile``. Any two members of a bucket share a tile.
-
-    ``side`` is 0 in the tile that compares a block with itself, and 1 or -1 in a tile of two blocks.
-    """
-    sized, blocks = members.join(_crowded(members, block_rows)[0], "bucket", "left"), F.coalesce("blocks", F.lit(1))
-    return _dealt(sized, members.columns, _block(blocks), F.sequence(F.lit(0), blocks - 1))
-
-
 def _unsettled_tiles(crowd: DataFrame, columns: Sequence[str], block_rows: int) -> DataFrame:
     """Tiles for all pairs in a bucket, except those within its largest group of members with one ``leader``."""
     layouts = (
@@ -74,6 +65,19 @@ def _unsettled_tiles(crowd: DataFrame, columns: Sequence[str], block_rows: int)
     return _dealt(placed, columns, own, F.sequence(F.lit(0), partners - 1))
 
 
+def tiled(members: DataFrame, block_rows: int) -> DataFrame:
+    """The members, partitioned and grouped by ``tile``. Two of a bucket share one, unless they share a ``leader``.
+
+    ``side`` is 0 in the tile that compares a block with itself, and 1 or -1 in a tile of two blocks.
+    """
+    crowded, crowded_count = _crowded(members, block_rows)
+    tiles = _dealt(members.join(crowded, "bucket", "anti"), members.columns, F.lit(0), F.array(F.lit(0)))
+    if not crowded_count:
+        return tiles
+    crowd = stage(members.join(crowded, "bucket", "semi"), "crowd")
+    return tiles.union(_unsettled_tiles(crowd, members.columns, block_rows))
+
+
 def _without_loners(batches: Batches) -> Batches:
     for batch in whole_groups(batches, "tile", _BATCH_ROWS):
         sizes = np.diff(run_starts(batch["tile"].to_numpy()), append=len(batch))

@@ -2,6 +2,9 @@
 
 Equal vectors are indexed once, with their number as a weight. Links are counted in the leaves, each in the
 first leaf that its two ends share, so no pair is ever shuffled; only counts and spanning edges are.
+
+A hot cluster of near copies would cost the square of its size. It shows in the sample, and the vectors in a
+small enough *ball* around its centre are all linked by the triangle inequality, so they skip each other.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from quartermill.operators.skew import HotKeys, salted_join
 
 _IS_FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
 _IS_COMPARABLE = f"coalesce({_IS_FINITE} AND exists(embedding, x -> x != 0), false)"
+_ROUNDING = 1e-9
+_CENTRE_CANDIDATES, _LEAST_SAMPLED_MEMBERS = 1_000, 10
 
 
 @dataclass(frozen=True)
@@ -56,19 +61,39 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _fit_forest(vectors: DataFrame, count: int, threshold: float, indexing: Indexing) -> Forest:
-    drawn = lowest_hashes(vectors, "node", count, indexing.sample_size).toArrow()["embedding"].combine_chunks()
+def _sample(vectors: DataFrame, count: int, size: int) -> np.ndarray:
+    """Unit vectors of the most common length."""
+    drawn = lowest_hashes(vectors, "node", count, size).toArrow()["embedding"].combine_chunks()
     by_length = [members for _, members in grouped(drawn.value_lengths().to_numpy())]
-    sample = _units(drawn.take(max(by_length, key=len))) if by_length else np.ones((1, 1))
-    depth = math.ceil(math.log2(max(count / indexing.leaf_size, 1)))
-    return Forest.grow(sample, depth, threshold, indexing.recall, indexing.spill, indexing.seed)
+    return _units(drawn.take(max(by_length, key=len))) if by_length else np.ones((1, 1))
+
+
+def _ball_cosine(threshold: float) -> float:
+    """Any two vectors with more than this cosine to a centre are linked: it is that of half the angle."""
+    return math.sqrt((1 + threshold) / 2) + _ROUNDING
 
 
-def _route(batches: Batches, forest: Forest) -> Iterator[Columns]:
+def _hot_centres(sample: np.ndarray, threshold: float, least_members: float) -> np.ndarray:
+    """The centres of the clusters that have at least that many members in the sample."""
+    centres, rest = [], sample
+    for candidate in sample[:_CENTRE_CANDIDATES]:
+        near = rest @ candidate >= threshold
+        if near.sum() >= least_members:
+            centres.append(rest[near].sum(axis=0))
+            rest = rest[~near]
+    sums = np.reshape(centres, (-1, sample.shape[1]))
+    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+
+def _route(batches: Batches, forest: Forest, centres: np.ndarray, threshold: float) -> Iterator[Columns]:
+    """Add each vector's leaves and its ``leader``: the number of its ball if it lies in one, else its own node."""
     for batch in batches:
-        for _, members in grouped(batch["embedding"].value_lengths().to_numpy()):
+        for length, members in grouped(batch["embedding"].value_lengths().to_numpy()):
             rows = batch.take(members)
-            yield *rows.columns, list_array(*forest.leaves(_units(rows["embedding"])))
+            units, leaders = _units(rows["embedding"]), rows["node"].to_numpy()
+            for ball, centre in enumerate(centres if length == centres.shape[1] else ()):
+                leaders = np.where(units @ centre > _ball_cosine(threshold), ball, leaders)
+            yield *rows.columns, leaders, list_array(*forest.leaves(units))
 
 
 def _not_met_before(a: np.ndarray, b: np.ndarray, earlier: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +117,8 @@ def _compare(batches: Batches, threshold: float) -> Iterator[Columns]:
         rows, sides = _matrix(tile["embedding"]), tile["side"].to_numpy()
         left, right, norms = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0), np.linalg.norm(rows, axis=1)
         linked = rows[left] @ rows[right].T / np.outer(norms[left], norms[right]) >= threshold
+        leaders = tile["leader"].to_numpy()
+        linked &= leaders[left, None] != leaders[right]
         a, b = np.nonzero(linked if sides.any() else np.triu(linked, 1))
         a, b = _not_met_before(left[a], right[b], tile["earlier"])
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -99,6 +126,27 @@ def _compare(batches: Batches, threshold: float) -> Iterator[Columns]:
         yield nodes[links > 0], nodes[lowest_connected(a, b, len(tile))][links > 0], links[links > 0]
 
 
+def _links(vectors: DataFrame, count: int, threshold: float, indexing: Indexing) -> DataFrame:
+    """Edges ``a``-``b`` that span the links between distinct vectors, each with some of the ``links`` of ``a``."""
+    sample = _sample(vectors, count, indexing.sample_size)
+    depth = math.ceil(math.log2(max(count / indexing.leaf_size, 1)))
+    forest = Forest.grow(sample, depth, threshold, indexing.recall, indexing.spill, indexing.seed)
+    one_block = len(sample) * indexing.block_rows / max(count, 1)
+    centres = _hot_centres(sample, threshold, max(one_block, _LEAST_SAMPLED_MEMBERS))
+    route = partial(_route, forest=forest, centres=centres, threshold=threshold)
+    routed = stage(map_batches(vectors, route, f"{vectors.schema.toDDL()}, leader long, leaves array<long>"), "routes")
+
+    members = routed.select("*", F.posexplode("leaves").alias("rank", "leaf")).selectExpr(
+        *vectors.columns, "leader", "xxhash64(size(embedding), leaf) AS bucket", "slice(leaves, 1, rank) AS earlier"
+    )
+    tiles = tiled(members, indexing.block_rows)
+    in_leaves = map_batches(tiles, partial(_compare, threshold=threshold), "a long, b long, links long")
+    # There are no more balls than candidates for their centres.
+    balls = routed.where("leader != node").groupBy("leader").agg(F.sum("copies").alias("size"))
+    in_balls = routed.join(F.broadcast(balls), "leader").selectExpr("node", "leader", "size - copies")
+    return stage(in_leaves.union(in_balls), "links")
+
+
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, indexing: Indexing = Indexing()) -> DataFrame:
     """Each row's ``vec_id``, ``n_links`` to other rows, lowest connected id ``component_id``, and ``kept``.
 
@@ -118,16 +166,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, indexing: In
     vectors, count = stage_counting(
         distinct.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors"
     )
-    forest = _fit_forest(vectors, count, threshold, indexing)
-    routed = map_batches(vectors, partial(_route, forest=forest), f"{vectors.schema.toDDL()}, leaves array<long>")
-    members = routed.select("*", F.posexplode("leaves").alias("rank", "leaf")).selectExpr(
-        *vectors.columns, "xxhash64(size(embedding), leaf) AS bucket", "slice(leaves, 1, rank) AS earlier"
-    )
-    compared = map_batches(
-        tiled(members, indexing.block_rows), partial(_compare, threshold=threshold), "a long, b long, links long"
-    )
-    found = stage(compared, "links")
-
+    found = _links(vectors, count, threshold, indexing)
     counts = found.selectExpr("a AS node", "links").union(vectors.selectExpr("node", "copies - 1"))
     rows = stage(identified.select("vec_id", "node"), "rows")
     totals = counts.groupBy("node").agg(F.sum("links").alias("n_links"))

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quartermill.llm import embedding_dedup
 from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.embedding_dedup import Indexing, embedding_groups
 from quartermill.llm.queries import embedding_duplicates
@@ -41,15 +42,33 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, sample_size
     assert (found <= there).all() and found.sum() >= 0.98 * there.sum()
 
 
-def test_a_dense_cluster_is_counted_exactly_in_tiles(spark, as_if_large):
+@pytest.mark.parametrize("noise", [0.1, 0.25])
+def test_a_dense_cluster_is_counted_exactly_in_tiles(spark, as_if_large, noise):
     random = np.random.default_rng(1)
-    cluster = np.ones(16) + 0.1 * random.standard_normal((150, 16))
+    cluster = np.ones(16) + noise * random.standard_normal((150, 16))
     vectors = np.vstack([random.standard_normal((100, 16)), cluster, [cluster[0]] * 150])
     indexing = Indexing(leaf_size=128, spill=0.6, recall=1, block_rows=20)
     result = embedding_groups(table_of(spark, list(enumerate(vectors.tolist()))), indexing=indexing)
     assert bag(result) == plain_groups(vectors)
 
 
+def test_a_hot_cluster_is_not_compared_with_itself(spark, monkeypatch):
+    tiled, tile_rows = embedding_dedup.tiled, []
+
+    def counting(members, block_rows):
+        tiles = tiled(members, block_rows)
+        tile_rows.append(tiles.count() / members.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "tiled", counting)
+    random = np.random.default_rng(2)
+    vectors = np.vstack([np.ones(32) + 0.05 * random.standard_normal((5_000, 32)), random.standard_normal((40, 32))])
+    indexing = Indexing(leaf_size=10_000, block_rows=50)
+    result = embedding_groups(table_of(spark, list(enumerate(vectors.tolist()))), indexing=indexing)
+    assert bag(result, "n_links", "kept") == {(4_999, True): 1, (4_999, False): 4_999, (0, True): 40}
+    assert tile_rows[0] < 3
+
+
 def test_odd_vectors_have_defined_results(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]] * 2
