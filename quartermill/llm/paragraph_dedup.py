@@ -128,8 +128,8 @@ def _similar(paragraphs: pa.RecordBatch, matching: Matching) -> np.ndarray:
     words, count = Words.of(paragraphs["text"]), len(paragraphs)
     codes = scramble(words.codes.astype(np.uint64) + 1)
     shingles, offsets = _shingles(codes, words.offsets[:-1], words.offsets[1:], matching.shingle_words)
-    entries = np.unique(np.unique(shingles, return_inverse=True)[1] * count + owners(offsets), return_index=True)[0]
-    columns, rows = np.divmod(entries, count)
+    entries = np.sort(np.unique(shingles, return_inverse=True)[1] * count + owners(offsets))
+    columns, rows = np.divmod(entries[run_starts(entries)], count)
     sizes = np.bincount(rows, minlength=count)
     is_shared = np.bincount(columns) > 1
     rows, columns = rows[is_shared[columns]], np.cumsum(is_shared)[columns[is_shared[columns]]] - 1

@@ -45,6 +45,21 @@ RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Fencing:
+    """How thresholds are set.
+
+    A text breaks one of the ``rules`` if it lies more than ``reach`` quartile distances beyond a quartile. A source
+    with fewer than ``min_group`` texts uses the fences of its language, and a language with fewer has none.
+    The quartiles have a relative error of ``precision``.
+    """
+
+    rules: Sequence[Rule] = RULES
+    reach: float = 3.0
+    min_group: int = 50
+    precision: float = 0.005
+
+
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Count the words in three-word windows that occur twice. Sorting a row's windows puts equal ones side by side."""
     positions = "CASE WHEN n_words > 3 THEN sequence(0, n_words - 3) ELSE array() END"
@@ -108,9 +123,19 @@ def _fences(rule: Rule, reach: float) -> Column:
     return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(rule.name)
 
 
-def _judged(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 50, precision: float = 0.005
-) -> DataFrame:
+def _thresholds(statistics: DataFrame, groups: Sequence[str], fencing: Fencing) -> DataFrame:
+    """The ``fences`` of every ``group`` that is large enough."""
+    fences = F.struct(*[_fences(rule, fencing.reach) for rule in fencing.rules])
+    return (
+        _sketches(statistics, groups, fencing.rules, fencing.precision)
+        .groupBy("group")
+        .agg((F.sum("count") / len(fencing.rules)).alias("size"), fences.alias("fences"))
+        .where(F.col("size") >= fencing.min_group)
+        .drop("size")
+    )
+
+
+def _judged(docs: DataFrame, fencing: Fencing) -> DataFrame:
     groups = {
         "source_group": F.xxhash64(F.lit("source"), F.isnull("lang"), "lang", "source"),
         "language_group": F.xxhash64(F.lit("language"), "lang"),
@@ -118,10 +143,7 @@ def _judged(
     counted = text_statistics(docs, "doc_id", *document_key(), *[group.alias(name) for name, group in groups.items()])
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     statistics = stage(counted.withColumn("base_failed", base_failed), "text-statistics")
-    size, limits = F.sum("count") / len(rules), F.struct(*[_fences(rule, reach) for rule in rules])
-    sketches = _sketches(statistics.where("NOT base_failed"), list(groups), rules, precision)
-    fenced = sketches.groupBy("group").agg(size.alias("size"), limits.alias("fences"))
-    thresholds = stage(fenced.where(F.col("size") >= min_group).drop("size"), "thresholds")
+    thresholds = stage(_thresholds(statistics.where("NOT base_failed"), list(groups), fencing), "thresholds")
 
     joined = statistics
     for name in groups:
@@ -130,27 +152,22 @@ def _judged(
     fences = F.coalesce(*[f"{name}_fences" for name in groups])
     broken = [
         F.when(~F.expr(rule.measure).between(fences[rule.name]["low"], fences[rule.name]["high"]), rule.name)
-        for rule in rules
+        for rule in fencing.rules
     ]
-    return (
-        joined.select(*statistics.drop(*groups).columns, F.array_compact(F.array(*broken)).alias("broken_rules"))
-        .withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
-    )
+    ruled = joined.select(*statistics.drop(*groups).columns, F.array_compact(F.array(*broken)).alias("broken_rules"))
+    return ruled.withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
 
 
-def rule_verdicts(docs: DataFrame, **options) -> DataFrame:
+def rule_verdicts(docs: DataFrame, fencing: Fencing = Fencing()) -> DataFrame:
     """Each row's ``doc_id``, ``text_statistics``, ``base_failed``, ``broken_rules`` and ``kept``.
 
     ``docs`` also needs ``lang`` and ``source``, in which null is a value like any other. Texts that are
     too short or mostly repetition, null and empty ones included, are ``base_failed`` and inform no
-    threshold. The others break one of the ``rules`` if they lie more than ``reach`` quartile distances
-    beyond a quartile; a value on the fence passes. A source with fewer than ``min_group`` such texts uses
-    the fences of its language, and a language with fewer has none. The quartiles have a relative error of
-    ``precision``. Repeated rows each count and each get their row.
+    threshold. A value exactly on a fence passes. Repeated rows each count and each get their row.
     """
-    return _judged(docs, **options).drop(*KEY)
+    return _judged(docs, fencing).drop(*KEY)
 
 
-def drop_rule_breakers(docs: DataFrame, **options) -> DataFrame:
+def drop_rule_breakers(docs: DataFrame, fencing: Fencing = Fencing()) -> DataFrame:
     """The rows that ``rule_verdicts`` keeps, with all their columns. Rows equal in id and text go together."""
-    return join_by_key(docs, _judged(docs, **options).where("NOT kept").select(*KEY), "anti")[0]
+    return join_by_key(docs, _judged(docs, fencing).where("NOT kept").select(*KEY), "anti")[0]
