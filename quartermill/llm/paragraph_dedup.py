@@ -26,6 +26,7 @@ from quartermill.llm.arrays import (
     offsets_of,
     owners,
     ragged_range,
+    run_starts,
     scramble,
     sliding,
     window_hashes,
