@@ -114,6 +114,8 @@ def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
         ends = np.concatenate([lines[paragraphs + 1], words.ends[stops - 1]])
         word_ranges = np.hstack([whole, (firsts, stops)]).T.tolist()
         nodes = np.array([xxhash.xxh3_64_intdigest(hashes[first:stop]) for first, stop in word_ranges], np.uint64)
+        # An excerpt that happens to be a whole paragraph must not count as a repeat of it.
+        nodes[len(paragraphs) :] ^= 1
         texts = np.searchsorted(offsets, starts, "right") - 1
         yield (
             *batch.select(KEY).take(texts).columns,

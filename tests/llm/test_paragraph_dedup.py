@@ -65,6 +65,12 @@ def test_a_passage_of_short_lines_is_caught(spark):
     assert bag(result.selectExpr("doc_id", "n_removed > 0")) == Counter([(0, False), (1, True)])
 
 
+def test_clean_paragraphs_of_every_length_are_left_alone(spark):
+    rows = [(words, "\n".join(prose(100 * words + n, words) for n in range(60))) for words in range(1, 60)]
+    result = remove_repeated_passages(documents(spark, rows)).selectExpr("doc_id", "text", "size(cluster_ids)")
+    assert bag(result) == Counter((*row, 0) for row in rows)
+
+
 def test_odd_rows_have_defined_results(spark):
     result = remove_repeated_passages(documents(spark, ODD_ROWS)).where("NOT doc_id <=> 7")
     expected = [(doc_id, "" if doc_id == 2**63 - 1 else text) for doc_id, text in ODD_ROWS if doc_id != 7]
