@@ -13,7 +13,7 @@ from quartermill.operators.aggregates import first_values, known_groups, ordered
 from quartermill.operators.joins import align, lookup
 from quartermill.operators.layout import Layout, conform
 from quartermill.operators.periods import period_distinct, period_measures, stamp, up_to
-from quartermill.operators.skew import HotKeys, broadcast_if_small, shuffle_partitions
+from quartermill.operators.skew import HotKeys, shuffle_partitions
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.entities import Links
 from quartermill.plans.reports import layouts
@@ -104,16 +104,14 @@ def _company_rows(basis: ReportBasis) -> DataFrame:
     Both row counts are summed from link weights and joined to the project and company tables, so the
     wide rows are made last and are neither shuffled nor windowed.
     """
-    blocks = stage(_entry_blocks(weighted_links(basis, basis.staged().projects)), "entry-blocks")
+    blocks = stage(_entry_blocks(weighted_links(basis, basis.contracted)), "entry-blocks")
     links = Links(blocks, weight="report_rows")
     per_project = known_groups(blocks, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
     per_company = known_groups(blocks, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
-    projects = basis.projects.join(per_project, "codigo_projeto").withColumn("cooperative", cooperative("project_rows"))
+    flagged = per_project.withColumn("cooperative", cooperative("project_rows"))
     companies = basis.companies.withColumn("known_cnpj", F.col("cnpj")).join(per_company, "cnpj", "full")
-    partners = links.join_companies(
-        blocks, broadcast_if_small(companies, basis.companies, blocks), null_safe=True, crowded=basis.crowded_companies
-    )
-    rows = links.join_projects(partners, broadcast_if_small(projects, basis.projects))
+    partners = links.join_companies(blocks, companies, null_safe=True, crowded=basis.crowded_companies)
+    rows = links.join_projects(partners, basis.contracted.join(flagged, "codigo_projeto"))
     return rows.selectExpr("*", "explode(sequence(first_entry, last_entry)) AS entry")
 
 

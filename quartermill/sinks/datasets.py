@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +19,11 @@ def replace_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _replace_periods(rows: DataFrame, history: str) -> set[str]:
-    """Swap in the periods that ``rows`` has, once all rows are written, and return their labels."""
+def _replace_periods(df: DataFrame, history: str, label: Column) -> set[str]:
+    """Swap in the periods that the rows have, once all rows are written, and return their labels."""
     observation = Observation()
-    writer = rows.observe(observation, F.collect_set("period").alias("written")).write
+    # Added last, a constant label spares the writer its sort.
+    writer = df.observe(observation, F.collect_set(label).alias("written")).withColumn("period", label).write
     writer.partitionBy("period").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(history)
     return set(observation.get["written"])
 
@@ -33,14 +34,14 @@ def publish_period(df: DataFrame, history: str, label: str) -> DataFrame:
     If computing it fails, the earlier edition stays. An empty edition empties the period, and other
     periods are never touched.
     """
-    if not _replace_periods(df.withColumn("period", F.lit(label)), history):
+    if not _replace_periods(df, history, F.lit(label)):
         return replace_dataset(df.limit(0), history, f"period={label}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{history}/period={label}")
 
 
 def publish_periods(df: DataFrame, history: str, labels: Sequence[str]) -> DataFrame:
     """Publish many periods in one write, by their ``dt_ref``. Those of ``labels`` without rows end up empty."""
-    written = _replace_periods(df.withColumn("period", F.col("dt_ref")).hint("rebalance", "period"), history)
+    written = _replace_periods(df.hint("rebalance", "dt_ref"), history, F.col("dt_ref"))
     stored = child_names(df.sparkSession, history)
     for label in set(labels) - written:
         if f"period={label}" in stored:
