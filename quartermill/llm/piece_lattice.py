@@ -4,14 +4,14 @@ For a unigram model a path is worth the sum of its pieces' scores. For a BPE mod
 two neighbouring pieces are what merging makes of their joint text, and minus infinity if not: exactly one
 path qualifies, and it is the BPE encoding.
 
-The *state* at a chunk boundary is the piece that holds the last character before it. A *break* is a word
-start, which no piece spans; all paths pass through it, so the words between two breaks are encoded once.
+The *state* at a chunk boundary is the piece that holds the last character before it. A *break* lies between
+two characters that no piece holds side by side; all paths pass through it, so the *words* between two breaks
+are encoded once.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,11 +23,9 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from quartermill.llm.arrays import bytes_of
 from quartermill.llm.tokens import ID, WordMemo
 
-SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # How much worse than the rarest piece an unknown character scores in a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 500_000
-_BREAK = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 
 State = tuple[int, str]  # where a piece ends, and the piece
 Paths = dict[int, tuple[float, str]]  # for each position reached, the best worth and the piece that ends there
@@ -41,6 +39,15 @@ class Chunk(NamedTuple):
     stop: int
 
 
+def _byte_breaks(neighbours: Iterable[str]) -> np.ndarray:
+    """For every two bytes of UTF-8, whether there is sure to be a break between them."""
+    is_break = np.ones((256, 256), bool)
+    is_break[:, 0x80:0xC0] = False
+    for left, right in neighbours:
+        is_break[left.encode()[-1], right.encode()[0]] = False
+    return is_break.ravel()
+
+
 class PieceLattice:
     """Encodes normalised text with a unigram or BPE model that has no user-defined or unused pieces."""
 
@@ -59,7 +66,8 @@ class PieceLattice:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:length] for piece in self._scores for length in range(1, len(piece))}
         self.longest_piece = max(map(len, self._scores))
-        self._has_breaks = not any(map(_BREAK.search, self._scores))
+        self._neighbours = {left + right for piece in self._scores for left, right in pairwise(piece)}
+        self._is_break = _byte_breaks(self._neighbours)
         self._weights: dict[str, dict[str, float]] = {}
         self._pair_count = 0
         self._memo = WordMemo(lambda words: list(map(self._encode_word, words)))
@@ -125,9 +133,8 @@ class PieceLattice:
     def encode(self, normalised: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of texts that each run from a break to a break."""
         data, offsets = bytes_of(pa.array(normalised, pa.large_string()))
-        first, second, third = SPACE.encode()
-        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third) & self._has_breaks)
-        return self._memo.encode(data, offsets, marks[np.diff(marks, prepend=-1 << 8) != len(SPACE.encode())])
+        breaks = self._is_break.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return self._memo.encode(data, offsets, np.flatnonzero(breaks) + 1)
 
     def _states(self, text: str, boundary: int) -> list[State]:
         spans = [
@@ -139,10 +146,12 @@ class PieceLattice:
         return states or [(0, "")]
 
     def _outer_breaks(self, chunk: Chunk) -> tuple[int, int] | None:
-        first = self._has_breaks and _BREAK.search(chunk.text, chunk.start, chunk.stop)
-        if not first:
-            return None
-        return first.start(), len(chunk.text[: chunk.text.rindex(SPACE, 0, chunk.stop)].rstrip(SPACE))
+        def first_in(places: Iterable[int]) -> int | None:
+            return next((at for at in places if not at or chunk.text[at - 1 : at + 1] not in self._neighbours), None)
+
+        places = range(chunk.start, chunk.stop)
+        first = first_in(places)
+        return None if first is None else (first, first_in(reversed(places)))
 
     def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
         """The worth of the best path from each entry state to each exit state, less what all paths share."""

@@ -21,11 +21,12 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from quartermill.llm.arrays import bounded_slices, bytes_of, list_array, offsets_of
 from quartermill.llm.documents import SLICE_BYTES, text_or_empty, text_slices
-from quartermill.llm.piece_lattice import SPACE, Chunk, PieceLattice
+from quartermill.llm.piece_lattice import Chunk, PieceLattice
 from quartermill.llm.runtime import Batches, Columns, map_batches, once_per_worker, stage, whole_groups
 from quartermill.session import send_code_with_tasks
 
 Lattice = Callable[[], PieceLattice]
+_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _CHUNK = ["document", "chunk"]
 
 
@@ -145,12 +146,12 @@ class PieceDecoder:
             if piece.type == kinds.BYTE:
                 return bytes([int(piece.piece.strip("<>"), 16)])
             texts = {kinds.CONTROL: "", kinds.UNKNOWN: proto.trainer_spec.unk_surface}
-            return texts.get(piece.type, piece.piece.replace(SPACE, " ")).encode()
+            return texts.get(piece.type, piece.piece.replace(_SPACE, " ")).encode()
 
         self._surfaces = pa.array([surface(piece) for piece in proto.pieces], pa.large_binary())
         self._unknown = [piece.type for piece in proto.pieces].index(kinds.UNKNOWN)
         drops_space = proto.normalizer_spec.add_dummy_prefix or proto.normalizer_spec.remove_extra_whitespaces
-        self._opens_with_prefix = [drops_space and piece.piece.startswith(SPACE) for piece in proto.pieces]
+        self._opens_with_prefix = [drops_space and piece.piece.startswith(_SPACE) for piece in proto.pieces]
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         texts, offsets = [], offsets_of(lists.value_lengths().fill_null(0).to_numpy())
