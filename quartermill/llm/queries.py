@@ -13,7 +13,7 @@ from quartermill.llm.packing import cut_pieces, pack
 from quartermill.llm.paragraph_dedup import remove_repeated_passages
 from quartermill.llm.quality_classifier import score_quality, train_classifier
 from quartermill.llm.quality_rules import rule_verdicts
-from quartermill.llm.sentence_pieces import decode_pieces, encode_pieces
+from quartermill.llm.sentence_pieces import encode_pieces
 from quartermill.llm.simhash import simhash_groups
 from quartermill.llm.suffix_dedup import remove_repeats
 from quartermill.llm.token_files import read_tokens, write_tokens
@@ -79,11 +79,8 @@ def stored_tokens(
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model_path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    round_trip = F.crc32(decode_pieces(spark, "ids", model_path)) == F.col("text_crc32")
-    return encode_pieces(read_corpus_table(spark, data_dir), model_path).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip")
-    )
+    encoded = encode_pieces(read_corpus_table(spark, data_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trip")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

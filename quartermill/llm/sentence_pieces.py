@@ -8,6 +8,7 @@ has no boundary to fix, and is traced where it was read.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
@@ -47,15 +48,52 @@ def boundary_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states
 
 
+class PieceDecoder:
+    """Turns lists of ids back into texts."""
+
+    def __init__(self, model: bytes):
+        proto, kinds = model_format.ModelProto.FromString(model), model_format.ModelProto.SentencePiece
+
+        def surface(piece: model_format.ModelProto.SentencePiece) -> bytes:
+            if piece.type == kinds.BYTE:
+                return bytes([int(piece.piece.strip("<>"), 16)])
+            texts = {kinds.CONTROL: "", kinds.UNKNOWN: proto.trainer_spec.unk_surface}
+            return texts.get(piece.type, piece.piece.replace(_SPACE, " ")).encode()
+
+        self._surfaces = pa.array([surface(piece) for piece in proto.pieces], pa.large_binary())
+        self._unknown = [piece.type for piece in proto.pieces].index(kinds.UNKNOWN)
+        drops_space = proto.normalizer_spec.add_dummy_prefix or proto.normalizer_spec.remove_extra_whitespaces
+        self._opens_with_prefix = [drops_space and piece.piece.startswith(_SPACE) for piece in proto.pieces]
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        texts, offsets = [], offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        for rows in bounded_slices(offsets, SLICE_BYTES // 4):
+            ids = lists[rows].flatten().fill_null(-1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
+            data, id_offsets = bytes_of(self._surfaces.take(ids))
+            decoded = []
+            for start, end in pairwise(id_offsets[offsets[rows.start : rows.stop + 1] - offsets[rows.start]]):
+                prefix = start < end and self._opens_with_prefix[ids[np.searchsorted(id_offsets, start, "right") - 1]]
+                decoded.append(data[start + prefix : end].tobytes().decode(errors="replace"))
+            texts.append(pa.array(decoded, pa.string(), mask=lists[rows].is_null()))
+        return pa.concat_arrays(texts)
+
+
 def _normalised(lattice: PieceLattice, texts: pa.Array) -> list[str]:
     raw = texts.cast(pa.large_binary()).to_pylist()
     return [lattice.processor.normalize(text.decode(errors="replace")) for text in raw]
 
 
-def _single_chunks(batches: Batches, lattice: Lattice) -> Iterator[Columns]:
+def _single_chunks(batches: Batches, lattice: Lattice) -> Batches:
     for batch in text_slices(batches):
         ids, offsets = lattice().encode(_normalised(lattice(), batch["text"]))
-        yield batch["doc_id"], batch["text_crc32"], list_array(ids.view(np.int32), offsets)
+        yield batch.append_column("ids", list_array(ids.view(np.int32), offsets))
+
+
+def _verified(batches: Batches, decoder: Callable[[], PieceDecoder]) -> Iterator[Columns]:
+    for batch in batches:
+        checksums = [zlib.crc32(text.as_buffer()) for text in decoder().decode(batch["ids"])]
+        yield batch["doc_id"], batch["ids"], batch["text_crc32"].to_numpy() == checksums
 
 
 def _split(batches: Batches, lattice: Lattice, chunk_size: int) -> Iterator[Columns]:
@@ -114,7 +152,7 @@ def _encode_giants(texts: DataFrame, lattice: Lattice, chunk_size: int) -> DataF
 
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk_size: int = 32_768) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``, and the ``text_crc32`` with which to verify a decoding.
+    """Each row's ``doc_id`` and ``ids``, and as ``round_trip`` whether decoding them gives its text back.
 
     A text of more than ``chunk_size`` bytes is cut into chunks of that many characters; the ids do not
     depend on it, except among equally good unigram paths. A null or empty text has no ids. Every row is a
@@ -127,46 +165,16 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_size: int = 32_768) ->
     lattice = once_per_worker(docs.sparkSession, PieceLattice, model)
     texts = docs.select("doc_id", F.crc32(text_or_empty()).alias("text_crc32"), text_or_empty())
     is_giant = F.octet_length("text") > chunk_size
-    encoded = map_batches(
-        texts.where(~is_giant), partial(_single_chunks, lattice=lattice), "doc_id long, text_crc32 long, ids array<int>"
-    ).union(_encode_giants(texts.where(is_giant), lattice, chunk_size))
+    verified = partial(_verified, decoder=once_per_worker(docs.sparkSession, PieceDecoder, model))
+    schema = "doc_id long, ids array<int>, round_trip boolean"
+    others = map_batches(texts.where(~is_giant), lambda batches: verified(_single_chunks(batches, lattice)), schema)
+    encoded = others.union(map_batches(_encode_giants(texts.where(is_giant), lattice, chunk_size), verified, schema))
     if local.byte_fallback:
         return encoded
     unknown = local.processor.unk_id()
     return encoded.withColumn("ids", F.expr(f"filter(ids, (id, i) -> id != {unknown} OR NOT get(ids, i - 1) <=> id)"))
 
 
-class PieceDecoder:
-    """Turns lists of ids back into texts."""
-
-    def __init__(self, model: bytes):
-        proto, kinds = model_format.ModelProto.FromString(model), model_format.ModelProto.SentencePiece
-
-        def surface(piece: model_format.ModelProto.SentencePiece) -> bytes:
-            if piece.type == kinds.BYTE:
-                return bytes([int(piece.piece.strip("<>"), 16)])
-            texts = {kinds.CONTROL: "", kinds.UNKNOWN: proto.trainer_spec.unk_surface}
-            return texts.get(piece.type, piece.piece.replace(_SPACE, " ")).encode()
-
-        self._surfaces = pa.array([surface(piece) for piece in proto.pieces], pa.large_binary())
-        self._unknown = [piece.type for piece in proto.pieces].index(kinds.UNKNOWN)
-        drops_space = proto.normalizer_spec.add_dummy_prefix or proto.normalizer_spec.remove_extra_whitespaces
-        self._opens_with_prefix = [drops_space and piece.piece.startswith(_SPACE) for piece in proto.pieces]
-
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        texts, offsets = [], offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        for rows in bounded_slices(offsets, SLICE_BYTES // 4):
-            ids = lists[rows].flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-            data, id_offsets = bytes_of(self._surfaces.take(ids))
-            decoded = []
-            for start, end in pairwise(id_offsets[offsets[rows.start : rows.stop + 1] - offsets[rows.start]]):
-                prefix = start < end and self._opens_with_prefix[ids[np.searchsorted(id_offsets, start, "right") - 1]]
-                decoded.append(data[start + prefix : end].tobytes().decode(errors="replace"))
-            texts.append(pa.array(decoded, pa.string(), mask=lists[rows].is_null()))
-        return pa.concat_arrays(texts)
-
-
 def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
     """The text of a column of id lists; null for a null list.
 

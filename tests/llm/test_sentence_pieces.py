@@ -78,6 +78,9 @@ def test_a_unigram_model_gets_the_pieces_of_its_best_path(spark, tmp_path):
     encoded = encode_pieces(documents(spark, list(enumerate(texts))), str(tmp_path / "unigram.model"), 7)
     # The same pieces in another order are worth the same.
     assert [sorted(row.ids) for row in sorted(encoded.collect())] == list(map(sorted, processor.encode(texts)))
+    assert dict(encoded.select("doc_id", "round_trip").collect()) == {
+        number: processor.decode(processor.encode(text)) == text for number, text in enumerate(texts)
+    }
 
 
 def test_odd_ids_decode_as_documented(spark):
