@@ -57,12 +57,6 @@ def join_by_key(docs: DataFrame, results: DataFrame, how: str) -> tuple[DataFram
     return docs.join(results.select(F.struct("*").alias(name)), matches, how), packed
 
 
-def one_row_per_key(docs: DataFrame) -> DataFrame:
-    """One of the rows that agree in id and text."""
-    name = _unused_name(docs)
-    return docs.withColumn(name, F.struct(*document_key())).dropDuplicates([name]).drop(name)
-
-
 def text_slices(batches: Batches, budget: int = SLICE_BYTES) -> Batches:
     """Recut batches by the bytes of their ``text`` column, which holds no null."""
     for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import bytes_of
 from quartermill.llm.buckets import bucket_links, with_components
-from quartermill.llm.documents import KEY, KEY_SCHEMA, document_key, join_by_key, one_row_per_key, text_or_empty
+from quartermill.llm.documents import KEY, KEY_SCHEMA, document_key, text_or_empty
 from quartermill.llm.runtime import Batches, Columns, map_batches, stage
 
 BITS = 64
@@ -83,4 +83,5 @@ def drop_near_copies(
     """Exactly one row of each of the ``simhash_groups``, with all its columns: one with the lowest id, nulls last."""
     grouped = _grouped(docs, shingle_words, radius, seed, block_rows)
     firsts = grouped.where(F.struct(*KEY) == F.col("first_key")).select(*KEY)
-    return one_row_per_key(join_by_key(docs, firsts, "semi")[0])
+    distinct = docs.select(*document_key(), F.struct("*").alias("row")).dropDuplicates(KEY)
+    return distinct.join(firsts, KEY, "semi").select("row.*")
