@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 
 from quartermill.functions import ColumnOrName, as_column
 
-_DAY_MONTH_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _UTC_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -18,7 +18,9 @@ _MICROS_PER_DAY = 86_400_000_000
 def parse_date(text: ColumnOrName) -> Column:
     """Read day/month/year text such as ``5/1/2024``. Anything else, and a day that does not exist, is null."""
     text = as_column(text)
-    return F.when(text.rlike(_DAY_MONTH_YEAR), F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1").try_cast("date"))
+    day, day_and_month, year = (F.substring_index(text, "/", parts) for parts in (1, 2, -1))
+    reordered = F.concat_ws("-", year, F.substring_index(day_and_month, "/", -1), day)
+    return F.when(text.rlike(_DAY_MONTH_YEAR), reordered.try_cast("date"))
 
 
 def as_date(value: ColumnOrName, data_type: DataType) -> Column:
