@@ -92,9 +92,11 @@ class ReportBasis:
         """One row per contracted project: its first known values, ``versions`` and ``filings``.
 
         ``versions`` is how many combinations of portfolio row and unit row each of its links meets.
-        Projects without a link may be among them, so this is for joining to links.
+        Projects without a link may be among them, so this is for joining to links. Unless a code is hot,
+        aggregating before the shuffle would sort the wide rows once more and remove hardly any.
         """
-        totalled = self.contracts.withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
+        rows = self.contracts if self.crowded_projects.without_null() else self.contracts.repartition("codigo_projeto")
+        totalled = rows.withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
         picked = known_groups(totalled, "codigo_projeto").agg(
             *first_values(UNIT_VALUES + PROJECT_VALUES, ["linha"]), F.sum("unit_rows").alias("versions")
         )
@@ -106,6 +108,11 @@ class ReportBasis:
         """The :attr:`contracted` projects that have a link, which are the reported ones."""
         return self.contracted.join(self.links.sheet.select("codigo_projeto").distinct(), "codigo_projeto")
 
+    @cached_property
+    def crowded_projects(self) -> HotKeys:
+        """The project codes that fill much of the portfolio."""
+        return HotKeys.of(self.inputs.portfolio, "codigo_projeto")
+
     @cached_property
     def crowded_companies(self) -> HotKeys:
         """The tax IDs that fill much of the company sheet."""

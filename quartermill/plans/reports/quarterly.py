@@ -42,8 +42,9 @@ def _project_rows(basis: ReportBasis) -> DataFrame:
         "codigo_projeto", "linha AS portfolio_linha", "explode(sequence(1, unit_rows))"
     )
     described = links.join_companies(links.sheet, basis.companies, null_safe=True, crowded=basis.crowded_companies)
-    repeated = HotKeys.of(basis.inputs.portfolio, "codigo_projeto")
-    partners = lookup(described, versions, ["codigo_projeto"], how="inner", hot=links.hot_projects, crowded=repeated)
+    partners = lookup(
+        described, versions, ["codigo_projeto"], how="inner", hot=links.hot_projects, crowded=basis.crowded_projects
+    )
     lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS, links.hot_projects)
     return basis.contracted.join(lists, "codigo_projeto")
 

@@ -64,6 +64,13 @@ def test_the_company_report_spreads_a_projects_rows(cluster, tmp_path, table):
     assert_matches_sql(report, data_dir, sql_of("company_report"))
 
 
+@pytest.mark.parametrize(("code", "shuffled_whole"), [("p0", False), (None, True)])
+def test_only_a_hot_code_makes_contracts_aggregate_before_the_shuffle(cluster, tmp_path, capsys, code, shuffled_whole):
+    ReportBasis(read_inputs(cluster, skewed_dir(tmp_path, "portfolio", code)), CURRENT_PERIOD).contracted.explain()
+    _, shuffle, below = capsys.readouterr().out.partition("REPARTITION_BY_COL")
+    assert bool(shuffle) == ("IsNotNull(codigo_projeto)" in below) == shuffled_whole
+
+
 def test_a_hot_projects_links_are_split_and_reduced_before_they_reach_state(cluster, tmp_path, capsys):
     inputs = read_inputs(cluster, skewed_dir(tmp_path, "projetos_empresas", "p0"))
     facts = link_facts(inputs.projetos_empresas, countable_projects(inputs.portfolio, CURRENT_PERIOD))
