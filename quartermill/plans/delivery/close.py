@@ -66,8 +66,7 @@ def close_period(
     closed = " ".join(map(str, astuple(period)))
     if label not in snapshots:
         basis = ReportBasis(read_inputs(spark, data_dir), period).staged()
-        reports = run_together(spark, *[partial(report.build, basis) for report in REPORTS])
-        snapshots.take(label, {table_name(period, report): rows for report, rows in zip(REPORTS, reports)}, closed)
+        snapshots.take(label, {table_name(period, report): partial(report.build, basis) for report in REPORTS}, closed)
     elif (noted := snapshots.note(label)) != closed:
         raise FileExistsError(f"snapshot {label} belongs to the close of another period: {noted}")
 

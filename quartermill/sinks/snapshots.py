@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +12,9 @@ from quartermill.session import run_together
 from quartermill.sinks.datasets import replace_dataset
 from quartermill.storage import child_names, is_complete, mark_complete, read_note, write_note
 
+# A table, or a function that builds it while the others are already being written.
+Source = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -35,12 +38,16 @@ class Snapshots:
         """What the run that took a snapshot said about it."""
         return read_note(self.spark, f"{self.root}/{label}/_NOTE")
 
-    def take(self, label: str, tables: Mapping[str, DataFrame], note: str = "") -> None:
+    def take(self, label: str, tables: Mapping[str, Source], note: str = "") -> None:
         """Copy ``tables`` under ``label``. An interrupted attempt is redone; a complete snapshot is never touched."""
         if label in self:
             raise FileExistsError(f"snapshot {label} already exists in {self.root}")
         folder = f"{self.root}/{label}"
-        run_together(self.spark, *[partial(replace_dataset, df, folder, name) for name, df in tables.items()])
+
+        def store(name: str, source: Source) -> None:
+            replace_dataset(source if isinstance(source, DataFrame) else source(), folder, name)
+
+        run_together(self.spark, *[partial(store, name, source) for name, source in tables.items()])
         write_note(self.spark, f"{folder}/_NOTE", note)
         mark_complete(self.spark, folder)
 
