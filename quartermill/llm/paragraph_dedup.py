@@ -5,6 +5,7 @@ similarity of their word shingles, and of each connected cluster only the first
 
 That cannot see a passage pasted into a much longer paragraph, or one spread over short lines. So texts also
 give overlapping *excerpts* at places chosen by their words, which form a cluster when they are equal.
+Equal excerpts are only seeds: each match is extended word by word to both ends of the run that is shared.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ from quartermill.operators.skew import HotKeys, salted_join
 
 _PLACE = [*KEY, "start", "end"]
 _SHINGLES_PER_PRODUCT = 4_096
+_EXTENSION = f"{KEY_SCHEMA}, start int, end int, seed int, cluster_id long, node long"
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,16 @@ def _band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     return keys
 
 
+def _excerpt_shape(passage_words: int) -> tuple[int, int]:
+    """The words in an excerpt, and how many more a passage that holds it can have on either side."""
+    width = passage_words // 2 + 1
+    return width, passage_words - width
+
+
 def _excerpts(hashes: np.ndarray, offsets: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Of every ``passage_words`` words of a text, the run of just over half of them with the lowest hash."""
-    width = passage_words // 2 + 1
-    reach = passage_words - width + 1
+    width, margin = _excerpt_shape(passage_words)
+    reach = margin + 1
     passages = ragged_range(offsets[:-1], np.maximum(np.diff(offsets) - passage_words + 1, 0))
     if not len(passages):
         return passages, passages
@@ -97,8 +105,19 @@ def _excerpts(hashes: np.ndarray, offsets: np.ndarray, passage_words: int) -> tu
     return firsts, firsts + width
 
 
+def _contexts(words: Words, hashes: np.ndarray, offsets: np.ndarray, firsts: np.ndarray, passage_words: int) -> Columns:
+    """A hash of each excerpt together with its margins, and the bytes that these add before and after it."""
+    width, margin = _excerpt_shape(passage_words)
+    texts, stops = np.searchsorted(offsets, firsts, "right") - 1, firsts + width
+    lows, highs = np.maximum(firsts - margin, offsets[texts]), np.minimum(stops + margin, offsets[texts + 1])
+    ranges = zip(lows.tolist(), highs.tolist(), (firsts - lows).tolist())
+    contexts = np.array([xxhash.xxh3_64_intdigest(hashes[low:high], lead) for low, high, lead in ranges], np.uint64)
+    before, after = words.starts[firsts] - words.starts[lows], words.ends[highs - 1] - words.ends[stops - 1]
+    return contexts.view(np.int64), before, after
+
+
 def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
-    """Paragraphs with their band keys and excerpts without, each with a hash of its words as ``node``."""
+    """Paragraphs with their band keys and excerpts with their contexts, each with a hash of its words as ``node``."""
     bands, rows = matching.banding()
     for batch in text_slices(batches):
         data, offsets = bytes_of(batch["text"])
@@ -108,7 +127,9 @@ def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
         paragraphs = np.flatnonzero(np.diff(words.offsets) >= max(matching.min_words, matching.shingle_words))
         whole = words.offsets[paragraphs], words.offsets[paragraphs + 1]
         keys = _band_keys(*_shingles(hashes, *whole, matching.shingle_words), bands, rows)
-        firsts, stops = _excerpts(hashes, np.searchsorted(words.starts, offsets), matching.passage_words)
+        first_words = np.searchsorted(words.starts, offsets)
+        firsts, stops = _excerpts(hashes, first_words, matching.passage_words)
+        contexts = _contexts(words, hashes, first_words, firsts, matching.passage_words)
 
         starts = np.concatenate([lines[paragraphs], words.starts[firsts]])
         ends = np.concatenate([lines[paragraphs + 1], words.ends[stops - 1]])
@@ -117,12 +138,38 @@ def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
         # An excerpt that happens to be a whole paragraph must not count as a repeat of it.
         nodes[len(paragraphs) :] ^= 1
         texts = np.searchsorted(offsets, starts, "right") - 1
+        no_context = pa.nulls(len(starts) - len(firsts), pa.int64())
         yield (
             *batch.select(KEY).take(texts).columns,
             starts - offsets[texts],
             ends - offsets[texts],
             nodes.view(np.int64),
             list_array(keys.ravel().view(np.int64), np.minimum(np.arange(len(starts) + 1) * bands, keys.size)),
+            *(pa.concat_arrays([no_context, pa.array(values)]) for values in contexts),
+        )
+
+
+def _extensions(batches: Batches, passage_words: int) -> Iterator[Columns]:
+    """Each excerpt grown by one word after another, to the left and to the right, within its context ``text``."""
+    width, margin = _excerpt_shape(passage_words)
+    steps = np.stack([-1 - np.arange(margin), width + np.arange(margin)])
+    for batch in text_slices(batches):
+        words, offsets = Words.of(batch["text"]), bytes_of(batch["text"])[1][:-1]
+        starts, before, seeds = (batch[name].to_numpy() for name in ("start", "before", "node"))
+        firsts = np.searchsorted(words.starts, offsets + before)
+        added = firsts[:, None, None] + steps
+        hashes = words.distinct_hashes()[words.codes.take(added, mode="clip")]
+        grown = np.cumsum(scramble(hashes + steps.view(np.uint64)), axis=2).view(np.int64)
+        inside = (words.offsets[:-1, None, None] <= added) & (added < words.offsets[1:, None, None])
+        rows, added = np.nonzero(inside)[0], added[inside]
+        shift = (starts - offsets)[rows]
+        yield (
+            *batch.select(KEY).take(rows).columns,
+            words.starts[np.minimum(added, firsts[rows])] + shift,
+            words.ends[np.maximum(added, firsts[rows] + width - 1)] + shift,
+            (starts + before)[rows],
+            seeds[rows],
+            seeds[rows] ^ grown[inside],
         )
 
 
@@ -145,6 +192,14 @@ def _similar(paragraphs: pa.RecordBatch, matching: Matching) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common) >= matching.similarity
 
 
+def _with_text(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the ``text`` from ``start`` to ``end`` to rows with a document key. A document is fetched once."""
+    wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct(*places.drop(*KEY).columns)).alias("wanted"))
+    fetched = F.transform("wanted", lambda unit: unit.withField("text", cut(F.col("data"), unit).cast("string")))
+    sources = texts.select(*KEY, F.col("text").cast("binary").alias("data")).dropDuplicates(KEY)
+    return sources.join(stage(wanted, "wanted"), KEY).select(*KEY, F.inline(fetched))
+
+
 def _colliding(texts: DataFrame, units: DataFrame) -> DataFrame:
     """The distinct paragraphs that share a band with another: ``node``, those ``buckets``, and ``text``."""
     first = F.min(F.struct(*_PLACE, "bands")).alias("first")
@@ -156,32 +211,56 @@ def _colliding(texts: DataFrame, units: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"))
         .join(distinct, "node")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("node", "buckets", "start", "end")).alias("wanted"))
+        .select(*_PLACE, "node", "buckets")
+    )
+    return stage(_with_text(texts, wanted).drop(*_PLACE), "colliding-paragraphs")
+
+
+def _shared_runs(texts: DataFrame, occurrences: DataFrame, passage_words: int) -> DataFrame:
+    """Repeated excerpts, extended on each side for as long as any earlier occurrence has the same words.
+
+    A run that outlasts an excerpt's context holds further excerpts, whose extensions cover the rest. Equal contexts
+    match at once, so words are compared only where an excerpt has several, and only in the first occurrence of each.
+    """
+    contexts = occurrences.where("context IS NOT NULL").selectExpr(
+        *KEY, "start - before AS start", "end + after AS end", "before", "node", "context"
+    )
+    first = F.min(F.struct(*_PLACE, "before")).alias("first")
+    distinct = stage(contexts.groupBy("node", "context").agg(first).select("node", "first.*"), "contexts")
+    several = distinct.groupBy("node").count().where("count > 1").select("node")
+    differing = _with_text(texts, salted_join(distinct, several, "node", HotKeys.of(distinct, "node"), "semi"))
+    grown = map_batches(differing, partial(_extensions, passage_words=passage_words), _EXTENSION)
+    runs = stage(grown.union(contexts.selectExpr(*_PLACE, "start + before", "node", "context")), "extensions")
+    earliest = runs.groupBy("node").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("count"))
+    return (
+        salted_join(runs, earliest.where("count > 1"), "node", HotKeys.of(runs, "node"))
+        .where(F.struct(*_PLACE) != F.col("first"))
+        .groupBy(*KEY, "seed", "cluster_id")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select(*_PLACE, "cluster_id")
     )
-    fetched = F.transform("wanted", lambda unit: unit.withField("text", cut(F.col("data"), unit).cast("string")))
-    sources = texts.select(*KEY, F.col("text").cast("binary").alias("data")).dropDuplicates(KEY)
-    return stage(sources.join(stage(wanted, "wanted"), KEY).select(F.inline(fetched)), "colliding-paragraphs")
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Every repeated paragraph or excerpt: document key, ``start``, ``end``, ``cluster_id`` and ``is_first``."""
+    """Every repeated paragraph, excerpt or run: document key, ``start``, ``end``, ``cluster_id`` and ``is_first``."""
     texts = docs.select(*document_key(), text_or_empty())
-    schema = f"{KEY_SCHEMA}, start int, end int, node long, bands array<long>"
+    schema = f"{KEY_SCHEMA}, start int, end int, node long, bands array<long>, context long, before int, after int"
     units = stage(map_batches(texts, partial(_units, matching=matching), schema), "passages")
     members = _colliding(texts, units).select("node", "text", F.explode("buckets").alias("bucket"))
     edges = bucket_links(members, partial(_similar, matching=matching), matching.block_rows)
     twice = units.groupBy("node").count().where("count > 1").select("node")
     repeated = stage(twice.union(edges.select(F.explode(F.array("a", "b")))).distinct(), "repeated-nodes")
     occurrences = salted_join(units.drop("bands"), repeated, "node", HotKeys.of(units, "node"), "semi")
+    occurrences = stage(occurrences, "occurrences")
+    runs = _shared_runs(texts, occurrences, matching.passage_words).withColumn("is_first", F.lit(False))
     clustered = with_components(
-        stage(occurrences, "occurrences"),
+        occurrences.select(*_PLACE, "node"),
         edges,
         F.min("node").alias("cluster_id"),
         F.min(F.struct(*_PLACE)).alias("first"),
     )
     is_first = F.struct(*_PLACE) == F.col("first")
-    return stage(clustered.select(*_PLACE, "cluster_id", is_first.alias("is_first")), "repeats")
+    return stage(clustered.select(*_PLACE, "cluster_id", is_first.alias("is_first")).union(runs), "repeats")
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -58,6 +58,31 @@ def test_passages_inside_longer_paragraphs_are_caught(spark):
     assert (result[40].text, result[40].cluster_ids) == (rows[40][1], [])
 
 
+def numbered(prefix, count):
+    return [f"{prefix}é{n}" for n in range(count)]
+
+
+def test_a_pasted_passage_is_removed_to_both_ends(spark, as_if_large):
+    rows, expected = [], []
+
+    def add(passage, before, after, kept):
+        own = numbered(f"own{len(rows)}", before + after)
+        head, tail = "".join(f"{word} " for word in own[:before]), "".join(f" {word}" for word in own[before:])
+        expected.append((len(rows), head + kept + tail, len(passage.encode()) - len(kept.encode())))
+        rows.append((len(rows), head + passage + tail))
+
+    for length in (50, 51, 61, 74, 75, 200):
+        words = numbered(f"p{length}", length)
+        add(" ".join(words), 90, 90, kept=" ".join(words))
+        for before, after in ((0, 150), (3, 150), (80, 80), (150, 0)):
+            add("  ".join(words).replace("p", "P"), before, after, kept="")
+        # The last copy shares more with the one before it than with the first.
+        longer = " ".join(["left", *words, "right"])
+        add(longer, 90, 90, kept="left  right")
+        add(longer, 90, 90, kept="")
+    assert bag(remove_repeated_passages(documents(spark, rows)), "doc_id", "text", "n_removed") == Counter(expected)
+
+
 def test_a_passage_of_short_lines_is_caught(spark):
     verses = "\n".join(prose(n, 5) for n in range(10))
     rows = [(n, f"{prose(20 + n, 60)}\n{verses}\n{prose(30 + n, 60)}") for n in range(2)]
