@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# Stands among the 64-bit hashes of the other groups.
+_CORPUS_GROUP = 0
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,8 @@ class Fencing:
     """How thresholds are set.
 
     A text breaks one of the ``rules`` if it lies more than ``reach`` quartile distances beyond a quartile. A source
-    with fewer than ``min_group`` texts uses the fences of its language, and a language with fewer has none.
-    The quartiles have a relative error of ``precision``.
+    with fewer than ``min_group`` texts uses the fences of its language, and a language with fewer those of the whole
+    corpus, however small that is. The quartiles have a relative error of ``precision``.
     """
 
     rules: Sequence[Rule] = RULES
@@ -101,7 +103,7 @@ def _sketches(statistics: DataFrame, groups: Sequence[str], rules: Sequence[Rule
     """A sketch per ``group`` and ``rule``: the ``count`` of values in each logarithmic bucket (Masson et al. 2019).
 
     Such sketches merge by adding counts, so they come out the same however the rows are partitioned, a hot
-    group's buckets spread over all tasks, and a language's sketch is the merger of its sources'.
+    group's buckets spread over all tasks, and the sketch of a language or the corpus is the merger of its sources'.
     """
     measures = F.create_map(*[part for rule in rules for part in (F.lit(rule.name), F.expr(rule.measure))])
     base = 1 + 2 * precision
@@ -110,7 +112,7 @@ def _sketches(statistics: DataFrame, groups: Sequence[str], rules: Sequence[Rule
         statistics.select(*groups, F.explode(measures).alias("rule", "value"))
         .groupBy(*groups, "rule", bucket.alias("value"))
         .count()
-        .withColumn("group", F.explode(F.array(*groups)))
+        .withColumn("group", F.explode(F.array(*groups, F.lit(_CORPUS_GROUP))))
         .groupBy("group", "rule", "value")
         .agg(F.sum("count").alias("count"))
     )
@@ -124,13 +126,13 @@ def _fences(rule: Rule, reach: float) -> Column:
 
 
 def _thresholds(statistics: DataFrame, groups: Sequence[str], fencing: Fencing) -> DataFrame:
-    """The ``fences`` of every ``group`` that is large enough."""
+    """The ``fences`` of the corpus, and of every other ``group`` that is large enough."""
     fences = F.struct(*[_fences(rule, fencing.reach) for rule in fencing.rules])
     return (
         _sketches(statistics, groups, fencing.rules, fencing.precision)
         .groupBy("group")
         .agg((F.sum("count") / len(fencing.rules)).alias("size"), fences.alias("fences"))
-        .where(F.col("size") >= fencing.min_group)
+        .where((F.col("size") >= fencing.min_group) | (F.col("group") == _CORPUS_GROUP))
         .drop("size")
     )
 
@@ -149,7 +151,9 @@ def _judged(docs: DataFrame, fencing: Fencing) -> DataFrame:
     for name in groups:
         of_group = thresholds.toDF(name, f"{name}_fences")
         joined = salted_join(joined, of_group, name, HotKeys.of(statistics, name), "left")
-    fences = F.coalesce(*[f"{name}_fences" for name in groups])
+    of_corpus = thresholds.where(F.col("group") == _CORPUS_GROUP).select(F.col("fences").alias("corpus_fences"))
+    joined = joined.join(F.broadcast(of_corpus), F.lit(True), "left")
+    fences = F.coalesce(*[f"{name}_fences" for name in groups], "corpus_fences")
     broken = [
         F.when(~F.expr(rule.measure).between(fences[rule.name]["low"], fences[rule.name]["high"]), rule.name)
         for rule in fencing.rules

@@ -54,10 +54,23 @@ def test_thresholds_follow_each_source_and_fall_back_on_the_language(spark, as_i
     rows += [(400, tagged(1), "en", "news"), (401, tagged(2), "en", None), (402, tagged(3), "rare", "news")]
     docs = literal_table(spark, rows, "doc_id long, text string, lang string, source string")
     rejected = {row.doc_id: row.broken_rules for row in rule_verdicts(docs).where("NOT kept").collect()}
-    assert rejected.keys() == {400, 401} and all("symbols" in rules for rules in rejected.values())
+    assert rejected.keys() == {400, 401, 402} and all("symbols" in rules for rules in rejected.values())
     assert bag(drop_rule_breakers(docs)) == Counter(row for row in rows if row[0] not in rejected)
 
 
+@pytest.mark.parametrize("usual", [12, 120])
+def test_rare_and_null_languages_are_judged_by_the_corpus(spark, usual):
+    # The junk is made up for this test: prose with symbols put before its words.
+    junk = prose(0, 100).replace(" ", " #$")
+    rows = [(n, prose(n, 100), "en", "news") for n in range(usual)]
+    rows += [(200, prose(200, 100), "rare", "news"), (201, prose(201, 100), None, None)]
+    rows += [(300, junk, "rare", "news"), (301, junk, None, None)]
+    docs = literal_table(spark, rows, "doc_id long, text string, lang string, source string")
+    rejected = {row.doc_id: row.broken_rules for row in rule_verdicts(docs).where("NOT kept").collect()}
+    assert rejected.keys() == {300, 301} and all("symbols" in rules for rules in rejected.values())
+    assert bag(drop_rule_breakers(docs)) == Counter(rows[:-2])
+
+
 def test_rule_filter_keeps_repeated_rows_null_ids_and_extra_columns(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_rule_breakers(docs)
