@@ -1,9 +1,10 @@
 """Removing repeated and nearly repeated paragraphs by MinHash banding.
 
-A paragraph is a line. Distinct paragraphs that collide in a band are verified by the exact Jaccard
-similarity of their word shingles, and of each connected cluster only the first occurrence stays.
+A paragraph is a line, or a run of short lines such as wrapping makes. Distinct paragraphs that collide in a band
+are verified by the exact Jaccard similarity of their word shingles, and of each connected cluster only the first
+occurrence stays. Whole texts with the same words form a cluster too, however short they are.
 
-That cannot see a passage pasted into a much longer paragraph, or one spread over short lines. So texts also
+That cannot see a passage pasted into a much longer paragraph, or one spread over several. So texts also
 give overlapping *excerpts* at places chosen by their words, which form a cluster when they are equal.
 Equal excerpts are only seeds: each match is extended word by word to both ends of the run that is shared.
 """
@@ -34,22 +35,25 @@ from quartermill.llm.arrays import (
 )
 from quartermill.llm.buckets import bucket_links, with_components
 from quartermill.llm.documents import KEY, KEY_SCHEMA, document_key, text_or_empty, text_slices
-from quartermill.llm.runtime import Batches, Columns, map_batches, stage
+from quartermill.llm.runtime import Batches, Columns, map_batches, stage, whole_groups
 from quartermill.llm.spans import cut, remove_spans
 from quartermill.llm.words import Words
+from quartermill.operators.merging import union_all
 from quartermill.operators.skew import HotKeys, salted_join
 
 _PLACE = [*KEY, "start", "end"]
 _SHINGLES_PER_PRODUCT = 4_096
-_EXTENSION = f"{KEY_SCHEMA}, start int, end int, seed int, cluster_id long, node long"
+_CONTEXTS_PER_BATCH = 2_000
+_EXTENSION = f"{KEY_SCHEMA}, seed int, cluster_id long, start int, end int, node long"
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a repeat.
 
-    Paragraphs under ``min_words`` are left alone. A pair exactly at ``similarity`` collides with
-    probability ``recall``, and closer pairs more surely. Any ``passage_words`` that two texts share
+    Every line that holds a shingle is compared, and consecutive lines under ``wrap_words`` are also compared as one.
+    A line without a shingle goes only as part of a repeated run, passage or text. A pair exactly at ``similarity``
+    collides with probability ``recall``, and closer pairs more surely. Any ``passage_words`` that two texts share
     hold a whole excerpt of both.
     """
 
@@ -57,7 +61,7 @@ class Matching:
     similarity: float = 0.8
     recall: float = 0.999
     max_hashes: int = 32
-    min_words: int = 20
+    wrap_words: int = 20
     passage_words: int = 50
     block_rows: int = 400
 
@@ -85,6 +89,22 @@ def _band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     return keys
 
 
+def _paragraphs(offsets: np.ndarray, texts: np.ndarray, matching: Matching) -> np.ndarray:
+    """Two rows: each paragraph's first line and the one after its last, from the lines' first words and ``texts``.
+
+    A run of short lines counts both up to the next blank line and across blank lines.
+    """
+    sizes = np.diff(offsets)
+    filled = np.flatnonzero(sizes)
+    short = sizes[filled] < matching.wrap_words
+    wrapped = short[:-1] & short[1:] & (np.diff(texts[filled]) == 0)
+    ranges = [(filled, filled + 1)]
+    for joined in (wrapped & (np.diff(filled) == 1), wrapped):
+        ranges.append((np.append(filled[:1], filled[1:][~joined]), np.append(filled[:-1][~joined], filled[-1:]) + 1))
+    ranges = np.unique(np.hstack(ranges), axis=1)
+    return ranges[:, offsets[ranges[1]] - offsets[ranges[0]] >= matching.shingle_words]
+
+
 def _excerpt_shape(passage_words: int) -> tuple[int, int]:
     """The words in an excerpt, and how many more a passage that holds it can have on either side."""
     width = passage_words // 2 + 1
@@ -117,26 +137,26 @@ def _contexts(words: Words, hashes: np.ndarray, offsets: np.ndarray, firsts: np.
 
 
 def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
-    """Paragraphs with their band keys and excerpts with their contexts, each with a hash of its words as ``node``."""
+    """Paragraphs with band keys, whole texts, and excerpts with contexts, each with a hash of its words as ``node``."""
     bands, rows = matching.banding()
     for batch in text_slices(batches):
         data, offsets = bytes_of(batch["text"])
         lines = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
         words = Words.of(binary_array(data, lines).view(pa.string()))
         hashes = words.distinct_hashes()[words.codes]
-        paragraphs = np.flatnonzero(np.diff(words.offsets) >= max(matching.min_words, matching.shingle_words))
-        whole = words.offsets[paragraphs], words.offsets[paragraphs + 1]
+        paragraphs = _paragraphs(words.offsets, np.searchsorted(offsets, lines, "right"), matching)
+        whole = words.offsets[paragraphs]
         keys = _band_keys(*_shingles(hashes, *whole, matching.shingle_words), bands, rows)
         first_words = np.searchsorted(words.starts, offsets)
+        worded = np.flatnonzero(np.diff(first_words)) + [[0], [1]]
         firsts, stops = _excerpts(hashes, first_words, matching.passage_words)
         contexts = _contexts(words, hashes, first_words, firsts, matching.passage_words)
 
-        starts = np.concatenate([lines[paragraphs], words.starts[firsts]])
-        ends = np.concatenate([lines[paragraphs + 1], words.ends[stops - 1]])
-        word_ranges = np.hstack([whole, (firsts, stops)]).T.tolist()
+        starts, ends = np.hstack([lines[paragraphs], offsets[worded], (words.starts[firsts], words.ends[stops - 1])])
+        word_ranges = np.hstack([whole, first_words[worded], (firsts, stops)]).T.tolist()
         nodes = np.array([xxhash.xxh3_64_intdigest(hashes[first:stop]) for first, stop in word_ranges], np.uint64)
-        # An excerpt that happens to be a whole paragraph must not count as a repeat of it.
-        nodes[len(paragraphs) :] ^= 1
+        # A text or excerpt that happens to be a whole paragraph must not count as a repeat of it.
+        nodes ^= np.repeat(np.array([0, 2, 1], np.uint64), [paragraphs.shape[1], worded.shape[1], len(firsts)])
         texts = np.searchsorted(offsets, starts, "right") - 1
         no_context = pa.nulls(len(starts) - len(firsts), pa.int64())
         yield (
@@ -149,28 +169,38 @@ def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
         )
 
 
-def _extensions(batches: Batches, passage_words: int) -> Iterator[Columns]:
-    """Each excerpt grown by one word after another, to the left and to the right, within its context ``text``."""
+def _grown(contexts: pa.RecordBatch, passage_words: int) -> tuple[np.ndarray, ...]:
+    """Each excerpt grown by one word after another to either side: its row, start, end and a hash of what is added."""
     width, margin = _excerpt_shape(passage_words)
     steps = np.stack([-1 - np.arange(margin), width + np.arange(margin)])
-    for batch in text_slices(batches):
-        words, offsets = Words.of(batch["text"]), bytes_of(batch["text"])[1][:-1]
-        starts, before, seeds = (batch[name].to_numpy() for name in ("start", "before", "node"))
-        firsts = np.searchsorted(words.starts, offsets + before)
-        added = firsts[:, None, None] + steps
-        hashes = words.distinct_hashes()[words.codes.take(added, mode="clip")]
-        grown = np.cumsum(scramble(hashes + steps.view(np.uint64)), axis=2).view(np.int64)
-        inside = (words.offsets[:-1, None, None] <= added) & (added < words.offsets[1:, None, None])
-        rows, added = np.nonzero(inside)[0], added[inside]
-        shift = (starts - offsets)[rows]
-        yield (
-            *batch.select(KEY).take(rows).columns,
-            words.starts[np.minimum(added, firsts[rows])] + shift,
-            words.ends[np.maximum(added, firsts[rows] + width - 1)] + shift,
-            (starts + before)[rows],
-            seeds[rows],
-            seeds[rows] ^ grown[inside],
-        )
+    words, offsets = Words.of(contexts["text"]), bytes_of(contexts["text"])[1][:-1]
+    firsts = np.searchsorted(words.starts, offsets + contexts["before"].to_numpy())
+    added = firsts[:, None, None] + steps
+    hashes = words.distinct_hashes()[words.codes.take(added, mode="clip")]
+    sums = np.cumsum(scramble(hashes + steps.view(np.uint64)), axis=2).view(np.int64)
+    inside = (words.offsets[:-1, None, None] <= added) & (added < words.offsets[1:, None, None])
+    rows, added = np.nonzero(inside)[0], added[inside]
+    firsts, shift = firsts[rows], (contexts["start"].to_numpy() - offsets)[rows]
+    starts, ends = words.starts[np.minimum(added, firsts)], words.ends[np.maximum(added, firsts + width - 1)]
+    return rows, starts + shift, ends + shift, sums[inside]
+
+
+def _extensions(batches: Batches, passage_words: int) -> Iterator[Columns]:
+    """What each context shares with those before it in its ``tile``, without a ``node``.
+
+    Where an excerpt has several tiles, a run that is new in one is passed on with a ``node``, to meet the others.
+    """
+    for batch in whole_groups(batches, "tile", _CONTEXTS_PER_BATCH):
+        rows, starts, ends, hashes = _grown(batch, passage_words)
+        is_new = np.zeros(len(rows), bool)
+        is_new[np.unique(hashes ^ batch["tile"].to_numpy()[rows], return_index=True)[1]] = True
+        known, excerpts = np.flatnonzero(~is_new), batch.select([*KEY, "seed", "node"])
+        each = run_starts(rows[known])
+        widest = np.minimum.reduceat(starts[known], each), np.maximum.reduceat(ends[known], each)
+        yield *excerpts.take(rows[known[each]]).columns, *widest, pa.nulls(len(each))
+        passed = np.flatnonzero(is_new & (batch["blocks"].to_numpy() > 1)[rows])
+        nodes = hashes[passed] ^ batch["node"].to_numpy()[rows[passed]]
+        yield *excerpts.take(rows[passed]).columns, starts[passed], ends[passed], nodes
 
 
 def _similar(paragraphs: pa.RecordBatch, matching: Matching) -> np.ndarray:
@@ -203,7 +233,7 @@ def _with_text(texts: DataFrame, places: DataFrame) -> DataFrame:
 def _colliding(texts: DataFrame, units: DataFrame) -> DataFrame:
     """The distinct paragraphs that share a band with another: ``node``, those ``buckets``, and ``text``."""
     first = F.min(F.struct(*_PLACE, "bands")).alias("first")
-    distinct = stage(units.where("size(bands) > 0").groupBy("node").agg(first).select("node", "first.*"), "paragraphs")
+    distinct = units.where("size(bands) > 0").groupBy("node").agg(first).select("node", "first.*")
     banded = distinct.select("node", F.explode("bands").alias("bucket"))
     shared = stage(banded.groupBy("bucket").count().where("count > 1"), "shared-buckets")
     wanted = (
@@ -216,7 +246,7 @@ def _colliding(texts: DataFrame, units: DataFrame) -> DataFrame:
     return stage(_with_text(texts, wanted).drop(*_PLACE), "colliding-paragraphs")
 
 
-def _shared_runs(texts: DataFrame, occurrences: DataFrame, passage_words: int) -> DataFrame:
+def _shared_runs(texts: DataFrame, occurrences: DataFrame, matching: Matching) -> DataFrame:
     """Repeated excerpts, extended on each side for as long as any earlier occurrence has the same words.
 
     A run that outlasts an excerpt's context holds further excerpts, whose extensions cover the rest. Equal contexts
@@ -227,22 +257,33 @@ def _shared_runs(texts: DataFrame, occurrences: DataFrame, passage_words: int) -
     )
     first = F.min(F.struct(*_PLACE, "before")).alias("first")
     distinct = stage(contexts.groupBy("node", "context").agg(first).select("node", "first.*"), "contexts")
-    several = distinct.groupBy("node").count().where("count > 1").select("node")
-    differing = _with_text(texts, salted_join(distinct, several, "node", HotKeys.of(distinct, "node"), "semi"))
-    grown = map_batches(differing, partial(_extensions, passage_words=passage_words), _EXTENSION)
-    runs = stage(grown.union(contexts.selectExpr(*_PLACE, "start + before", "node", "context")), "extensions")
-    earliest = runs.groupBy("node").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("count"))
-    return (
-        salted_join(runs, earliest.where("count > 1"), "node", HotKeys.of(runs, "node"))
+    sizes = distinct.groupBy("node").count().where("count > 1")
+    layouts = sizes.select("node", F.ceil(F.col("count") / matching.block_rows).alias("blocks"))
+    tile = F.xxhash64("node", F.pmod(F.xxhash64(*_PLACE), "blocks"))
+    tiles = (
+        _with_text(texts, salted_join(distinct, layouts, "node", HotKeys.of(distinct, "node")))
+        .withColumns({"tile": tile, "seed": F.col("start") + F.col("before")})
+        .repartition("tile")
+        .sortWithinPartitions("tile", *KEY, "seed")
+    )
+    runs = stage(map_batches(tiles, partial(_extensions, passage_words=matching.passage_words), _EXTENSION), "runs")
+    passed = runs.where("node IS NOT NULL")
+    earliest = passed.groupBy("node").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("count"))
+    across_tiles = (
+        salted_join(passed, earliest.where("count > 1"), "node", HotKeys.of(passed, "node"))
         .where(F.struct(*_PLACE) != F.col("first"))
         .groupBy(*KEY, "seed", "cluster_id")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .select(*_PLACE, "cluster_id")
     )
+    equal = contexts.join(distinct, [*_PLACE, "before"], "anti").withColumnRenamed("node", "cluster_id")
+    return union_all([part.select(*_PLACE, "cluster_id") for part in (equal, runs.where("node IS NULL"), across_tiles)])
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Every repeated paragraph, excerpt or run: document key, ``start``, ``end``, ``cluster_id`` and ``is_first``."""
+    """Every repeated paragraph, text or passage: document key, ``start``, ``end``, ``cluster_id`` and ``is_first``.
+
+    A run of lines may resemble one of its own lines, so a repeat must start after another occurrence has ended.
+    """
     texts = docs.select(*document_key(), text_or_empty())
     schema = f"{KEY_SCHEMA}, start int, end int, node long, bands array<long>, context long, before int, after int"
     units = stage(map_batches(texts, partial(_units, matching=matching), schema), "passages")
@@ -252,14 +293,16 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     repeated = stage(twice.union(edges.select(F.explode(F.array("a", "b")))).distinct(), "repeated-nodes")
     occurrences = salted_join(units.drop("bands"), repeated, "node", HotKeys.of(units, "node"), "semi")
     occurrences = stage(occurrences, "occurrences")
-    runs = _shared_runs(texts, occurrences, matching.passage_words).withColumn("is_first", F.lit(False))
+    runs = _shared_runs(texts, occurrences, matching).withColumn("is_first", F.lit(False))
+    start, end = (F.struct(*KEY, F.col(name).alias("at")) for name in ("start", "end"))
     clustered = with_components(
         occurrences.select(*_PLACE, "node"),
         edges,
         F.min("node").alias("cluster_id"),
-        F.min(F.struct(*_PLACE)).alias("first"),
-    )
-    is_first = F.struct(*_PLACE) == F.col("first")
+        F.min(end).alias("first_end"),
+        F.max(start).alias("last_start"),
+    ).where("first_end <= last_start")
+    is_first = start < F.col("first_end")
     return stage(clustered.select(*_PLACE, "cluster_id", is_first.alias("is_first")).union(runs), "repeats")
 
 
@@ -267,7 +310,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     """Keep each cluster's first occurrence, by ``doc_id`` (nulls last) and position, and remove the others.
 
     The result has the columns of ``remove_spans``, and the ``cluster_ids`` that a document takes part in,
-    whether or not it holds their first occurrences. Words are compared with A-Z lower-cased. A null or short
+    whether or not it holds their first occurrences. Words are compared with A-Z lower-cased. A null or blank
     text is left alone. Rows that agree in id and text cannot be told apart, and get the same result.
     """
     spans = repeated_passages(docs, matching).withColumn("start", F.when(~F.col("is_first"), F.col("start")))

@@ -12,7 +12,7 @@ from tests.support import bag
 
 def shingles_of(paragraph):
     words = words_of(ascii_lower(paragraph))
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)} if len(words) >= 20 else set()
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
 
 def plain_removal(rows):
@@ -62,7 +62,8 @@ def numbered(prefix, count):
     return [f"{prefix}é{n}" for n in range(count)]
 
 
-def test_a_pasted_passage_is_removed_to_both_ends(spark, as_if_large):
+@pytest.mark.parametrize("block_rows", [400, 2])
+def test_a_pasted_passage_is_removed_to_both_ends(spark, block_rows):
     rows, expected = [], []
 
     def add(passage, before, after, kept):
@@ -80,7 +81,8 @@ def test_a_pasted_passage_is_removed_to_both_ends(spark, as_if_large):
         longer = " ".join(["left", *words, "right"])
         add(longer, 90, 90, kept="left  right")
         add(longer, 90, 90, kept="")
-    assert bag(remove_repeated_passages(documents(spark, rows)), "doc_id", "text", "n_removed") == Counter(expected)
+    result = remove_repeated_passages(documents(spark, rows), Matching(block_rows=block_rows))
+    assert bag(result, "doc_id", "text", "n_removed") == Counter(expected)
 
 
 def test_a_passage_of_short_lines_is_caught(spark):
@@ -90,6 +92,34 @@ def test_a_passage_of_short_lines_is_caught(spark):
     assert bag(result.selectExpr("doc_id", "n_removed > 0")) == Counter([(0, False), (1, True)])
 
 
+def wrapped(words, width, separator="\n"):
+    return separator.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
+def test_exact_and_near_copies_made_of_short_lines_are_removed(spark):
+    cases = []
+    for width, count in ((3, 3), (1, 12), (4, 29), (8, 32)):
+        text = wrapped(numbered(f"exact{width}", count), width)
+        cases += [(text, text), (text, "")]
+    for width, separator in ((2, "\n\n"), (3, "\n"), (9, "\n"), (45, "\n")):
+        words = numbered(f"near{width}", 45)
+        text = wrapped(words, width, separator)
+        cases += [(text, text), (wrapped([*words[:-2], "changed", words[-1]], 7), "")]
+
+    line, verse = " ".join(numbered("line", 5)), numbered("verse", 30)
+    first, second = wrapped(numbered("first", 30), 4), wrapped(numbered("second", 30), 4)
+    text = f"{line}\n{first}\n\n{wrapped(verse, 3)}"
+    cases += [(text, text), (f"{line}\n{second}\n\n{wrapped(verse[1:], 4)}", f"{second}\n\n")]
+    result = remove_repeated_passages(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert bag(result, "doc_id", "text") == Counter((n, kept) for n, (_, kept) in enumerate(cases))
+
+
+def test_a_run_of_short_lines_is_no_repeat_of_its_own_line(spark):
+    rows = [(0, wrapped(numbered("a", 20), 19)), (1, "title\n" + " ".join(numbered("b", 19)))]
+    result = remove_repeated_passages(documents(spark, rows)).selectExpr("doc_id", "text", "size(cluster_ids)")
+    assert bag(result) == Counter((*row, 0) for row in rows)
+
+
 def test_clean_paragraphs_of_every_length_are_left_alone(spark):
     rows = [(words, "\n".join(prose(100 * words + n, words) for n in range(60))) for words in range(1, 60)]
     result = remove_repeated_passages(documents(spark, rows)).selectExpr("doc_id", "text", "size(cluster_ids)")
