@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm.boosting import BoostedTrees
+from quartermill.llm.conversation_repair import repair_conversations
 from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.embedding_dedup import embedding_groups
+from quartermill.llm.hard_negatives import mine_hard_negatives
+from quartermill.llm.language_id import identify_languages, train_language_filters
 from quartermill.llm.language_model import score_texts, train_language_model
 from quartermill.llm.packing import cut_pieces, pack
 from quartermill.llm.paragraph_dedup import remove_repeated_passages
@@ -111,6 +114,28 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups(read_corpus_table(spark, data_dir))
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its faults counted, and its messages after the cheapest repair."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by n-gram filters that have seen two thirds of the corpus."""
+    docs, unseen = read_corpus_table(spark, data_dir), held_out(3, fold=1)
+    filters = train_language_filters(docs.where(~unseen))
+    return identify_languages(docs, filters).select("doc_id", unseen, "lang_pred", "score")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives, among all embeddings, of those whose id is a multiple of a hundred."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of an anchor, a close embedding with its label, and a nearly as close one with another."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 JOBS = (
     perplexity_scores,
     repeated_bytes,
@@ -122,4 +147,7 @@ JOBS = (
     quality_verdicts,
     repeated_paragraphs,
     simhash_duplicates,
+    repaired_conversations,
+    predicted_languages,
+    hard_negatives,
 )

@@ -17,7 +17,7 @@ QUERIES = [*queries.JOBS, corpus_pipeline.run]
 @pytest.fixture(scope="module")
 def empty_corpus(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
-    for name in ("documents", "labels", "embeddings"):
+    for name in ("documents", "labels", "embeddings", "conversations"):
         read_corpus_table(spark, small_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
