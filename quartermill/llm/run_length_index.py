@@ -6,6 +6,7 @@ of each run (Gagie, Navarro and Prezza 2020). Further copies of a string lengthe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,18 +88,16 @@ class RunLengthIndex:
         above[landing[1:]] = below[landing[:-1]] = seams
         return cls(run_rows, targets, above, below, end_rows, offsets)
 
-    def matching_statistics(self) -> np.ndarray:
-        """For every byte, the length of the longest string that starts there and also starts elsewhere.
+    def _streamed(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Step by step: positions, their rows, and how far they match the rows above and below.
 
-        All strings are streamed backwards through the index together. The best other match is always
-        in a neighbouring row. Inside a run the neighbour steps back too and the match grows by one; at
-        a run's end it is replaced by the one found from the samples.
+        All strings are streamed backwards through the index together. Inside a run the neighbour steps back
+        too and the match grows by one; at a run's end it is replaced by the one found from the samples.
         """
         lengths = np.diff(self.offsets)
         longest_first = np.argsort(-lengths)
         rows, ends = self.end_rows[longest_first], self.offsets[1:][longest_first]
         above = below = np.zeros(len(rows), np.int32)
-        statistics = np.zeros(self.offsets[-1], np.int32)
         streaming = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         for step, count in enumerate(streaming.tolist(), start=1):
             rows = rows[:count]
@@ -107,5 +106,26 @@ class RunLengthIndex:
             above = np.where(depths == 0, self.above[runs], above[:count] + 1)
             below = np.where(rows + 1 == self.run_rows[runs + 1], self.below[runs], below[:count] + 1)
             rows = self.targets[runs] + depths
-            statistics[ends[:count] - step] = np.maximum(above, below)
+            yield ends[:count] - step, rows, above, below
+
+    def matching_statistics(self) -> np.ndarray:
+        """For every byte, the length of the longest string that starts there and also starts elsewhere.
+
+        The best other match is always in a neighbouring row.
+        """
+        statistics = np.zeros(self.offsets[-1], np.int32)
+        for positions, _, above, below in self._streamed():
+            statistics[positions] = np.maximum(above, below)
         return statistics
+
+    def repeated_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions whose matching statistic reaches ``length``, and the first of them for each such string.
+
+        Equal strings fill consecutive rows, so a new one begins wherever the row above matches less.
+        """
+        found = [np.empty((3, 0), np.int64)]
+        for positions, rows, above, below in self._streamed():
+            found.append(np.stack([positions, rows, above < length])[:, np.maximum(above, below) >= length])
+        positions, rows, begins = np.hstack(found)
+        in_order = np.argsort(rows)
+        return positions, np.minimum.reduceat(positions[in_order], np.flatnonzero(begins[in_order]))

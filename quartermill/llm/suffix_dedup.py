@@ -5,6 +5,9 @@ others. So every window of ``min_length`` bytes is filed under its *anchor*, the
 shorter substrings. Equal windows have equal anchors, so each shard finds all matches of its own windows.
 Consecutive windows with one anchor travel as one *segment*, and equal segments as one weighted *variant*.
 A segment whose anchor occurs nowhere else cannot match, and its bytes are never indexed.
+
+A variant is keyed by the *address* of its first segment, and indexed in that order, so the lowest position of a
+window in the index is its first occurrence in the corpus.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import bytes_of, ragged_range, run_starts, sliding, window_hashes
@@ -23,11 +26,14 @@ from quartermill.llm.documents import KEY, KEY_SCHEMA, document_key, text_or_emp
 from quartermill.llm.run_length_index import RunLengthIndex
 from quartermill.llm.runtime import Batches, Columns, map_batches, stage, stage_counting, whole_groups
 from quartermill.llm.spans import cut, remove_spans
-from quartermill.operators.skew import HotKeys, salted_join
+from quartermill.operators.skew import HotKeys, salted_join, shuffle_partitions
 
 _VARIANT = ["anchor", "digest"]
 # Hashing takes eight bytes per byte and many passes, which are fastest while they stay in the processor's cache.
 _HASHED_BYTES = 48 << 10
+# Fewer variants than this are indexed faster than they are split.
+_LEAST_CROWD = 256
+_UNIQUE, _REPEATED, _FIRST = range(3)
 
 
 def _window_anchors(data: np.ndarray, min_length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,15 +76,27 @@ def _segments(batches: Batches, min_length: int, anchor_length: int) -> Iterator
         )
 
 
-def _long_matches(batches: Batches, min_length: int, shard_variants: int) -> Iterator[Columns]:
+def _long_matches(batches: Batches, min_length: int, shard_variants: int, keep_first: bool) -> Iterator[Columns]:
     """Index shards of whole anchors, and mark where each variant's matching statistics reach ``min_length``."""
     for shard in whole_groups(batches, "anchor", shard_variants):
         data, offsets = bytes_of(shard["text"])
-        statistics = RunLengthIndex.build(data, offsets, shard["copies"].to_numpy()).matching_statistics()
-        starts, stops = np.flatnonzero(np.diff(statistics >= min_length, prepend=False, append=False)).reshape(-1, 2).T
+        index, kinds = RunLengthIndex.build(data, offsets, shard["copies"].to_numpy()), np.zeros(len(data), np.int8)
+        if keep_first:
+            repeated, firsts = index.repeated_windows(min_length)
+            kinds[repeated], kinds[firsts] = _REPEATED, _FIRST
+        else:
+            kinds[index.matching_statistics() >= min_length] = _REPEATED
+        bounds = run_starts(kinds)
+        marked = np.flatnonzero(kinds[bounds] != _UNIQUE)
+        starts, ends = bounds[marked], bounds[marked + 1] + min_length - 1
         variants = np.searchsorted(offsets, starts, "right") - 1
-        names = shard.select(_VARIANT).take(variants).columns
-        yield *names, starts - offsets[variants], stops + min_length - 1 - offsets[variants]
+        names = shard.select([*_VARIANT, *KEY]).take(variants).columns
+        yield *names, starts - offsets[variants], ends - offsets[variants], kinds[starts] == _FIRST
+
+
+def _address() -> list[Column]:
+    """A key for the byte at ``start``, which sorts as document and position do."""
+    return [F.col(KEY[0]), (F.col(KEY[1]) + F.col("start")).alias(KEY[1])]
 
 
 def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
@@ -94,7 +112,7 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
 
 
 def _variants(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each distinct segment with its number of ``copies``, and its bytes as ``text``, fetched from one of them."""
+    """Each distinct segment with its number of ``copies``, and the address and bytes (``text``) of the first."""
     wanted = (
         segments.groupBy(*_VARIANT)
         .agg(F.sum("copies").alias("copies"), F.min(F.struct(*KEY, "start", "end")).alias("place"))
@@ -103,41 +121,52 @@ def _variants(texts: DataFrame, segments: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct(*_VARIANT, "copies", "start", "end")).alias("wanted"))
     )
     fetched = F.transform("wanted", lambda variant: variant.withField("text", cut(F.col("text"), variant)))
-    return texts.drop("copies").dropDuplicates(KEY).join(wanted, KEY).select(F.inline(fetched)).drop("start", "end")
+    found = texts.drop("copies").dropDuplicates(KEY).join(wanted, KEY).select(*KEY, F.inline(fetched))
+    return found.select(*_VARIANT, *_address(), "copies", "text")
 
 
-def _repeats(texts: DataFrame, min_length: int, anchor_length: int, max_variants: int) -> DataFrame:
-    """The repeated spans of binary ``text`` rows, each of which stands for some ``copies``."""
+def _repeats(texts: DataFrame, min_length: int, anchor_length: int, max_variants: int, keep_first: bool) -> DataFrame:
+    """The repeated spans of binary ``text`` rows, each of which stands for some ``copies``.
+
+    With ``keep_first``, the first occurrences of windows are spans of their own, marked ``is_first``.
+    """
     segments = _shared_segments(texts, min_length, anchor_length)
-    variants = stage(_variants(texts, segments), "variants")
+    variants, variant_count = stage_counting(_variants(texts, segments), "variants")
+    task_load = min(max_variants, max(_LEAST_CROWD, variant_count // shuffle_partitions(texts)))
     sizes = variants.groupBy("anchor").count()
-    crowded, crowded_count = stage_counting(sizes.where(F.col("count") > max_variants), "crowded-anchors")
+    crowded, crowded_count = stage_counting(sizes.where(F.col("count") > task_load), "crowded-anchors")
     marks = map_batches(
-        variants.join(crowded, "anchor", "anti").repartition("anchor").sortWithinPartitions("anchor"),
-        partial(_long_matches, min_length=min_length, shard_variants=max_variants // 4),
-        "anchor long, digest long, mark_start int, mark_end int",
+        variants.join(crowded, "anchor", "anti").repartition("anchor").sortWithinPartitions("anchor", *KEY),
+        partial(_long_matches, min_length=min_length, shard_variants=max_variants // 4, keep_first=keep_first),
+        f"anchor long, digest long, {KEY_SCHEMA}, start int, end int, is_first boolean",
     )
     if crowded_count:
         # Longer anchors tell more variants apart. One as long as a window has a single variant, so this ends.
-        crowd = variants.join(crowded, "anchor", "semi").toDF(*KEY, "copies", "text")
-        marks = marks.union(_repeats(crowd, min_length, min_length - (min_length - anchor_length) // 4, max_variants))
-    named = [rows.withColumn("variant", F.xxhash64(*_VARIANT)).drop(*_VARIANT) for rows in (segments, marks)]
-    placed = salted_join(*named, "variant", HotKeys.of(named[0], "variant"))
-    return stage(placed.selectExpr(*KEY, "start + mark_start AS start", "start + mark_end AS end"), "repeats")
+        crowd, longer = variants.join(crowded, "anchor", "semi"), min_length - (min_length - anchor_length) // 4
+        within = _repeats(crowd.drop(*_VARIANT), min_length, longer, max_variants, keep_first)
+        marks = marks.unionByName(within.join(crowd.select(*_VARIANT, *KEY), KEY))
+    variant = F.xxhash64(*_VARIANT).alias("variant")
+    named = segments.select(variant, *KEY, "start")
+    mark = F.struct("start", "end", F.when(F.col("is_first"), F.xxhash64(*KEY)).alias("first")).alias("mark")
+    placed = salted_join(named, marks.select(variant, mark), "variant", HotKeys.of(named, "variant"))
+    bounds = [(F.col("start") + F.col("mark")[name]).alias(name) for name in ("start", "end")]
+    is_first = F.xxhash64(*_address()).eqNullSafe(F.col("mark.first")).alias("is_first")
+    return stage(placed.select(*KEY, *bounds, is_first), "repeats")
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, anchor_length: int = 64, max_variants: int = 3_000
+    docs: DataFrame, min_length: int = 400, anchor_length: int = 64, max_variants: int = 3_000, keep_first: bool = False
 ) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``min_length`` bytes that also starts anywhere else.
 
-    All occurrences go, the first included. They may overlap or lie in one document, but never cross
-    documents. The result has the columns of ``remove_spans``. A null or short text is left alone.
-    Every row is a document whatever its id, so repeated rows remove each other. An anchor with more than
-    ``max_variants`` variants is split by longer anchors, which bounds every index and loses no match.
+    All occurrences go or, with ``keep_first``, all but the first by ``doc_id`` (nulls last) and position. They may
+    overlap or lie in one document, but never cross documents. The result has the columns of ``remove_spans``.
+    A null or short text is left alone, a long one is searched to its end in bounded parts, and an empty table stays
+    empty. Rows equal in id and text remove each other, or are all the first. An anchor with more variants than one
+    task's share or ``max_variants`` is split by longer anchors, which bounds every index and loses no match.
     """
     if not 1 < anchor_length <= min_length:
         raise ValueError("anchor_length must be from 2 to min_length")
     texts = docs.select(*document_key(), F.lit(1).cast("long").alias("copies"), text_or_empty().cast("binary"))
-    long_enough = texts.where(F.length("text") >= min_length)
-    return remove_spans(docs, _repeats(long_enough, min_length, anchor_length, max_variants))
+    repeats = _repeats(texts.where(F.length("text") >= min_length), min_length, anchor_length, max_variants, keep_first)
+    return remove_spans(docs, repeats.where("NOT is_first"))

@@ -18,15 +18,20 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import bag
 
 
-def plain_removal(rows, length):
+def plain_removal(rows, length, keep_first=False):
     """For each row its id, bytes, bytes removed, removed runs and remaining bytes, by counting every window."""
     texts = [(text or "").encode() for _, text in rows]
     windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
     seen = Counter(window for own in windows for window in own)
+    firsts = {}
+    for (doc_id, _), own in sorted(zip(rows, windows), key=lambda row: (row[0][0] is None, row[0][0])):
+        for at, window in enumerate(own):
+            firsts.setdefault(window, (doc_id, at))
     for (doc_id, _), text, own in zip(rows, texts, windows):
         covered = np.zeros(len(text), bool)
-        for at in (at for at, window in enumerate(own) if seen[window] > 1):
-            covered[at : at + length] = True
+        for at, window in enumerate(own):
+            if seen[window] > 1 and not (keep_first and firsts[window] == (doc_id, at)):
+                covered[at : at + length] = True
         runs = sum(is_covered for is_covered, _ in groupby(covered.tolist()))
         yield doc_id, len(text), int(covered.sum()), runs, np.frombuffer(text, np.uint8)[~covered].tobytes()
 
@@ -63,7 +68,8 @@ def test_copies_add_no_runs():
     assert len(index_of([text], [10**10]).targets) == len(index_of([text], [1]).targets) < len(text)
 
 
-def test_removal_equals_counting_every_window(spark):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_removal_equals_counting_every_window(spark, keep_first):
     passage = prose(1, 200).encode("ascii", "ignore").decode()
     rows = [
         *ODD_ROWS,
@@ -78,13 +84,15 @@ def test_removal_equals_counting_every_window(spark):
         (28, passage[200:400]),
         (29, prose(9, 30_000)[40_000:110_000]),
     ]
-    assert removal(spark, rows) == Counter(plain_removal(rows, 400))
+    assert removal(spark, rows, keep_first=keep_first) == Counter(plain_removal(rows, 400, keep_first))
 
 
-def test_crowded_anchors_are_split_without_losing_a_match(spark, as_if_large):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_crowded_anchors_are_split_without_losing_a_match(spark, as_if_large, keep_first):
     rows = [(n, edited(prose(4, 40), n % 40, n * 7 % 40, word=f"w{n}")) for n in range(120)]
     rows += [(200 + n, prose(5, 40)) for n in range(60)]
-    assert removal(spark, rows, min_length=60, anchor_length=44, max_variants=3) == Counter(plain_removal(rows, 60))
+    result = removal(spark, rows, min_length=60, anchor_length=44, max_variants=3, keep_first=keep_first)
+    assert result == Counter(plain_removal(rows, 60, keep_first))
 
 
 def test_text_keeps_whole_characters_nulls_and_other_columns(spark):
