@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return the
-columns that they were given.
+columns that they were given, whatever their names, and each makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -18,31 +18,56 @@ from quartermill.llm.runtime import stage
 from quartermill.llm.simhash import drop_near_copies
 from quartermill.llm.suffix_dedup import remove_repeats
 
+# Fifty words of three letters take this many bytes, so repeats of more words are found in all but the tersest text.
+PASSAGE_BYTES = 200
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's ``labels``, rejects."""
+    """Drop what a classifier, trained on the folder's ``labels``, rejects.
+
+    A row is judged by its whole text alone, so repeated rows share their fate and null ids do not matter. A null text
+    is judged as an empty one, and a score exactly on the threshold stays.
+    """
     return drop_low_quality(docs, quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_usual_statistics(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or unusual for its language and source."""
+    """Drop what is too short, too repetitive, or unusual for its language and source.
+
+    Null and empty texts are too short, and long ones are measured whole. A null language or source is a group of its
+    own, a value exactly on a fence stays, and repeated rows stay or go together.
+    """
     return drop_rule_breakers(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that with the lowest id, nulls last, and one of repeated rows.
+
+    Null, empty and wordless texts form one group. A long text's fingerprint covers all of it.
+    """
     return drop_near_copies(docs, shingle_words=3, radius=2)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long strings that occur twice, drop documents that lose everything, and count ``n_chars`` again."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    """Cut out every passage that occurs earlier in the corpus, and drop documents that lose everything.
+
+    Earlier is by id, nulls last, and position, so near copies do not erase each other. Rows equal in id and text are
+    cut alike. Null, empty and short texts stay as they are, and long ones are searched to their end. If there is a
+    column ``n_chars``, it is counted again.
+    """
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), PASSAGE_BYTES, keep_first=True)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.where("n_removed = 0 OR text != ''").select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ``ids`` and its place in a sequence."""
+    """Every piece of every document, with its token ``ids`` and its place in a sequence.
+
+    Every row is packed, repeated or not and whatever its id; other columns are ignored. A null or empty text is the end
+    token alone, a long one is cut into pieces, and pieces of equal length are interchangeable.
+    """
     return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +10,9 @@ import corpus_pipeline
 from quartermill.llm import queries
 from quartermill.llm.__main__ import main
 from quartermill.llm.documents import read_corpus_table
+from quartermill.llm.quality_classifier import document_features
 from quartermill.storage import stage
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import bag
 
 QUERIES = [*queries.JOBS, corpus_pipeline.run]
@@ -41,12 +45,52 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
     assert bag(packed, "doc_id", "piece", "ids") == bag(queries.training_pieces(cut), "doc_id", "piece", "ids")
 
 
+def test_later_copies_of_short_passages_go_and_clean_documents_stay_whole(spark, small_dir):
+    passages = [" ".join(f"{letter}{n:03d}" for n in range(51)) for letter in "pqrs"]
+    assert all(len(passage) < 400 for passage in passages)
+    rows = [(n, f"{prose(n, 90)}{chr(65 + n)}{passages[n % 4]}{chr(65 + n)}{prose(50 + n, 90)}") for n in range(20)]
+    clean = [(100 + n, prose(100 + n, 300)) for n in range(20)]
+    later = [(n, text.replace(passages[n % 4], "")) for n, text in rows[4:]]
+    cut = corpus_pipeline.cut_repeated_strings(spark, documents(spark, rows + clean), small_dir)
+    assert bag(cut, "doc_id", "text") == Counter(rows[:4] + later + clean)
+
+
+def kept_of_odd_rows(spark, data_dir, name):
+    rows = [*ODD_ROWS, (20, prose(20, 400_000))]
+    if name == "quality_classifier":
+        model = queries.quality_model(documents(spark, rows), read_corpus_table(spark, data_dir, "labels"))
+        scores = model.probabilities(document_features(pa.array([text or "" for _, text in rows])))
+        return rows, [row for row, score in zip(rows, scores) if score >= 0.7]
+    if name == "quality_rules":
+        return rows, [(doc_id, text) for doc_id, text in rows if len(set(words_of(text))) >= 50]
+    if name == "simhash_near_dedup":
+        return rows, {row for row in rows if row[0] == 1 or (words_of(row[1]) and row[0] != 2**63 - 1)}
+    return rows, [(doc_id, {7: "echo ", 8: "x"}.get(doc_id, text)) for doc_id, text in rows if doc_id != 2**63 - 1]
+
+
+@pytest.fixture(scope="module")
+def all_labelled_good(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("labels")
+    spark.range(30).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES[:-1])
-def test_stages_carry_odd_rows_and_extra_columns(spark, small_dir, name, apply_stage):
-    docs = documents(spark, ODD_ROWS).withColumn("n_chars", F.lit(None).cast("long"))
-    kept = apply_stage(spark, docs, small_dir)
+def test_stages_carry_odd_rows_and_extra_columns(spark, all_labelled_good, name, apply_stage):
+    rows, expected = kept_of_odd_rows(spark, all_labelled_good, name)
+    docs = documents(spark, rows)
+    kept = apply_stage(spark, docs, all_labelled_good)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id", "row", "score", "removed") <= bag(docs, "doc_id", "row", "score", "removed")
+    assert expected and bag(kept) == bag(documents(spark, list(expected)))
+
+
+def test_odd_rows_are_all_packed(spark, small_dir):
+    docs = documents(spark, ODD_ROWS)
+    packed = stage(corpus_pipeline.pack_sequences(spark, docs, small_dir))
+    assert bag(packed.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+    assert bag(packed, "doc_id", "piece", "ids") == bag(queries.training_pieces(docs), "doc_id", "piece", "ids")
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length"), F.max(F.col("offset") + F.col("length")))
+    assert all(tokens == end <= queries.SEQUENCE_TOKENS for _, tokens, end in sequences.collect())
 
 
 def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
