@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartermill.storage import child_names
+from quartermill.storage import child_names, exists, move
+
+
+def write_in_place_of(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new path that then is ``folder/name``, and return that.
+
+    An earlier output there stays if the write fails, and is afterwards kept under ``folder/_replaced``.
+    """
+    path, aside = f"{folder}/{name}", f"{folder}/_replaced/{uuid.uuid4().hex}"
+    if not exists(spark, path):
+        write(path)
+        return path
+    write(f"{aside}/draft-{name}")
+    move(spark, path, f"{aside}/{name}")
+    move(spark, f"{aside}/draft-{name}", path)
+    return path
 
 
 def replace_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the dataset ``name`` in ``folder``, in place of an earlier one, and return it as stored."""
-    path = f"{folder}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    path = write_in_place_of(df.sparkSession, folder, name, df.write.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -81,6 +96,6 @@ def read_screened(spark: SparkSession, path: str, schema: StructType) -> Screene
 
 def write_screened(df: DataFrame, folder: str, name: str) -> Screened:
     """Write accepted and quarantined rows to folders of their own in a single pass over ``df``."""
-    rows, path = with_outcome(df), f"{folder}/{name}"
-    rows.write.partitionBy("outcome").option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    rows = with_outcome(df)
+    path = write_in_place_of(df.sparkSession, folder, name, rows.write.partitionBy("outcome").parquet)
     return read_screened(df.sparkSession, path, rows.schema)

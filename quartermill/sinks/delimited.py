@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quartermill.sinks.datasets import write_in_place_of
 from quartermill.sources.delimited import CSV_OPTIONS
 
 # Spark's default stops at milliseconds.
@@ -19,6 +20,5 @@ def write_csv(df: DataFrame, folder: str, name: str, order: Sequence[str] = ())
     rows in that order when they are taken by name.
     """
     rows = df.orderBy(*order) if order else df
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").options(**CSV_OPTIONS, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
-    return path
+    writer = rows.write.options(**CSV_OPTIONS, timestampFormat=_TIMESTAMP_FORMAT)
+    return write_in_place_of(df.sparkSession, folder, name, writer.csv)

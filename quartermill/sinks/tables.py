@@ -7,37 +7,74 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quartermill.functions import quoted
-from quartermill.operators.layout import sanitize_headers, select_columns
+from quartermill.operators.layout import sanitize_headers
 from quartermill.session import literal_table
-from quartermill.storage import absolute_uri, exists, make_folder
+from quartermill.sinks.versions import current_version, has_version, write_version
+from quartermill.storage import absolute_uri
+
+
+def sql_text(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class Database:
+    """A catalog database for the tables under ``location``. Without a ``name``, one is derived from the location."""
+
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None) -> None:
+        self.spark = spark
+        self.location = unquote(absolute_uri(spark, location))
+        self.name = name or f"quartermill_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+
+    def create(self) -> None:
+        """Make the database known to the catalog, unless it is."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {sql_text(self.location)}")
+
+    def table(self, name: str) -> str:
+        """A table's full name, for use in SQL."""
+        return f"{quoted(self.name)}.{quoted(name)}"
 
 
 class CatalogTables:
     """A catalog database whose tables are Parquet folders under ``location``.
 
-    The data outlives the catalog: a session that does not know a table yet adopts what is stored.
-    Without a ``database`` name, one is derived from the location.
+    New content is written to a new version of its table's folder, and only then is the catalog pointed there. So a load
+    that fails leaves the old rows, and queries that are running keep them. The data outlives the catalog: a session
+    that does not know a table's latest version yet adopts it.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
-        self.spark = spark
-        self.location = unquote(absolute_uri(spark, location))
-        self.database = database or f"quartermill_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self.spark, self.database = spark, Database(spark, location, database)
+        self._known_versions: dict[str, str] = {}
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table. Repeats are not removed."""
-        self._load(name, df, overwrite=False)
+        """Add rows to a table. Repeats are not removed.
+
+        Columns align by name and take the table's types. One that the rows lack is null in them, and one that the table
+        lacks is added to it, without rewriting it.
+        """
+        if not has_version(self.spark, self._root(name)):
+            self.replace(name, df)
+            return
+        rows, stored = sanitize_headers(df), self.read(name).schema
+        known = {column.lower() for column in stored.names}
+        added = [field for field in rows.schema.toNullable() if field.name.lower() not in known]
+        schema = StructType([*stored, *added])
+        rows.to(schema).write.mode("append").parquet(current_version(self.spark, self._root(name)))
+        self._point_catalog(name, schema)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Make ``df`` the whole content of a table."""
-        self._load(name, df, overwrite=True)
+        """Make ``df``, which may be computed from the table itself, its whole content and its columns."""
+        rows = sanitize_headers(df)
+        write_version(rows, self._root(name))
+        self._point_catalog(name, rows.schema.toNullable())
 
     def empty(self, name: str) -> None:
         """Leave a table with its columns and no rows."""
@@ -45,28 +82,33 @@ class CatalogTables:
 
     def read(self, name: str) -> DataFrame:
         """The table's current content."""
-        return self.spark.table(self._full_name(name))
-
-    def _full_name(self, name: str) -> str:
-        return f"{quoted(self.database)}.{quoted(name)}"
-
-    def _create(self, name: str, schema: StructType) -> None:
-        path, literal = f"{self.location}/{name}", self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{literal}'")
-        if exists(self.spark, f"{path}/_SUCCESS"):
-            schema = self.spark.read.parquet(path).schema
-        make_folder(self.spark, path)
-        self.spark.catalog.createTable(self._full_name(name), path, "parquet", schema)
-
-    def _load(self, name: str, df: DataFrame, overwrite: bool) -> None:
-        rows, table = sanitize_headers(df), self._full_name(name)
-        if not self.spark.catalog.tableExists(table):
-            self._create(name, rows.schema)
-        columns = self.read(name).columns
-        unknown = sorted(set(rows.columns) - set(columns))
-        if unknown:
-            raise ValueError(f"table {name} has no columns {unknown}")
-        select_columns(rows, columns).write.insertInto(table, overwrite)
+        folder = current_version(self.spark, self._root(name))
+        if self._known_versions.get(name) != folder:
+            self._point_catalog(name, self.spark.read.parquet(folder, mergeSchema=True).schema)
+        return self.spark.table(self.database.table(name))
+
+    def _root(self, name: str) -> str:
+        return f"{self.database.location}/{name}"
+
+    def _point_catalog(self, name: str, schema: StructType) -> None:
+        table, folder = self.database.table(name), current_version(self.spark, self._root(name))
+        self.database.create()
+        if not (self.spark.catalog.tableExists(table) and self._altered(table, folder, schema)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, folder, "parquet", schema)
+        self._known_versions[name] = folder
+
+    def _altered(self, table: str, folder: str, schema: StructType) -> bool:
+        """Repoint a table in place, which the catalog allows if its columns stay or are only added to."""
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise FileExistsError(f"{table} exists and keeps its own files; choose another name or database")
+        listed = [(field.name, field.dataType) for field in self.spark.table(table).schema]
+        if listed != [(field.name, field.dataType) for field in schema.fields[: len(listed)]]:
+            return False
+        if added := schema.fields[len(listed) :]:
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
+        return True
 
 
 @dataclass(frozen=True)
@@ -75,7 +117,7 @@ class JdbcTables:
 
     spark: SparkSession
     url: str
-    properties: Mapping[str, str] = field(default_factory=dict)
+    properties: Mapping[str, str] | None = None
     connections: int = 8
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -92,11 +134,11 @@ class JdbcTables:
 
     def read(self, name: str) -> DataFrame:
         """The table's current content. It is read in parallel if ``properties`` name a ``partitionColumn``."""
-        return self.spark.read.jdbc(self.url, f'"{name}"', properties=dict(self.properties))
+        return self.spark.read.jdbc(self.url, f'"{name}"', properties=dict(self.properties or {}))
 
     def _load(self, name: str, df: DataFrame, mode: str) -> None:
         writer = sanitize_headers(df).write.options(truncate=True, numPartitions=self.connections)
-        writer.jdbc(self.url, f'"{name}"', mode, dict(self.properties))
+        writer.jdbc(self.url, f'"{name}"', mode, dict(self.properties or {}))
 
 
 Tables = CatalogTables | JdbcTables

@@ -20,6 +20,11 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return [name for name in child_names(spark, root) if re.fullmatch(r"v\d{8}", name)]
 
 
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether any version is complete."""
+    return any(is_complete(spark, f"{root}/{name}") for name in reversed(_versions(spark, root)))
+
+
 def current_version(spark: SparkSession, root: str) -> str:
     """The folder of the latest complete version."""
     for name in reversed(_versions(spark, root)):

@@ -57,10 +57,15 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return _stored(df, scratch_folder(df.sparkSession, purpose))
 
 
+def stage_observing(df: DataFrame, purpose: str, *figures: Column) -> tuple[DataFrame, list]:
+    """Stage ``df`` and, in the same pass, compute some aggregates of it."""
+    return _stored_observing(df, scratch_folder(df.sparkSession, purpose), figures)
+
+
 def stage_counting(df: DataFrame, purpose: str = "stage", where: Column | None = None) -> tuple[DataFrame, int]:
     """Stage ``df`` and, in the same pass, count its rows or those that meet ``where``."""
     rows = F.count("*") if where is None else F.count_if(where)
-    staged, (count,) = _stored_observing(df, scratch_folder(df.sparkSession, purpose), [rows])
+    staged, (count,) = stage_observing(df, purpose, rows)
     return staged, count
 
 
@@ -98,6 +103,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is free and whose parent exists."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder of periods, versions or snapshots; none if it does not exist."""
     file_system, location = _locate(spark, folder)

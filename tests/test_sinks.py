@@ -10,10 +10,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quartermill.session import literal_table
-from quartermill.sinks.datasets import publish_period, publish_periods, read_history
+from quartermill.sinks import table_sets
+from quartermill.sinks.datasets import publish_period, publish_periods, read_history, replace_dataset
+from quartermill.sinks.delimited import write_csv
 from quartermill.sinks.snapshots import Snapshots
+from quartermill.sinks.table_sets import Arrangement, TableSet
 from quartermill.sinks.tables import CatalogTables, JdbcTables
 from quartermill.sinks.versions import read_version, write_version
+from quartermill.sources.delimited import read_csv
 from quartermill.storage import Iterations, shared_folder, stage
 from tests.support import bag, files_under
 
@@ -94,12 +98,86 @@ def test_catalog_tables_align_by_name_and_outlive_the_catalog(spark, tmp_path):
     tables = CatalogTables(spark, location, database="another_session")
     tables.append("202409_t", rows.select("value", "Município"))
     assert bag(spark.table("another_session.202409_t"), "Municpio", "value") == Counter({("a", 1): 2})
-    with pytest.raises(ValueError, match="no columns"):
-        tables.append("202409_t", rows.selectExpr("*", "1 AS extra"))
     tables.empty("202409_t")
     assert tables.read("202409_t").isEmpty() and tables.read("202409_t").columns == ["Municpio", "value"]
 
 
+def test_a_failed_load_leaves_a_table_as_it_was(spark, tmp_path, edition, failing):
+    tables = CatalogTables(spark, str(tmp_path), database="failing_loads")
+    tables.replace("t", edition(("old", 1)))
+    for load in (tables.replace, tables.append):
+        with pytest.raises(Exception, match="stopped"):
+            load("t", failing.withColumn("extra", F.lit(0)))
+        assert bag(spark.table("failing_loads.t")) == bag(tables.read("t")) == {("old", 1): 1}
+    tables.replace("t", tables.read("t").withColumn("value", F.col("value") + 1))
+    assert bag(spark.table("failing_loads.t")) == {("old", 2): 1}
+    tables.replace("t", spark.range(1))
+    assert spark.table("failing_loads.t").dtypes == [("id", "bigint")]
+
+
+def test_an_append_with_a_new_column_widens_the_table_in_place(spark, tmp_path, edition):
+    tables = CatalogTables(spark, str(tmp_path), database="widened")
+    tables.append("t", edition(("a", 1)))
+    first = {path: time for path, time in files_under(tmp_path).items() if path.suffix == ".parquet"}
+    tables.append("t", literal_table(spark, [("x", 2)], "`Observação` string, VALUE bigint"))
+    for table in (spark.table("widened.t"), CatalogTables(spark, str(tmp_path), database="widened_later").read("t")):
+        assert table.dtypes == [("dt_ref", "string"), ("value", "int"), ("Observao", "string")]
+        assert bag(table) == Counter([("a", 1, None), (None, 2, "x")])
+    assert first.items() <= files_under(tmp_path).items()
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path, edition):
+    spark.range(1).write.saveAsTable("managed_elsewhere")
+    with pytest.raises(FileExistsError):
+        CatalogTables(spark, str(tmp_path), database="default").replace("managed_elsewhere", edition(("a", 1)))
+    assert bag(spark.table("managed_elsewhere")) == {(0,): 1}
+
+
+@pytest.mark.parametrize("write", [replace_dataset, write_csv])
+def test_a_failed_rewrite_leaves_a_dataset_as_it_was(spark, tmp_path, edition, failing, write):
+    def stored():
+        path = f"{tmp_path}/t"
+        return bag(read_csv(spark, path, edition().schema) if write is write_csv else spark.read.parquet(path))
+
+    write(edition(("old", 1)), str(tmp_path), "t")
+    with pytest.raises(Exception, match="stopped"):
+        write(failing, str(tmp_path), "t")
+    assert stored() == {("old", 1): 1}
+    write(edition(("new", 2)), str(tmp_path), "t")
+    assert stored() == {("new", 2): 1}
+
+
+def test_the_tables_of_a_set_change_together_or_not_at_all(spark, tmp_path, edition, failing):
+    tables = TableSet(spark, str(tmp_path))
+    with tables.change("first") as draft:
+        draft.replace("one", edition(("a", 1)))
+    first = tables.current()
+    with pytest.raises(Exception, match="stopped"), tables.change("stopped") as draft:
+        draft.append("one", edition(("b", 2)))
+        assert bag(tables.current().read("one")) == {("a", 1): 1}
+        draft.replace("two", failing)
+    with pytest.raises(RuntimeError, match="another writer"), tables.change("slow"), tables.change("quick") as draft:
+        draft.replace("one", edition(("c", 3)))
+    assert tables.current().applied == ["first", "quick"] and "two" not in tables.current()
+    assert (bag(first.read("one")), bag(tables.current().read("one"))) == ({("a", 1): 1}, {("c", 3): 1})
+
+
+def test_parts_are_read_and_replaced_alone_and_their_additions_merged(spark, tmp_path, edition, monkeypatch):
+    monkeypatch.setattr(table_sets, "MAX_ADDITIONS", 2)
+    by_period = Arrangement(F.col("dt_ref"))
+    with TableSet(spark, str(tmp_path)).change() as draft:
+        draft.append("t", edition(("a", 0), ("b", 0), ("c", 0)), by_period)
+        for value in (1, 2, 3):
+            draft.append("t", edition(("a", value)), by_period)
+        draft.replace_parts("t", edition(("b", 9)), by_period, ["b", "c"])
+        with pytest.raises(ValueError, match="unasked"):
+            draft.replace_parts("t", edition(("a", 9)), by_period, ["b"])
+        with pytest.raises(ValueError, match="has the columns"):
+            draft.append("t", spark.range(1), by_period)
+    assert draft.parts("t") == ["a", "b"] and len(draft.read("t", ["a", "z"]).inputFiles()) == 2
+    assert bag(draft.read("t")) == Counter([("a", 0), ("a", 1), ("a", 2), ("a", 3), ("b", 9)])
+
+
 def test_jdbc_loads_are_handed_to_sparks_writer(spark, edition):
     # The address is made up for the test; nothing connects to it.
     tables = JdbcTables(spark, "jdbc:example:reports", {"user": "loader"})
