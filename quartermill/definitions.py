@@ -2,19 +2,22 @@
 
 ``NAME.sql`` states, in DuckDB's dialect and with no thought for scale, what the job ``NAME`` returns
 for the default period. The tests compare each job with its definition. A line ``-- uses: a, b`` makes
-other definitions available as tables, and ``previous_a`` is ``a`` for the period before.
+other definitions available as tables, and ``previous_a`` is ``a`` for the period before. ``a_on_f`` is ``a``
+within the frame ``f.sql``, which puts other rows in place of the inputs, and ``a_on_f_20241106`` gives that a day.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import astuple
+from datetime import date
 from functools import cache
 from pathlib import Path
 
 from quartermill.period import CURRENT_PERIOD, PREVIOUS_PERIOD, Period
 
 _USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
+_FRAMED = re.compile(r"(.+)_on_(\D+?)(?:_(\d{8}))?")
 
 
 @cache
@@ -23,6 +26,10 @@ def _files() -> dict[str, str]:
 
 
 def _text(name: str) -> str:
+    if framed := _FRAMED.fullmatch(name):
+        inner, frame, day = framed.groups()
+        text = self_contained(_text(frame)).replace("$day", str(day and date.fromisoformat(day)))
+        return text.replace("$statement", self_contained(_text(inner)))
     if name.startswith("previous_"):
         return definition(name.removeprefix("previous_"), PREVIOUS_PERIOD)
     return _files()[name]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import re
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ class Period:
         last_day = date(year, month, calendar.monthrange(year, month)[1])
         return cls(f"{year:04d}{month:02d}", date(year, month - 2, 1), last_day, generated_on)
 
+    @property
+    def first_late_day(self) -> date:
+        """The first day on which a row arrives too late for the period's reports."""
+        return self.generated_on + timedelta(days=1)
+
     def reaches(self, day: str) -> Column:
         """Whether the date column ``day`` is on or before the last day."""
         return F.col(day) <= self.last_day
@@ -42,6 +47,12 @@ class Period:
         return F.col(day).between(self.first_day, self.last_day)
 
 
+def quarter_of(day: date, shift: int = 0) -> str:
+    """The label, like ``202409``, of the calendar quarter that holds ``day``, or of the one ``shift`` quarters on."""
+    year, number = divmod(4 * day.year + (day.month - 1) // 3 + shift, 4)
+    return f"{year:04d}{3 * number + 3:02d}"
+
+
 def run_label(run_time: datetime) -> str:
     """Name a run after its UTC time, like ``2024.11.05_13h04m05s``; a time without zone is taken as UTC."""
     if run_time.tzinfo is not None:
