@@ -45,6 +45,13 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date((midnight / _MICROS_PER_DAY).cast("int"))
 
 
+def utc_instant(clock: ColumnOrName) -> Column:
+    """The instant at which clocks in UTC show a time without zone."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = as_column(clock).cast("timestamp_ntz") - epoch
+    return F.timestamp_seconds(elapsed.cast("interval second").cast("decimal(24,6)"))
+
+
 def start_of_day(day: date) -> Column:
     """The instant at which ``day`` begins in UTC."""
     return F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * _MICROS_PER_DAY))

@@ -54,7 +54,7 @@ def read_loaded_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return rows.where(~is_file_record()).select(*typed)
 
 
-def _judged_files(records: DataFrame) -> DataFrame:
+def judged_files(records: DataFrame) -> DataFrame:
     """Each file's ASCII ``header``, and the ``reason`` if it is skipped."""
     header = F.transform("header", lambda name: F.coalesce(ascii_only(name), F.lit("")))
     reason = (
@@ -75,7 +75,7 @@ def load_workbook_tables(files: DataFrame, folder: str) -> DataFrame:
     """
     spark = files.sparkSession
     records = stage(decode_workbooks(spread_files(files), ["planilha_id", "file_name"]), "decoded-workbooks")
-    judged = _judged_files(records)
+    judged = judged_files(records)
     skipped = judged.where("reason IS NOT NULL").drop("header")
     padded = F.zip_with("header", F.coalesce("cells", F.array()), lambda _, cell: cell)
     cells = F.transform(padded, lambda cell: cell.withField("value", cell_value(cell, StringType())))
@@ -96,9 +96,14 @@ def load_workbook_tables(files: DataFrame, folder: str) -> DataFrame:
     return filled.join(sizes, "table_name").select("table_name", "column_name", "row_count", "filled_count")
 
 
+def landed_workbooks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The files of one landing folder that are named like workbooks."""
+    files = read_table(spark, data_dir, "planilhas")
+    return files.where((F.col("folder_path") == folder) & FileRequest(suffix=".xlsx").matches())
+
+
 def workbook_table_load(
     spark: SparkSession, data_dir: str, destination: str | None = None, folder: str = SOURCE_FOLDER
 ) -> DataFrame:
     """Load every workbook of a landing folder into the table named after it, with ASCII column names."""
-    files = read_table(spark, data_dir, "planilhas").where(F.col("folder_path") == folder)
-    return load_workbook_tables(files.where(FileRequest(suffix=".xlsx").matches()), output_folder(spark, destination))
+    return load_workbook_tables(landed_workbooks(spark, data_dir, folder), output_folder(spark, destination))

@@ -13,9 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
-from quartermill.functions.dates import parse_date
+from quartermill.functions.dates import parse_date, utc_instant
 from quartermill.session import send_code_with_tasks
 from quartermill.sources import xlsx
 from quartermill.sources.files import FileRequest, list_files, load_files
@@ -103,12 +112,17 @@ def cell_value(cell: Column, data_type: DataType) -> Column:
     """A decoded cell, read as ``data_type``.
 
     Text stays as written, and a whole number in a text column reads as its digits. Dates come from
-    date cells or day/month/year text. Numbers come from number cells only. All else is null.
+    date cells or day/month/year text, and so do instants, which are in UTC. Numbers come from number cells
+    only, and truth values from boolean cells. All else is null.
     """
     kind, value = cell["kind"], cell["value"]
     number = F.when(kind == xlsx.NUMBER, value)
     if isinstance(data_type, DateType):
         return F.when(kind == xlsx.DATE, value.try_cast("date")).otherwise(parse_date(value))
+    if isinstance(data_type, TimestampType):
+        return utc_instant(F.when(kind == xlsx.DATE, value.try_cast("timestamp_ntz")).otherwise(parse_date(value)))
+    if isinstance(data_type, BooleanType):
+        return F.when(kind == xlsx.BOOLEAN, value == "TRUE")
     if isinstance(data_type, (StringType, IntegralType)):
         whole = F.when(number.try_cast("double") % 1 == 0, value.try_cast("decimal(38,0)")).try_cast(data_type)
         return F.coalesce(whole, value) if isinstance(data_type, StringType) else whole
@@ -117,6 +131,16 @@ def cell_value(cell: Column, data_type: DataType) -> Column:
     raise TypeError(f"cells cannot be read as {data_type.simpleString()}")
 
 
+def cell_kind(cell: Column) -> Column:
+    """What a decoded cell holds: a date, even if typed as text, a number, a truth value, or text. Null if nothing."""
+    return (
+        F.when(cell_value(cell, TimestampType()).isNotNull(), xlsx.DATE)
+        .when((cell["kind"] == xlsx.NUMBER) & cell["value"].try_cast("double").isNotNull(), xlsx.NUMBER)
+        .when(cell["kind"] == xlsx.BOOLEAN, xlsx.BOOLEAN)
+        .when(cell.isNotNull(), xlsx.TEXT)
+    )
+
+
 def with_typed_columns(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the columns of ``schema``, of records that were decoded with its names as wanted."""
     cells = [cell_value(F.get("cells", index), field.dataType).alias(field.name) for index, field in enumerate(schema)]

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
-TEXT, NUMBER, DATE = "text", "number", "date"
+TEXT, NUMBER, DATE, BOOLEAN = "text", "number", "date", "boolean"
 
 # The built-in number formats that show a number as a date.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
@@ -101,7 +101,7 @@ def first_sheet(content: bytes, wanted: Collection[str] | None = None) -> Iterat
         if stored_as == "n":
             return _date_cell(value, from_1904) if cell.get("s", "0") in date_styles else (NUMBER, value)
         if stored_as == "b":
-            return TEXT, "FALSE" if value == "0" else "TRUE"
+            return BOOLEAN, "FALSE" if value in ("0", "false") else "TRUE"
         return (DATE, value.removesuffix(_MIDNIGHT)) if stored_as == "d" else (TEXT, value)
 
     sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))

@@ -46,6 +46,8 @@ def workbook_from_xml(rows: str, shared: str = "", properties: str = "") -> byte
 
 def row_xml(number: int, values: Sequence[object]) -> str:
     def cell(address: str, value: object) -> str:
+        if isinstance(value, bool):
+            return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
         if isinstance(value, date):
             return f'<c r="{address}" s="1"><v>{(value - DAY_ZERO).days}</v></c>'
         if isinstance(value, str):
@@ -83,6 +85,8 @@ def read_workbook(content: bytes) -> dict[int, dict[str, object]]:
         if kind in ("s", "inlineStr"):
             value = strings[int(stored)] if kind == "s" else text(cell, "t")
             value = re.sub("_x([0-9A-F]{4})_", lambda found: chr(int(found[1], 16)), value)
+        elif kind == "b":
+            value = stored == "1"
         elif kind:
             value = "" if kind == "e" else stored
         else:
