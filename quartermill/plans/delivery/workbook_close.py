@@ -54,7 +54,7 @@ def close_from_workbooks(
 
     ``destination`` gets the folders ``workbooks``, ``workbook_backups`` and ``quarantined_files``. The
     backup is named after ``run_time``, which defaults to now and cannot be that of a finished run.
-    With ``tables``, the reports are also loaded there, in place of the period's earlier ones.
+    With ``tables``, the workbooks' rows are also loaded there, in place of the period's earlier ones.
     """
     spark, label = files.sparkSession, run_label(run_time or datetime.now(timezone.utc))
     backups = Snapshots(spark, f"{destination}/workbook_backups")
@@ -64,7 +64,8 @@ def close_from_workbooks(
     written = run_together(spark, *[partial(report.export, basis, f"{destination}/workbooks") for report in REPORTS])
     exports = {report.name: export for report, export in zip(REPORTS, written)}
     if tables:
-        run_together(spark, *[partial(tables.replace, table_name(period, each), each.build(basis)) for each in REPORTS])
+        loads = [partial(tables.replace, table_name(period, each), exports[each.name].rows()) for each in REPORTS]
+        run_together(spark, *loads)
     backups.take(label, {name: export.files() for name, export in exports.items()})
     return exports
 

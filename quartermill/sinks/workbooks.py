@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
@@ -89,14 +89,19 @@ def _pack(numbered: DataFrame, schema: StructType, rows_per_file: int, file_name
     )
 
 
+def _workbooks_in(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The manifest of those files in ``folder`` that an export called ``name`` has written."""
+    own = FileRequest(regex=rf"\A{re.escape(name)}(_.*)?_\d{{5,}}\.xlsx\z")
+    return list_files(spark, folder, recursive=False).where(own.matches()).select("relative_path")
+
+
 def _replace_workbooks(files: DataFrame, target: str, name: str, archive: str) -> DataFrame:
     """Make ``files`` the only workbooks of the export ``name`` in ``target``, and return their manifest."""
     spark = files.sparkSession
     if not exists(spark, target):
         return write_files(files, target)
     manifest = write_files(stage(files, "workbooks"), target)
-    own = FileRequest(regex=rf"\A{re.escape(name)}(_.*)?_\d{{5,}}\.xlsx\z").matches()
-    surplus = list_files(spark, target, recursive=False).where(own).join(manifest, "relative_path", "anti")
+    surplus = _workbooks_in(spark, target, name).join(manifest, "relative_path", "anti")
     archive_files(surplus, target, f"{archive}/{name}-{uuid.uuid4().hex}")
     return manifest
 
@@ -134,3 +139,10 @@ def export_workbooks(
     manifest = _replace_workbooks(files, target, name, archive or f"{folder}/superseded")
     rejects = replace_dataset(select_columns(checked.where("NOT _fits"), schema.names), target, "rejects")
     return WorkbookExport(target, manifest, rejects)
+
+
+def copy_export(spark: SparkSession, source: str, folder: str, name: str, archive: str) -> None:
+    """Make ``folder/name`` a copy of the export in ``source/name``, with its rejects, as exporting again would."""
+    original, target = f"{source}/{name}", f"{folder}/{name}"
+    _replace_workbooks(load_files(_workbooks_in(spark, original, name), original), target, name, archive)
+    replace_dataset(spark.read.parquet(f"{original}/rejects"), target, "rejects")

@@ -230,7 +230,7 @@ def test_close_from_workbooks_publishes_and_backs_up_all_reports(spark, medium_d
     backups = Snapshots(spark, str(tmp_path / "out" / "workbook_backups"))
     tables = CatalogTables(spark, str(tmp_path / "tables"))
     for name, export in close_from_workbooks(*arguments, tables).items():
-        assert_matches_sql(tables.read(f"202409_{name}"), expected_inputs, definition(name))
+        assert_matches_sql(tables.read(f"202409_{name}").union(export.rejects), expected_inputs, definition(name))
         assert_matches_sql(
             export.rows().union(export.rejects), expected_inputs, definition(name)
         )
