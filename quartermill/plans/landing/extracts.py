@@ -1,33 +1,115 @@
-"""Loading a landing folder of CSV extracts as input tables."""
+"""Loading CSV extracts of any size as typed tables. A load that fails leaves what was stored as it was."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+import posixpath
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quartermill.operators.merging import union_all
 from quartermill.operators.profiling import profile_columns
-from quartermill.session import run_together
-from quartermill.sinks.datasets import replace_dataset
-from quartermill.sources.delimited import read_csv_folder
+from quartermill.session import literal_table
+from quartermill.sinks.table_sets import TableSet
+from quartermill.sinks.versions import new_version, read_version
+from quartermill.sources.csv_ranges import RANGE_BYTES, CsvFiles, MalformedCsvError, sound_records
 from quartermill.sources.files import list_files
 from quartermill.sources.schemas import SCHEMAS
+from quartermill.sources.tables import loaded_tables, read_tables
 
+_REJECTION = "delivery string, rejected_at timestamp, reason string"
 
-def ingest_csv_folder(spark: SparkSession, folder: str, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Store the named tables of a CSV landing folder in ``data_dir``, typed and with each row's ``source_file``.
 
-    If one of them has no file, or only files without even a header, nothing is written.
+class MissingExtractError(FileNotFoundError):
+    """A delivery lacks a file that it must have."""
+
+
+def ingest_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    data_dir: str,
+    names: Sequence[str],
+    on_written: Callable[[str], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Replace the named tables of ``data_dir`` from the files directly in ``folder``, all or none.
+
+    A file's name up to the first dot is its table, and each row keeps its ``source_file``. Readers find the old rows
+    until all new tables are complete, and nothing of a load that stopped. A malformed record raises, and so does a
+    table that has no file, or only files without even a header. ``on_written`` is told of each table that is written.
     """
-    table = F.substring_index("file_name", ".", 1)
+    table = F.substring_index("relative_path", ".", 1)
     landed = list_files(spark, folder, recursive=False).where((F.col("file_size") > 0) & table.isin(*names))
     if missing := sorted(set(names) - {name for (name,) in landed.select(table).distinct().collect()}):
-        raise FileNotFoundError(f"{folder} has no extract of {', '.join(missing)}")
-    tables = read_csv_folder(spark, folder, {name: SCHEMAS[name] for name in names})
-    writes = [partial(replace_dataset, table, data_dir, f"{name}.parquet") for name, table in tables.items()]
-    return dict(zip(tables, run_together(spark, *writes)))
+        raise MissingExtractError(f"{folder} has no extract of {', '.join(missing)}")
+    files = CsvFiles(landed, folder)
+    with loaded_tables(spark, data_dir).change() as draft:
+        for name in names:
+            with sound_records(files.read(SCHEMAS[name], table == name)) as rows:
+                draft.replace(name, rows.select(*SCHEMAS[name].names, F.col("relative_path").alias("source_file")))
+            if on_written:
+                on_written(name)
+    return {name: draft.read(name) for name in names}
+
+
+def load_delivery(
+    spark: SparkSession,
+    folder: str,
+    data_dir: str,
+    names: Sequence[str],
+    on_written: Callable[[str], None] | None = None,
+) -> bool:
+    """:func:`ingest_csv_folder` for unattended runs: tell whether it took effect, and record why if it did not.
+
+    Only faults of the delivery are caught. After any other error, the same delivery can be loaded again.
+    """
+    try:
+        ingest_csv_folder(spark, folder, data_dir, names, on_written)
+    except (MissingExtractError, MalformedCsvError) as fault:
+        rejection = literal_table(spark, [(folder, datetime.now(timezone.utc), str(fault))], _REJECTION)
+        with TableSet(spark, f"{data_dir}/rejected").change() as draft:
+            draft.append("deliveries", rejection)
+        return False
+    return True
+
+
+def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``delivery`` that :func:`load_delivery` has turned down, with the time and the ``reason``."""
+    rejected = TableSet(spark, f"{data_dir}/rejected").current()
+    return rejected.read("deliveries") if "deliveries" in rejected else literal_table(spark, [], _REJECTION)
+
+
+def load_totals(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """Control totals of the named project tables as a reader now finds them: rows, projects, and sum of positions."""
+    totals = [
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.nullif("codigo_projeto", F.lit(""))).alias("project_count"),
+            F.coalesce(F.sum(F.col("linha").cast("decimal(38,0)")), F.lit(0)).alias("linha_sum"),
+        )
+        for name, table in zip(names, read_tables(spark, data_dir, *names))
+    ]
+    return union_all(totals)
+
+
+def ingest_csv_file(
+    spark: SparkSession, path: str, schema: StructType, table: str, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Store one CSV file, read by all cores, as the next version of the table in the folder ``table``.
+
+    Each row has its ``record_no``, from 1 in the file's order, which can serve as its position in a sheet.
+    """
+    directory, name = posixpath.dirname(path) or ".", posixpath.basename(path)
+    found = list_files(spark, directory, recursive=False).where((F.col("file_name") == name) & (F.col("file_size") > 0))
+    if found.isEmpty():
+        raise MissingExtractError(f"{path} is absent or empty")
+    records = CsvFiles(found, directory, range_bytes).read(schema)
+    with new_version(spark, table) as folder, sound_records(records) as rows:
+        rows.drop("relative_path").write.mode("append").parquet(folder)
+    return read_version(spark, table)
 
 
 def ingest_summary(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Reading CSV files."""
+"""Reading datasets of many CSV files. For single large files, see :mod:`quartermill.sources.csv_ranges`."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +33,3 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, glob: str = "
     everything = reader.options(pathGlobFilter=glob, recursiveFileLookup=True).csv(folder)
     depth = len(re.findall(_PATH_NAME, absolute_uri(spark, folder)))
     return everything.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_NAME)) == depth + 1)
-
-
-def read_csv_folder(spark: SparkSession, folder: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
-    """Read a landing folder as named tables: a file's name up to the first dot is its table.
-
-    Sub-folders are ignored. ``source_file`` is the name of the file that each row came from.
-    """
-    source_file = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file")
-    return {
-        name: read_csv(spark, folder, schema, f"{{{name},{name}.*}}").select(*schema.names, source_file)
-        for name, schema in schemas.items()
-    }

@@ -12,18 +12,28 @@ from pyspark.sql import functions as F
 from quartermill.functions.dates import start_of_day
 from quartermill.operators.layout import require_columns
 from quartermill.session import run_together
+from quartermill.sinks.table_sets import Edition, TableSet
 from quartermill.sources.schemas import DATE_TEXT_COLUMNS, SCHEMAS, SHEET_SCHEMAS
 
 
+def loaded_tables(spark: SparkSession, data_dir: str) -> TableSet:
+    """The tables that loads have put into a data folder. Each takes the place of a ``NAME.parquet`` there."""
+    return TableSet(spark, f"{data_dir}/loads")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/NAME.parquet``, a file or a folder, with its declared columns and types.
+    """Read a loaded table or else ``data_dir/NAME.parquet``, a file or a folder, with its declared columns and types.
 
     Handing the schema to the reader would turn a missing column into nulls. It is checked against
     the stored one instead, so a broken extract stops a job before anything is written. Dates that
     are stored typed stay typed.
     """
+    return _declared(loaded_tables(spark, data_dir).current(), data_dir, name)
+
+
+def _declared(loaded: Edition, data_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = loaded.read(name) if name in loaded else loaded.spark.read.parquet(f"{data_dir}/{name}.parquet")
     if stored.schema == schema:
         return stored
     require_columns(stored, schema.names, name)
@@ -32,8 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Open several input tables at once."""
-    return run_together(spark, *[partial(read_table, spark, data_dir, name) for name in names])
+    """Open several input tables at once, all as of the same load."""
+    loaded = loaded_tables(spark, data_dir).current()
+    return run_together(spark, *[partial(_declared, loaded, data_dir, name) for name in names])
 
 
 @dataclass(frozen=True)
