@@ -109,6 +109,12 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def final_plan(df: DataFrame) -> str:
+    """The physical plan with which ``df`` was computed."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def latest_job(spark: SparkSession) -> int:
     """The number of the last Spark job that was started."""
     return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=-1)

@@ -23,6 +23,8 @@ ROWS_WITHOUT_DATA = {
     "input_profile": 33,
     "territory_indicators": 1,
     "landed_sheet_sizes": 7,
+    "period_release": 66,
+    "company_reach_roll_forward": 3,
 }
 
 
