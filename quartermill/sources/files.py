@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ FOLDERS_PER_TASK = 500
 TASKS_PER_CORE = 2
 FILE_BYTES_PER_TASK = 16 << 20
 _ENTRIES_PER_BATCH = 10_000
+_DIGEST_BYTES_PER_TASK = 1 << 30
 
 # Checksums and commit markers, which the storage layer keeps beside the data.
 _HELPER_FILES = r"(?s)\A(\..+\.crc|_SUCCESS|_COMPLETE)\z"
@@ -152,3 +154,26 @@ def load_files(manifest: DataFrame, directory: str) -> DataFrame:
     return manifest.repartition(tasks).mapInArrow(
         read_each, StructType(list(manifest.schema)).add("file_content", "binary")
     )
+
+
+def digest_files(manifest: DataFrame, directory: str) -> DataFrame:
+    """Add ``content_sha256`` to rows of the manifest of ``directory``. Files of any size stream through the tasks."""
+    root_uri = absolute_uri(manifest.sparkSession, directory)
+
+    def digest_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(root_uri)
+
+        def digest(path: str) -> str:
+            with file_system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                return hashlib.file_digest(file, "sha256").hexdigest()
+
+        for batch in batches:
+            digests = map(digest, batch.column("relative_path").to_pylist())
+            yield batch.append_column("content_sha256", pa.array(digests, pa.string()))
+
+    send_code_with_tasks()
+    size = manifest.agg(F.sum("file_size")).first()[0] or 0
+    tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, size // _DIGEST_BYTES_PER_TASK)
+    return manifest.repartition(tasks).mapInArrow(
+        digest_each, StructType(list(manifest.schema)).add("content_sha256", "string")
+    )
