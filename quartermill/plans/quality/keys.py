@@ -92,7 +92,11 @@ def tax_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spreadsheets drop punctuation and leading zeros. Check digits are not tested.
     """
-    links, companies = read_tables(spark, data_dir, "projetos_empresas", "informacoes_empresas")
+    return repairable_tax_ids(*read_tables(spark, data_dir, "projetos_empresas", "informacoes_empresas"))
+
+
+def repairable_tax_ids(links: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each tax ID of ``links`` that no company has, with its ``status`` and, if that is certain, ``repaired_cnpj``."""
     known = companies.select("cnpj").dropna().distinct()
     candidates = known_groups(known.withColumn("normal_form", normal_tax_id("cnpj")), "normal_form").agg(
         F.count("*").alias("candidates"), F.min("cnpj").alias("candidate")

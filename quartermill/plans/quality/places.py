@@ -56,7 +56,11 @@ def place_alias_suggestions(spark: SparkSession, data_dir: str, max_edits: int =
 
     Of equally near places the first in the lookup is suggested; ``tied_count`` tells how many there are.
     """
-    companies, municipios = read_tables(spark, data_dir, "informacoes_empresas", "municipios")
+    return nearest_places(*read_tables(spark, data_dir, "informacoes_empresas", "municipios"), max_edits)
+
+
+def nearest_places(companies: DataFrame, municipios: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each cleaned company place that is not official, with the ``suggested_name`` within ``max_edits`` of it."""
     places = official_places(municipios)
     misspelt = _unmatched(companies, COMPANY_PLACE_ALIASES, places).dropna()
     named = places.withColumnRenamed("sg_uf", "uf").where("no_municipio IS NOT NULL")
