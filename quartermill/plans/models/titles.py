@@ -6,9 +6,8 @@ import unicodedata
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StopWordsRemover, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,16 +15,19 @@ from pyspark.sql import functions as F
 from quartermill.functions import ColumnOrName
 from quartermill.functions.text import strip_accents
 from quartermill.operators.ranking import top_rows
+from quartermill.operators.skew import HotKeys, is_small, salted_join
 from quartermill.plans import entities
 from quartermill.plans.models import UNTIL_CONVERGED
 from quartermill.session import literal_table
 from quartermill.sources.tables import read_table
 from quartermill.storage import stage, stage_counting
 
-WORD_BUCKETS = 1 << 14
+SMOOTHING = 0.1
 TOPIC_BUCKETS = 1 << 15
 TERMS_PER_TOPIC = 6
 
+# Logarithms are added as decimals, so that no prediction depends on the order of the rows.
+_EXACT = "decimal(15,12)"
 _TOPIC_SCHEMA = "topic_no int, top_terms string, contract_year int, project_count bigint, topic_share double"
 
 
@@ -35,31 +37,56 @@ def title_words(title: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
+def _each_word() -> Column:
+    """A title's words and the empty word, which every title has and which therefore carries the labels' priors."""
+    return F.explode(F.array_append("words", "")).alias("word")
+
+
+def _word_weights(training: DataFrame) -> DataFrame:
+    """Naive Bayes as a table with a row for each word and label that occur together, so it may have any size.
+
+    The empty word charges every word of a title as unseen, and a word that was seen makes up the difference.
+    """
+    worded = training.select(F.col("given_label").alias("label"), _each_word())
+    counts = stage(worded.groupBy("word", "label").count(), "word-counts")
+    unseen_mass, is_empty = SMOOTHING * counts.select("word").distinct().count(), F.col("word") == ""
+    titles = F.sum(F.when(is_empty, F.col("count")))
+    priors = counts.groupBy(F.lit("").alias("word"), "label").agg(
+        F.log(titles).cast(_EXACT).alias("weight"),
+        F.log(SMOOTHING / (F.sum("count") - titles + unseen_mass)).cast(_EXACT).alias("weight_per_word"),
+    )
+    seen = counts.where(~is_empty).select("word", "label", F.log1p(F.col("count") / SMOOTHING).cast(_EXACT), F.lit(0))
+    return stage(priors.union(seen), "word-weights")
+
+
 def technology_classifier(spark: SparkSession, data_dir: str, train_before: date = date(2024, 1, 1)) -> DataFrame:
     """Predict the technology of every project that is not trained on from its title, by naive Bayes.
 
     ``given_label`` is the project's own label, for comparison; ``confidence`` is the model's probability.
     """
     trains = F.isnotnull("given_label") & (F.col("data_contrato") < train_before)
-    projects, training_rows = stage_counting(
+    projects = stage(
         entities.projects(read_table(spark, data_dir, "portfolio"))
         .withColumnRenamed("tecnologia_habilitadora", "given_label")
         .select("codigo_projeto", "given_label", title_words("titulo_publico").alias("words"), trains.alias("trains")),
         "titles",
-        where=F.col("trains"),
     )
-    unseen = projects.where("trains IS NOT TRUE")
-    if not training_rows:
-        return unseen.selectExpr(
-            "codigo_projeto", "given_label", "string(NULL) AS predicted_label", "double(NULL) AS confidence"
+    unseen, weights = projects.where("trains IS NOT TRUE"), _word_weights(projects.where("trains"))
+    asked = unseen.select("codigo_projeto", F.size("words").alias("length"), _each_word())
+    hot = HotKeys() if is_small(weights) else HotKeys.of(asked, "word")
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("codigo_projeto"))).cast(_EXACT)
+    predicted = (
+        salted_join(asked, weights, "word", hot)
+        .groupBy("codigo_projeto", "label")
+        .agg(F.expr("sum(weight + length * weight_per_word) AS score"))
+        .withColumn("odds", odds)
+        .groupBy("codigo_projeto")
+        .agg(
+            F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted_label"),
+            (1 / F.sum("odds").cast("double")).alias("confidence"),
         )
-    training = projects.where("trains")
-    labels = StringIndexer(inputCol="given_label", outputCol="label").fit(training)
-    stages = [HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS), NaiveBayes(smoothing=0.1)]
-    predicted = Pipeline(stages=stages).fit(labels.transform(training)).transform(unseen)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels).transform(predicted)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return named.select("codigo_projeto", "given_label", "predicted_label", confidence)
+    )
+    return unseen.select("codigo_projeto", "given_label").join(predicted, "codigo_projeto", "left")
 
 
 def _top_terms(themed: DataFrame, title_count: int) -> DataFrame:
