@@ -10,18 +10,23 @@ from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quartermill.jobs import Job, all_jobs
 from quartermill.period import Period
 from quartermill.plans.delivery.close import close_period, control_totals
+from quartermill.plans.delivery.release import PeriodReleases
 from quartermill.plans.delivery.workbook_close import close_from_workbooks
-from quartermill.plans.landing.extracts import ingest_csv_folder, ingest_summary
+from quartermill.plans.landing.extracts import ingest_csv_file, ingest_csv_folder, ingest_summary
 from quartermill.plans.landing.files import land_directory
+from quartermill.plans.landing.versions import DirectoryHistory
+from quartermill.plans.revisions.arrivals import GROWING_TABLES, read_arrivals
+from quartermill.plans.revisions.refresh import MaintainedReport
 from quartermill.session import build_session, literal_table
 from quartermill.sinks.tables import CatalogTables, JdbcTables, Tables
 from quartermill.sources.files import FileRequest, list_files
 from quartermill.sources.schemas import SHEET_SCHEMAS
-from quartermill.sources.tables import read_table
+from quartermill.sources.tables import read_inputs, read_table
 from quartermill.streaming import feeds, filings, link_ingest, revisions, unit_figures
 
 # How the text of ``--set`` becomes a job parameter, by the type of the parameter's default.
@@ -88,6 +93,35 @@ def _close_workbooks(spark: SparkSession, arguments: argparse.Namespace) -> Data
     return literal_table(spark, rows, "report string, folder string, workbooks bigint, rejected_rows bigint")
 
 
+def _releases(spark: SparkSession, arguments: argparse.Namespace) -> PeriodReleases:
+    return PeriodReleases(spark, arguments.destination, _period(arguments.period), _tables(spark, arguments))
+
+
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    releases = _releases(spark, arguments)
+    releases.release(read_table(spark, arguments.data_dir, "planilhas"), arguments.run_time)
+    return releases.column_totals()
+
+
+def _restore_release(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    releases = _releases(spark, arguments)
+    releases.restore(arguments.backup_label)
+    return releases.column_totals()
+
+
+def _start_report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    maintained, data_dir = MaintainedReport(spark, arguments.destination), arguments.data_dir
+    inputs, known = read_inputs(spark, data_dir), read_arrivals(spark, data_dir)
+    maintained.start(inputs, known, _period(arguments.period), arguments.buckets)
+    return maintained.report()
+
+
+def _refresh_report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    maintained = MaintainedReport(spark, arguments.destination)
+    maintained.refresh(arguments.number, read_arrivals(spark, arguments.arrivals_dir, *arguments.tables))
+    return maintained.changes().where(f"refresh_no = {arguments.number}")
+
+
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     start, read = _STREAMS[arguments.stream]
     if start is unit_figures.start_unit_companies:
@@ -107,6 +141,16 @@ def _ingest_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     return ingest_summary(ingest_csv_folder(spark, arguments.directory, arguments.data_dir, arguments.tables))
 
 
+def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return ingest_csv_file(spark, arguments.file, StructType.fromDDL(arguments.schema), arguments.destination)
+
+
+def _track_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    history = DirectoryHistory(spark, arguments.destination)
+    number = history.record_listing(arguments.directory, arguments.trust_times)
+    return history.changes().where(f"listing_no = {number}")
+
+
 def _list_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     request = FileRequest(arguments.name, arguments.regex, arguments.suffix, arguments.glob)
     return list_files(spark, arguments.directory).where(request.matches())
@@ -129,13 +173,23 @@ def _parser() -> argparse.ArgumentParser:
 
     close = command("close", _close, "close a period from the input tables", "data_dir", "destination")
     workbooks = command("close-workbooks", _close_workbooks, "close from and to workbooks", "data_dir", "destination")
-    for closing in (close, workbooks):
+    release = command("release", _release, "deliver workbooks, tables and their backup", "data_dir", "destination")
+    restore = command("restore-release", _restore_release, "deliver a backup again", "destination", "backup_label")
+    for closing in (close, workbooks, release, restore):
         target = closing.add_mutually_exclusive_group()
         target.add_argument("--database", help="the catalog database for the report tables")
         target.add_argument("--jdbc-url", help="load the report tables into this database instead")
         closing.add_argument("--period", required=True, **period)
+    for closing in (close, workbooks, release):
         closing.add_argument("--run-time", type=datetime.fromisoformat, help="names the run; by default, now")
 
+    start = command("start-report", _start_report, "store a project report to keep current", "data_dir", "destination")
+    start.add_argument("--period", required=True, **period)
+    start.add_argument("--buckets", type=int, help="more buckets make small refreshes cheaper")
+    refresh = command("refresh-report", _refresh_report, "apply late rows to it", "arrivals_dir", "destination")
+    refresh.add_argument("tables", nargs="+", choices=GROWING_TABLES)
+    refresh.add_argument("--number", type=int, required=True, help="what the log calls this refresh")
+
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
@@ -155,6 +209,10 @@ def _parser() -> argparse.ArgumentParser:
         "ingest-csv", _ingest_csv, "create or replace input tables from CSV files", "directory", "data_dir"
     )
     ingest.add_argument("tables", nargs="+", choices=SHEET_SCHEMAS)
+    load = command("load-csv", _load_csv, "store one large CSV file as a table", "file", "destination")
+    load.add_argument("schema", help="the file's columns, like 'codigo string, valor decimal(18,2)'")
+    track = command("track-files", _track_files, "log how a directory has changed", "directory", "destination")
+    track.add_argument("--trust-times", action="store_true", help="do not read files whose size and time have stayed")
     listing = command("list-files", _list_files, "list the files of a directory", "directory")
     for condition in ("name", "regex", "suffix", "glob"):
         listing.add_argument(f"--{condition}")
