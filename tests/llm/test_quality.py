@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartermill.llm import quality_rules
-from quartermill.llm.boosting import fit_trees
+from quartermill.llm.boosting import Boosting, fit_trees
 from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.quality_classifier import drop_low_quality, score_quality, train_classifier
-from quartermill.llm.quality_rules import drop_rule_breakers, rule_verdicts
+from quartermill.llm.quality_rules import Fencing, Rule, drop_rule_breakers, rule_verdicts
 from quartermill.llm.queries import held_out, quality_model, quality_scores, quality_verdicts
 from quartermill.llm.runtime import stage
 from quartermill.session import literal_table
@@ -84,6 +84,52 @@ def test_rules_keep_good_documents_and_reject_junk(spark, medium_dir):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_verdicts_equal_those_of_exact_quartiles(spark):
+    random, rule = np.random.default_rng(0), Rule("symbols", "try_divide(n_symbols, n_words)", 0, also_low=True)
+    groups = [("en", "a", 150, 40), ("en", "b", 90, 400), ("en", "rare", 20, 150), ("xx", None, 20, 500)]
+    symbols = {(lang, source): random.gamma(6, mean / 6, size).astype(int) for lang, source, size, mean in groups}
+    rows = [(*group, int(count)) for group, counts in symbols.items() for count in counts]
+    texts = [(n, prose(n, 100) + "#" * count, *group) for n, (*group, count) in enumerate(rows)]
+    docs = literal_table(spark, texts, "doc_id long, text string, lang string, source string")
+    kept = dict(rule_verdicts(docs, Fencing([rule], reach=0.5)).select("doc_id", "kept").collect())
+    for n, (lang, source, count) in enumerate(rows):
+        pools = symbols[lang, source], [row[2] for row in rows if row[0] == lang], [row[2] for row in rows]
+        low, high = np.quantile(next(pool for pool in pools if len(pool) >= Fencing.min_group), [0.25, 0.75])
+        inside = high - low - abs(count - (low + high) / 2)
+        assert kept[n] == (inside >= 0) or abs(inside) <= 2 * Fencing.precision * high
+    assert 0.6 < np.mean(list(kept.values())) < 0.9
+
+
+def plain_tree(rows, slopes, curvatures, members, depth, cuts, settings):
+    """A leaf's value, or the best of all splits with the trees on its two sides."""
+
+    def worth(some):
+        return sum(slopes[some]) ** 2 / (sum(curvatures[some]) + settings.leaf_penalty)
+
+    sides = {cut: [members[rows[members, cut[0]] <= cut[1]], members[rows[members, cut[0]] > cut[1]]] for cut in cuts}
+    best = max(cuts, key=lambda cut: sum(map(worth, sides[cut])))
+    if not depth or (sum(map(worth, sides[best])) - worth(members)) / 2 <= settings.least_gain:
+        return settings.learning_rate * sum(slopes[members]) / (sum(curvatures[members]) + settings.leaf_penalty)
+    return *best, *(plain_tree(rows, slopes, curvatures, side, depth - 1, cuts, settings) for side in sides[best])
+
+
+def walked(tree, row):
+    return walked(tree[3] if row[tree[0]] > tree[1] else tree[2], row) if isinstance(tree, tuple) else tree
+
+
+def test_flat_trees_equal_an_exhaustive_search_walked_row_by_row():
+    random, settings = np.random.default_rng(1), Boosting(trees=5, depth=3, bins=8)
+    rows = random.random((400, 3))
+    labels = (rows[:, 0] + rows[:, 1] * rows[:, 2] + random.random(400) / 2 > 1).astype(float)
+    cuts = [(feature, np.quantile(rows[:, feature], step / 8)) for feature in range(3) for step in range(1, 8)]
+    margins = np.full(400, np.log((labels.sum() + 1) / (401 - labels.sum())))
+    for _ in range(settings.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        tree = plain_tree(rows, labels - chances, chances * (1 - chances), np.arange(400), 3, cuts, settings)
+        margins += [walked(tree, row) for row in rows]
+    assert fit_trees(rows, labels, settings).probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((4_000, 3))
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > 0.6)).astype(float)
