@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: candidates from a random-projection forest, verified by exact cosine.
 
 Equal vectors are indexed once, with their number as a weight. Links are counted in the leaves, each in the
-first leaf that its two ends share, so no pair is ever shuffled; only counts and spanning edges are.
+first leaf that its two ends share, so no pair is ever shuffled; only counts and spanning edges are. The trees are
+searched one after the other, so the disk that is in use at any time does not grow with their number.
 
 A hot cluster of near copies would cost the square of its size. It shows in the sample, and the vectors in a
 small enough *ball* around its centre are all linked by the triangle inequality, so they skip each other.
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.llm.arrays import grouped, list_array, owners, values_of
+from quartermill.llm.arrays import grouped, offsets_of, owners, values_of
 from quartermill.llm.buckets import tiled, with_components
 from quartermill.llm.projection_forest import Forest
 from quartermill.llm.runtime import Batches, Columns, lowest_hashes, map_batches, stage, stage_counting, whole_groups
 from quartermill.operators.connectivity import lowest_connected
+from quartermill.operators.merging import union_all
 from quartermill.operators.skew import HotKeys, salted_join
 
 _IS_FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -85,24 +87,27 @@ def _hot_centres(sample: np.ndarray, threshold: float, least_members: float) ->
     return sums / np.linalg.norm(sums, axis=1, keepdims=True)
 
 
-def _route(batches: Batches, forest: Forest, centres: np.ndarray, threshold: float) -> Iterator[Columns]:
-    """Add each vector's leaves and its ``leader``: the number of its ball if it lies in one, else its own node."""
+def _led(batches: Batches, centres: np.ndarray, threshold: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows of one length, and their unit vectors. A row's ``leader`` is the number of its ball, or its own node."""
     for batch in batches:
         for length, members in grouped(batch["embedding"].value_lengths().to_numpy()):
             rows = batch.take(members)
             units, leaders = _units(rows["embedding"]), rows["node"].to_numpy()
             for ball, centre in enumerate(centres if length == centres.shape[1] else ()):
                 leaders = np.where(units @ centre > _ball_cosine(threshold), ball, leaders)
-            yield *rows.columns, leaders, list_array(*forest.leaves(units))
+            yield rows.append_column("leader", pa.array(leaders)), units
 
 
-def _not_met_before(a: np.ndarray, b: np.ndarray, earlier: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that share none of their ``earlier`` leaves."""
-    leaves, offsets = values_of(earlier)
+def _not_met_before(a: np.ndarray, b: np.ndarray, tile: pa.RecordBatch, forest: Forest) -> tuple[np.ndarray, ...]:
+    """The pairs of a tile's rows that share no leaf before its own. Only their vectors are routed again."""
+    linked = np.union1d(a, b)
+    leaves, offsets = forest.leaves(_units(tile["embedding"].take(linked)))
+    is_earlier = leaves < tile["leaf"][0].as_py()
+    visitors, leaves = linked[owners(offsets)[is_earlier]], leaves[is_earlier]
     if not len(leaves):
         return a, b
-    stride = leaves.max() + 1
-    visits = owners(offsets) * stride + leaves
+    stride, offsets = leaves.max() + 1, offsets_of(np.bincount(visitors, minlength=len(tile)))
+    visits = visitors * stride + leaves
     for rank in range(np.diff(offsets).max()):
         at = offsets[a] + rank
         wanted = b * stride + leaves.take(at, mode="clip")
@@ -111,7 +116,7 @@ def _not_met_before(a: np.ndarray, b: np.ndarray, earlier: pa.ListArray) -> tupl
     return a, b
 
 
-def _compare(batches: Batches, threshold: float) -> Iterator[Columns]:
+def _compare(batches: Batches, threshold: float, forest: Forest) -> Iterator[Columns]:
     """For each vector with new links in a tile, their weight and a vector that they connect it to."""
     for tile in whole_groups(batches, "tile", 1):
         rows, sides = _matrix(tile["embedding"]), tile["side"].to_numpy()
@@ -120,7 +125,9 @@ def _compare(batches: Batches, threshold: float) -> Iterator[Columns]:
         leaders = tile["leader"].to_numpy()
         linked &= leaders[left, None] != leaders[right]
         a, b = np.nonzero(linked if sides.any() else np.triu(linked, 1))
-        a, b = _not_met_before(left[a], right[b], tile["earlier"])
+        if not len(a):
+            continue
+        a, b = _not_met_before(left[a], right[b], tile, forest)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
         yield nodes[links > 0], nodes[lowest_connected(a, b, len(tile))][links > 0], links[links > 0]
@@ -133,18 +140,32 @@ def _links(vectors: DataFrame, count: int, threshold: float, indexing: Indexing)
     forest = Forest.grow(sample, depth, threshold, indexing.recall, indexing.spill, indexing.seed)
     one_block = len(sample) * indexing.block_rows / max(count, 1)
     centres = _hot_centres(sample, threshold, max(one_block, _LEAST_SAMPLED_MEMBERS))
-    route = partial(_route, forest=forest, centres=centres, threshold=threshold)
-    routed = stage(map_batches(vectors, route, f"{vectors.schema.toDDL()}, leader long, leaves array<long>"), "routes")
+    led = partial(_led, centres=centres, threshold=threshold)
+    schema = f"{vectors.schema.toDDL()}, leader long, leaf long"
 
-    members = routed.select("*", F.posexplode("leaves").alias("rank", "leaf")).selectExpr(
-        *vectors.columns, "leader", "xxhash64(size(embedding), leaf) AS bucket", "slice(leaves, 1, rank) AS earlier"
-    )
-    tiles = tiled(members, indexing.block_rows)
-    in_leaves = map_batches(tiles, partial(_compare, threshold=threshold), "a long, b long, links long")
-    # There are no more balls than candidates for their centres.
-    balls = routed.where("leader != node").groupBy("leader").agg(F.sum("copies").alias("size"))
-    in_balls = routed.join(F.broadcast(balls), "leader").selectExpr("node", "leader", "size - copies")
-    return stage(in_leaves.union(in_balls), "links")
+    def in_tree(number: int) -> DataFrame:
+        so_far = Forest(forest.trees[: number + 1], depth)
+
+        def visits(batches: Batches) -> Iterator[Columns]:
+            for rows, units in led(batches):
+                visitors, leaves = so_far.trees[number].route(units)
+                yield *rows.take(visitors).columns, leaves + (number << depth)
+
+        members = map_batches(vectors, visits, schema).withColumn("bucket", F.xxhash64(F.size("embedding"), "leaf"))
+        compare = partial(_compare, threshold=threshold, forest=so_far)
+        return stage(map_batches(tiled(members, indexing.block_rows), compare, "a long, b long, links long"), "links")
+
+    def ball_members(batches: Batches) -> Iterator[Columns]:
+        return (rows.select(["node", "leader", "copies"]).columns for rows, _ in led(batches))
+
+    found = [in_tree(number) for number in range(len(forest.trees))]
+    if len(centres):
+        members = map_batches(vectors, ball_members, "a long, b long, copies long").where("a != b")
+        members = stage(members, "ball-members")
+        # There are no more balls than candidates for their centres.
+        balls = F.broadcast(members.groupBy("b").agg(F.sum("copies").alias("size")))
+        found.append(members.join(balls, "b").selectExpr("a", "b", "size - copies AS links"))
+    return union_all(found)
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, indexing: Indexing = Indexing()) -> DataFrame:
@@ -153,7 +174,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, indexing: In
     Rows link if the cosine of their ``embedding`` is ``threshold`` or more in double precision. A null, empty
     or zero vector, or one with a null or non-finite component, links with nothing, and vectors of different
     lengths do not link. Repeated rows link with each other. A row with a null id takes part, and is kept only
-    if its component has no other id.
+    if its component has no other id. Other columns are ignored, and an empty table gives no rows.
     """
     comparable = F.expr(_IS_COMPARABLE)
     identified = embeddings.select(

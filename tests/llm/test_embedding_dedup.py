@@ -82,3 +82,14 @@ def test_odd_vectors_have_defined_results(spark):
 def test_sample_embeddings_match_comparing_all_pairs(spark, medium_dir):
     rows = sorted(read_corpus_table(spark, medium_dir, "embeddings").collect())
     assert bag(embedding_duplicates(spark, medium_dir)) == plain_groups(np.array([row.embedding for row in rows]))
+
+
+def test_links_planted_among_the_sample_embeddings_are_found(spark, medium_dir, tmp_path):
+    given = np.array([row.embedding for row in read_corpus_table(spark, medium_dir, "embeddings").collect()])
+    noise = np.random.default_rng(3).standard_normal((2, 150, given.shape[1])) * given.std() / 4
+    vectors = np.vstack([given, given[:150] + noise[0], given[:150] + noise[0] + noise[1], given[:5]])
+    table_of(spark, list(enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = np.array(sorted(embedding_duplicates(spark, str(tmp_path)).collect()))
+    there = all_links(vectors).sum(axis=1)
+    assert there.sum() > 600 and (found[:, 1] <= there).all() and found[:, 1].sum() >= 0.99 * there.sum()
+    assert found[:, 2].tolist() == [component for _, _, component, _ in sorted(plain_groups(vectors))]
