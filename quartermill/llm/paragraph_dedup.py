@@ -2,7 +2,8 @@
 
 A paragraph is a line, or a run of short lines such as wrapping makes. Distinct paragraphs that collide in a band
 are verified by the exact Jaccard similarity of their word shingles, and of each connected cluster only the first
-occurrence stays. Whole texts with the same words form a cluster too, however short they are.
+occurrence stays. Whole texts with the same words form a cluster too, however short they are. A short line that
+repeats amid new text is boilerplate or chance rather than a copy, so it is reported and left where it is.
 
 That cannot see a passage pasted into a much longer paragraph, or one spread over several. So texts also
 give overlapping *excerpts* at places chosen by their words, which form a cluster when they are equal.
@@ -18,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import (
@@ -36,14 +37,22 @@ from quartermill.llm.arrays import (
 from quartermill.llm.buckets import bucket_links, with_components
 from quartermill.llm.documents import KEY, KEY_SCHEMA, document_key, text_or_empty, text_slices
 from quartermill.llm.runtime import Batches, Columns, map_batches, stage, whole_groups
-from quartermill.llm.spans import cut, remove_spans
+from quartermill.llm.spans import covered_bytes, cut, maximal_runs, remove_spans
 from quartermill.llm.words import Words
 from quartermill.operators.merging import union_all
 from quartermill.operators.skew import HotKeys, salted_join
 
+# The ways in which a repeat is found: bands for short lines and for paragraphs, equality for texts and for excerpts.
+ROUTES = ("line", "paragraph", "text", "passage")
+# A run across blank lines may join unrelated paragraphs. It shows that a later paragraph is a copy, but is never one.
+_LINE, _PARAGRAPH, _TEXT, _PASSAGE, _WITNESS = range(5)
+
 _PLACE = [*KEY, "start", "end"]
 _SHINGLES_PER_PRODUCT = 4_096
 _CONTEXTS_PER_BATCH = 2_000
+_UNIT = (
+    f"{KEY_SCHEMA}, start int, end int, node long, route byte, bands array<long>, context long, before int, after int"
+)
 _EXTENSION = f"{KEY_SCHEMA}, seed int, cluster_id long, start int, end int, node long"
 
 
@@ -54,7 +63,8 @@ class Matching:
     Every line that holds a shingle is compared, and consecutive lines under ``wrap_words`` are also compared as one.
     A line without a shingle goes only as part of a repeated run, passage or text. A pair exactly at ``similarity``
     collides with probability ``recall``, and closer pairs more surely. Any ``passage_words`` that two texts share
-    hold a whole excerpt of both.
+    hold a whole excerpt of both. Neighbouring repeats that have fewer than ``wrap_words`` together, and are not the
+    whole text, go only with ``cut_lone_lines``.
     """
 
     shingle_words: int = 5
@@ -63,6 +73,7 @@ class Matching:
     max_hashes: int = 32
     wrap_words: int = 20
     passage_words: int = 50
+    cut_lone_lines: bool = False
     block_rows: int = 400
 
     def banding(self) -> tuple[int, int]:
@@ -89,10 +100,11 @@ def _band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     return keys
 
 
-def _paragraphs(offsets: np.ndarray, texts: np.ndarray, matching: Matching) -> np.ndarray:
-    """Two rows: each paragraph's first line and the one after its last, from the lines' first words and ``texts``.
+def _paragraphs(offsets: np.ndarray, texts: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """Each paragraph's first line and the one after its last, and its route, from the lines' first words and ``texts``.
 
-    A run of short lines counts both up to the next blank line and across blank lines.
+    A run of short lines counts up to the next blank line, and as a witness across blank lines. A short line includes
+    the blank lines after it, so that it borders on the next one.
     """
     sizes = np.diff(offsets)
     filled = np.flatnonzero(sizes)
@@ -102,7 +114,12 @@ def _paragraphs(offsets: np.ndarray, texts: np.ndarray, matching: Matching) -> n
     for joined in (wrapped & (np.diff(filled) == 1), wrapped):
         ranges.append((np.append(filled[:1], filled[1:][~joined]), np.append(filled[:-1][~joined], filled[-1:]) + 1))
     ranges = np.unique(np.hstack(ranges), axis=1)
-    return ranges[:, offsets[ranges[1]] - offsets[ranges[0]] >= matching.shingle_words]
+    ranges = ranges[:, offsets[ranges[1]] - offsets[ranges[0]] >= matching.shingle_words]
+    (firsts, stops), ranks = ranges, np.searchsorted(filled, ranges)
+    routes = np.where(offsets[stops] - offsets[firsts] < matching.wrap_words, _LINE, _PARAGRAPH)
+    routes[ranks[1] - ranks[0] < stops - firsts] = _WITNESS
+    following = np.minimum(np.append(filled, len(sizes))[ranks[1]], np.searchsorted(texts, texts[firsts], "right"))
+    return np.stack([firsts, np.where(routes == _LINE, following, stops)]), routes
 
 
 def _excerpt_shape(passage_words: int) -> tuple[int, int]:
@@ -144,7 +161,7 @@ def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
         lines = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
         words = Words.of(binary_array(data, lines).view(pa.string()))
         hashes = words.distinct_hashes()[words.codes]
-        paragraphs = _paragraphs(words.offsets, np.searchsorted(offsets, lines, "right"), matching)
+        paragraphs, routes = _paragraphs(words.offsets, np.searchsorted(offsets, lines, "right"), matching)
         whole = words.offsets[paragraphs]
         keys = _band_keys(*_shingles(hashes, *whole, matching.shingle_words), bands, rows)
         first_words = np.searchsorted(words.starts, offsets)
@@ -164,6 +181,7 @@ def _units(batches: Batches, matching: Matching) -> Iterator[Columns]:
             starts - offsets[texts],
             ends - offsets[texts],
             nodes.view(np.int64),
+            np.append(routes, np.repeat([_TEXT, _PASSAGE], [worded.shape[1], len(firsts)])).astype(np.int8),
             list_array(keys.ravel().view(np.int64), np.minimum(np.arange(len(starts) + 1) * bands, keys.size)),
             *(pa.concat_arrays([no_context, pa.array(values)]) for values in contexts),
         )
@@ -280,39 +298,59 @@ def _shared_runs(texts: DataFrame, occurrences: DataFrame, matching: Matching) -
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Every repeated paragraph, text or passage: document key, ``start``, ``end``, ``cluster_id`` and ``is_first``.
+    """Every repeat: document key, ``start``, ``end``, ``cluster_id``, the number of its ``route``, and ``is_first``.
 
     A run of lines may resemble one of its own lines, so a repeat must start after another occurrence has ended.
     """
     texts = docs.select(*document_key(), text_or_empty())
-    schema = f"{KEY_SCHEMA}, start int, end int, node long, bands array<long>, context long, before int, after int"
-    units = stage(map_batches(texts, partial(_units, matching=matching), schema), "passages")
+    units = stage(map_batches(texts, partial(_units, matching=matching), _UNIT), "passages")
     members = _colliding(texts, units).select("node", "text", F.explode("buckets").alias("bucket"))
     edges = bucket_links(members, partial(_similar, matching=matching), matching.block_rows)
     twice = units.groupBy("node").count().where("count > 1").select("node")
     repeated = stage(twice.union(edges.select(F.explode(F.array("a", "b")))).distinct(), "repeated-nodes")
     occurrences = salted_join(units.drop("bands"), repeated, "node", HotKeys.of(units, "node"), "semi")
     occurrences = stage(occurrences, "occurrences")
-    runs = _shared_runs(texts, occurrences, matching).withColumn("is_first", F.lit(False))
+    runs = _shared_runs(texts, occurrences, matching).selectExpr("*", f"{_PASSAGE}Y", "false")
     start, end = (F.struct(*KEY, F.col(name).alias("at")) for name in ("start", "end"))
     clustered = with_components(
-        occurrences.select(*_PLACE, "node"),
+        occurrences.select(*_PLACE, "node", "route"),
         edges,
         F.min("node").alias("cluster_id"),
         F.min(end).alias("first_end"),
-        F.max(start).alias("last_start"),
+        F.max(F.when(F.col("route") != _WITNESS, start)).alias("last_start"),
     ).where("first_end <= last_start")
-    is_first = start < F.col("first_end")
-    return stage(clustered.select(*_PLACE, "cluster_id", is_first.alias("is_first")).union(runs), "repeats")
+    repeats = clustered.select(*_PLACE, "cluster_id", "route", (start < F.col("first_end")).alias("is_first"))
+    return stage(repeats.where(f"is_first OR route != {_WITNESS}").union(runs), "repeats")
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep each cluster's first occurrence, by ``doc_id`` (nulls last) and position, and remove the others.
 
-    The result has the columns of ``remove_spans``, and the ``cluster_ids`` that a document takes part in,
-    whether or not it holds their first occurrences. Words are compared with A-Z lower-cased. A null or blank
-    text is left alone. Rows that agree in id and text cannot be told apart, and get the same result.
+    The result has the columns of ``remove_spans``, and these: the ``cluster_ids`` that a document takes part in, first
+    or not; the number of clusters of which it has a later occurrence, as ``n_repeated_lines`` for short lines and
+    ``n_repeated`` for all else; and the ``repeated_bytes`` that each of the ``ROUTES`` found, which may overlap.
+
+    Words are compared with A-Z lower-cased. A null or blank text is left alone, a long one is compared to its end, and
+    an empty table stays empty. Rows that agree in id and text cannot be told apart, and get the same result. Other
+    columns pass through, unless the result has one of their name.
     """
-    spans = repeated_passages(docs, matching).withColumn("start", F.when(~F.col("is_first"), F.col("start")))
-    removed = remove_spans(docs, spans, cluster_ids=F.sort_array(F.collect_set("cluster_id")))
-    return removed.withColumn("cluster_ids", F.coalesce("cluster_ids", F.array()))
+    is_later, route = ~F.col("is_first"), F.col("route")
+
+    def clusters(where: Column) -> Column:
+        return F.size(F.collect_set(F.when(is_later & where, F.col("cluster_id")))).cast("long")
+
+    found = [covered_bytes(maximal_runs(is_later & (route == number))) for number in range(len(ROUTES))]
+    summaries = {
+        "cluster_ids": (F.sort_array(F.collect_set("cluster_id")), F.array()),
+        "n_repeated": (clusters(route != _LINE), F.lit(0)),
+        "n_repeated_lines": (clusters(route == _LINE), F.lit(0)),
+        "repeated_bytes": (F.array(*found), F.lit([0] * len(ROUTES))),
+    }
+    spans = repeated_passages(docs, matching).withColumn("start", F.when(is_later, F.col("start")))
+    min_words = 0 if matching.cut_lone_lines else matching.wrap_words
+    # A document's spans lie all over the cluster, so summing them before the shuffle would only make its rows wider.
+    removed = remove_spans(
+        docs, spans.repartition(*KEY), min_words, **{name: summary for name, (summary, _) in summaries.items()}
+    )
+    filled = removed.withColumns({name: F.coalesce(name, none) for name, (_, none) in summaries.items()})
+    return filled.withColumn("repeated_bytes", F.map_from_arrays(F.lit(list(ROUTES)), "repeated_bytes"))

@@ -13,7 +13,7 @@ from quartermill.llm.hard_negatives import mine_hard_negatives
 from quartermill.llm.language_id import identify_languages, train_language_filters
 from quartermill.llm.language_model import score_texts, train_language_model
 from quartermill.llm.packing import cut_pieces, pack
-from quartermill.llm.paragraph_dedup import remove_repeated_passages
+from quartermill.llm.paragraph_dedup import ROUTES, remove_repeated_passages
 from quartermill.llm.quality_classifier import score_quality, train_classifier
 from quartermill.llm.quality_rules import rule_verdicts
 from quartermill.llm.sentence_pieces import encode_pieces
@@ -101,9 +101,11 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_corpus_table(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
-        "bigint(size(cluster_ids)) AS n_repeated",
+        "n_repeated",
         "n_removed",
         "bigint(size(removed)) AS n_spans",
+        "n_repeated_lines",
+        *[f"repeated_bytes['{route}'] AS {route}_bytes" for route in ROUTES],
         "cluster_ids",
         "text",
     )

@@ -5,7 +5,9 @@ from itertools import combinations
 
 import pytest
 
+from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.paragraph_dedup import Matching, remove_repeated_passages
+from quartermill.llm.queries import repeated_paragraphs
 from tests.llm.corpus import ODD_ROWS, ascii_lower, components, documents, edited, prose, words_of
 from tests.support import bag
 
@@ -96,7 +98,8 @@ def wrapped(words, width, separator="\n"):
     return separator.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
 
 
-def test_exact_and_near_copies_made_of_short_lines_are_removed(spark):
+@pytest.mark.parametrize("cut_lone_lines", [True, False])
+def test_exact_and_near_copies_made_of_short_lines_are_removed(spark, cut_lone_lines):
     cases = []
     for width, count in ((3, 3), (1, 12), (4, 29), (8, 32)):
         text = wrapped(numbered(f"exact{width}", count), width)
@@ -109,11 +112,51 @@ def test_exact_and_near_copies_made_of_short_lines_are_removed(spark):
     line, verse = " ".join(numbered("line", 5)), numbered("verse", 30)
     first, second = wrapped(numbered("first", 30), 4), wrapped(numbered("second", 30), 4)
     text = f"{line}\n{first}\n\n{wrapped(verse, 3)}"
-    cases += [(text, text), (f"{line}\n{second}\n\n{wrapped(verse[1:], 4)}", f"{second}\n\n")]
-    result = remove_repeated_passages(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    lone = "" if cut_lone_lines else f"{line}\n"
+    cases += [(text, text), (f"{line}\n{second}\n\n{wrapped(verse[1:], 4)}", f"{lone}{second}\n\n")]
+    spaced = wrapped(numbered("spaced", 24), 6, "\n\n")
+    cases += [(spaced, spaced), (f"{spaced}\n\nnew", "new")]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    result = remove_repeated_passages(docs, Matching(cut_lone_lines=cut_lone_lines))
     assert bag(result, "doc_id", "text") == Counter((n, kept) for n, (_, kept) in enumerate(cases))
 
 
+def test_a_shared_menu_goes_without_the_text_below_it_and_a_lone_line_is_only_reported(spark):
+    menu, greeting = wrapped(numbered("menu", 900), 15), "the same six words greet everyone"
+    own = [wrapped(numbered(f"own{n}", 90), 10) for n in range(2)]
+    rows = [(n, f"{menu}\n\n{own[n]}") for n in range(2)] + [(n, f"{greeting}\n{prose(n, 60)}") for n in (2, 3)]
+    result = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    assert [row.text for row in result] == [rows[0][1], own[1], rows[2][1], rows[3][1]]
+    assert [(row.n_repeated > 0, row.n_repeated_lines) for row in result] == [(0, 0), (1, 60), (0, 0), (0, 1)]
+    assert result[3].repeated_bytes == {"line": len(greeting) + 1, "paragraph": 0, "text": 0, "passage": 0}
+    assert result[1].repeated_bytes["paragraph"] == len(menu.encode()) + 1
+
+
+def test_sample_documents_lose_all_that_must_go_and_nothing_that_is_new(spark, medium_dir):
+    """Every window is looked up among all earlier ones, and every long line compared with all earlier ones."""
+    rows = sorted(read_corpus_table(spark, medium_dir).select("doc_id", "text").collect())
+    result, seen, lines = {row.doc_id: row for row in repeated_paragraphs(spark, medium_dir).collect()}, set(), {}
+    for doc_id, text in rows:
+        words, certain, possible, at = words_of(ascii_lower(text)), set(), set(), 0
+        for width, covered in ((50, certain), (5, possible), (len(words), possible)):
+            for first in range(len(words) - width + 1):
+                if (window := hash(tuple(words[first : first + width]))) in seen and width:
+                    covered.update(range(first, first + width))
+                seen.add(window)
+        for line in text.split("\n"):
+            shingles, own = shingles_of(line), range(at, at := at + len(words_of(line)))
+            earlier = {id(other): other for shingle in shingles for other in lines.get(shingle, [])}.values()
+            if any(5 * len(shingles & other) >= 4 * len(shingles | other) for other in earlier):
+                (certain if len(own) >= 20 else possible).update(own)
+            for shingle in shingles:
+                lines.setdefault(shingle, []).append(shingles)
+        kept = Counter(words_of(ascii_lower(result[doc_id].text)))
+        assert kept <= Counter(word for place, word in enumerate(words) if place not in certain)
+        assert len(words) - kept.total() <= len(certain | possible) / Matching.similarity
+        assert result[doc_id].n_removed or not result[doc_id].n_repeated
+    assert 0.05 < sum(row.n_removed > 0 for row in result.values()) / len(rows) < 0.25
+
+
 def test_a_run_of_short_lines_is_no_repeat_of_its_own_line(spark):
     rows = [(0, wrapped(numbered("a", 20), 19)), (1, "title\n" + " ".join(numbered("b", 19)))]
     result = remove_repeated_passages(documents(spark, rows)).selectExpr("doc_id", "text", "size(cluster_ids)")
@@ -127,6 +170,9 @@ def test_clean_paragraphs_of_every_length_are_left_alone(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    result = remove_repeated_passages(documents(spark, ODD_ROWS)).where("NOT doc_id <=> 7")
-    expected = [(doc_id, "" if doc_id == 2**63 - 1 else text) for doc_id, text in ODD_ROWS if doc_id != 7]
-    assert bag(result, "doc_id", "text") == Counter(expected)
+    giant, passage = prose(20, 400_000), " ".join(numbered("twice", 60))
+    rows = [*ODD_ROWS, (20, f"{passage} {giant} {passage}")]
+    cut = {7: "echo  ", 20: f"{passage} {giant} ", 2**63 - 1: ""}
+    result = remove_repeated_passages(documents(spark, rows))
+    expected = [(doc_id, cut.get(doc_id, text), "extra", "extra") for doc_id, text in rows]
+    assert bag(result, "doc_id", "text", "node", "_result") == Counter(expected)
