@@ -3,8 +3,7 @@
 A text's tokens are its words with A-Z lower-cased, and one end token. The model keeps every n-gram with
 its exact count; the discounts are applied when a text is scored.
 
-Counts of up to ``max_mapped_bytes`` are memory-mapped by every worker, and looked up without a shuffle.
-Beyond that, the lookups are sent to the tasks that map their shards. The results are the same.
+Workers memory-map the counts, so scoring needs no shuffle, and a machine's workers share the pages that they use.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import row_sums
-from quartermill.llm.documents import (
-    KEY,
-    KEY_SCHEMA,
-    computed_from_text,
-    join_by_key,
-    text_or_empty,
-    text_slices,
-    with_fields,
-)
+from quartermill.llm.documents import computed_from_text, text_or_empty, text_slices, with_fields
 from quartermill.llm.ngram_store import CountStore, MappedCounts, ngram_columns, ngram_route, token_hashes, word_route
 from quartermill.llm.packets import PACKET, ShardedSum
-from quartermill.llm.routed_lookups import Slice, map_looked_up
-from quartermill.llm.runtime import Batches, Columns, map_batches, stage
+from quartermill.llm.runtime import Batches, Columns, map_batches, stage, whole_groups
 from quartermill.sinks.files import whole_file
 from quartermill.storage import absolute_uri
 
-MAX_MAPPED_BYTES = 16 << 30
 # For counts of 1, 2 and more, where a corpus is too small or too regular for the estimates.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+_BYTES_PER_TOKEN = 6
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
@@ -101,54 +92,74 @@ class LanguageModel:
         return lengths, row_sums(counts > 0, offsets).astype(np.int64), base, score, 10 ** (-score / lengths)
 
 
+def _ngram_sums(length: int, shards: int) -> ShardedSum:
+    return ShardedSum(length + 1, shards, partial(ngram_route, shards=shards))
+
+
 def _ngram_packets(grams: np.ndarray, shards: int) -> Columns:
-    return ShardedSum(len(grams) + 1, shards, ngram_route).packets(np.vstack([grams, np.ones_like(grams[0])]))
+    return _ngram_sums(len(grams), shards).packets(np.vstack([grams, np.ones_like(grams[0])]))
 
 
 def _store_sums(
-    sent: DataFrame, sums: ShardedSum, write: Callable[[int, np.ndarray], int]
-) -> tuple[DataFrame, list[int]]:
-    """Sum and ``write`` the shards of one order. Return the packets for the order below, and a tally.
+    sent: DataFrame, sums: ShardedSum, write: Callable[[int, np.ndarray], tuple[int, np.ndarray]]
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Sum and ``write`` the shards of one order. Return the packets for the order below, profile shares, and a tally.
 
     The distinct n-grams, less their first word, are the continuation counts of the order below. The tally is
     the bytes written, the sum of the counts, and how many of them are 1, 2, 3, 4 and more.
     """
 
     def finish(shard: int, table: np.ndarray) -> Iterator[Columns]:
+        size, shares = write(shard, table)
         seen_times = np.bincount(np.minimum(table[-1], 5), minlength=6)[1:].tolist()
-        yield [None], [None], [None], [None], [[write(shard, table), int(table[-1].sum()), *seen_times]]
+        yield *[[None]] * 4, [[size, int(table[-1].sum()), *seen_times]], [None]
+        addressed = np.vstack([(shares[0].view(np.uint64) % sums.shards).view(np.int64), shares]).T
+        yield *[pa.nulls(len(addressed))] * 5, addressed.tolist()
         if len(table) > 2:
             lower = _ngram_packets(table[1:-1], sums.shards)
-            yield *lower, [None] * len(lower[0])
+            yield *lower, *[pa.nulls(len(lower[0]))] * 2
 
-    results = stage(sums.reduce(sent, finish, f"{PACKET}, tally array<long>"), "ngram-counts")
+    results = stage(sums.reduce(sent, finish, f"{PACKET}, tally array<long>, share array<long>"), "ngram-counts")
     tally = sorted(results.select(F.posexplode("tally")).groupBy("pos").sum("col").collect())
-    return results.where("target IS NOT NULL").drop("tally"), [total for _, total in tally]
+    packets, shares = results.where("target IS NOT NULL").drop("tally", "share"), results.select("share").dropna()
+    return packets, shares, [total for _, total in tally]
+
+
+def _store_profiles(shares: DataFrame, store: CountStore, order: int) -> int:
+    """Add up each spread context's profile from the shards' shares, store it, and return the bytes written."""
 
+    def write(batches: Batches) -> Iterator[Columns]:
+        for shard in whole_groups(batches, "shard", 1):
+            table = np.stack([column.to_numpy() for column in shard.columns])
+            yield [[store.write_profiles(order, int(table[0, 0]), table[1:])]]
 
-def _counted_ngrams(docs: DataFrame, store: CountStore, order: int, vocabulary_fits: bool) -> DataFrame:
-    def counted(tokens: Slice, _answers: Sequence = ()) -> Columns:
-        return _ngram_packets(ngram_columns(tokens["ids"], tokens["offsets"], order), store.shards)
+    every_shard = shares.sparkSession.range(store.shards).selectExpr("array(id, id, 0, 0, 0, 0)")
+    profiles = (
+        shares.union(every_shard)
+        .groupBy(F.expr("share[0] AS shard"), F.expr("share[1] AS context"))
+        .agg(*[F.sum(F.col("share")[at]).alias(f"figure_{at}") for at in range(2, 6)])
+    )
+    written = map_batches(profiles.repartition("shard").sortWithinPartitions("shard"), write, "size long")
+    return written.agg(F.sum("size")).first()[0]
 
-    if not vocabulary_fits:
-        return map_looked_up(docs, store, [], None, counted, PACKET)
-    vocabulary = store.for_every_worker(docs.sparkSession, order=0)
 
-    def count_in_place(batches: Batches) -> Iterator[Columns]:
+def _counted_ngrams(texts: DataFrame, store: CountStore, order: int, vocabulary_bytes: int) -> DataFrame:
+    vocabulary = store.for_every_worker(texts.sparkSession, 0, vocabulary_bytes)
+
+    def count(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
             ids, _, offsets = vocabulary().tokens(batch["text"])
-            yield counted({"ids": ids, "offsets": offsets})
+            yield _ngram_packets(ngram_columns(ids, offsets, order), store.shards)
 
-    return map_batches(docs.select(text_or_empty()), count_in_place, PACKET)
+    return map_batches(texts, count, PACKET)
 
 
-def train_language_model(
-    docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 8 << 20, max_mapped_bytes: int = MAX_MAPPED_BYTES
-) -> LanguageModel:
-    """Count all n-grams of all texts into ``folder``, which every executor must reach.
+def train_language_model(docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 8 << 20) -> LanguageModel:
+    """Count all n-grams of all texts, however long, into ``folder``, which every executor must reach.
 
-    There is one shard per ``shard_bytes`` of text. A null or empty text is the end token alone, and a
-    repeated row counts again. A model without texts gives every token probability one.
+    There is one shard per ``shard_bytes`` of text. A word is common if it has about an eighth of a shard's tokens, so
+    no context can overload one. A null or empty text is the end token alone, and a repeated row counts again. A model
+    without texts gives every token probability one.
     """
     texts, name = docs.select(text_or_empty()), uuid.uuid4().hex
     folder_uri = absolute_uri(docs.sparkSession, folder)
@@ -160,12 +171,13 @@ def train_language_model(
             hashes, codes, _ = token_hashes(batch["text"])
             yield word_sums.packets(np.stack([hashes, np.bincount(codes)]))
 
-    _, (size, tokens, *words) = _store_sums(map_batches(texts, count_words, PACKET), word_sums, store.write_words)
-    counted, estimates = _counted_ngrams(docs, store, order, size <= max_mapped_bytes), []
+    write_words = partial(store.write_words, common_count=shard_bytes // (8 * _BYTES_PER_TOKEN))
+    _, _, (size, tokens, *words) = _store_sums(map_batches(texts, count_words, PACKET), word_sums, write_words)
+    counted, estimates = _counted_ngrams(texts, store, order, size), []
     for length in range(order, 0, -1):
-        sums = ShardedSum(length + 1, shards, ngram_route)
-        counted, (written, total, *seen_times) = _store_sums(counted, sums, store.write_ngrams)
-        size += written
+        sums = _ngram_sums(length, shards)
+        counted, shares, (written, total, *seen_times) = _store_sums(counted, sums, store.write_ngrams)
+        size += written + (_store_profiles(shares, store, length) if length > 1 else 0)
         estimates.insert(0, discounts(seen_times[:4]))
 
     unigram_profile = [total, *seen_times[:2], sum(seen_times[2:])]
@@ -175,22 +187,14 @@ def train_language_model(
     return model
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, the log10 probability ``score`` and ``perplexity``, replacing such columns.
 
     ``base_score`` is the log10 probability under add-one unigrams, for comparison. Every row is scored on
-    its own, whatever its id, and a null text as an empty one.
+    its own and to its end, whatever its id, and a null text as an empty one. An empty table stays empty.
     """
     orders = range(1, len(model.discounts) + 1)
-    if model.size_bytes > max_mapped_bytes:
-
-        def keyed_scores(tokens: Slice, weights: list[np.ndarray]) -> Columns:
-            return *(tokens[name] for name in KEY), *model.scores(tokens["counts"], tokens["offsets"], weights)
-
-        scored = map_looked_up(docs, model.store, orders, model.weights, keyed_scores, f"{KEY_SCHEMA}, {_SCORES}")
-        joined, found = join_by_key(docs, stage(scored.dropDuplicates(KEY), "scores"), "left")
-        return with_fields(joined, found.dropFields(*KEY)).drop(joined.columns[-1])
-    stored = model.store.for_every_worker(docs.sparkSession, len(orders))
+    stored = model.store.for_every_worker(docs.sparkSession, len(orders), model.size_bytes)
 
     def scores(texts: pa.Array) -> Columns:
         ids, counts, offsets = stored().tokens(texts)

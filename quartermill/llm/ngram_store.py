@@ -1,6 +1,8 @@
 """The counts of a Kneser-Ney model, as one file of sorted hash arrays per order and shard.
 
-Order 0 is the vocabulary, which numbers words by frequency. A shard of a higher order holds whole contexts.
+Order 0 is the vocabulary, which numbers words by frequency. A shard of a higher order holds whole contexts, except
+those made of *common* words alone, whose followers could outgrow it. Their n-grams are spread by their own hashes,
+and their profiles are kept in a second set of files.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ START_ID, UNKNOWN_ID = 0, -1
 _END_HASH = xxhash.xxh3_64_intdigest(b" end")
 # A worker keeps this many files mapped, well within what operating systems allow. They cost address space only.
 _MAPPED_SHARDS = 30_000
+# Each executor may copy this much from a store that is not mounted. Of a larger model, it holds a few shards at a time.
+MAX_FETCHED_BYTES, _READ_SHARDS = 16 << 30, 16
+# The first ranks of each shard of the vocabulary are kept for common words, so an id tells whether its word is one.
+_COMMON_RANKS = 16
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,9 +61,20 @@ def word_route(hashes: np.ndarray) -> np.ndarray:
     return hashes[0].view(np.uint64)
 
 
-def ngram_route(grams: np.ndarray) -> np.ndarray:
+def _is_spread(grams: np.ndarray, shards: int) -> np.ndarray:
+    return ((grams[:-1] >= START_ID) & (grams[:-1] < (_COMMON_RANKS + 1) * shards)).all(axis=0)
+
+
+def ngram_route(grams: np.ndarray, shards: int) -> np.ndarray:
     """What decides the shards of n-grams."""
-    return _hashes(grams)[1]
+    return np.where(_is_spread(grams, shards), *_hashes(grams))
+
+
+def _profile_arrays(contexts: np.ndarray, profiles: np.ndarray) -> dict[str, np.ndarray | HashArray]:
+    """Few profiles differ, so a context stores only the number of its own."""
+    _, examples, numbers = np.unique(_hashes(profiles)[0], return_index=True, return_inverse=True)
+    distinct = np.pad(profiles[:, examples].T, ((1, 0), (0, 0)))
+    return {"contexts": HashArray.build(contexts, numbers + 1), "profiles": distinct}
 
 
 @dataclass(frozen=True)
@@ -76,37 +93,47 @@ class CountStore:
     def is_mounted(self) -> bool:
         return urlsplit(self.prefix).scheme == "file"
 
-    def write_words(self, shard: int, table: np.ndarray) -> int:
-        """Store word hashes with their counts, ranked from 1 within the shard, and return the file's size."""
+    def write_words(self, shard: int, table: np.ndarray, common_count: int) -> tuple[int, np.ndarray]:
+        """Store word hashes with their counts, ranked from 1 within the shard. Return the size, and no profiles."""
         hashes, counts = table[:, np.argsort(-table[1], kind="stable")]
-        ranks = HashArray.build(hashes.view(np.uint64), np.arange(1, len(counts) + 1), np.uint64)
-        return save_arrays(self.file(0, shard), {"ranks": ranks, "counts": narrowest(np.append(0, counts))})
+        ranks, by_rank = np.arange(1, len(counts) + 1), np.zeros(len(counts) + _COMMON_RANKS + 1, np.int64)
+        ranks[counts < common_count] += _COMMON_RANKS
+        by_rank[ranks] = counts
+        arrays = {"ranks": HashArray.build(hashes.view(np.uint64), ranks, np.uint64), "counts": narrowest(by_rank)}
+        return save_arrays(self.file(0, shard), arrays), np.empty((5, 0), np.int64)
 
-    def write_ngrams(self, shard: int, table: np.ndarray) -> int:
-        """Store sorted n-grams with their counts and their contexts' profiles, and return the file's size.
+    def write_ngrams(self, shard: int, table: np.ndarray) -> tuple[int, np.ndarray]:
+        """Store sorted n-grams with their counts and their contexts' profiles.
 
-        A profile is a context's total and how many words follow it once, twice and more often. Few profiles
-        differ, so a context stores only the number of its own.
+        A profile is a context's total and how many words follow it once, twice and more often. Return the file's size,
+        and a column for each spread context: its hash, and this shard's share of its profile.
         """
         grams, counts = table[:-1], table[-1]
         hashes, contexts = _hashes(grams)
-        arrays = {"counts": HashArray.build(hashes, counts)}
+        arrays, shares = {"counts": HashArray.build(hashes, counts)}, np.empty((5, 0), np.int64)
         if len(grams) > 1:
             starts = run_starts(contexts)
             parts = counts, counts == 1, counts == 2, counts > 2
             profiles = np.stack([np.add.reduceat(part, starts, dtype=np.int64) for part in parts])
-            _, examples, numbers = np.unique(_hashes(profiles)[0], return_index=True, return_inverse=True)
-            arrays["contexts"] = HashArray.build(contexts[starts], numbers + 1)
-            arrays["profiles"] = np.pad(profiles[:, examples].T, ((1, 0), (0, 0)))
-        return save_arrays(self.file(len(grams), shard), arrays)
+            spread = _is_spread(grams[:, starts], self.shards)
+            arrays |= _profile_arrays(contexts[starts[~spread]], profiles[:, ~spread])
+            shares = np.vstack([contexts[starts[spread]].view(np.int64), profiles[:, spread]])
+        return save_arrays(self.file(len(grams), shard), arrays), shares
+
+    def write_profiles(self, order: int, shard: int, table: np.ndarray) -> int:
+        """Store the sums of the shares that :meth:`write_ngrams` returned, and return the file's size."""
+        return save_arrays(self.file(order, self.shards + shard), _profile_arrays(table[0].view(np.uint64), table[1:]))
 
-    def for_every_worker(self, spark: SparkSession, order: int) -> Callable[[], MappedCounts]:
-        """A function that gives any task all counts up to ``order``. The caller must have checked their size.
+    def for_every_worker(self, spark: SparkSession, order: int, size_bytes: int) -> Callable[[], MappedCounts]:
+        """A function that gives any task all counts up to ``order``, which take ``size_bytes``.
 
-        Files on a mounted store are mapped in place. From any other, Spark fetches them once for each executor.
+        Files on a mounted store are mapped in place, whatever their size. From any other, Spark fetches them once for
+        each executor if they are small enough; otherwise they are read again and again, which is slow.
         """
         if self.is_mounted():
             return once_per_worker(spark, lambda: MappedCounts(self))
+        if size_bytes > MAX_FETCHED_BYTES:
+            return once_per_worker(spark, lambda: MappedCounts(self, _READ_SHARDS))
         for fetched in range(order + 1):
             spark.sparkContext.addFile(self.folder(fetched), recursive=True)
         name = os.path.basename(self.prefix)
@@ -116,8 +143,8 @@ class CountStore:
 class MappedCounts:
     """A worker's view of a store. A shard is mapped when something in it is first looked up."""
 
-    def __init__(self, store: CountStore):
-        self._shard = lru_cache(_MAPPED_SHARDS)(lambda order, shard: map_arrays(store.file(order, shard)))
+    def __init__(self, store: CountStore, held_shards: int = _MAPPED_SHARDS):
+        self._shard = lru_cache(held_shards)(lambda order, shard: map_arrays(store.file(order, shard)))
         self._shards = store.shards
 
     def words(self, hashes: np.ndarray) -> np.ndarray:
@@ -138,11 +165,13 @@ class MappedCounts:
         """Each n-gram's count and its context's profile; zeros for what was not seen, and for unigrams' profiles."""
         hashes, contexts = _hashes(grams)
         counts, profiles = np.zeros(len(hashes), np.int64), np.zeros((len(hashes), 4), np.int64)
-        for shard, members in grouped(contexts % self._shards):
-            arrays = self._shard(len(grams), shard)
-            if len(grams) > 1:
+        spread, asked = _is_spread(grams, self._shards), np.arange(len(hashes))
+        if len(grams) > 1:
+            for shard, members in grouped((contexts % self._shards).view(np.int64) + spread * self._shards):
+                arrays = self._shard(len(grams), shard)
                 numbers = arrays["contexts"].get(contexts[members])
-                members = members[numbers > 0]
-                profiles[members] = arrays["profiles"].reshape(-1, 4).take(numbers[numbers > 0], axis=0)
-            counts[members] = arrays["counts"].get(hashes[members])
+                profiles[members] = arrays["profiles"].reshape(-1, 4).take(numbers, axis=0)
+            asked = np.flatnonzero(profiles[:, 0])
+        for shard, members in grouped(np.where(spread, hashes, contexts)[asked] % self._shards):
+            counts[asked[members]] = self._shard(len(grams), shard)["counts"].get(hashes[asked[members]])
         return counts, profiles

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quartermill.llm import packets
+from quartermill.llm import ngram_store, packets
 from quartermill.llm.hash_arrays import HashArray, map_arrays, save_arrays
 from quartermill.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, score_texts, train_language_model
 from quartermill.llm.ngram_store import CountStore, MappedCounts
@@ -47,19 +47,17 @@ def plain_model(counts, vocabulary):
     return probability
 
 
-@pytest.mark.parametrize(
-    "order, shard_bytes, max_mapped_bytes", [(1, 100_000, 10**9), (3, 30_000, 10**9), (4, 10**6, 10**9), (3, 20_000, 0)]
-)
-def test_scores_equal_the_textbook_model(spark, tmp_path, monkeypatch, order, shard_bytes, max_mapped_bytes):
+@pytest.mark.parametrize("order, shard_bytes", [(1, 100_000), (3, 30_000), (4, 10**6), (3, 10_000)])
+def test_scores_equal_the_textbook_model(spark, tmp_path, monkeypatch, order, shard_bytes):
     monkeypatch.setattr(packets, "FAN_OUT", 3)
-    train_language_model(documents(spark, TRAINING), str(tmp_path), order, shard_bytes, max_mapped_bytes)
+    train_language_model(documents(spark, TRAINING), str(tmp_path), order, shard_bytes)
     model = LanguageModel.load(spark, str(tmp_path))
     seen = Counter(token for _, text in TRAINING for token in tokens_of(text))
     assert (model.tokens, model.words) == (seen.total(), len(seen))
     probability = plain_model(Counter(gram for _, text in TRAINING for gram in grams_of(text, order)), len(seen))
 
     rows = ODD_ROWS + [(200 + n, prose(500 + n, 150, 20_000)) for n in range(5)]
-    scored = score_texts(documents(spark, rows), model, max_mapped_bytes).collect()
+    scored = score_texts(documents(spark, rows), model).collect()
     assert len(scored) == len(rows)
     for row in scored:
         counts = [seen[token] for token in tokens_of(row.text)]
@@ -88,6 +86,16 @@ def test_a_model_on_a_store_that_is_not_mounted_is_fetched_by_spark(spark, tmp_p
     mapped_in_place = scores()
     monkeypatch.setattr(CountStore, "is_mounted", lambda store: False)
     assert scores() == mapped_in_place
+    monkeypatch.setattr(ngram_store, "MAX_FETCHED_BYTES", 0)
+    assert scores() == mapped_in_place
+
+
+def test_the_followers_of_a_hot_context_are_spread_over_all_shards(spark, tmp_path):
+    rows = [(n, " ".join(f"hot context w{n}-{word}" for word in range(500))) for n in range(20)]
+    model = train_language_model(documents(spark, rows), str(tmp_path), shard_bytes=25_000)
+    for order in (2, 3):
+        loads = [len(map_arrays(model.store.file(order, shard))["counts"].values) for shard in range(model.shards)]
+        assert len(loads) == 8 and max(loads) < 1.2 * min(loads)
 
 
 def test_a_model_without_texts_scores_zero(spark, tmp_path):
