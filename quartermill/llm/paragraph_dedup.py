@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import (
@@ -37,7 +37,7 @@ from quartermill.llm.arrays import (
 from quartermill.llm.buckets import bucket_links, with_components
 from quartermill.llm.documents import KEY, KEY_SCHEMA, document_key, text_or_empty, text_slices
 from quartermill.llm.runtime import Batches, Columns, map_batches, stage, whole_groups
-from quartermill.llm.spans import covered_bytes, cut, maximal_runs, remove_spans
+from quartermill.llm.spans import cut, remove_runs
 from quartermill.llm.words import Words
 from quartermill.operators.merging import union_all
 from quartermill.operators.skew import HotKeys, salted_join
@@ -49,11 +49,15 @@ _LINE, _PARAGRAPH, _TEXT, _PASSAGE, _WITNESS = range(5)
 
 _PLACE = [*KEY, "start", "end"]
 _SHINGLES_PER_PRODUCT = 4_096
-_CONTEXTS_PER_BATCH = 2_000
+_CONTEXTS_PER_BATCH, _REPEATS_PER_BATCH = 2_000, 100_000
 _UNIT = (
     f"{KEY_SCHEMA}, start int, end int, node long, route byte, bands array<long>, context long, before int, after int"
 )
 _EXTENSION = f"{KEY_SCHEMA}, seed int, cluster_id long, start int, end int, node long"
+_SUMMARY = (
+    f"{KEY_SCHEMA}, runs array<struct<start: int, end: int>>, cluster_ids array<long>, "
+    "n_repeated long, n_repeated_lines long, repeated_bytes array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -320,7 +324,48 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
         F.max(F.when(F.col("route") != _WITNESS, start)).alias("last_start"),
     ).where("first_end <= last_start")
     repeats = clustered.select(*_PLACE, "cluster_id", "route", (start < F.col("first_end")).alias("is_first"))
-    return stage(repeats.where(f"is_first OR route != {_WITNESS}").union(runs), "repeats")
+    return repeats.where(f"is_first OR route != {_WITNESS}").union(runs)
+
+
+def _maximal_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = starts[1:] > ends[:-1]
+    return np.append(starts[:1], starts[1:][gaps]), np.append(ends[:-1][gaps], ends[-1:])
+
+
+def _summary(repeats: pa.RecordBatch) -> Columns:
+    """One row for each document of some repeats. A position carries its document's number in its upper half."""
+    firsts = run_starts(repeats["key_hash"].to_numpy())
+    documents, per_document = owners(np.append(firsts, len(repeats))), partial(np.bincount, minlength=len(firsts))
+    starts, ends = (documents << 32 | repeats[name].to_numpy() for name in ("start", "end"))
+    clusters, routes = repeats["cluster_id"].to_numpy(), repeats["route"].to_numpy()
+    is_later, by_cluster = ~repeats["is_first"].to_numpy(zero_copy_only=False), np.lexsort([clusters, documents])
+
+    def one_per_cluster(rows: np.ndarray) -> np.ndarray:
+        return rows[np.union1d(run_starts(clusters[rows]), run_starts(documents[rows]))]
+
+    def later_clusters(chosen: np.ndarray) -> np.ndarray:
+        return per_document(documents[one_per_cluster(by_cluster[(is_later & chosen)[by_cluster]])])
+
+    def later_bytes(chosen: np.ndarray) -> np.ndarray:
+        lows, highs = _maximal_runs(starts[is_later & chosen], ends[is_later & chosen])
+        return per_document(lows >> 32, highs - lows).astype(np.int64)
+
+    (lows, highs), members = _maximal_runs(starts[is_later], ends[is_later]), one_per_cluster(by_cluster)
+    runs = pa.StructArray.from_arrays([lows.astype(np.int32), highs.astype(np.int32)], ["start", "end"])
+    found = np.column_stack([later_bytes(routes == route) for route in range(len(ROUTES))])
+    return (
+        *repeats.select(KEY).take(firsts).columns,
+        list_array(runs, offsets_of(per_document(lows >> 32))),
+        list_array(clusters[members], offsets_of(per_document(documents[members]))),
+        later_clusters(routes != _LINE),
+        later_clusters(routes == _LINE),
+        found.tolist(),
+    )
+
+
+def _summaries(batches: Batches) -> Iterator[Columns]:
+    return map(_summary, whole_groups(batches, "key_hash", _REPEATS_PER_BATCH))
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -334,23 +379,9 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     an empty table stays empty. Rows that agree in id and text cannot be told apart, and get the same result. Other
     columns pass through, unless the result has one of their name.
     """
-    is_later, route = ~F.col("is_first"), F.col("route")
-
-    def clusters(where: Column) -> Column:
-        return F.size(F.collect_set(F.when(is_later & where, F.col("cluster_id")))).cast("long")
-
-    found = [covered_bytes(maximal_runs(is_later & (route == number))) for number in range(len(ROUTES))]
-    summaries = {
-        "cluster_ids": (F.sort_array(F.collect_set("cluster_id")), F.array()),
-        "n_repeated": (clusters(route != _LINE), F.lit(0)),
-        "n_repeated_lines": (clusters(route == _LINE), F.lit(0)),
-        "repeated_bytes": (F.array(*found), F.lit([0] * len(ROUTES))),
-    }
-    spans = repeated_passages(docs, matching).withColumn("start", F.when(is_later, F.col("start")))
-    min_words = 0 if matching.cut_lone_lines else matching.wrap_words
-    # A document's spans lie all over the cluster, so summing them before the shuffle would only make its rows wider.
-    removed = remove_spans(
-        docs, spans.repartition(*KEY), min_words, **{name: summary for name, (summary, _) in summaries.items()}
-    )
-    filled = removed.withColumns({name: F.coalesce(name, none) for name, (_, none) in summaries.items()})
-    return filled.withColumn("repeated_bytes", F.map_from_arrays(F.lit(list(ROUTES)), "repeated_bytes"))
+    repeats = repeated_passages(docs, matching).repartition("key_hash").sortWithinPartitions("key_hash")
+    per_document = stage(map_batches(repeats, _summaries, _SUMMARY), "repeats")
+    removed = remove_runs(docs, per_document, min_words=0 if matching.cut_lone_lines else matching.wrap_words)
+    found = F.map_from_arrays(F.lit(list(ROUTES)), F.coalesce("repeated_bytes", F.lit([0] * len(ROUTES))))
+    counts = {name: F.zeroifnull(name) for name in ("n_repeated", "n_repeated_lines")}
+    return removed.withColumns({"cluster_ids": F.coalesce("cluster_ids", F.array()), "repeated_bytes": found, **counts})

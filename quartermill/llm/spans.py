@@ -21,17 +21,6 @@ def _merged(spans: Column) -> Column:
     return _ranges(F.array_prepend(gaps["end"], F.array_min(starts)), F.array_append(gaps["start"], F.array_max(ends)))
 
 
-def maximal_runs(where: Column) -> Column:
-    """Aggregate: the maximal runs of the spans that meet ``where``."""
-    spans = F.collect_set(F.when(where, F.struct("start", "end")))
-    return F.when(F.size(spans) > 0, _merged(spans)).otherwise(F.array())
-
-
-def covered_bytes(runs: Column) -> Column:
-    """The number of bytes in runs that do not overlap."""
-    return F.aggregate(runs, F.lit(0), lambda total, run: total + run["end"] - run["start"]).cast("long")
-
-
 def cut(data: Column, span: Column) -> Column:
     """The bytes from a span's ``start`` to before its ``end``."""
     return F.substring(data, span["start"] + 1, span["end"] - span["start"])
@@ -42,20 +31,22 @@ def _whole_characters(piece: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(text), F.btrim(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}")))
 
 
-def remove_spans(docs: DataFrame, spans: DataFrame, min_words: int = 0, **summaries: Column) -> DataFrame:
+def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Take ``spans`` (the document key, ``start`` and ``end`` in UTF-8 bytes; they may overlap) out of ``text``.
 
     Adds or replaces ``n_bytes`` before the cut, the maximal ``removed`` runs, ``n_removed`` and the exact
     ``kept_bytes``. ``text`` also loses the remains of a character that was cut through. A null text stays null.
-    ``summaries`` are further aggregates over a document's spans; one with a null ``start`` counts only in those.
+    """
+    gathered = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    return remove_runs(docs, gathered.withColumn("runs", _merged(F.col("runs"))))
+
+
+def remove_runs(docs: DataFrame, per_document: DataFrame, min_words: int = 0) -> DataFrame:
+    """``remove_spans`` for at most one row per document key, with its maximal ``runs``. Its other columns are added.
+
     A run of fewer than ``min_words`` stays, unless it is the whole text.
     """
-    gathered = spans.groupBy(*KEY).agg(
-        F.collect_set(F.when(F.isnotnull("start"), F.struct("start", "end"))).alias("runs"),
-        *[summary.alias(name) for name, summary in summaries.items()],
-    )
-    merged = gathered.withColumn("runs", F.when(F.size("runs") > 0, _merged(F.col("runs"))))
-    joined, found = join_by_key(docs, merged, "left")
+    joined, found = join_by_key(docs, per_document, "left")
     removed, data = F.col("removed"), F.col("kept_bytes")
 
     def is_long(run: Column) -> Column:
@@ -66,12 +57,12 @@ def remove_spans(docs: DataFrame, spans: DataFrame, min_words: int = 0, **summar
     kept = _ranges(F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.length(data)))
     results = {
         "n_bytes": F.length(data).cast("long"),
-        "n_removed": covered_bytes(removed),
+        "n_removed": F.aggregate(removed, F.lit(0), lambda total, run: total + run["end"] - run["start"]).cast("long"),
         "kept_bytes": F.array_join(F.transform(kept, lambda run: cut(data, run).cast("string")), "").cast("binary"),
         "text": F.when(
             F.isnotnull("text"), F.array_join(F.transform(kept, lambda run: _whole_characters(cut(data, run))), "")
         ),
-        **{name: found[name] for name in summaries},
+        **{name: found[name] for name in per_document.drop(*KEY, "runs").columns},
     }
     uncut = joined.withColumn("kept_bytes", text_or_empty().cast("binary"))
     marked = uncut.withColumn("removed", F.filter(runs, is_long) if min_words else runs)
