@@ -21,12 +21,12 @@ from quartermill.plans.landing.extracts import ingest_csv_file, ingest_csv_folde
 from quartermill.plans.landing.files import land_directory
 from quartermill.plans.landing.versions import DirectoryHistory
 from quartermill.plans.revisions.arrivals import GROWING_TABLES, read_arrivals
-from quartermill.plans.revisions.refresh import MaintainedReport
+from quartermill.plans.revisions.refresh import FIXED_TABLES, MaintainedReport
 from quartermill.session import build_session, literal_table
 from quartermill.sinks.tables import CatalogTables, JdbcTables, Tables
 from quartermill.sources.files import FileRequest, list_files
 from quartermill.sources.schemas import SHEET_SCHEMAS
-from quartermill.sources.tables import read_inputs, read_table
+from quartermill.sources.tables import read_inputs, read_table, read_tables
 from quartermill.streaming import feeds, filings, link_ingest, revisions, unit_figures
 
 # How the text of ``--set`` becomes a job parameter, by the type of the parameter's default.
@@ -112,7 +112,7 @@ def _restore_release(spark: SparkSession, arguments: argparse.Namespace) -> Data
 def _start_report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     maintained, data_dir = MaintainedReport(spark, arguments.destination), arguments.data_dir
     inputs, known = read_inputs(spark, data_dir), read_arrivals(spark, data_dir)
-    maintained.start(inputs, known, _period(arguments.period), arguments.buckets)
+    maintained.start(inputs, known, _period(arguments.period), arguments.buckets, arguments.indicators)
     return maintained.report()
 
 
@@ -122,6 +122,16 @@ def _refresh_report(spark: SparkSession, arguments: argparse.Namespace) -> DataF
     return maintained.changes().where(f"refresh_no = {arguments.number}")
 
 
+def _correct_report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    maintained, names = MaintainedReport(spark, arguments.destination), arguments.tables
+    maintained.correct(arguments.number, dict(zip(names, read_tables(spark, arguments.sheets_dir, *names))))
+    return maintained.changes().where(f"refresh_no = {arguments.number}")
+
+
+def _kept_indicators(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return MaintainedReport(spark, arguments.destination).indicators()
+
+
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     start, read = _STREAMS[arguments.stream]
     if start is unit_figures.start_unit_companies:
@@ -186,9 +196,14 @@ def _parser() -> argparse.ArgumentParser:
     start = command("start-report", _start_report, "store a project report to keep current", "data_dir", "destination")
     start.add_argument("--period", required=True, **period)
     start.add_argument("--buckets", type=int, help="more buckets make small refreshes cheaper")
+    start.add_argument("--indicators", action="store_true", help="keep the unit indicators current too")
     refresh = command("refresh-report", _refresh_report, "apply late rows to it", "arrivals_dir", "destination")
     refresh.add_argument("tables", nargs="+", choices=GROWING_TABLES)
-    refresh.add_argument("--number", type=int, required=True, help="what the log calls this refresh")
+    correct = command("correct-report", _correct_report, "apply corrected sheets to it", "sheets_dir", "destination")
+    correct.add_argument("tables", nargs="+", choices=FIXED_TABLES)
+    for logged in (refresh, correct):
+        logged.add_argument("--number", type=int, required=True, help="what the log calls this refresh")
+    command("kept-indicators", _kept_indicators, "read the unit indicators that are kept beside it", "destination")
 
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")

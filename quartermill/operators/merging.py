@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions import quoted
 from quartermill.operators.aggregates import known_groups
 from quartermill.operators.joins import lookup
 from quartermill.operators.ranking import latest_rows
@@ -52,3 +53,19 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, version: Sequence[str]
     touched = batch.select(key).distinct()
     winners = latest_rows(stored.join(touched, key, "semi").unionByName(batch), [key], version)
     return stored.join(touched, key, "anti").unionByName(winners).select(*stored.columns)
+
+
+def net_sums(key: Sequence[str], gained: DataFrame, lost: DataFrame | None = None) -> DataFrame:
+    """Per key, null included, every other column summed over ``gained`` less its sum over ``lost``, in its own type.
+
+    Keys whose sums are all 0 are left out.
+    """
+    measures = {field.name: field.dataType for field in gained.schema if field.name not in key}
+    rows = gained if lost is None else gained.unionByName(lost.withColumns({name: -F.col(name) for name in measures}))
+    sums = rows.groupBy(*key).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in measures.items()])
+    return sums.where(" OR ".join(f"{quoted(name)} != 0" for name in measures))
+
+
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that two editions do not hold equally often, with the ``copies`` gained, or lost if that is negative."""
+    return net_sums(old.columns, new.withColumn("copies", F.expr("1L")), old.withColumn("copies", F.expr("1L")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,27 @@ def merge_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     return remaining, sharing.where("linha != kept_linha"), kept.where("_last_source > linha").select("linha")
 
 
+class MergedSheet(NamedTuple):
+    """A sheet's ``remaining`` rows, those ``set_aside`` with their reason, and the positions of the ``filled`` ones."""
+
+    remaining: DataFrame
+    set_aside: DataFrame
+    filled: DataFrame
+
+
+def merge_sheet(name: str, sheet: DataFrame) -> MergedSheet:
+    """Leave an input one row per key. A link with half a key is still a link; any other row needs all of its own."""
+    first, *others = filter(None, IMPLIED_KEYS[name])
+    keyed = sheet.withColumn("_key", fold_name(first) if name == _PLACES else F.col(first))
+    usable = F.lit(True) if name == _LINKS else F.isnotnull(F.concat(first, *others))
+    remaining, absorbed, filled = merge_repeats(keyed.where(usable), ["_key", *others])
+    set_aside = [
+        absorbed.drop("_key").withColumn("reason", F.lit("repeated_key")),
+        sheet.where(~usable).withColumn("reason", F.lit("missing_key")),
+    ]
+    return MergedSheet(remaining.select(sheet.columns), union_all(set_aside), filled)
+
+
 class _Cleansing:
     """Writes mended tables and their quarantines to a draft, and gathers the log."""
 
@@ -61,19 +83,11 @@ class _Cleansing:
         self.entries.append(rows.selectExpr(f"'{table}' AS table_name", "linha", *columns))
 
     def merged(self, name: str, sheet: DataFrame) -> DataFrame:
-        """One row per key. A link with half a key is still a link; any other row needs all of its own."""
-        first, *others = filter(None, IMPLIED_KEYS[name])
-        keyed = sheet.withColumn("_key", fold_name(first) if name == _PLACES else F.col(first))
-        usable = F.lit(True) if name == _LINKS else F.isnotnull(F.concat(first, *others))
-        remaining, absorbed, filled = merge_repeats(keyed.where(usable), ["_key", *others])
-        set_aside = [
-            absorbed.drop("_key").withColumn("reason", F.lit("repeated_key")),
-            sheet.where(~usable).withColumn("reason", F.lit("missing_key")),
-        ]
-        quarantine = self.draft.replace(f"quarantined_{name}", union_all(set_aside))
+        remaining, set_aside, filled = merge_sheet(name, sheet)
+        quarantine = self.draft.replace(f"quarantined_{name}", set_aside)
         self.note(name, quarantine, "if(kept_linha IS NULL, 'dropped', 'merged') AS action", "kept_linha")
         self.note(name, filled, "'filled' AS action")
-        return remaining.select(sheet.columns)
+        return remaining
 
     def repaired(self, name: str, rows: DataFrame, column: str, action: str) -> DataFrame:
         """Put each row's ``new_value``, if it has one, into ``column``."""

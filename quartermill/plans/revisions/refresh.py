@@ -3,12 +3,13 @@
 A project's report row depends on its own portfolio rows, revisions, links and filings, and on no other project's.
 So those rows are kept beside the report, all in the same buckets of the project code. A refresh reads the buckets that
 its arrivals name, rebuilds just those projects, and rewrites only the buckets in which a report row really differs.
-The new rows, the report and the log of its changes are committed in one step.
+Corrected companies, units and lookups are traced to the projects that use them, which are then rebuilt in the same way.
+The new rows, the report, the log of its changes and, if they are kept, the unit indicators are committed in one step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, replace
 from datetime import date
 from functools import partial
@@ -22,14 +23,25 @@ from quartermill.operators.joins import lookup
 from quartermill.operators.merging import union_all
 from quartermill.operators.skew import HotKeys, is_small
 from quartermill.period import CURRENT_PERIOD, Period
+from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.quarterly import PROJECT_REPORT
 from quartermill.plans.revisions.arrivals import GROWING_TABLES, Arrivals, arrived, read_arrivals, revised_portfolio
+from quartermill.plans.revisions.kept_indicators import (
+    Contribution,
+    count_filings,
+    exchange_contribution,
+    has_indicators,
+    read_indicators,
+    start_indicators,
+)
+from quartermill.plans.revisions.mentions import MENTIONS, corrected_keys, projects_mentioning, record_mentions
 from quartermill.session import literal_table, run_together
-from quartermill.sinks.table_sets import Arrangement, Draft, Edition, TableSet, bucket_count
+from quartermill.sinks.key_buckets import Selection, by_key, stage_with_buckets
+from quartermill.sinks.table_sets import Draft, Edition, TableSet, bucket_count
 from quartermill.sources.schemas import SCHEMAS, SHEET_SCHEMAS
 from quartermill.sources.tables import Inputs, read_inputs
-from quartermill.storage import output_folder, stage, stage_counting, stage_observing
+from quartermill.storage import output_folder, stage, stage_counting
 
 FIXED_TABLES = tuple(name for name in SHEET_SCHEMAS if name not in GROWING_TABLES)
 REPORT, LOG = PROJECT_REPORT.name, "report_changes"
@@ -39,30 +51,29 @@ LOG_SCHEMA = (
 )
 NEW_YEAR = date(2025, 1, 1)
 
-_CODE, _REPORTED_CODE = "codigo_projeto", "proj_01_cod_projeto"
+_CODE, _REPORTED_CODE, _LINKS = "codigo_projeto", "proj_01_cod_projeto", "projetos_empresas"
 
 
-def _by_project(state: Edition, code: str = _CODE) -> Arrangement:
-    return Arrangement(F.pmod(F.xxhash64(code), state.facts["buckets"]), [code])
+def _period(state: Edition) -> Period:
+    label, *days = state.facts["period"]
+    return Period(label, *map(date.fromisoformat, days))
 
 
 def _with_code(arrivals: Arrivals) -> Arrivals:
     """The rows that can reach the report. A table that a batch leaves out has no new rows."""
     if unknown := sorted(arrivals.keys() - GROWING_TABLES.keys()):
-        raise ValueError(f"{unknown} cannot be refreshed; start the report again to change them")
+        raise ValueError(f"{unknown} do not grow by rows; give them whole, as a correction")
     return {name: rows.select(SCHEMAS[name].names).where(F.isnotnull(_CODE)) for name, rows in arrivals.items()}
 
 
 def _built(state: Edition, known: Arrivals) -> DataFrame:
     """The report rows of the projects whose rows are all in ``known``. Only their own companies are looked up."""
-    label, *days = state.facts["period"]
     portfolio = stage(revised_portfolio(known["portfolio"], known["portfolio_revisoes"]), "revised-portfolio")
     links, fixed = known["projetos_empresas"], {name: state.read(name) for name in FIXED_TABLES}
     inputs = Inputs(portfolio=portfolio, projetos_empresas=links, pedidos_pi=known["pedidos_pi"], **fixed)
     companies, linked = inputs.informacoes_empresas, links.select("cnpj").distinct()
     partners = lookup(companies, linked, ["cnpj"], how="semi", null_safe=True, hot=HotKeys.of(companies, "cnpj"))
-    period = Period(label, *map(date.fromisoformat, days))
-    return PROJECT_REPORT.build(ReportBasis(replace(inputs, informacoes_empresas=partners), period))
+    return PROJECT_REPORT.build(ReportBasis(replace(inputs, informacoes_empresas=partners), _period(state)))
 
 
 def report_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -81,46 +92,53 @@ def report_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class _Refresh:
-    """One refresh at work on a draft of the stored state."""
-
-    def __init__(self, draft: Draft, arrivals: Arrivals) -> None:
-        self.draft, self.arrivals = draft, arrivals
-        codes = union_all([rows.select(_CODE) for rows in arrivals.values()]).distinct()
-        buckets = F.collect_set(_by_project(draft).part)
-        self.projects, (self.buckets,) = stage_observing(codes, "named-projects", buckets)
-
-    def stored(self, name: str, code: str = _CODE) -> DataFrame:
-        """What a table holds of the named projects."""
-        rows = self.draft.read(name, self.buckets)
-        hot = HotKeys() if is_small(self.projects) else HotKeys.of(rows, code)
-        return lookup(rows, self.projects, {code: _CODE}, how="semi", hot=hot)
-
-    def absorb(self, name: str) -> tuple[DataFrame, int]:
-        """Store a table's arrivals but for resent ones. Return the named projects' rows, and how many are new."""
-        known = stage(self.stored(name), "known-rows")
+    """One refresh of some ``projects``, at work on a draft of the stored state."""
+
+    def __init__(self, draft: Draft, projects: Selection, arrivals: Arrivals) -> None:
+        self.draft, self.projects, self.arrivals = draft, projects, arrivals
+        self.known: dict[str, DataFrame] = {}
+        self.new: dict[str, DataFrame] = {}
+
+    def absorb(self, name: str) -> None:
+        """Note the projects' ``known`` rows of a table, and store its ``new`` ones: arrivals that were not resent."""
+        known = self.known[name] = stage(self.projects.rows(name), "known-rows")
         if name not in self.arrivals:
-            return known, 0
+            return
         identity = [_CODE, GROWING_TABLES[name][0]]
         unseen = self.arrivals[name].dropDuplicates(identity).join(known.select(identity), identity, "anti")
         new, count = stage_counting(unseen, "new-rows")
         if count:
-            self.draft.append(name, new, _by_project(self.draft))
-        return known.unionByName(new), count
+            self.new[name] = new
+            self.draft.append(name, new, by_key(self.draft, _CODE))
 
     def apply(self, number: int) -> None:
-        spark, by_project = self.draft.spark, _by_project(self.draft)
-        known, counts = zip(*run_together(spark, *[partial(self.absorb, name) for name in GROWING_TABLES]))
-        if not any(counts):
+        draft = self.draft
+        run_together(draft.spark, *[partial(self.absorb, name) for name in GROWING_TABLES])
+        if self.arrivals and not self.new:
+            return
+        if MENTIONS in draft:
+            record_mentions(draft, self.new)
+        now = self.known | {name: self.known[name].unionByName(rows) for name, rows in self.new.items()}
+        stored, rebuilt = self.projects.rows(REPORT, _REPORTED_CODE), _built(draft, now)
+        if not has_indicators(draft):
+            self.rewrite(number, stored, rebuilt)
             return
-        rebuilt = _built(self.draft, dict(zip(GROWING_TABLES, known)))
-        changes, (buckets,) = stage_observing(
-            report_differences(self.stored(REPORT, _REPORTED_CODE), rebuilt), "changes", F.collect_set(by_project.part)
+        rebuilt, period = stage(rebuilt, "rebuilt-projects"), _period(draft)
+        self.rewrite(number, stored, rebuilt)
+        # Unchanged report rows take part too: they show no tax IDs, so their companies may have changed all the same.
+        exchange_contribution(
+            draft, Contribution(stored, self.known[_LINKS], period), Contribution(rebuilt, now[_LINKS], period)
         )
+
+    def rewrite(self, number: int, stored: DataFrame, rebuilt: DataFrame) -> None:
+        """Put the ``rebuilt`` report rows in place of the ``stored`` ones where they differ, and log that."""
+        changes, buckets = stage_with_buckets(self.draft, report_differences(stored, rebuilt), [_CODE])
         if not buckets:
             return
+        spark, by_project = self.draft.spark, by_key(self.draft, _CODE)
         unchanged = lookup(self.draft.read(REPORT, buckets), changes.select(_CODE), {_REPORTED_CODE: _CODE}, how="anti")
         rows = unchanged.unionByName(changes.where("new IS NOT NULL").repartition(by_project.part).select("new.*"))
-        arrangement = _by_project(self.draft, _REPORTED_CODE)
+        arrangement = by_key(self.draft, _REPORTED_CODE)
         # Few changes are broadcast, and the other rows of their buckets are then copied where they are read.
         grouped = rows if is_small(changes.select(_CODE)) else rows.repartition(arrangement.part)
         measures = {"value": PROJECT_REPORT.value, "filings": "proj_17_pedidos_pi"}
@@ -144,23 +162,29 @@ class MaintainedReport:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._tables = TableSet(spark, folder)
 
-    def start(self, inputs: Inputs, known: Arrivals, period: Period, buckets: int | None = None) -> None:
+    def start(
+        self, inputs: Inputs, known: Arrivals, period: Period, buckets: int | None = None, indicators: bool = False
+    ) -> None:
         """Build the report whole from the ``known`` rows of all growing tables, and begin a new log.
 
-        Companies, units and lookups are those of ``inputs``, and stay so until the report is started again. The more
-        ``buckets`` there are, the less a small refresh reads and rewrites; by default their number follows the size.
+        Companies, units and lookups are those of ``inputs``, until they are corrected. The more ``buckets`` there are,
+        the less a small refresh reads and rewrites; by default their number follows the size. With ``indicators``, the
+        unit indicators are kept current as well.
         """
-        spark, known = self._tables.spark, _with_code(known)
+        spark, filings, known = self._tables.spark, known["pedidos_pi"], _with_code(known)
         with self._tables.change() as draft:
+            draft.schemas, draft.folders = {}, {}
             draft.facts = {"period": [*map(str, astuple(period))], "buckets": buckets or bucket_count(known.values())}
             run_together(
                 spark,
-                *[partial(draft.replace, name, known[name], _by_project(draft)) for name in GROWING_TABLES],
+                *[partial(draft.replace, name, known[name], by_key(draft, _CODE)) for name in GROWING_TABLES],
                 *[partial(draft.replace, name, getattr(inputs, name)) for name in FIXED_TABLES],
                 partial(draft.replace, LOG, literal_table(spark, [], LOG_SCHEMA)),
             )
             report = _built(draft, {name: draft.read(name) for name in GROWING_TABLES})
-            draft.replace(REPORT, report, _by_project(draft, _REPORTED_CODE))
+            stored = draft.replace(REPORT, report, by_key(draft, _REPORTED_CODE))
+            if indicators:
+                start_indicators(draft, Contribution(stored, draft.read(_LINKS), period), filings)
 
     def refresh(self, number: int, arrivals: Arrivals) -> None:
         """Take in new rows of any of the growing tables, and log what they change under ``number``.
@@ -168,11 +192,40 @@ class MaintainedReport:
         Afterwards the report equals one built whole. A row whose project and ID are stored already was resent and is
         ignored, so batches may overlap or be repeated. A refresh that stops leaves no trace and is simply run again.
         """
-        if REPORT not in self._tables.current():
-            raise FileNotFoundError(f"no report was started in {self._tables.root}")
-        if arrivals := _with_code(arrivals):
+        self._started()
+        if named := _with_code(arrivals):
             with self._tables.change() as draft:
-                _Refresh(draft, arrivals).apply(number)
+                codes = union_all([rows.select(_CODE) for rows in named.values()])
+                _Refresh(draft, Selection(draft, codes), named).apply(number)
+                if has_indicators(draft) and "pedidos_pi" in arrivals:
+                    count_filings(draft, arrivals["pedidos_pi"], _period(draft))
+
+    def correct(self, number: int, sheets: Mapping[str, DataFrame]) -> None:
+        """Replace any of the company, unit, place and industry sheets, and log what that changes under ``number``.
+
+        Each sheet is given whole. Only the projects that use a row which differs from the stored one are rebuilt, so
+        giving a sheet again changes nothing. Afterwards the report equals one built whole.
+        """
+        self._started()
+        if unknown := sorted(sheets.keys() - set(FIXED_TABLES)):
+            raise ValueError(f"{unknown} cannot be corrected; only {list(FIXED_TABLES)} can")
+        if sheets:
+            with self._tables.change() as draft:
+                declared = {name: sheet.select(SCHEMAS[name].names) for name, sheet in sheets.items()}
+                stored = {name: draft.replace(name, sheet) for name, sheet in declared.items()}
+                if projects := projects_mentioning(draft, corrected_keys(self._tables.current(), stored)):
+                    _Refresh(draft, projects, {}).apply(number)
+
+    def _started(self) -> Edition:
+        if REPORT not in (state := self._tables.current()):
+            raise FileNotFoundError(f"no report was started in {self._tables.root}")
+        return state
+
+    def indicators(self) -> DataFrame:
+        """The unit indicators as they stand."""
+        if not has_indicators(state := self._started()):
+            raise FileNotFoundError(f"the report in {self._tables.root} was started without indicators")
+        return read_indicators(state, _period(state))
 
     def report(self) -> DataFrame:
         """The report as it stands."""
@@ -200,3 +253,40 @@ def report_incremental_refresh(
     for number, days in enumerate(pairwise([period.first_late_day, *refresh_days, None]), start=1):
         maintained.refresh(number, arrived(tables, *days))
     return maintained.changes()
+
+
+def report_dimension_refresh(
+    spark: SparkSession, data_dir: str, destination: str | None = None, period: Period = CURRENT_PERIOD
+) -> DataFrame:
+    """Store the project report, merge the repeated companies and places behind it, and log the rows that this mends.
+
+    Repeats in those two sheets multiply the partner lists' entries. Only the projects that they reach are rebuilt.
+    """
+    inputs = read_inputs(spark, data_dir)
+    maintained = MaintainedReport(spark, f"{output_folder(spark, destination)}/maintained_report/{period.label}")
+    maintained.start(inputs, read_arrivals(spark, data_dir), period)
+    sheets = {"informacoes_empresas": inputs.informacoes_empresas, "municipios": inputs.municipios}
+    maintained.correct(1, {name: merge_sheet(name, sheet).remaining for name, sheet in sheets.items()})
+    return maintained.changes()
+
+
+def unit_indicators_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    period: Period = CURRENT_PERIOD,
+    refresh_days: Sequence[date] = (),
+) -> DataFrame:
+    """Store the unit indicators as they were on their generation day, and keep them current with later arrivals.
+
+    There is one refresh for what had arrived when each of ``refresh_days`` began, and a last one for the rest. Every
+    edition is returned under its ``refresh_no``, the first as 0.
+    """
+    tables, late = read_arrivals(spark, data_dir), period.first_late_day
+    maintained = MaintainedReport(spark, f"{output_folder(spark, destination)}/maintained_report/{period.label}")
+    maintained.start(read_inputs(spark, data_dir), arrived(tables, before=late), period, indicators=True)
+    editions = [maintained.indicators()]
+    for number, days in enumerate(pairwise([late, *refresh_days, None]), start=1):
+        maintained.refresh(number, arrived(tables, *days))
+        editions.append(maintained.indicators())
+    return union_all([rows.select(F.lit(number).alias("refresh_no"), "*") for number, rows in enumerate(editions)])
