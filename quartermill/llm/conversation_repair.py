@@ -203,6 +203,25 @@ def repair_conversations(turns: DataFrame, part_rows: int = PART_ROWS) -> DataFr
     return _repaired(_whole_parts(short).unionByName(_split_parts(split, part_rows)))
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The repaired parts as a table of conversations again: ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Turns are numbered anew, from 0 and without gaps. ``source_turn`` is the number that a message had, and an
+    ``inserted`` one has none and an empty text. A conversation that loses all its messages has no row.
+    """
+    messages = stage(parts.select(*_PART, "is_split", F.posexplode("messages").alias("at", "message")), "messages")
+    whole = messages.where("NOT is_split").withColumn("number", F.col("at").cast("long") + 1)
+    split = number_rows(messages.where("is_split"), ["conv_id"], ["part", "at"], "number")
+    return whole.unionByName(split).selectExpr(
+        "conv_id",
+        "number - 1 AS turn",
+        "message.role",
+        "message.text",
+        "message.turn AS source_turn",
+        "message.text = '' AS inserted",
+    )
+
+
 def _running_digests(batches: Batches) -> Iterator[Columns]:
     """SHA-256 cannot be computed in pieces, so the parts of a conversation stream through it in order."""
     parts = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))

@@ -7,20 +7,23 @@ A text's masks are counted by language, the hits that chance explains are taken
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import bytes_of, grouped, sliding, window_hashes
 from quartermill.llm.documents import computed_from_text, text_or_empty, text_slices, with_fields
+from quartermill.llm.hash_arrays import map_arrays, save_arrays
 from quartermill.llm.runtime import Batches, Columns, map_batches, once_per_worker, stage
 from quartermill.llm.words import Words
+from quartermill.storage import absolute_uri
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -83,6 +86,20 @@ class LanguageFilters:
     planes: np.ndarray
     filtering: Filtering
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the filters as one file, so that other corpora can be sorted by language without training again."""
+        facts = {"languages": self.languages, "shape": self.planes.shape, **asdict(self.filtering)}
+        arrays = {"planes": self.planes, "facts": np.frombuffer(json.dumps(facts).encode(), np.uint8)}
+        save_arrays(absolute_uri(spark, path), arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageFilters:
+        """Read what :meth:`save` stored."""
+        arrays = map_arrays(absolute_uri(spark, path))
+        facts = json.loads(arrays["facts"].tobytes())
+        languages, shape, orders = map(facts.pop, ("languages", "shape", "orders"))
+        return cls(languages, arrays["planes"].reshape(shape), Filtering(tuple(orders), **facts))
+
     def false_positive_rates(self) -> np.ndarray:
         """How often each language's filter claims an n-gram that it was not given, from how full it is."""
         filled = [np.count_nonzero(self.planes[n // 8] & 1 << n % 8) for n in range(len(self.languages))]

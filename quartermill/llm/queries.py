@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm.boosting import BoostedTrees
-from quartermill.llm.conversation_repair import repair_conversations
+from quartermill.llm.conversation_repair import repair_conversations, repaired_turns
 from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.embedding_dedup import embedding_groups
 from quartermill.llm.hard_negatives import mine_hard_negatives
@@ -121,6 +121,11 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of conversations after the cheapest repair, one row per message, numbered without gaps."""
+    return repaired_turns(repaired_conversations(spark, data_dir))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by n-gram filters that have seen two thirds of the corpus."""
     docs, unseen = read_corpus_table(spark, data_dir), held_out(3, fold=1)
@@ -150,6 +155,7 @@ JOBS = (
     repeated_paragraphs,
     simhash_duplicates,
     repaired_conversations,
+    repaired_messages,
     predicted_languages,
     hard_negatives,
 )

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quartermill.llm.conversation_repair import repair_conversations, repair_report
+from quartermill.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from quartermill.llm.edit_search import START, EditSearch, audit_of, chained, ways_through
 from quartermill.session import literal_table
 from tests.llm.corpus import CLASHING
@@ -151,6 +151,21 @@ def test_odd_conversations_match_a_plain_search(spark, as_if_large, part_rows):
     assert parts.where(F.length(F.replace("audit", F.lit("I"))) > part_rows).isEmpty()
 
 
+def test_repaired_turns_are_numbered_without_gaps_across_parts(spark):
+    long = [(3, "user", "One?"), (4, "user", " "), (7, "tool", "Two."), (8, "user", "One?"), (9, "user", "Three?")]
+    rows = [*((None, *message) for message in long), (1, None, "assistant", "Hello."), (2, 0, "user", None)]
+    assert bag(repaired_turns(repair_conversations(table_of(spark, rows), part_rows=3))) == Counter(
+        [
+            (None, 0, "user", "One?", 3, False),
+            (None, 1, "assistant", "Two.", 7, False),
+            (None, 2, "user", "Three?", 9, False),
+            (None, 3, "assistant", "", None, True),
+            (1, 0, "user", "", None, True),
+            (1, 1, "assistant", "Hello.", None, False),
+        ]
+    )
+
+
 def test_gaps_beyond_a_long_are_null(spark):
     rows = [(1, -(2**63), "user", "First."), (1, 2**63 - 1, "assistant", "Last.")]
     assert bag(repair_conversations(table_of(spark, rows)), "gaps", "audit") == {(None, "KK"): 1}

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartermill.llm.documents import read_corpus_table
-from quartermill.llm.language_id import Filtering, identify_languages, train_language_filters
+from quartermill.llm.language_id import Filtering, LanguageFilters, identify_languages, train_language_filters
 from quartermill.llm.queries import predicted_languages
 from quartermill.session import literal_table
 from tests.llm.corpus import ODD_ROWS, documents
@@ -89,6 +89,16 @@ def test_the_end_of_a_text_of_megabytes_counts(spark):
     assert bag(identify_languages(documents(spark, [(1, text)]), filters), "lang_pred") == {("last",): 1}
 
 
+@pytest.mark.parametrize("languages", [0, 9])
+def test_stored_filters_decide_as_the_trained_ones_do(spark, tmp_path, languages):
+    training, filtering = [(f"língua {n}", spoken(n, n, 80)) for n in range(languages)], Filtering((2, 4), probes=2)
+    trained, path = train_language_filters(labelled(spark, training), filtering), f"{tmp_path}/a b/languages.arrow"
+    trained.save(spark, path)
+    loaded, docs = LanguageFilters.load(spark, path), documents(spark, [(n, spoken(n, 20 + n, 30)) for n in range(9)])
+    assert (loaded.languages, loaded.filtering) == (trained.languages, filtering)
+    assert bag(identify_languages(docs, loaded)) == bag(identify_languages(docs, trained))
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     docs = documents(spark, ODD_ROWS)
     result = identify_languages(docs, train_language_filters(docs))
