@@ -81,23 +81,32 @@ class _WindowHeaps:
     def __init__(self, anchors: pa.RecordBatch, size: int, scale: int):
         self.anchors, self._size = _Tile.of(anchors, scale), size
         (lows, offsets), (self._highs, _) = values_of(anchors["lows"]), values_of(anchors["highs"])
-        # A full heap's window narrows to the scores that could still enter it.
-        self._lows = lows.copy()
-        self._owners, self._numbers = owners(offsets), ragged_range(1, np.diff(offsets))
+        # A full heap's window narrows to the rows that could still enter it: a higher score, or a tie with a lower id.
+        self._lows, self._last_ids = lows.copy(), np.full(len(lows), _HIGHEST)
+        self._firsts, self._window_counts = offsets[:-1], np.diff(offsets)
+        self._owners, self._numbers = owners(offsets), ragged_range(1, self._window_counts)
         self._heaps: list[list[tuple[int, int]]] = [[] for _ in lows]
 
+    def _contenders(self, ids: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Three rows: window, score and id of all that could enter. Few pairs lie even between an anchor's windows."""
+        lowest, highest = np.minimum.reduceat(self._lows, self._firsts), np.maximum.reduceat(self._highs, self._firsts)
+        near = np.flatnonzero(counts & (scores >= lowest[:, None]) & (scores <= highest[:, None]))
+        anchors = near // len(ids)
+        windows = ragged_range(self._firsts[anchors], self._window_counts[anchors])
+        pairs = np.repeat(near, self._window_counts[anchors])
+        scores, ids, lows = scores.flat[pairs], ids[pairs % len(ids)], self._lows[windows]
+        better = (scores > lows) | (scores == lows) & (ids <= self._last_ids[windows])
+        return np.stack([windows, scores, ids])[:, better & (scores <= self._highs[windows])]
+
     def offer(self, ids: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> None:
-        scores = scores[self._owners]
-        fits = counts[self._owners] & (scores >= self._lows[:, None]) & (scores <= self._highs[:, None])
-        if len(crowded := np.flatnonzero(np.count_nonzero(fits, axis=1) > self._size)):
-            contenders = np.where(fits[crowded], scores[crowded], _LOWEST)
-            fits[crowded] &= contenders >= np.partition(contenders, -self._size, axis=1)[:, [-self._size]]
-        windows, rows = np.nonzero(fits)
-        for window, score, vec_id in zip(windows.tolist(), scores[windows, rows].tolist(), ids[rows].tolist()):
+        windows, scores, ids = contenders = self._contenders(ids, scores, counts)
+        ranked = contenders[:, np.lexsort((ids, ~scores, windows))]
+        places = np.arange(len(windows)) - np.searchsorted(ranked[0], ranked[0])
+        for window, score, vec_id in ranked[:, places < self._size].T.tolist():
             heap = self._heaps[window]
             (heapq.heappush if len(heap) < self._size else heapq.heappushpop)(heap, (score, -vec_id))
             if len(heap) == self._size:
-                self._lows[window] = heap[0][0]
+                self._lows[window], self._last_ids[window] = heap[0][0], -heap[0][1]
 
     def entries(self) -> Columns:
         sizes, entries = [len(heap) for heap in self._heaps], [entry for heap in self._heaps for entry in heap]

@@ -68,3 +68,10 @@ def test_sample_embeddings_match_scoring_all_pairs(spark, medium_dir):
     result, expected = hard_negatives(spark, medium_dir), Counter(plain_triples(rows, 100))
     assert expected and bag(result) == expected
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "int", "bigint", "bigint", "bigint"]
+
+
+def test_among_many_copies_the_lowest_ids_win_whatever_their_labels(spark):
+    rows = [(0, 0, [1.0, 0.0]), (1, 0, [1.0, 1.0]), *((n, 1 + n % 7, [0.5, 0.25]) for n in range(2, 3_000))]
+    table = literal_table(spark, rows, "vec_id long, label int, embedding array<double>")
+    result = mine_hard_negatives(table, F.col("vec_id") == 0, Mining(tile_rows=50))
+    assert bag(result) == Counter((0, 1, rank, rank + 1, 65_536, 32_768) for rank in range(1, 11))
