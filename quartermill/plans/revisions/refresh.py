@@ -10,7 +10,7 @@ The new rows, the report, the log of its changes and, if they are kept, the unit
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, replace
+from dataclasses import astuple
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.lists import SEPARATOR
 from quartermill.operators.joins import lookup
 from quartermill.operators.merging import union_all
-from quartermill.operators.skew import HotKeys, is_small
+from quartermill.operators.skew import is_small
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.basis import ReportBasis
@@ -52,6 +52,7 @@ LOG_SCHEMA = (
 NEW_YEAR = date(2025, 1, 1)
 
 _CODE, _REPORTED_CODE, _LINKS = "codigo_projeto", "proj_01_cod_projeto", "projetos_empresas"
+_SHEET_KEYS = {"informacoes_empresas": "cnpj", "info_unidades": "unidade"}
 
 
 def _period(state: Edition) -> Period:
@@ -66,14 +67,33 @@ def _with_code(arrivals: Arrivals) -> Arrivals:
     return {name: rows.select(SCHEMAS[name].names).where(F.isnotnull(_CODE)) for name, rows in arrivals.items()}
 
 
+def _store_sheet(draft: Draft, name: str, sheet: DataFrame) -> DataFrame:
+    """Companies and units grow with the portfolio, so they lie in buckets of their key. The lookups do not."""
+    key = _SHEET_KEYS.get(name)
+    return draft.replace(name, sheet.select(SCHEMAS[name].names), by_key(draft, key) if key else None)
+
+
 def _built(state: Edition, known: Arrivals) -> DataFrame:
-    """The report rows of the projects whose rows are all in ``known``. Only their own companies are looked up."""
-    portfolio = stage(revised_portfolio(known["portfolio"], known["portfolio_revisoes"]), "revised-portfolio")
-    links, fixed = known["projetos_empresas"], {name: state.read(name) for name in FIXED_TABLES}
-    inputs = Inputs(portfolio=portfolio, projetos_empresas=links, pedidos_pi=known["pedidos_pi"], **fixed)
-    companies, linked = inputs.informacoes_empresas, links.select("cnpj").distinct()
-    partners = lookup(companies, linked, ["cnpj"], how="semi", null_safe=True, hot=HotKeys.of(companies, "cnpj"))
-    return PROJECT_REPORT.build(ReportBasis(replace(inputs, informacoes_empresas=partners), _period(state)))
+    """The report rows of the projects whose rows are all in ``known``. Only their own companies and units are read."""
+
+    def used(name: str, users: DataFrame) -> DataFrame:
+        return Selection(state, users.select(_SHEET_KEYS[name])).rows(name)
+
+    portfolio, companies = run_together(
+        state.spark,
+        lambda: stage(revised_portfolio(known["portfolio"], known["portfolio_revisoes"]), "revised-portfolio"),
+        partial(used, "informacoes_empresas", known[_LINKS]),
+    )
+    inputs = Inputs(
+        portfolio=portfolio,
+        projetos_empresas=known[_LINKS],
+        informacoes_empresas=companies,
+        info_unidades=used("info_unidades", portfolio),
+        pedidos_pi=known["pedidos_pi"],
+        municipios=state.read("municipios"),
+        cnae=state.read("cnae"),
+    )
+    return PROJECT_REPORT.build(ReportBasis(inputs, _period(state)))
 
 
 def report_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -178,7 +198,7 @@ class MaintainedReport:
             run_together(
                 spark,
                 *[partial(draft.replace, name, known[name], by_key(draft, _CODE)) for name in GROWING_TABLES],
-                *[partial(draft.replace, name, getattr(inputs, name)) for name in FIXED_TABLES],
+                *[partial(_store_sheet, draft, name, getattr(inputs, name)) for name in FIXED_TABLES],
                 partial(draft.replace, LOG, literal_table(spark, [], LOG_SCHEMA)),
             )
             report = _built(draft, {name: draft.read(name) for name in GROWING_TABLES})
@@ -211,8 +231,7 @@ class MaintainedReport:
             raise ValueError(f"{unknown} cannot be corrected; only {list(FIXED_TABLES)} can")
         if sheets:
             with self._tables.change() as draft:
-                declared = {name: sheet.select(SCHEMAS[name].names) for name, sheet in sheets.items()}
-                stored = {name: draft.replace(name, sheet) for name, sheet in declared.items()}
+                stored = {name: _store_sheet(draft, name, sheet) for name, sheet in sheets.items()}
                 if projects := projects_mentioning(draft, corrected_keys(self._tables.current(), stored)):
                     _Refresh(draft, projects, {}).apply(number)
 

@@ -39,6 +39,7 @@ def test_a_refresh_touches_only_its_own_projects_and_can_be_stopped(spark, tmp_p
         tmp_path / "data",
         portfolio=records("codigo_projeto data_contrato", *((code, "1/7/2024") for code in codes)),
         projetos_empresas=records("codigo_projeto cnpj", *((code, "01") for code in codes)),
+        informacoes_empresas=records("cnpj", *((f"{number:02d}",) for number in range(60))),
     )
     filings = [("p7", date(2024, 9, 30)), ("p8", date(2024, 10, 1)), (None, date(2024, 9, 30))]
     late_dir = write_inputs(tmp_path / "late", pedidos_pi=records("codigo_projeto data_pedido", *filings))
@@ -55,6 +56,7 @@ def test_a_refresh_touches_only_its_own_projects_and_can_be_stopped(spark, tmp_p
         main(["refresh-report", late_dir, folder, "pedidos_pi", "--number", "1"])
     stored, rebuilt = compared.call_args.args
     assert len(before & set(stored.inputFiles())) <= 2
+    assert sum("informacoes_empresas" in file for file in rebuilt.inputFiles()) == 1
     assert set(bag(rebuilt, "proj_01_cod_projeto")) == {("p7",), ("p8",)}
     assert len(before) == 8 and len(before & set(maintained.report().inputFiles())) == 7
     assert bag(maintained.changes()) == {(1, "p7", "changed", "proj_17_pedidos_pi", None, None, 0, 1): 1}
