@@ -51,9 +51,10 @@ RULES = (
 class Fencing:
     """How thresholds are set.
 
-    A text breaks one of the ``rules`` if it lies more than ``reach`` quartile distances beyond a quartile. A source
-    with fewer than ``min_group`` texts uses the fences of its language, and a language with fewer those of the whole
-    corpus, however small that is. The quartiles have a relative error of ``precision``.
+    A text breaks one of the ``rules`` if it lies more than ``reach`` quartile distances beyond a quartile. A source's
+    fences start as those of its language, and each text moves them an equal step towards its own, which they reach at
+    ``min_group`` texts. A language's start in the same way from those of the whole corpus, however small that is. So
+    verdicts jump at no size of a group. The quartiles have a relative error of ``precision``.
     """
 
     rules: Sequence[Rule] = RULES
@@ -121,22 +122,34 @@ def _sketches(statistics: DataFrame, groups: Sequence[str], rules: Sequence[Rule
 def _fences(rule: Rule, reach: float) -> Column:
     quartiles = F.percentile(F.when(F.col("rule") == rule.name, F.col("value")), [0.25, 0.75], F.col("count"))
     margin = reach * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.least_spread))
-    low = quartiles[0] - margin if rule.also_low else F.lit(float("-inf"))
-    return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(rule.name)
+    return F.struct((quartiles[0] - margin).alias("low"), (quartiles[1] + margin).alias("high")).alias(rule.name)
 
 
 def _thresholds(statistics: DataFrame, groups: Sequence[str], fencing: Fencing) -> DataFrame:
-    """The ``fences`` of the corpus, and of every other ``group`` that is large enough."""
+    """The ``fences`` of every ``group`` by itself, and the ``trust`` from 0 to 1 that its size earns them."""
     fences = F.struct(*[_fences(rule, fencing.reach) for rule in fencing.rules])
     return (
         _sketches(statistics, groups, fencing.rules, fencing.precision)
         .groupBy("group")
         .agg((F.sum("count") / len(fencing.rules)).alias("size"), fences.alias("fences"))
-        .where((F.col("size") >= fencing.min_group) | (F.col("group") == _CORPUS_GROUP))
-        .drop("size")
+        .select("group", "fences", F.least(F.try_divide("size", F.lit(fencing.min_group)), F.lit(1)).alias("trust"))
     )
 
 
+def _is_broken(rule: Rule, groups: Sequence[str]) -> Column:
+    """Whether a row lies beyond the blend of the corpus's fences with those of its ``groups``, narrowest first."""
+
+    def fence(side: str) -> Column:
+        blended = F.col("corpus_fences")[rule.name][side]
+        for name in reversed(groups):
+            trust, own = F.zeroifnull(F.col(f"{name}_trust")), F.zeroifnull(F.col(f"{name}_fences")[rule.name][side])
+            blended = trust * own + (1 - trust) * blended
+        return blended
+
+    value = F.expr(rule.measure)
+    return ~value.between(fence("low"), fence("high")) if rule.also_low else value > fence("high")
+
+
 def _judged(docs: DataFrame, fencing: Fencing) -> DataFrame:
     groups = {
         "source_group": F.xxhash64(F.lit("source"), F.isnull("lang"), "lang", "source"),
@@ -149,15 +162,11 @@ def _judged(docs: DataFrame, fencing: Fencing) -> DataFrame:
 
     joined = statistics
     for name in groups:
-        of_group = thresholds.toDF(name, f"{name}_fences")
+        of_group = thresholds.toDF(name, f"{name}_fences", f"{name}_trust")
         joined = salted_join(joined, of_group, name, HotKeys.of(statistics, name), "left")
     of_corpus = thresholds.where(F.col("group") == _CORPUS_GROUP).select(F.col("fences").alias("corpus_fences"))
     joined = joined.join(F.broadcast(of_corpus), F.lit(True), "left")
-    fences = F.coalesce(*[f"{name}_fences" for name in groups], "corpus_fences")
-    broken = [
-        F.when(~F.expr(rule.measure).between(fences[rule.name]["low"], fences[rule.name]["high"]), rule.name)
-        for rule in fencing.rules
-    ]
+    broken = [F.when(_is_broken(rule, list(groups)), rule.name) for rule in fencing.rules]
     ruled = joined.select(*statistics.drop(*groups).columns, F.array_compact(F.array(*broken)).alias("broken_rules"))
     return ruled.withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
 

@@ -94,7 +94,9 @@ def test_verdicts_equal_those_of_exact_quartiles(spark):
     kept = dict(rule_verdicts(docs, Fencing([rule], reach=0.5)).select("doc_id", "kept").collect())
     for n, (lang, source, count) in enumerate(rows):
         pools = symbols[lang, source], [row[2] for row in rows if row[0] == lang], [row[2] for row in rows]
-        low, high = np.quantile(next(pool for pool in pools if len(pool) >= Fencing.min_group), [0.25, 0.75])
+        own, language = (min(1, len(pool) / Fencing.min_group) for pool in pools[:2])
+        weights = own, (1 - own) * language, (1 - own) * (1 - language)
+        low, high = np.dot(weights, [np.quantile(pool, [0.25, 0.75]) for pool in pools])
         inside = high - low - abs(count - (low + high) / 2)
         assert kept[n] == (inside >= 0) or abs(inside) <= 2 * Fencing.precision * high
     assert 0.6 < np.mean(list(kept.values())) < 0.9
