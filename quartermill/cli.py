@@ -112,7 +112,8 @@ def _restore_release(spark: SparkSession, arguments: argparse.Namespace) -> Data
 def _start_report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     maintained, data_dir = MaintainedReport(spark, arguments.destination), arguments.data_dir
     inputs, known = read_inputs(spark, data_dir), read_arrivals(spark, data_dir)
-    maintained.start(inputs, known, _period(arguments.period), arguments.buckets, arguments.indicators)
+    period, buckets = _period(arguments.period), arguments.buckets
+    maintained.start(inputs, known, period, buckets, arguments.indicators, arguments.companies)
     return maintained.report()
 
 
@@ -132,6 +133,11 @@ def _kept_indicators(spark: SparkSession, arguments: argparse.Namespace) -> Data
     return MaintainedReport(spark, arguments.destination).indicators()
 
 
+def _kept_companies(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    maintained = MaintainedReport(spark, arguments.destination)
+    return maintained.partner_changes() if arguments.changes else maintained.company_report()
+
+
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     start, read = _STREAMS[arguments.stream]
     if start is unit_figures.start_unit_companies:
@@ -197,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--period", required=True, **period)
     start.add_argument("--buckets", type=int, help="more buckets make small refreshes cheaper")
     start.add_argument("--indicators", action="store_true", help="keep the unit indicators current too")
+    start.add_argument("--companies", action="store_true", help="keep the company report current too")
     refresh = command("refresh-report", _refresh_report, "apply late rows to it", "arrivals_dir", "destination")
     refresh.add_argument("tables", nargs="+", choices=GROWING_TABLES)
     correct = command("correct-report", _correct_report, "apply corrected sheets to it", "sheets_dir", "destination")
@@ -204,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     for logged in (refresh, correct):
         logged.add_argument("--number", type=int, required=True, help="what the log calls this refresh")
     command("kept-indicators", _kept_indicators, "read the unit indicators that are kept beside it", "destination")
+    kept = command("kept-companies", _kept_companies, "read the company report that is kept beside it", "destination")
+    kept.add_argument("--changes", action="store_true", help="read the log of its partner rows instead")
 
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")

@@ -4,7 +4,7 @@ A project's report row depends on its own portfolio rows, revisions, links and f
 So those rows are kept beside the report, all in the same buckets of the project code. A refresh reads the buckets that
 its arrivals name, rebuilds just those projects, and rewrites only the buckets in which a report row really differs.
 Corrected companies, units and lookups are traced to the projects that use them, which are then rebuilt in the same way.
-The new rows, the report, the log of its changes and, if they are kept, the unit indicators are committed in one step.
+The new rows, the report, the log of its changes and, if they are kept, the other two reports are committed in one step.
 """
 
 from __future__ import annotations
@@ -27,6 +27,13 @@ from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.quarterly import PROJECT_REPORT
 from quartermill.plans.revisions.arrivals import GROWING_TABLES, Arrivals, arrived, read_arrivals, revised_portfolio
+from quartermill.plans.revisions.kept_companies import (
+    ENTRY_LOG,
+    exchange_entries,
+    has_company_report,
+    read_company_report,
+    start_company_report,
+)
 from quartermill.plans.revisions.kept_indicators import (
     Contribution,
     count_filings,
@@ -73,8 +80,8 @@ def _store_sheet(draft: Draft, name: str, sheet: DataFrame) -> DataFrame:
     return draft.replace(name, sheet.select(SCHEMAS[name].names), by_key(draft, key) if key else None)
 
 
-def _built(state: Edition, known: Arrivals) -> DataFrame:
-    """The report rows of the projects whose rows are all in ``known``. Only their own companies and units are read."""
+def _basis(state: Edition, known: Arrivals) -> ReportBasis:
+    """The basis of the projects whose rows are all in ``known``. Only their own companies and units are read."""
 
     def used(name: str, users: DataFrame) -> DataFrame:
         return Selection(state, users.select(_SHEET_KEYS[name])).rows(name)
@@ -93,7 +100,7 @@ def _built(state: Edition, known: Arrivals) -> DataFrame:
         municipios=state.read("municipios"),
         cnae=state.read("cnae"),
     )
-    return PROJECT_REPORT.build(ReportBasis(inputs, _period(state)))
+    return ReportBasis(inputs, _period(state))
 
 
 def report_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -139,7 +146,10 @@ class _Refresh:
         if MENTIONS in draft:
             record_mentions(draft, self.new)
         now = self.known | {name: self.known[name].unionByName(rows) for name, rows in self.new.items()}
-        stored, rebuilt = self.projects.rows(REPORT, _REPORTED_CODE), _built(draft, now)
+        basis = _basis(draft, now)
+        stored, rebuilt = self.projects.rows(REPORT, _REPORTED_CODE), PROJECT_REPORT.build(basis)
+        if has_company_report(draft):
+            exchange_entries(draft, number, self.projects, basis)
         if not has_indicators(draft):
             self.rewrite(number, stored, rebuilt)
             return
@@ -183,13 +193,19 @@ class MaintainedReport:
         self._tables = TableSet(spark, folder)
 
     def start(
-        self, inputs: Inputs, known: Arrivals, period: Period, buckets: int | None = None, indicators: bool = False
+        self,
+        inputs: Inputs,
+        known: Arrivals,
+        period: Period,
+        buckets: int | None = None,
+        indicators: bool = False,
+        companies: bool = False,
     ) -> None:
         """Build the report whole from the ``known`` rows of all growing tables, and begin a new log.
 
         Companies, units and lookups are those of ``inputs``, until they are corrected. The more ``buckets`` there are,
         the less a small refresh reads and rewrites; by default their number follows the size. With ``indicators``, the
-        unit indicators are kept current as well.
+        unit indicators are kept current as well, and with ``companies`` the company report.
         """
         spark, filings, known = self._tables.spark, known["pedidos_pi"], _with_code(known)
         with self._tables.change() as draft:
@@ -201,8 +217,10 @@ class MaintainedReport:
                 *[partial(_store_sheet, draft, name, getattr(inputs, name)) for name in FIXED_TABLES],
                 partial(draft.replace, LOG, literal_table(spark, [], LOG_SCHEMA)),
             )
-            report = _built(draft, {name: draft.read(name) for name in GROWING_TABLES})
-            stored = draft.replace(REPORT, report, by_key(draft, _REPORTED_CODE))
+            basis = _basis(draft, {name: draft.read(name) for name in GROWING_TABLES})
+            stored = draft.replace(REPORT, PROJECT_REPORT.build(basis), by_key(draft, _REPORTED_CODE))
+            if companies:
+                start_company_report(draft, basis)
             if indicators:
                 start_indicators(draft, Contribution(stored, draft.read(_LINKS), period), filings)
 
@@ -246,6 +264,22 @@ class MaintainedReport:
             raise FileNotFoundError(f"the report in {self._tables.root} was started without indicators")
         return read_indicators(state, _period(state))
 
+    def _with_companies(self) -> Edition:
+        if not has_company_report(state := self._started()):
+            raise FileNotFoundError(f"the report in {self._tables.root} was started without companies")
+        return state
+
+    def company_report(self) -> DataFrame:
+        """The company report as it stands."""
+        return read_company_report(self._with_companies())
+
+    def partner_changes(self) -> DataFrame:
+        """The company-report rows that each refresh gave to a project's partner, or took if ``rows_gained`` is below 0.
+
+        A company that is now described otherwise loses its rows under the old details and gains them under the new.
+        """
+        return self._with_companies().read(ENTRY_LOG)
+
     def report(self) -> DataFrame:
         """The report as it stands."""
         return self._tables.current().read(REPORT)
@@ -289,6 +323,25 @@ def report_dimension_refresh(
     return maintained.changes()
 
 
+def company_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    period: Period = CURRENT_PERIOD,
+    refresh_days: Sequence[date] = (),
+) -> DataFrame:
+    """Store the company report as it was on its generation day, apply later arrivals, and return it as it then stands.
+
+    There is one refresh for what had arrived when each of ``refresh_days`` began, and a last one for the rest.
+    """
+    tables, late = read_arrivals(spark, data_dir), period.first_late_day
+    maintained = MaintainedReport(spark, f"{output_folder(spark, destination)}/maintained_report/{period.label}")
+    maintained.start(read_inputs(spark, data_dir), arrived(tables, before=late), period, companies=True)
+    for number, days in enumerate(pairwise([late, *refresh_days, None]), start=1):
+        maintained.refresh(number, arrived(tables, *days))
+    return maintained.company_report()
+
+
 def unit_indicators_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -29,9 +29,8 @@ def stage_with_buckets(state: Edition, rows: DataFrame, key: Sequence[str]) -> t
 
 
 def replace_buckets(draft: Draft, name: str, rows: DataFrame, key: Sequence[str], buckets: Sequence[int]) -> None:
-    """Make ``rows`` the whole content of some buckets of a table."""
-    arrangement = by_key(draft, *key)
-    draft.replace_parts(name, rows.repartition(arrangement.part), arrangement, buckets)
+    """Make ``rows`` the whole content of some buckets of a table. A hot key's bucket is written by several tasks."""
+    draft.replace_parts(name, rows, by_key(draft, *key), buckets, gather=True)
 
 
 class Selection:

@@ -86,9 +86,11 @@ class Draft(Edition):
         self.schemas[name], self.folders[name] = df.schema.toNullable().toDDL(), written
         return self.read(name)
 
-    def replace_parts(self, name: str, df: DataFrame, arrangement: Arrangement, parts: Iterable[object]) -> None:
-        """Make ``df`` the whole content of some parts. It is taken to come grouped by part, and is not shuffled."""
-        replaced, written = set(map(str, parts)), self._write(name, self._aligned(name, df), arrangement, gather=False)
+    def replace_parts(
+        self, name: str, df: DataFrame, arrangement: Arrangement, parts: Iterable[object], gather: bool = False
+    ) -> None:
+        """Make ``df`` the whole content of some parts. Without ``gather`` it is taken to come grouped by part."""
+        replaced, written = set(map(str, parts)), self._write(name, self._aligned(name, df), arrangement, gather)
         if strays := written.keys() - replaced:
             raise ValueError(f"rows for the parts {sorted(strays)} of {name} would replace those unasked")
         self.folders[name] = {part: own for part, own in self.folders[name].items() if part not in replaced} | written
