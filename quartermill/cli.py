@@ -17,8 +17,10 @@ from quartermill.period import Period
 from quartermill.plans.delivery.close import close_period, control_totals
 from quartermill.plans.delivery.release import PeriodReleases
 from quartermill.plans.delivery.workbook_close import close_from_workbooks
+from quartermill.plans.landing.evolution import EvolvingTables
 from quartermill.plans.landing.extracts import ingest_csv_file, ingest_csv_folder, ingest_summary
-from quartermill.plans.landing.files import land_directory
+from quartermill.plans.landing.files import SOURCE_FOLDER, land_directory
+from quartermill.plans.landing.table_load import landed_workbooks
 from quartermill.plans.landing.versions import DirectoryHistory
 from quartermill.plans.revisions.arrivals import GROWING_TABLES, read_arrivals
 from quartermill.plans.revisions.refresh import FIXED_TABLES, MaintainedReport
@@ -153,6 +155,12 @@ def _land(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return land_directory(spark, arguments.directory, arguments.data_dir).drop("file_content")
 
 
+def _load_workbooks(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    tables = EvolvingTables(spark, arguments.destination)
+    tables.load(arguments.number, landed_workbooks(spark, arguments.data_dir, arguments.folder))
+    return tables.history().where(f"load_no = {arguments.number}")
+
+
 def _ingest_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return ingest_summary(ingest_csv_folder(spark, arguments.directory, arguments.data_dir, arguments.tables))
 
@@ -229,6 +237,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("jobs", None, "list the jobs")
     command("land", _land, "create or replace the landing table from a directory", "directory", "data_dir")
+    grow = command("load-workbooks", _load_workbooks, "add new workbooks to typed tables", "data_dir", "destination")
+    grow.add_argument("--number", type=int, required=True, help="what the history calls this load")
+    grow.add_argument("--folder", default=SOURCE_FOLDER, help="the landing folder to take them from")
     ingest = command(
         "ingest-csv", _ingest_csv, "create or replace input tables from CSV files", "directory", "data_dir"
     )

@@ -35,8 +35,11 @@ KINDS = {"timestamp": xlsx.DATE, "boolean": xlsx.BOOLEAN, "bigint": xlsx.NUMBER,
 # Every stored row says where it came from, so that a cell that was set aside can be put back.
 LINEAGE = {"planilha_id": "_planilha_id", "sheet_row": "_sheet_row"}
 
-_COLUMN = ["table_name", "column_name"]
-_TABLES_AT_ONCE = 32
+COLUMN = ["table_name", "column_name"]
+# A column's filled cells, those of three kinds, and the numbers that are not whole or too large for a bigint.
+VOTES = ("votes", "dates", "booleans", "numbers", "doubles")
+TABLES_AT_ONCE = 32
+
 _MEASURES = (
     "table_name string, column_name string, stored_table string, stored_column string, data_type string, "
     "filled_count bigint, number_sum double, earliest timestamp, latest timestamp"
@@ -52,30 +55,78 @@ class InferredTables:
     skipped_files: DataFrame
 
 
-def vote_on_types(cells: DataFrame) -> DataFrame:
-    """Each column's ``data_type`` and leftmost ``place``, from rows with its ``cell`` and that cell's ``kind``."""
+def decoded_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every file as judged, and the records of the usable ones with their ``table_name``, ``header`` and ``cells``."""
+    records = stage(decode_workbooks(spread_files(files), ["planilha_id", "file_name"]), "decoded-workbooks")
+    judged = stage(judged_files(records), "judged-files")
+    # A file's own record has no cells, and so adds its columns without a vote.
+    rows = (
+        records.select(*LINEAGE, F.coalesce("cells", F.array()).alias("cells"))
+        .join(judged.where("reason IS NULL"), "planilha_id")
+        .withColumn("table_name", file_stem("file_name"))
+    )
+    return judged, rows
+
+
+def single_cells(rows: DataFrame) -> DataFrame:
+    """One row per column of each of some :func:`decoded_rows`, with its ``place``, ``cell`` and ``kind``."""
+    return (
+        rows.select("table_name", "file_name", *LINEAGE, F.posexplode(F.arrays_zip("header", "cells")))
+        .withColumns({"place": F.col("pos"), "column_name": F.col("col.header"), "cell": F.col("col.cells")})
+        .withColumn("kind", cell_kind(F.col("cell")))
+    )
+
+
+def cells_by_name() -> Column:
+    """The ``cells`` of one of the :func:`decoded_rows`, as a map by column name."""
+    return F.map_from_arrays("header", F.zip_with("header", "cells", lambda _, cell: cell)).alias("cells")
+
+
+def count_votes(cells: DataFrame) -> DataFrame:
+    """Each column's leftmost ``place`` and its ``VOTES``, from :func:`single_cells`."""
+    dates, booleans, numbers = (F.col("kind") == kind for kind in (xlsx.DATE, xlsx.BOOLEAN, xlsx.NUMBER))
+    voters = F.isnotnull("kind"), dates, booleans, numbers, numbers & cell_value(F.col("cell"), LongType()).isNull()
+    counts = [F.count_if(voter).alias(name) for name, voter in zip(VOTES, voters)]
+    return cells.groupBy(*COLUMN).agg(F.min("place").alias("place"), *counts)
+
+
+def elected_type() -> Column:
+    """The type for which a column's ``VOTES`` decide."""
 
     def wins(kind: str) -> Column:
-        return 2 * F.count_if(F.col("kind") == kind) > F.count("kind")
+        return 2 * F.col(kind) > F.col("votes")
 
-    all_whole = F.every(F.when(F.col("kind") == xlsx.NUMBER, cell_value(F.col("cell"), LongType()).isNotNull()))
-    data_type = (
-        F.when(wins(xlsx.DATE), "timestamp")
-        .when(wins(xlsx.BOOLEAN), "boolean")
-        .when(wins(xlsx.NUMBER), F.when(all_whole, "bigint").otherwise("double"))
+    return (
+        F.when(wins("dates"), "timestamp")
+        .when(wins("booleans"), "boolean")
+        .when(wins("numbers"), F.when(F.col("doubles") == 0, "bigint").otherwise("double"))
         .otherwise("string")
     )
-    return cells.groupBy(*_COLUMN).agg(data_type.alias("data_type"), F.min("place").alias("place"))
 
 
-def _catalog_name(table: Column) -> Column:
+def columns_in_order() -> Column:
+    """An aggregate: a table's columns with their ``place``, ``column_name`` and ``data_type``, from left to right."""
+    return F.sort_array(F.collect_list(F.struct("place", "column_name", "data_type")))
+
+
+def misfits(cells: DataFrame, types: DataFrame) -> DataFrame:
+    """Those :func:`single_cells` whose kind their column's ``data_type`` does not take, with their value as text."""
+    wanted = F.create_map(*map(F.lit, chain(*KINDS.items())))[F.col("data_type")]
+    return (
+        cells.join(types.where("data_type != 'string'").select(*COLUMN, wanted.alias("wanted")), COLUMN)
+        .where("kind != wanted")
+        .select(*COLUMN, "file_name", *LINEAGE, "kind", cell_value(F.col("cell"), StringType()).alias("value"))
+    )
+
+
+def catalog_name(table: Column) -> Column:
     """The table's own name if catalogs accept it; else a plain one with a digest that keeps it apart from others."""
     plain = F.left(F.lower(F.regexp_replace(table, r"\W+", "_")), F.lit(48))
     made_up = F.concat_ws("_", F.lit("t"), plain, F.left(F.sha2(table, 256), F.lit(12)))
     return F.when(table.rlike(r"\A[a-z0-9][a-z0-9_]{0,62}\z"), table).otherwise(made_up)
 
 
-def _stored_names(names: Sequence[str]) -> list[str]:
+def stored_names(names: Sequence[str]) -> list[str]:
     """The names, with a number after any that differs from an earlier one in case alone, which catalogs ignore."""
     taken, own, stored = set(LINEAGE.values()), {name.lower() for name in names}, []
     for name in names:
@@ -85,18 +136,24 @@ def _stored_names(names: Sequence[str]) -> list[str]:
     return stored
 
 
-def _store_table(rows: DataFrame, table: Row, tables: Tables) -> DataFrame:
-    """Store one table's rows, whose ``cells`` are a map by column name, and measure its columns as they are stored."""
-    names = _stored_names([column.column_name for column in table.columns])
+def typed_rows(rows: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """Rows with :func:`cells_by_name` as a table of :func:`columns_in_order`, under their stored names."""
+    names = stored_names([column.column_name for column in columns])
     cells = rows.select(
-        *[F.col("cells")[column.column_name].alias(name) for column, name in zip(table.columns, names)],
+        *[F.col("cells")[column.column_name].alias(name) for column, name in zip(columns, names)],
         *[F.col(source).alias(name) for source, name in LINEAGE.items()],
     )
     typed = [
         cell_value(F.col(quoted(name)), DataType.fromDDL(column.data_type)).alias(name)
-        for column, name in zip(table.columns, names)
+        for column, name in zip(columns, names)
     ]
-    tables.replace(table.stored_table, cells.select(*typed, *LINEAGE.values()))
+    return cells.select(*typed, *LINEAGE.values())
+
+
+def _store_table(rows: DataFrame, table: Row, tables: Tables) -> DataFrame:
+    """Store one table's rows, and measure its columns as they are stored."""
+    names = stored_names([column.column_name for column in table.columns])
+    tables.replace(table.stored_table, typed_rows(rows, table.columns))
     stored = tables.read(table.stored_table)
 
     def measures(column_name: str, name: str) -> Column:
@@ -112,13 +169,12 @@ def _store_table(rows: DataFrame, table: Row, tables: Tables) -> DataFrame:
 
 def _store_tables(rows: DataFrame, types: DataFrame, tables: Tables) -> DataFrame:
     """Store every table, each from its own part of the staged rows. Only the schemas of a few are fetched at a time."""
-    spark, stored_table = rows.sparkSession, _catalog_name(F.col("table_name")).alias("stored_table")
-    cells = F.map_from_arrays("header", F.zip_with("header", "cells", lambda _, cell: cell)).alias("cells")
+    spark, stored_table = rows.sparkSession, catalog_name(F.col("table_name")).alias("stored_table")
     with TableSet(spark, scratch_folder(spark, "rows-by-table")).change() as staged:
-        staged.replace("rows", rows.select("table_name", *LINEAGE, cells), Arrangement(stored_table))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "column_name", "data_type"))).alias("columns")
+        staged.replace("rows", rows.select("table_name", *LINEAGE, cells_by_name()), Arrangement(stored_table))
+    in_order = columns_in_order().alias("columns")
     measured = [literal_table(spark, [], _MEASURES)]
-    for some in batched(types.groupBy("table_name", stored_table).agg(in_order).toLocalIterator(), _TABLES_AT_ONCE):
+    for some in batched(types.groupBy("table_name", stored_table).agg(in_order).toLocalIterator(), TABLES_AT_ONCE):
         stores = [partial(_store_table, staged.read("rows", [table.stored_table]), table, tables) for table in some]
         measured.append(stage(union_all(run_together(spark, *stores)), "column-measures"))
     return union_all(measured)
@@ -133,34 +189,17 @@ def infer_tables(files: DataFrame, folder: str, tables: Tables | None = None) ->
     """
     spark = files.sparkSession
     tables = tables or CatalogTables(spark, f"{folder}/tables")
-    records = stage(decode_workbooks(spread_files(files), ["planilha_id", "file_name"]), "decoded-workbooks")
-    judged = stage(judged_files(records), "judged-files")
-    # A file's own record has no cells, and so adds its columns without a vote.
-    rows = (
-        records.select(*LINEAGE, F.coalesce("cells", F.array()).alias("cells"))
-        .join(judged.where("reason IS NULL"), "planilha_id")
-        .withColumn("table_name", file_stem("file_name"))
-    )
-    cells = (
-        rows.select("table_name", "file_name", *LINEAGE, F.posexplode(F.arrays_zip("header", "cells")))
-        .withColumns({"place": F.col("pos"), "column_name": F.col("col.header"), "cell": F.col("col.cells")})
-        .withColumn("kind", cell_kind(F.col("cell")))
-    )
-    types = stage(vote_on_types(cells), "column-types")
-    wanted = F.create_map(*map(F.lit, chain(*KINDS.items())))[F.col("data_type")]
-    misfits = (
-        cells.join(types.where("data_type != 'string'").select(*_COLUMN, wanted.alias("wanted")), _COLUMN)
-        .where("kind != wanted")
-        .select(*_COLUMN, "file_name", *LINEAGE, "kind", cell_value(F.col("cell"), StringType()).alias("value"))
-    )
-    measured, misfits, skipped = run_together(
+    judged, rows = decoded_rows(files)
+    cells = single_cells(rows)
+    types = stage(count_votes(cells).withColumn("data_type", elected_type()), "column-types")
+    measured, set_aside, skipped = run_together(
         spark,
         partial(_store_tables, rows.where(~is_file_record()), types, tables),
-        partial(replace_dataset, misfits, folder, "misfit_cells"),
+        partial(replace_dataset, misfits(cells, types), folder, "misfit_cells"),
         partial(replace_dataset, judged.where("reason IS NOT NULL").drop("header"), folder, "skipped_files"),
     )
-    columns = align(measured, [misfits.groupBy(*_COLUMN).agg(F.count("*").alias("misfit_count"))], _COLUMN)
-    return InferredTables(replace_dataset(columns, folder, "columns"), misfits, skipped)
+    columns = align(measured, [set_aside.groupBy(*COLUMN).agg(F.count("*").alias("misfit_count"))], COLUMN)
+    return InferredTables(replace_dataset(columns, folder, "columns"), set_aside, skipped)
 
 
 def workbook_schema_inference(
@@ -169,5 +208,5 @@ def workbook_schema_inference(
     """Store a landing folder's workbooks as tables typed by the majority of their cells, and describe each column."""
     inferred = infer_tables(landed_workbooks(spark, data_dir, folder), f"{output_folder(spark, destination)}/inferred")
     return inferred.columns.select(
-        *_COLUMN, "data_type", "filled_count", "misfit_count", "number_sum", "earliest", "latest"
+        *COLUMN, "data_type", "filled_count", "misfit_count", "number_sum", "earliest", "latest"
     )

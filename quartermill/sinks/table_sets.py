@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quartermill.operators.skew import estimated_bytes
 from quartermill.session import literal_table
@@ -108,6 +109,13 @@ class Draft(Edition):
             merged = self._write(name, additions, arrangement)
             stored.update({part: stored[part][:1] + merged[part] for part in scattered})
 
+    def widen(self, name: str, schema: StructType) -> None:
+        """Give a table a schema that holds all its columns and perhaps more, which are null in its stored rows."""
+        wider = {(column.name, column.dataType.simpleString()) for column in schema}
+        if lost := set(self.read(name, parts=[]).dtypes) - wider:
+            raise ValueError(f"{name} would lose the columns {sorted(lost)}")
+        self.schemas[name] = schema.toNullable().toDDL()
+
     def _aligned(self, name: str, df: DataFrame) -> DataFrame:
         table = self.read(name, parts=[])
         if sorted(df.dtypes) != sorted(table.dtypes):

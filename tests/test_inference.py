@@ -31,15 +31,19 @@ def plain_column(cells):
     return "string", len(cells), 0, None, None, None
 
 
-def test_landed_columns_get_the_type_of_their_majority(spark, medium_dir):
+def plain_columns(data_dir):
     cells = defaultdict(list)
-    for file in opened_files(medium_dir):
+    for file in opened_files(data_dir):
         if file["folder_path"] == "origem" and file["table"] and file["header"]:
             for name in file["header"]:
                 filled = [row[name] for row in file["rows"].values() if row[name] is not None]
                 cells[file["table"], re.sub(r"[^\0-~]", "", name)] += filled
+    return {column: plain_column(own) for column, own in cells.items()}
+
+
+def test_landed_columns_get_the_type_of_their_majority(spark, medium_dir):
     rows = [tuple(row.values()) for row in workbook_schema_inference(spark, medium_dir).toArrow().to_pylist()]
-    assert {row[:2]: row[2:] for row in rows} == {column: plain_column(own) for column, own in cells.items()}
+    assert {row[:2]: row[2:] for row in rows} == plain_columns(medium_dir)
 
 
 @pytest.mark.parametrize("order", [1, -1])
