@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quartermill import storage
 from quartermill.llm.arrays import owners, ragged_range, run_starts, values_of
 from quartermill.llm.runtime import Batches, Columns, map_batches, stage
-from quartermill.llm.strassen import strassen_product
+from quartermill.llm.strassen import packed_product
 from quartermill.operators.ranking import top_rows
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -69,10 +69,12 @@ def _scores(anchors: _Tile, rows: _Tile, same_label: bool) -> tuple[np.ndarray |
     counts = ((anchors.labels[:, None] == rows.labels) == same_label) & (anchors.ids[:, None] != rows.ids)
     width = min(anchors.vectors.shape[1], rows.vectors.shape[1])
     left, right = anchors.vectors[:, :width], rows.vectors[:, :width]
-    if anchors.norms.max() * rows.norms.max() > _HIGHEST / 2:
+    # No score exceeds the product of the norms; the thousandth covers their rounding.
+    bound = math.ceil(1.001 * anchors.norms.max() * rows.norms.max())
+    if bound > _HIGHEST / 2:
         for a, b in zip(*np.nonzero(counts & (np.outer(anchors.norms, rows.norms) > _HIGHEST / 2))):
             counts[a, b] = _LOWEST <= math.sumprod(left[a].tolist(), right[b].tolist()) <= _HIGHEST
-    return strassen_product(left, right.T) if counts.any() else None, counts
+    return packed_product(left, right.T, bound) if counts.any() else None, counts
 
 
 class _WindowHeaps:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 LEAF_SIDE = 16
+MAX_LANES = 4
 
 
 def _quarters(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -32,3 +33,23 @@ def strassen_product(a: np.ndarray, b: np.ndarray, leaf_side: int = LEAF_SIDE) -
     m6 = strassen_product(a21 - a11, b11 + b12, leaf_side)
     m7 = strassen_product(a12 - a22, b21 + b22, leaf_side)
     return np.block([[m1 + m4 - m5 + m7, m3 + m5], [m2 + m4, m1 - m2 + m3 + m6]])[: len(a), : b.shape[1]]
+
+
+def packed_product(a: np.ndarray, b: np.ndarray, bound: int, leaf_side: int = LEAF_SIDE) -> np.ndarray:
+    """The same product, if none of its entries is further than ``bound`` from 0, for a fraction of the work.
+
+    The recursion is linear in ``b``. So several columns, shifted into *lanes* of one int64 that are wide enough for
+    ``bound``, pass through it as one, and their results come out in the same lanes. Carries between lanes cancel.
+    """
+    lanes = min(64 // (bound.bit_length() + 1), MAX_LANES)
+    if lanes < 2:
+        return strassen_product(a, b, leaf_side)
+    bits, width = 64 // lanes, -(-b.shape[1] // lanes)
+    shifts, middle = np.arange(lanes)[:, None] * bits, 1 << bits - 1
+    in_lanes = np.pad(b, ((0, 0), (0, lanes * width - b.shape[1]))).reshape(len(b), lanes, width) << shifts
+    # Counted from the middle of its lane, no result is negative and borrows from the next.
+    packed = strassen_product(a, in_lanes.sum(axis=1), leaf_side) + (middle << shifts).sum()
+    product = packed[:, None, :] >> shifts
+    product &= 2 * middle - 1
+    product -= middle
+    return product.reshape(len(a), lanes * width)[:, : b.shape[1]]

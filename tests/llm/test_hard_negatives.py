@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.hard_negatives import Mining, mine_hard_negatives
 from quartermill.llm.queries import hard_negatives
-from quartermill.llm.strassen import strassen_product
+from quartermill.llm.strassen import packed_product, strassen_product
 from quartermill.session import literal_table
 from tests.llm.corpus import CLASHING
 from tests.support import bag
@@ -44,6 +44,20 @@ def test_the_recursive_product_equals_the_plain_one(sides, leaf_side, size):
     assert np.array_equal(strassen_product(a, b, leaf_side), a @ b)
 
 
+@settings(deadline=None, max_examples=120)
+@given(st.tuples(*[st.integers(0, 21)] * 3), st.integers(1, 5), st.sampled_from([3, 2**8, 2**13, 2**28]))
+def test_the_packed_product_equals_the_plain_one(sides, leaf_side, size):
+    random = np.random.default_rng(sides)
+    a, b = (random.integers(-size, size, shape) for shape in (sides[:2], sides[1:]))
+    assert np.array_equal(packed_product(a, b, int(np.abs(a @ b).max(initial=0)), leaf_side), a @ b)
+
+
+@pytest.mark.parametrize("bound", [2**bits - less for bits in (15, 20, 31) for less in (1, 0)])
+def test_results_at_the_ends_of_a_lane_leave_their_neighbours_alone(bound):
+    a, b = np.array([[1], [-1], [0]]), np.random.default_rng(0).choice([-bound, -1, 0, bound], (1, 1_001))
+    assert np.array_equal(packed_product(a, b, bound), a @ b)
+
+
 @pytest.mark.parametrize("mining", [Mining(), Mining(block_rows=20, stripe_rows=90, tile_rows=19)])
 def test_odd_rows_match_scoring_all_pairs(spark, as_if_large, mining):
     draw = Random(0)
