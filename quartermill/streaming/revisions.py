@@ -11,6 +11,8 @@ from quartermill.streaming.feeds import REPLAY_BATCHES, append_to, read_feed, re
 from quartermill.streaming.keyed_table import KeyedTable
 
 REVISED_PROJECTS = KeyedTable("revised_projects", ["codigo_projeto"])
+# Copies of a revision are first thinned out in this many shares, so that no more than that meet in one task.
+RESEND_SHARES = 1024
 
 
 def start_portfolio_upsert(spark: SparkSession, feeds: str, folder: str) -> list[StreamingQuery]:
@@ -18,6 +20,8 @@ def start_portfolio_upsert(spark: SparkSession, feeds: str, folder: str) -> list
     revisions = read_feed(spark, feeds, "portfolio_revisoes")
     current = (
         revisions.where("codigo_projeto IS NOT NULL")
+        .withColumn("share", F.spark_partition_id() % RESEND_SHARES)
+        .dropDuplicates(["revisao_id", "share"])
         .dropDuplicates(["revisao_id"])
         .groupBy("codigo_projeto")
         .agg(
