@@ -16,6 +16,7 @@ from quartermill.jobs import Job, all_jobs
 from quartermill.period import Period
 from quartermill.plans.delivery.close import close_period, control_totals
 from quartermill.plans.delivery.release import PeriodReleases
+from quartermill.plans.delivery.review import audit_delivery, errata
 from quartermill.plans.delivery.workbook_close import close_from_workbooks
 from quartermill.plans.landing.evolution import EvolvingTables
 from quartermill.plans.landing.extracts import ingest_csv_file, ingest_csv_folder, ingest_summary
@@ -111,6 +112,19 @@ def _restore_release(spark: SparkSession, arguments: argparse.Namespace) -> Data
     return releases.column_totals()
 
 
+def _prepare_release(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    label = _releases(spark, arguments).prepare(read_table(spark, arguments.data_dir, "planilhas"), arguments.run_time)
+    return literal_table(spark, [(label,)], "backup_label string")
+
+
+def _errata(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return errata(_releases(spark, arguments), arguments.old_label, arguments.new_label)
+
+
+def _audit_release(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return audit_delivery(_releases(spark, arguments))
+
+
 def _start_report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     maintained, data_dir = MaintainedReport(spark, arguments.destination), arguments.data_dir
     inputs, known = read_inputs(spark, data_dir), read_arrivals(spark, data_dir)
@@ -199,12 +213,15 @@ def _parser() -> argparse.ArgumentParser:
     workbooks = command("close-workbooks", _close_workbooks, "close from and to workbooks", "data_dir", "destination")
     release = command("release", _release, "deliver workbooks, tables and their backup", "data_dir", "destination")
     restore = command("restore-release", _restore_release, "deliver a backup again", "destination", "backup_label")
-    for closing in (close, workbooks, release, restore):
+    prepare = command("prepare-release", _prepare_release, "make a backup, undelivered", "data_dir", "destination")
+    compare = command("errata", _errata, "list how two backups differ", "destination", "old_label", "new_label")
+    audit = command("audit-release", _audit_release, "compare what was delivered with its backup", "destination")
+    for closing in (close, workbooks, release, restore, prepare, compare, audit):
         target = closing.add_mutually_exclusive_group()
         target.add_argument("--database", help="the catalog database for the report tables")
         target.add_argument("--jdbc-url", help="load the report tables into this database instead")
         closing.add_argument("--period", required=True, **period)
-    for closing in (close, workbooks, release):
+    for closing in (close, workbooks, release, prepare):
         closing.add_argument("--run-time", type=datetime.fromisoformat, help="names the run; by default, now")
 
     start = command("start-report", _start_report, "store a project report to keep current", "data_dir", "destination")

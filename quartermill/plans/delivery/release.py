@@ -64,16 +64,21 @@ class PeriodReleases:
         root = f"{self.backups.root}/{label}" if label else self.destination
         return f"{root}/workbooks/period={self.period.label}"
 
+    def prepare(self, files: DataFrame, run_time: datetime | None = None) -> str:
+        """Make a run's backup unless it is complete, and return its label. No recipient sees it before it is restored."""
+        label = run_label(run_time or datetime.now(timezone.utc))
+        if label not in self.backups:
+            self._back_up(files, label)
+        return label
+
     def release(self, files: DataFrame, run_time: datetime | None = None) -> str:
         """Build the reports from a landing table, back them up and deliver them. Return the backup's label.
 
         ``run_time`` names the run and defaults to now. That of a run that stopped finishes it, without building again
         if its backup is complete. That of a release that has since been replaced is refused.
         """
-        label = run_label(run_time or datetime.now(timezone.utc))
-        if label not in self.backups:
-            self._back_up(files, label)
-        elif label in (history := self.history()) and label != history[-1]:
+        label = self.prepare(files, run_time)
+        if label in (history := self.history()) and label != history[-1]:
             raise FileExistsError(f"the release {label} was replaced by {history[-1]}; restore it, or use another time")
         self.restore(label)
         return label
