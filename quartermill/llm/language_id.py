@@ -204,12 +204,16 @@ def train_language_filters(docs: DataFrame, filtering: Filtering = Filtering())
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the estimated share of the text's n-grams that are typical of it.
 
-    Only ``text`` is read, to its end, so repeated rows get equal results; columns of the two names are replaced. A tie
+    ``runner_up`` is the next best language, or ``und`` if no other holds any of them, and ``margin`` is the lead in
+    score over it. A small margin marks a text that mixes languages or is too short to tell.
+
+    Only ``text`` is read, to its end, so repeated rows get equal results; columns of the four names are replaced. A tie
     goes to the language with more training documents. A text that is null or has no letter is ``und`` with score 0,
     as is every text if the filters know no language. An empty table stays empty.
     """
     if not filters.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        unknown, zero = F.lit(UNDETERMINED), F.lit(0.0)
+        return docs.withColumns({"lang_pred": unknown, "score": zero, "runner_up": unknown, "margin": zero})
     spark, filtering, rates = docs.sparkSession, filters.filtering, filters.false_positive_rates()
     table = once_per_worker(spark, _letter_table)
     shared = once_per_worker(spark, partial(LanguageFilters, filtering=filtering), filters.languages, filters.planes)
@@ -218,7 +222,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         totals, claimed = shared().popcounts(texts, table())
         # A filter claims all the n-grams that it holds, and its false positive rate of the others.
         held = np.rint(np.maximum(claimed - np.outer(totals, rates), 0) / np.maximum(1 - rates, sys.float_info.min))
-        names = pa.array([UNDETERMINED, *shared().languages])
-        return names.take((held.argmax(axis=1) + 1) * (totals > 0)), held.max(axis=1) / np.maximum(totals, 1)
-
-    return with_fields(docs, computed_from_text(decide, "lang_pred string, score double"))
+        names, sizes = pa.array([UNDETERMINED, *shared().languages]), np.maximum(totals, 1)
+        first, most = held.argmax(axis=1), held.max(axis=1)
+        held[np.arange(len(held)), first] = 0
+        second, fewer = held.argmax(axis=1), held.max(axis=1)
+        winner, runner_up = names.take((first + 1) * (totals > 0)), names.take((second + 1) * (fewer > 0))
+        return winner, most / sizes, runner_up, (most - fewer) / sizes
+
+    decided = computed_from_text(decide, "lang_pred string, score double, runner_up string, margin double")
+    return with_fields(docs, decided)

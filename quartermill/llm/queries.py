@@ -130,7 +130,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by n-gram filters that have seen two thirds of the corpus."""
     docs, unseen = read_corpus_table(spark, data_dir), held_out(3, fold=1)
     filters = train_language_filters(docs.where(~unseen))
-    return identify_languages(docs, filters).select("doc_id", unseen, "lang_pred", "score")
+    return identify_languages(docs, filters).select("doc_id", unseen, "lang_pred", "score", "runner_up", "margin")
 
 
 def training_triples(embeddings: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def plain_predictions(training, texts, filtering):
     for text in texts:
         ngrams = plain_ngrams(text, filtering.orders)
         hits = [sum(uses for ngram, uses in ngrams.items() if ngram in known) for known in typical]
-        yield (languages[hits.index(max(hits))], max(hits) / ngrams.total()) if ngrams else ("und", 0.0)
+        (most, first), (fewer, second) = sorted(zip(hits, languages), key=lambda pair: -pair[0])[:2]
+        total = ngrams.total() or 1
+        yield first if ngrams else "und", most / total, second if fewer else "und", (most - fewer) / total
 
 
 def test_roomy_filters_decide_as_exact_sets_do(spark):
@@ -67,7 +69,7 @@ def test_roomy_filters_decide_as_exact_sets_do(spark):
     filtering = Filtering(orders=(1, 2, 3, 5), min_share=2e-4, bits_per_ngram=2_000, probes=4)
     result = identify_languages(documents(spark, rows), train_language_filters(labelled(spark, training), filtering))
     expected = plain_predictions(training, [text for _, text in rows], filtering)
-    assert bag(result, "doc_id", "lang_pred", "score", "words") == Counter(
+    assert bag(result, "doc_id", "lang_pred", "score", "runner_up", "margin", "words") == Counter(
         (doc_id, *prediction, "extra") for (doc_id, _), prediction in zip(rows, expected)
     )
 
@@ -89,6 +91,14 @@ def test_the_end_of_a_text_of_megabytes_counts(spark):
     assert bag(identify_languages(documents(spark, [(1, text)]), filters), "lang_pred") == {("last",): 1}
 
 
+def test_a_text_in_two_languages_names_both_and_has_a_small_margin(spark):
+    filters = train_language_filters(labelled(spark, [(f"l{n}", spoken(n, 0, 2_000)) for n in range(3)]))
+    docs = documents(spark, [(1, spoken(2, 1, 400)), (2, f"{spoken(2, 1, 230)} {spoken(1, 1, 170)}")])
+    pure, mixed = identify_languages(docs, filters).orderBy("doc_id").collect()
+    assert pure.lang_pred == "l2" and {mixed.lang_pred, mixed.runner_up} == {"l1", "l2"}
+    assert mixed.margin < 0.25 and pure.margin > 0.5
+
+
 @pytest.mark.parametrize("languages", [0, 9])
 def test_stored_filters_decide_as_the_trained_ones_do(spark, tmp_path, languages):
     training, filtering = [(f"língua {n}", spoken(n, n, 80)) for n in range(languages)], Filtering((2, 4), probes=2)
