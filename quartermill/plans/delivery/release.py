@@ -65,7 +65,7 @@ class PeriodReleases:
         return f"{root}/workbooks/period={self.period.label}"
 
     def prepare(self, files: DataFrame, run_time: datetime | None = None) -> str:
-        """Make a run's backup unless it is complete, and return its label. No recipient sees it before it is restored."""
+        """Make a run's backup unless it is complete, and return its label. Nothing is delivered yet."""
         label = run_label(run_time or datetime.now(timezone.utc))
         if label not in self.backups:
             self._back_up(files, label)

@@ -73,7 +73,7 @@ def start_company_report(draft: Draft, basis: ReportBasis) -> None:
 
 
 def exchange_entries(draft: Draft, number: int, projects: Selection, basis: ReportBasis) -> None:
-    """Replace the stored entries of some ``projects`` by those of ``basis``, and log the difference under ``number``."""
+    """Replace the stored entries of some ``projects`` by those of ``basis``, and log that under ``number``."""
     difference = net_sums(_ENTRY, partner_entries(basis), projects.rows(ENTRIES))
     change, buckets = stage_with_buckets(draft, difference, [_CODE])
     if not buckets:

@@ -40,7 +40,8 @@ def test_changes_of_null_repeated_and_hot_keys_match_comparing_all_cells(spark,
     old = [(draw.choice([None, "hot", f"k{n % 70}"]), draw.choice([None, "", "a"]), "b") for n in range(200)]
     new = [(key, left, draw.choice([right] * 9 + [None])) for key, left, right in old[20:]] + old[-5:]
     old, new = [*old, ("moved", "a", None)], [*new, ("moved", None, "a"), ("fresh", "a", "b")]
-    result = edition_changes(*(literal_table(spark, rows, "k string, x string, y string") for rows in (old, new)), ["k"])
+    editions = [literal_table(spark, rows, "k string, x string, y string") for rows in (old, new)]
+    result = edition_changes(*editions, ["k"])
     expected = list(plain_changes(records("k x y", *old), records("k x y", *new), ["k"]))
     assert len({change[0] for _, change in expected}) == 5
     assert bag(result) == Counter(key + change for key, change in expected)
@@ -66,7 +67,8 @@ def test_an_audit_names_what_is_no_longer_as_delivered(spark, tmp_path):
         for name, content in contents.items():
             Path(folder, f"{name}.xlsx").write_bytes(content)
 
-    releases, rows = PeriodReleases(spark, str(tmp_path), CURRENT_PERIOD), literal_table(spark, [(1,), (None,)], "n int")
+    releases = PeriodReleases(spark, str(tmp_path), CURRENT_PERIOD)
+    rows = literal_table(spark, [(1,), (None,)], "n int")
     with pytest.raises(FileNotFoundError, match="was not released"):
         audit_delivery(releases)
     intact, doubled, absent = (f"202409_{report}" for report in ROW_KEYS)
