@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.money import total
 from quartermill.operators.merging import union_all
 from quartermill.period import CURRENT_PERIOD, CURRENT_RUN_TIME, PREVIOUS_PERIOD, PREVIOUS_RUN_TIME, Period, run_label
-from quartermill.plans.reports.basis import ReportBasis
-from quartermill.plans.reports.quarterly import PROJECT_REPORT, REPORTS, Report
+from quartermill.plans.reports.quarterly import PROJECT_REPORT, REPORTS, Report, shared_basis
 from quartermill.session import run_together
 from quartermill.sinks.datasets import publish_period
 from quartermill.sinks.snapshots import Snapshots
@@ -65,7 +64,7 @@ def close_period(
     snapshots = Snapshots(spark, f"{destination}/snapshots")
     closed = " ".join(map(str, astuple(period)))
     if label not in snapshots:
-        basis = ReportBasis(read_inputs(spark, data_dir), period).staged()
+        basis = shared_basis(read_inputs(spark, data_dir), period)
         snapshots.take(label, {table_name(period, report): partial(report.build, basis) for report in REPORTS}, closed)
     elif (noted := snapshots.note(label)) != closed:
         raise FileExistsError(f"snapshot {label} belongs to the close of another period: {noted}")

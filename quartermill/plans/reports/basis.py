@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,14 @@ from quartermill.operators.aggregates import first_values, known_groups
 from quartermill.operators.joins import attach_child_count, lookup
 from quartermill.operators.layout import parse_dates
 from quartermill.operators.periods import up_to
-from quartermill.operators.skew import HotKeys, broadcast_if_small
+from quartermill.operators.skew import HotKeys, broadcast_if_small, is_small
 from quartermill.period import Period
 from quartermill.plans.entities import Links
 from quartermill.plans.reports.dimensions import build_company_dimension, build_unit_dimension
 from quartermill.session import run_together
 from quartermill.sources.schemas import AMOUNT_COLUMNS
 from quartermill.sources.tables import Inputs
-from quartermill.storage import stage
+from quartermill.storage import stage, stage_by_key
 
 # The two published unit types, and what the kind of a private institution contains.
 PRIVATE, PUBLIC = "Privada", "Pública"
@@ -53,6 +54,13 @@ def unit_type(institution_kind: str) -> Column:
     return classify(institution_kind, PRIVATE_INSTITUTION, PRIVATE, otherwise=PUBLIC, on_null=PRIVATE)
 
 
+class PartnerBlocks(NamedTuple):
+    """The reported ``links`` in blocks of entries, and those blocks ``described`` by each matching company row."""
+
+    links: Links
+    described: DataFrame
+
+
 @dataclass
 class ReportBasis:
     """The shared tables of one period's reports. Each is planned when a report first asks for it."""
@@ -60,6 +68,7 @@ class ReportBasis:
     inputs: Inputs
     period: Period
     is_staged: bool = field(default=False, init=False)
+    partner_blocks: PartnerBlocks | None = field(default=None, init=False)
 
     @cached_property
     def links(self) -> Links:
@@ -95,9 +104,9 @@ class ReportBasis:
         Projects without a link may be among them, so this is for joining to links. Unless a code is hot,
         aggregating before the shuffle would sort the wide rows once more and remove hardly any.
         """
-        rows = self.contracts if self.crowded_projects.without_null() else self.contracts.repartition("codigo_projeto")
-        totalled = rows.withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
-        picked = known_groups(totalled, "codigo_projeto").agg(
+        totalled = self.contracts.withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
+        rows = totalled if self.crowded_projects.without_null() else totalled.repartition("codigo_projeto")
+        picked = known_groups(rows, "codigo_projeto").agg(
             *first_values(UNIT_VALUES + PROJECT_VALUES, ["linha"]), F.sum("unit_rows").alias("versions")
         )
         filings = up_to(self.inputs.pedidos_pi, "data_pedido", self.period)
@@ -126,13 +135,20 @@ class ReportBasis:
     def staged(self) -> ReportBasis:
         """Store the project table and the company dimension, once, and continue from the stored copies.
 
-        The links' hot keys are found meanwhile, so that reports built side by side do not each look for them.
+        The links' hot keys are found meanwhile, so that reports built side by side do not each look for them. A large
+        project table stays arranged by code, so that no report shuffles its titles and amounts again.
         """
+
+        def stage_projects() -> DataFrame:
+            if is_small(self.inputs.portfolio):
+                return stage(self.projects, "projects")
+            return stage_by_key(self.projects, "codigo_projeto", "projects")
+
         if not self.is_staged:
             links = self.links
             self.projects, self.companies, _ = run_together(
                 self.inputs.portfolio.sparkSession,
-                lambda: stage(self.projects, "projects"),
+                stage_projects,
                 lambda: stage(self.companies, "companies"),
                 lambda: (links.hot_projects, links.hot_companies, self.crowded_companies),
             )

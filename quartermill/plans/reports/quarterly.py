@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 from quartermill.functions.text import threshold_flag
 from quartermill.operators.aggregates import first_values, known_groups, ordered_concat
 from quartermill.operators.joins import align, lookup
+from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.layout import Layout, conform
+from quartermill.operators.merging import union_all
 from quartermill.operators.periods import period_distinct, period_measures, stamp, up_to
-from quartermill.operators.skew import HotKeys, shuffle_partitions
+from quartermill.operators.skew import is_small, shuffle_partitions
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.entities import Links
 from quartermill.plans.reports import layouts
-from quartermill.plans.reports.basis import UNIT_VALUES, ReportBasis
+from quartermill.plans.reports.basis import UNIT_VALUES, PartnerBlocks, ReportBasis
 from quartermill.sinks.datasets import publish_period
 from quartermill.sinks.workbooks import ROWS_PER_WORKBOOK, WorkbookExport, export_workbooks
-from quartermill.sources.tables import read_inputs
-from quartermill.storage import output_folder, stage
+from quartermill.sources.tables import Inputs, read_inputs
+from quartermill.storage import output_folder, stage, stage_by_key, stage_counting
 
 # Tax IDs are deliberately not among the lists: the project report is published without them.
 PARTNER_LISTS = ("cod_municipio", "municipio", "empresa", "cnae_subclasse", "nome_subclasse")
@@ -41,11 +44,13 @@ def _project_rows(basis: ReportBasis) -> DataFrame:
     versions = basis.contracts.selectExpr(
         "codigo_projeto", "linha AS portfolio_linha", "explode(sequence(1, unit_rows))"
     )
-    described = links.join_companies(links.sheet, basis.companies, null_safe=True, crowded=basis.crowded_companies)
-    partners = lookup(
-        described, versions, ["codigo_projeto"], how="inner", hot=links.hot_projects, crowded=basis.crowded_projects
-    )
-    lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS, links.hot_projects)
+    if basis.partner_blocks:
+        described = basis.partner_blocks.described.where("first_entry = 1")
+    else:
+        described = links.join_companies(links.sheet, basis.companies, null_safe=True, crowded=basis.crowded_companies)
+    described, hot = described.where("codigo_projeto IS NOT NULL"), links.hot_projects.without_null()
+    partners = lookup(described, versions, ["codigo_projeto"], how="inner", hot=hot, crowded=basis.crowded_projects)
+    lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS, hot)
     return basis.contracted.join(lists, "codigo_projeto")
 
 
@@ -60,7 +65,10 @@ def _unit_rows(basis: ReportBasis) -> DataFrame:
         *first_values(UNIT_VALUES, ["codigo_projeto"]),
         *period_measures("data_contrato", period, "projects", {"value": "valor_total", "funding": "valor_fomento"}),
     )
-    partners = basis.links.rows_with(projects)
+    if blocks := basis.partner_blocks:
+        partners = blocks.links.join_projects(Links(blocks.described.where("first_entry = 1")).rows, projects)
+    else:
+        partners = basis.links.rows_with(projects)
     companies = period_distinct(partners, ["unidade"], "cnpj", "data_contrato", period, "companies")
     filings = known_groups(up_to(basis.inputs.pedidos_pi, "data_pedido", period), "unidade").agg(
         *period_measures("data_pedido", period, "filings")
@@ -74,9 +82,15 @@ def weighted_links(basis: ReportBasis, projects: DataFrame) -> DataFrame:
     A link stands ``entries`` times in its project's lists: once per version of the project and
     matching company row. Each entry then meets every matching company row again.
     """
-    matches = basis.companies.groupBy("cnpj").agg(F.count("*").alias("matches"))
-    links = basis.links.join_projects(basis.links.sheet, projects.select("codigo_projeto", "versions"))
-    return basis.links.join_companies(links, matches, null_safe=True).selectExpr(
+    links = basis.links.sheet.select("linha", "codigo_projeto", "cnpj")
+    repeated = basis.companies.groupBy("cnpj").agg(F.count("*").alias("matches")).where("matches > 1")
+    if is_small(basis.links.sheet):
+        counted = basis.links.join_companies(links, repeated, null_safe=True)
+    else:
+        repeated = stage(repeated, "repeated-companies")
+        possible, others = KeyFilter(repeated.select("cnpj")).sift(links, ["cnpj"])
+        counted = union_all([basis.links.join_companies(possible, repeated, null_safe=True), others])
+    return basis.links.join_projects(counted, projects.select("codigo_projeto", "versions")).selectExpr(
         "linha",
         "codigo_projeto",
         "cnpj",
@@ -86,9 +100,18 @@ def weighted_links(basis: ReportBasis, projects: DataFrame) -> DataFrame:
 
 
 def _entry_blocks(links: DataFrame) -> DataFrame:
-    """Cut :func:`weighted_links` into blocks of entries, dealt over all tasks: repeated keys can give one millions."""
-    size = ENTRIES_PER_BLOCK
-    blocks = links.selectExpr("*", f"explode(sequence(1, entries, {size})) AS first_entry").selectExpr(
+    """Stage :func:`weighted_links` in blocks of entries: repeated keys can give one link millions.
+
+    Only the links that fill several blocks are dealt over all tasks again.
+    """
+    size, is_large = ENTRIES_PER_BLOCK, F.col("entries") > ENTRIES_PER_BLOCK
+    links, large_links = stage_counting(links, "weighted-links", is_large)
+    whole = links.where(~is_large).selectExpr(
+        "linha", "codigo_projeto", "cnpj", "1L AS first_entry", "entries AS last_entry", "report_rows"
+    )
+    if not large_links:
+        return whole
+    blocks = links.where(is_large).selectExpr("*", f"explode(sequence(1, entries, {size})) AS first_entry").selectExpr(
         "linha",
         "codigo_projeto",
         "cnpj",
@@ -96,7 +119,30 @@ def _entry_blocks(links: DataFrame) -> DataFrame:
         f"least(first_entry + {size} - 1, entries) AS last_entry",
         "report_rows DIV entries * (last_entry - first_entry + 1) AS report_rows",
     )
-    return blocks.repartition(shuffle_partitions(links), "linha", "first_entry")
+    return whole.union(stage(blocks.repartition(shuffle_partitions(links), "linha", "first_entry"), "entry-blocks"))
+
+
+def _partner_blocks(basis: ReportBasis) -> PartnerBlocks:
+    blocks = _entry_blocks(weighted_links(basis, basis.contracted))
+    links = Links(blocks, weight="report_rows")
+    per_company = known_groups(blocks, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
+    companies = basis.companies.withColumn("is_known", F.lit(True)).join(per_company, "cnpj", "full")
+    described = links.join_companies(blocks, companies, null_safe=True, crowded=basis.crowded_companies)
+    return PartnerBlocks(links, described.drop("report_rows", "porte", "uf"))
+
+
+def shared_basis(inputs: Inputs, period: Period) -> ReportBasis:
+    """The staged basis for a run that builds all three reports.
+
+    Many links meet their companies once, and are staged by project code for both reports that show them. If a project
+    is hot they are staged as they come, and each report splits it in its own way.
+    """
+    basis = ReportBasis(inputs, period).staged()
+    if not is_small(inputs.projetos_empresas):
+        links, described = _partner_blocks(basis)
+        staging = stage if links.hot_projects else partial(stage_by_key, key="codigo_projeto")
+        basis.partner_blocks = PartnerBlocks(links, staging(described, purpose="partner-blocks"))
+    return basis
 
 
 def _company_rows(basis: ReportBasis) -> DataFrame:
@@ -105,13 +151,10 @@ def _company_rows(basis: ReportBasis) -> DataFrame:
     Both row counts are summed from link weights and joined to the project and company tables, so the
     wide rows are made last and are neither shuffled nor windowed.
     """
-    blocks = stage(_entry_blocks(weighted_links(basis, basis.contracted)), "entry-blocks")
-    links = Links(blocks, weight="report_rows")
-    per_project = known_groups(blocks, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
-    per_company = known_groups(blocks, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
+    links, described = basis.partner_blocks or _partner_blocks(basis)
+    per_project = known_groups(links.sheet, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
     flagged = per_project.withColumn("cooperative", cooperative("project_rows"))
-    companies = basis.companies.withColumn("known_cnpj", F.col("cnpj")).join(per_company, "cnpj", "full")
-    partners = links.join_companies(blocks, companies, null_safe=True, crowded=basis.crowded_companies)
+    partners = described.withColumn("known_cnpj", F.when(F.col("is_known"), F.col("cnpj")))
     rows = links.join_projects(partners, basis.contracted.join(flagged, "codigo_projeto"))
     return rows.selectExpr("*", "explode(sequence(first_entry, last_entry)) AS entry")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartermill.storage import child_names, exists, move
+from quartermill.storage import child_names, compressed, exists, move
 
 
 def write_in_place_of(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
@@ -30,7 +30,7 @@ def write_in_place_of(spark: SparkSession, folder: str, name: str, write: Callab
 
 def replace_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the dataset ``name`` in ``folder``, in place of an earlier one, and return it as stored."""
-    path = write_in_place_of(df.sparkSession, folder, name, df.write.parquet)
+    path = write_in_place_of(df.sparkSession, folder, name, compressed(df).parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -38,7 +38,7 @@ def _replace_periods(df: DataFrame, history: str, label: Column) -> set[str]:
     """Swap in the periods that the rows have, once all rows are written, and return their labels."""
     observation = Observation()
     # Added last, a constant label spares the writer its sort.
-    writer = df.observe(observation, F.collect_set(label).alias("written")).withColumn("period", label).write
+    writer = compressed(df.observe(observation, F.collect_set(label).alias("written")).withColumn("period", label))
     writer.partitionBy("period").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(history)
     return set(observation.get["written"])
 

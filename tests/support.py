@@ -115,6 +115,26 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(column: str, *frames: DataFrame) -> int:
+    """How many rows with ``column`` go through a shuffle when those ``frames`` that have it are computed."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        carries = kind == "ShuffleExchangeExec" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    having = [df for df in frames if column in df.columns]
+    assert having
+    for df in having:
+        df.collect()
+    return sum(below(df._jdf.queryExecution().executedPlan()) for df in having)
+
+
 def latest_job(spark: SparkSession) -> int:
     """The number of the last Spark job that was started."""
     return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=-1)
