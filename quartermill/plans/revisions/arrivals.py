@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import start_of_day
+from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.ranking import latest_rows
-from quartermill.operators.skew import HotKeys, salted_join
 from quartermill.plans.revisions.current import REVISION_ORDER, STORED_COLUMNS
 from quartermill.sources.schemas import PROJECT_FIELDS
 from quartermill.sources.tables import Inputs, read_tables
@@ -48,8 +48,8 @@ def arrived(tables: Arrivals, since: date | None = None, before: date | None = N
 def revised_portfolio(portfolio: DataFrame, revisions: DataFrame) -> DataFrame:
     """The portfolio in which each revised project has one row, its winning revision. Others keep all their rows."""
     winners = latest_rows(revisions.select(*STORED_COLUMNS), ["codigo_projeto"], REVISION_ORDER)
-    revised, hot = revisions.select("codigo_projeto").distinct(), HotKeys.of(portfolio, "codigo_projeto")
-    unrevised = salted_join(portfolio.select("linha", *PROJECT_FIELDS), revised, "codigo_projeto", hot, "anti")
+    revised = KeyFilter(revisions.select("codigo_projeto").dropna().distinct())
+    _, unrevised = revised.split(portfolio.select("linha", *PROJECT_FIELDS), ["codigo_projeto"])
     return unrevised.unionByName(winners.select(F.col("revisao_id").alias("linha"), *PROJECT_FIELDS))
 
 

@@ -27,7 +27,7 @@ from quartermill.plans.reports.quarterly import (
     weighted_links,
 )
 from quartermill.session import run_together
-from quartermill.sinks.key_buckets import Selection, adjust_sums, by_key, replace_buckets, stage_with_buckets
+from quartermill.sinks.key_buckets import Selection, adjust_sums, by_key, patch_buckets, stage_with_buckets
 from quartermill.sinks.table_sets import Draft, Edition
 from quartermill.storage import stage
 
@@ -78,10 +78,11 @@ def exchange_entries(draft: Draft, number: int, projects: Selection, basis: Repo
     change, buckets = stage_with_buckets(draft, difference, [_CODE])
     if not buckets:
         return
-    entries = net_sums(_ENTRY, draft.read(ENTRIES, buckets).unionByName(change))
+    touched, kept = projects.split(draft.read(ENTRIES, buckets))
+    entries = net_sums(_ENTRY, touched.unionByName(change))
     run_together(
         draft.spark,
-        partial(replace_buckets, draft, ENTRIES, entries, [_CODE], buckets),
+        partial(patch_buckets, draft, ENTRIES, kept, entries, [_CODE], buckets),
         partial(draft.append, ENTRY_LOG, _logged(number, change)),
         *[partial(adjust_sums, draft, name, [key], _sizes(change, name)) for name, key in _SIZES.items()],
     )

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.lists import SEPARATOR
-from quartermill.operators.joins import lookup
+from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.merging import union_all
-from quartermill.operators.skew import is_small
+from quartermill.operators.skew import is_small, shuffle_partitions
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.basis import ReportBasis
@@ -44,7 +44,7 @@ from quartermill.plans.revisions.kept_indicators import (
 )
 from quartermill.plans.revisions.mentions import MENTIONS, corrected_keys, projects_mentioning, record_mentions
 from quartermill.session import literal_table, run_together
-from quartermill.sinks.key_buckets import Selection, by_key, stage_with_buckets
+from quartermill.sinks.key_buckets import Selection, aligned_buckets, by_key, patch_buckets, stage_with_buckets
 from quartermill.sinks.table_sets import Draft, Edition, TableSet, bucket_count
 from quartermill.sources.schemas import SCHEMAS, SHEET_SCHEMAS
 from quartermill.sources.tables import Inputs, read_inputs
@@ -80,11 +80,14 @@ def _store_sheet(draft: Draft, name: str, sheet: DataFrame) -> DataFrame:
     return draft.replace(name, sheet.select(SCHEMAS[name].names), by_key(draft, key) if key else None)
 
 
-def _basis(state: Edition, known: Arrivals) -> ReportBasis:
-    """The basis of the projects whose rows are all in ``known``. Only their own companies and units are read."""
+def _basis(state: Edition, known: Arrivals, whole: bool = False) -> ReportBasis:
+    """The basis of the projects whose rows are all in ``known``.
+
+    Unless that is the ``whole`` portfolio, only their own companies and units are read.
+    """
 
     def used(name: str, users: DataFrame) -> DataFrame:
-        return Selection(state, users.select(_SHEET_KEYS[name])).rows(name)
+        return state.read(name) if whole else Selection(state, users.select(_SHEET_KEYS[name])).rows(name)
 
     portfolio, companies = run_together(
         state.spark,
@@ -165,12 +168,9 @@ class _Refresh:
         changes, buckets = stage_with_buckets(self.draft, report_differences(stored, rebuilt), [_CODE])
         if not buckets:
             return
-        spark, by_project = self.draft.spark, by_key(self.draft, _CODE)
-        unchanged = lookup(self.draft.read(REPORT, buckets), changes.select(_CODE), {_REPORTED_CODE: _CODE}, how="anti")
-        rows = unchanged.unionByName(changes.where("new IS NOT NULL").repartition(by_project.part).select("new.*"))
-        arrangement = by_key(self.draft, _REPORTED_CODE)
-        # Few changes are broadcast, and the other rows of their buckets are then copied where they are read.
-        grouped = rows if is_small(changes.select(_CODE)) else rows.repartition(arrangement.part)
+        key, changed = [_REPORTED_CODE], KeyFilter(changes.select(_CODE))
+        _, unchanged = changed.split(self.draft.read(REPORT, buckets), key, by_key(self.draft, *key).part)
+        new = changes.where("new IS NOT NULL").select("new.*")
         measures = {"value": PROJECT_REPORT.value, "filings": "proj_17_pedidos_pi"}
         entries = changes.selectExpr(
             f"{number:d} AS refresh_no",
@@ -180,8 +180,8 @@ class _Refresh:
             *[f"{side}.{column} AS {name}_{side}" for name, column in measures.items() for side in ("old", "new")],
         )
         run_together(
-            spark,
-            partial(self.draft.replace_parts, REPORT, grouped, arrangement, buckets),
+            self.draft.spark,
+            partial(patch_buckets, self.draft, REPORT, unchanged, new, key, buckets),
             partial(self.draft.append, LOG, entries),
         )
 
@@ -208,17 +208,21 @@ class MaintainedReport:
         unit indicators are kept current as well, and with ``companies`` the company report.
         """
         spark, filings, known = self._tables.spark, known["pedidos_pi"], _with_code(known)
+        partitions = shuffle_partitions(filings)
+        buckets = buckets or aligned_buckets(bucket_count(known.values()), partitions)
         with self._tables.change() as draft:
             draft.schemas, draft.folders = {}, {}
-            draft.facts = {"period": [*map(str, astuple(period))], "buckets": buckets or bucket_count(known.values())}
+            draft.facts = {"period": [*map(str, astuple(period))], "buckets": buckets, "shuffle_hash": True}
             run_together(
                 spark,
                 *[partial(draft.replace, name, known[name], by_key(draft, _CODE)) for name in GROWING_TABLES],
                 *[partial(_store_sheet, draft, name, getattr(inputs, name)) for name in FIXED_TABLES],
                 partial(draft.replace, LOG, literal_table(spark, [], LOG_SCHEMA)),
             )
-            basis = _basis(draft, {name: draft.read(name) for name in GROWING_TABLES})
-            stored = draft.replace(REPORT, PROJECT_REPORT.build(basis), by_key(draft, _REPORTED_CODE))
+            basis = _basis(draft, {name: draft.read(name) for name in GROWING_TABLES}, whole=True)
+            # The report comes from a shuffle by project code, so with aligned buckets it is grouped already.
+            gather = is_small(known["portfolio"]) or buckets != aligned_buckets(buckets, partitions)
+            stored = draft.replace(REPORT, PROJECT_REPORT.build(basis), by_key(draft, _REPORTED_CODE), gather)
             if companies:
                 start_company_report(draft, basis)
             if indicators:

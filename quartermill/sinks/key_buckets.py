@@ -1,25 +1,32 @@
 """Reading and adjusting the tables of a set by key, at the cost of the buckets in which those keys lie.
 
-All tables of such a set have the same number of hash buckets, which is its fact ``buckets``.
+All tables of such a set have the same number of hash buckets, which is its fact ``buckets``. With the fact
+``shuffle_hash`` they use the hash of Spark's shuffles, so rows that were just joined on their key need not move again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.joins import lookup
+from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.merging import net_sums
-from quartermill.operators.skew import HotKeys, is_small
 from quartermill.sinks.table_sets import Arrangement, Draft, Edition
 from quartermill.storage import stage_observing
 
 
 def by_key(state: Edition, *key: str) -> Arrangement:
     """Rows in the bucket of their key, and sorted by it."""
-    return Arrangement(F.pmod(F.xxhash64(*key), state.facts["buckets"]), key)
+    digest = F.hash if state.facts.get("shuffle_hash") else F.xxhash64
+    return Arrangement(F.pmod(digest(*key), state.facts["buckets"]), key)
+
+
+def aligned_buckets(least: int, partitions: int) -> int:
+    """The first number from ``least`` on at which buckets are made of whole shuffle ``partitions``, or the reverse."""
+    return next(buckets for buckets in count(least) if partitions % buckets == 0 or buckets % partitions == 0)
 
 
 def stage_with_buckets(state: Edition, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[int]]:
@@ -33,21 +40,34 @@ def replace_buckets(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]
     draft.replace_parts(name, rows, by_key(draft, *key), buckets, gather=True)
 
 
+def patch_buckets(
+    draft: Draft, name: str, kept: DataFrame, new: DataFrame, key: Sequence[str], buckets: Sequence[int]
+) -> None:
+    """Fill some buckets with their ``kept`` rows, which are copied where they are read, and some ``new`` ones."""
+    arrangement = by_key(draft, *key)
+    gathered = new.withColumn("_bucket", arrangement.part).hint("rebalance", "_bucket").drop("_bucket")
+    draft.replace_parts(name, kept.unionByName(gathered), arrangement, buckets)
+
+
 class Selection:
     """The distinct rows of ``keys``, null included, for looking them up in tables that are bucketed by them."""
 
     def __init__(self, state: Edition, keys: DataFrame) -> None:
         self._state = state
         self._keys, self._buckets = stage_with_buckets(state, keys.distinct(), keys.columns)
+        self._filter = KeyFilter(self._keys)
 
     def __bool__(self) -> bool:
         return bool(self._buckets)
 
     def rows(self, name: str, *key: str) -> DataFrame:
         """What a table holds of these keys. ``key`` names its columns, if it calls them otherwise."""
-        rows, key = self._state.read(name, self._buckets), key or self._keys.columns
-        hot = HotKeys() if is_small(self._keys) else HotKeys.of(rows, key[0])
-        return lookup(rows, self._keys, dict(zip(key, self._keys.columns)), how="semi", null_safe=True, hot=hot)
+        return self.split(self._state.read(name, self._buckets), *key)[0]
+
+    def split(self, rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+        """Those rows of some stored buckets that have these keys, and the others, which stay grouped by bucket."""
+        key = key or self._keys.columns
+        return self._filter.split(rows, key, by_key(self._state, *key).part)
 
 
 def adjust_sums(

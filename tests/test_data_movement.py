@@ -9,6 +9,9 @@ import pytest
 from quartermill.operators import key_filter
 from quartermill.period import CURRENT_PERIOD
 from quartermill.plans.delivery.close import close_period
+from quartermill.plans.revisions.arrivals import read_arrivals
+from quartermill.plans.revisions.refresh import MaintainedReport
+from quartermill.sources.tables import read_inputs
 from tests.support import bag, shuffled_rows, write_inputs
 
 ROWS, FEW = 300, 30
@@ -50,3 +53,16 @@ def test_a_crowded_bitmap_still_splits_exactly(spark, as_if_large, monkeypatch,
     having, others = key_filter.KeyFilter(keys).split(rows, ["code"])
     assert bag(having) == Counter({(code or None,): 2 for code in range(0, 200, 5)})
     assert bag(others) == Counter({(code,): 2 for code in range(200) if code % 5})
+
+
+def test_a_late_link_moves_no_other_projects_entries_or_report_rows(spark, data_dir, written, tmp_path):
+    known, maintained = read_arrivals(spark, data_dir), MaintainedReport(spark, str(tmp_path))
+    links = known["projetos_empresas"]
+    early = known | {"projetos_empresas": links.where("cnpj != 'c7'")}
+    maintained.start(read_inputs(spark, data_dir), early, CURRENT_PERIOD, buckets=1, companies=True)
+    written.clear()
+    maintained.refresh(1, {"projetos_empresas": links.where("cnpj = 'c7'")})
+    assert bag(maintained.partner_changes(), "cnpj", "rows_gained") == Counter([("c7", 1)])
+    assert maintained.report().count() == ROWS
+    assert shuffled_rows("empresa", *written) < FEW
+    assert shuffled_rows("proj_09_titulo_projeto", *written) < FEW
