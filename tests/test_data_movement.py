@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 
 from quartermill.operators import key_filter
+from quartermill.operators.merging import upsert
 from quartermill.period import CURRENT_PERIOD
 from quartermill.plans.delivery.close import close_period
 from quartermill.plans.revisions.arrivals import read_arrivals
 from quartermill.plans.revisions.refresh import MaintainedReport
 from quartermill.sources.tables import read_inputs
+from quartermill.storage import stage
 from tests.support import bag, shuffled_rows, write_inputs
 
 ROWS, FEW = 300, 30
@@ -66,3 +68,11 @@ def test_a_late_link_moves_no_other_projects_entries_or_report_rows(spark, data_
     assert maintained.report().count() == ROWS
     assert shuffled_rows("empresa", *written) < FEW
     assert shuffled_rows("proj_09_titulo_projeto", *written) < FEW
+
+
+def test_an_upsert_shuffles_only_the_rows_that_its_batch_touches(spark, as_if_large):
+    stored = spark.range(ROWS).selectExpr("nullif(id, 0) AS code", "'old' AS title", "0 AS version")
+    batch = spark.range(-1, 3).selectExpr("nullif(id, 0) AS code", "'new' AS title", "1 AS version")
+    merged = upsert(stage(stored), batch, "code", ["version"])
+    assert shuffled_rows("title", merged) < FEW
+    assert bag(merged, "title") == Counter({("old",): ROWS - 2, ("new",): 3})
