@@ -23,8 +23,7 @@ from quartermill.period import CURRENT_PERIOD, CURRENT_RUN_TIME, Period, run_lab
 from quartermill.plans.delivery.close import table_name
 from quartermill.plans.landing.files import LANDING_FOLDERS
 from quartermill.plans.landing.workbooks import inputs_from_workbooks
-from quartermill.plans.reports.basis import ReportBasis
-from quartermill.plans.reports.quarterly import REPORTS, Report
+from quartermill.plans.reports.quarterly import REPORTS, Report, shared_basis
 from quartermill.session import run_together
 from quartermill.sinks.snapshots import Snapshots
 from quartermill.sinks.table_sets import TableSet
@@ -99,7 +98,7 @@ class PeriodReleases:
     def _back_up(self, files: DataFrame, label: str) -> None:
         """A table is read from its report's workbooks, so it has their values and lacks the rows that they reject."""
         folder = f"{self.backups.root}/{label}"
-        basis = ReportBasis(inputs_from_workbooks(files, folder), self.period).staged()
+        basis = shared_basis(inputs_from_workbooks(files, folder), self.period)
 
         def exported(report: Report) -> DataFrame:
             return report.export(basis, f"{folder}/workbooks").rows()
