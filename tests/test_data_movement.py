@@ -10,7 +10,7 @@ from quartermill.operators import key_filter
 from quartermill.operators.merging import upsert
 from quartermill.period import CURRENT_PERIOD
 from quartermill.plans.delivery.close import close_period
-from quartermill.plans.revisions.arrivals import read_arrivals
+from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
 from quartermill.plans.revisions.refresh import MaintainedReport
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import stage
@@ -76,3 +76,10 @@ def test_an_upsert_shuffles_only_the_rows_that_its_batch_touches(spark, as_if_la
     merged = upsert(stage(stored), batch, "code", ["version"])
     assert shuffled_rows("title", merged) < FEW
     assert bag(merged, "title") == Counter({("old",): ROWS - 2, ("new",): 3})
+
+
+def test_unrevised_projects_reach_the_revised_portfolio_unshuffled(spark, data_dir, as_if_large):
+    known = read_arrivals(spark, data_dir)
+    revised = revised_portfolio(known["portfolio"], known["portfolio_revisoes"])
+    assert shuffled_rows("titulo_publico", revised) < FEW
+    assert bag(revised, "titulo_publico") == Counter({(None,): ROWS - 1, ("revised",): 1})
