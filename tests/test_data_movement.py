@@ -10,11 +10,13 @@ from quartermill.operators import key_filter
 from quartermill.operators.merging import upsert
 from quartermill.period import CURRENT_PERIOD
 from quartermill.plans.delivery.close import close_period
+from quartermill.plans.reports.quarterly import REPORTS, shared_basis
 from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
 from quartermill.plans.revisions.refresh import MaintainedReport
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import stage
-from tests.support import bag, shuffled_rows, write_inputs
+from tests.support import assert_matches_sql, bag, shuffled_rows, write_inputs
+from tests.test_definitions import sql_of
 
 ROWS, FEW = 300, 30
 
@@ -83,3 +85,19 @@ def test_unrevised_projects_reach_the_revised_portfolio_unshuffled(spark, data_d
     revised = revised_portfolio(known["portfolio"], known["portfolio_revisoes"])
     assert shuffled_rows("titulo_publico", revised) < FEW
     assert bag(revised, "titulo_publico") == Counter({(None,): ROWS - 1, ("revised",): 1})
+
+
+@pytest.mark.parametrize("repeats", [2, 7], ids=["even", "hot project"])
+def test_reports_from_shared_partners_equal_their_definitions(spark, as_if_large, tmp_path, repeats):
+    rows = [
+        {"codigo_projeto": f"p{n}", "cnpj": f"c{n}", "unidade": "u", "data_contrato": "1/8/2024", "empresa": f"e{n}"}
+        for n in range(ROWS)
+    ]
+    repeated = rows + [rows[0] | {"empresa": f"again {n}"} for n in range(1, repeats)]
+    odd = [rows[1] | {"cnpj": None}, rows[2] | {"cnpj": "unknown"}, rows[3] | {"codigo_projeto": None}]
+    tables = {"portfolio": repeated, "projetos_empresas": rows + odd, "informacoes_empresas": repeated + odd[:1] * 2}
+    folder = write_inputs(tmp_path, **tables)
+    basis = shared_basis(read_inputs(spark, folder), CURRENT_PERIOD)
+    assert bool(basis.partner_blocks.links.hot_projects) == (repeats > 2)
+    for report in REPORTS:
+        assert_matches_sql(report.build(basis), folder, sql_of(report.name))
