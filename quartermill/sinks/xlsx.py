@@ -53,6 +53,8 @@ _TEXT_OPEN, _TEXT_CLOSE = '" t="inlineStr"><is><t xml:space="preserve">', "</t><
 
 # Characters that XML cannot hold, and an underscore that would read as the format's own escape for them.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
+# In UTF-8, each of those and the carriage return begins with one of these bytes.
+_SUSPECT_BYTES = bytes([*range(0x09), *range(0x0B, 0x20), 0xEF]) + b"_"
 
 
 def _column_letters(index: int) -> str:
@@ -87,12 +89,16 @@ def row_xml(schema: StructType, row_number: str) -> Column:
     return F.expr(f"""concat_ws('', '<row r="', {row_number}, '">', {", ".join(cells)}, '</row>')""")
 
 
-def pack_sheet(header: Sequence[str], rows: Iterable[str]) -> bytes:
-    """A workbook with ``header`` in row 1 and ``rows`` from :func:`row_xml` below. Equal rows give equal bytes."""
+def _encoded(xml: str) -> bytes:
+    """Some XML as it is stored. Few rows need an escape, and ruling that out is far cheaper than searching for one."""
+    plain = xml.encode()
+    if len(plain.translate(None, _SUSPECT_BYTES)) == len(plain):
+        return plain
+    return _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).replace("\r", "&#13;").encode()
 
-    def encoded(xml: str) -> bytes:
-        return _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).replace("\r", "&#13;").encode()
 
+def pack_sheet(header: Sequence[str], rows: Iterable[str]) -> bytes:
+    """A workbook with ``header`` in row 1 and ``rows`` from :func:`row_xml` below. Equal rows give equal bytes."""
     names = (f'<c r="{_column_letters(at)}1{_TEXT_OPEN}{escape(name)}{_TEXT_CLOSE}' for at, name in enumerate(header))
     widths = f'<cols><col min="1" max="{len(header)}" width="{COLUMN_WIDTH}" customWidth="1"/></cols>'
     buffer = io.BytesIO()
@@ -101,9 +107,9 @@ def pack_sheet(header: Sequence[str], rows: Iterable[str]) -> bytes:
             with archive.open(name, "w") as part:
                 part.write((_DECLARATION + xml).encode())
         with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            sheet.write(encoded(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{widths}<sheetData>'))
-            sheet.write(encoded(f'<row r="1">{"".join(names)}</row>'))
+            sheet.write(_encoded(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{widths}<sheetData>'))
+            sheet.write(_encoded(f'<row r="1">{"".join(names)}</row>'))
             for some_rows in batched(rows, 500):
-                sheet.write(encoded("".join(some_rows)))
+                sheet.write(b"".join(map(_encoded, some_rows)))
             sheet.write(b"</sheetData></worksheet>")
     return buffer.getvalue()

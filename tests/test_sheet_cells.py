@@ -15,3 +15,12 @@ def test_a_long_sheet_converts_each_distinct_date_once(monkeypatch):
     _, *found = reading.first_sheet(writing.pack_sheet(["day"], rows))
     assert found == [(n, {0: (reading.DATE, f"2024-08-0{1 + n % 2}")}) for n in numbers]
     assert convert.call_count == 2
+
+
+def test_only_suspect_rows_are_searched_for_escapes(monkeypatch):
+    texts = ["plain é", "a\rb", "a\x00\x1fb", "_x0041_", "a\uffffb"]
+    rows = [f'<row><c t="inlineStr"><is><t>{text}</t></is></c></row>' for text in texts]
+    monkeypatch.setattr(writing, "_NEEDS_ESCAPE", pattern := Mock(wraps=writing._NEEDS_ESCAPE))
+    _, *found = reading.first_sheet(writing.pack_sheet(["text"], rows))
+    assert [cells[0][1] for _, cells in found] == texts
+    assert [call.args[1] for call in pattern.sub.call_args_list] == rows[1:]
