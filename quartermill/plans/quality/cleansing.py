@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from quartermill.functions.text import fold_name
 from quartermill.operators.aggregates import first_values
 from quartermill.operators.joins import lookup
+from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.merging import union_all
 from quartermill.operators.skew import HotKeys
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.quality.keys import IMPLIED_KEYS, repairable_tax_ids
 from quartermill.plans.quality.places import nearest_places
-from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.dimensions import COMPANY_PLACE_ALIASES, clean_places
-from quartermill.plans.reports.quarterly import REPORTS, Report
+from quartermill.plans.reports.quarterly import REPORTS, Report, shared_basis
 from quartermill.session import run_together
 from quartermill.sinks.datasets import publish_period
 from quartermill.sinks.table_sets import Draft
@@ -43,7 +43,8 @@ def merge_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     """
     counted = rows.groupBy(*key).agg(F.min("linha").alias("kept_linha"), F.count("*").alias("_rows"))
     repeated, hot = stage(counted.where("_rows > 1").drop("_rows"), "repeated-keys"), HotKeys.of(rows, key[0])
-    alone, sharing = (lookup(rows, repeated, key, how=how, null_safe=True, hot=hot) for how in ("anti", "inner"))
+    repeats, alone = KeyFilter(repeated.select(*key)).split(rows, key)
+    sharing = lookup(repeats, repeated, key, null_safe=True, hot=hot)
     sharing, values = stage(sharing, "repeated-rows"), rows.drop("linha").columns
     last_source = F.greatest(*[F.min(F.when(F.isnotnull(name), F.col("linha"))) for name in rows.columns])
     merged = sharing.groupBy("kept_linha").agg(*first_values(values, ["linha"]), last_source.alias("_last_source"))
@@ -143,7 +144,7 @@ def input_cleansing(
     """Mend repeated keys, tax IDs and places in copies of the inputs, build the reports, and return the log."""
     folder = output_folder(spark, destination)
     log = cleanse_inputs(read_inputs(spark, data_dir), f"{folder}/mended")
-    basis = ReportBasis(read_inputs(spark, f"{folder}/mended"), period).staged()
+    basis = shared_basis(read_inputs(spark, f"{folder}/mended"), period)
 
     def publish(report: Report) -> None:
         publish_period(report.build(basis), f"{folder}/mended_reports/{report.name}", period.label)

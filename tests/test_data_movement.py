@@ -10,6 +10,7 @@ from quartermill.operators import key_filter
 from quartermill.operators.merging import upsert
 from quartermill.period import CURRENT_PERIOD
 from quartermill.plans.delivery.close import close_period
+from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.quarterly import REPORTS, shared_basis
 from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
 from quartermill.plans.revisions.refresh import MaintainedReport
@@ -101,3 +102,10 @@ def test_reports_from_shared_partners_equal_their_definitions(spark, as_if_large
     assert bool(basis.partner_blocks.links.hot_projects) == (repeats > 2)
     for report in REPORTS:
         assert_matches_sql(report.build(basis), folder, sql_of(report.name))
+
+
+def test_merging_repeats_shuffles_no_row_that_is_alone_with_its_key(spark, as_if_large, tmp_path):
+    rows = [{"codigo_projeto": f"p{n % ROWS}", "titulo_publico": f"t{n}"} for n in range(ROWS + 2)]
+    remaining = merge_sheet("portfolio", read_inputs(spark, write_inputs(tmp_path, portfolio=rows)).portfolio).remaining
+    assert shuffled_rows("titulo_publico", remaining) < FEW
+    assert bag(remaining, "titulo_publico") == Counter((f"t{n}",) for n in range(ROWS))
