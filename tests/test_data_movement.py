@@ -14,6 +14,8 @@ from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.quarterly import REPORTS, shared_basis
 from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
 from quartermill.plans.revisions.refresh import MaintainedReport
+from quartermill.sinks.key_buckets import by_key
+from quartermill.sinks.table_sets import Edition
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import stage
 from tests.support import assert_matches_sql, bag, shuffled_rows, write_inputs
@@ -109,3 +111,15 @@ def test_merging_repeats_shuffles_no_row_that_is_alone_with_its_key(spark, as_if
     remaining = merge_sheet("portfolio", read_inputs(spark, write_inputs(tmp_path, portfolio=rows)).portfolio).remaining
     assert shuffled_rows("titulo_publico", remaining) < FEW
     assert bag(remaining, "titulo_publico") == Counter((f"t{n}",) for n in range(ROWS))
+
+
+def test_a_first_report_is_stored_where_it_is_built(spark, data_dir, written, tmp_path):
+    maintained = MaintainedReport(spark, str(tmp_path))
+    maintained.start(read_inputs(spark, data_dir), read_arrivals(spark, data_dir), CURRENT_PERIOD)
+    assert shuffled_rows("proj_09_titulo_projeto", *written) == 0
+    assert maintained.report().count() == ROWS
+
+
+def test_a_set_without_the_shuffle_hash_keeps_its_buckets(spark, tmp_path):
+    part = by_key(Edition(spark, str(tmp_path), facts={"buckets": 7}), "id").part
+    assert spark.range(ROWS).withColumn("part", part).where("part != pmod(xxhash64(id), 7)").isEmpty()
