@@ -14,8 +14,8 @@ from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.quarterly import REPORTS, shared_basis
 from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
 from quartermill.plans.revisions.refresh import MaintainedReport
-from quartermill.sinks.key_buckets import by_key
-from quartermill.sinks.table_sets import Edition
+from quartermill.sinks.key_buckets import Selection, by_key
+from quartermill.sinks.table_sets import Edition, TableSet
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import stage
 from tests.support import assert_matches_sql, bag, shuffled_rows, write_inputs
@@ -123,3 +123,13 @@ def test_a_first_report_is_stored_where_it_is_built(spark, data_dir, written, tm
 def test_a_set_without_the_shuffle_hash_keeps_its_buckets(spark, tmp_path):
     part = by_key(Edition(spark, str(tmp_path), facts={"buckets": 7}), "id").part
     assert spark.range(ROWS).withColumn("part", part).where("part != pmod(xxhash64(id), 7)").isEmpty()
+
+
+def test_a_selection_shuffles_only_its_own_rows(spark, data_dir, as_if_large, tmp_path):
+    portfolio = read_inputs(spark, data_dir).portfolio
+    with TableSet(spark, str(tmp_path)).change() as draft:
+        draft.facts["buckets"] = 1
+        draft.replace("portfolio", portfolio, by_key(draft, "codigo_projeto"))
+    rows = Selection(draft, portfolio.where("unidade = 'u7'").select("codigo_projeto")).rows("portfolio")
+    assert shuffled_rows("titulo_publico", rows) < FEW
+    assert bag(rows, "codigo_projeto") == Counter([("p7",)])
