@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quartermill.llm import suffix_dedup
 from quartermill.llm.arrays import offsets_of
 from quartermill.llm.documents import read_corpus_table
 from quartermill.llm.queries import repeated_bytes
@@ -95,6 +96,18 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark, as_if_large, ke
     assert result == Counter(plain_removal(rows, 60, keep_first))
 
 
+def test_near_copies_get_few_spans_however_often_their_anchors_are_split(spark, monkeypatch):
+    # Made-up near copies of one text.
+    rows = [(n, edited(prose(4, 150), n * 3, word=f"w{n}")) for n in range(50)]
+    found, segments, place = [], [], suffix_dedup._shared_segments
+    monkeypatch.setattr(suffix_dedup, "_shared_segments", lambda *given: segments.append(place(*given)) or segments[-1])
+    remove = suffix_dedup.remove_spans
+    monkeypatch.setattr(suffix_dedup, "remove_spans", lambda docs, spans: found.append(spans) or remove(docs, spans))
+    assert removal(spark, rows, max_variants=20) == Counter(plain_removal(rows, 400))
+    assert len(segments) > 1
+    assert found[0].count() <= segments[0].count()
+
+
 def test_text_keeps_whole_characters_nulls_and_other_columns(spark):
     shared = prose(6, 150)
     docs = documents(spark, [(1, f"a{shared}é1"), (2, f"b{shared}è2"), (3, None)])
