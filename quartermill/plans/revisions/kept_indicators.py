@@ -25,7 +25,14 @@ from quartermill.plans.reports.basis import UNIT_VALUES
 from quartermill.plans.reports.quarterly import PROJECT_REPORT, UNIT_INDICATORS
 from quartermill.plans.revisions.mentions import as_keys, projects_mentioning
 from quartermill.session import run_together
-from quartermill.sinks.key_buckets import Selection, adjust_sums, by_key, replace_buckets, stage_with_buckets
+from quartermill.sinks.key_buckets import (
+    Selection,
+    adjust_sums,
+    by_key,
+    needs_gathering,
+    replace_buckets,
+    stage_with_buckets,
+)
 from quartermill.sinks.table_sets import Draft, Edition
 from quartermill.storage import stage, stage_counting
 
@@ -93,13 +100,17 @@ def has_indicators(state: Edition) -> bool:
 def start_indicators(draft: Draft, whole: Contribution, filings: DataFrame) -> None:
     """Store the sums and labels of the ``whole`` report and of all ``filings`` so far."""
 
-    def store(name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        return draft.replace(name, rows, by_key(draft, *key))
+    def store(name: str, rows: DataFrame, key: list[str], gather: bool = True) -> DataFrame:
+        return draft.replace(name, rows, by_key(draft, *key), gather)
+
+    def store_companies() -> None:
+        partners = store(PARTNERS, whole.partners(), _PAIR, needs_gathering(draft, whole.links))
+        store(COMPANIES, _companies(partners), _UNIT)
 
     counted = _countable(filings, whole.period)
     run_together(
         draft.spark,
-        lambda: store(COMPANIES, _companies(store(PARTNERS, whole.partners(), _PAIR)), _UNIT),
+        store_companies,
         partial(store, CONTRACTS, whole.contracts(), _UNIT),
         partial(store, LABELS, _holders(_labels(whole.report)), _UNIT),
         partial(store, FILINGS, _filing_counts(counted, whole.period), _UNIT),
@@ -125,7 +136,7 @@ def _exchange_partners(draft: Draft, old: Contribution, new: Contribution) -> No
 
 def _successors(draft: Draft, vacant: DataFrame) -> DataFrame:
     """The holders of some labels, found anew among all projects of their units."""
-    projects = projects_mentioning(draft, as_keys(vacant, "unidade"))
+    projects = projects_mentioning(draft, as_keys(vacant, "unidade"), kinds=_UNIT)
     report = projects.rows(PROJECT_REPORT.name, PROJECT_REPORT.layout.names["codigo_projeto"])
     return _holders(_labels(report)).join(vacant.select(_LABEL), _LABEL)
 

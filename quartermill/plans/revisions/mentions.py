@@ -1,13 +1,14 @@
 """Finding the projects that a corrected company, unit, place or industry row can reach.
 
 Stored rows lie in buckets of the project code, where a company's links could be anywhere. So an index leads the other
-way, from each tax ID and unit name to the projects that *mention* it. It is built when it is first needed, and
-only added to afterwards: a mention that a revision has outdated costs a needless rebuild, never a wrong row.
+way, from each tax ID and unit name to the projects that *mention* it. Each of these two *kinds* of key is indexed when
+it is first needed, and only added to afterwards: a mention that a revision has outdated costs a needless rebuild, never
+a wrong row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ MENTIONS = "mentions"
 
 # The column by which each growing table refers to a company or a unit.
 _REFERENCES = {"projetos_empresas": "cnpj", "portfolio": "unidade", "portfolio_revisoes": "unidade"}
+_KINDS = ("cnpj", "unidade")
 # The sheets that are referred to, with their key and the aliases of their places.
 _DIMENSIONS = {
     "informacoes_empresas": ("cnpj", COMPANY_PLACE_ALIASES),
@@ -42,16 +44,31 @@ def as_keys(rows: DataFrame, column: str, *others: str) -> DataFrame:
     return rows.select(F.col(column).alias("key"), F.lit(column).alias("kind"), *others)
 
 
-def record_mentions(draft: Draft, rows: Arrivals) -> None:
-    """Add to the index what some rows of the growing tables mention."""
-    if found := [as_keys(rows[name], column, "codigo_projeto") for name, column in _REFERENCES.items() if name in rows]:
-        draft.append(MENTIONS, union_all(found).distinct(), by_key(draft, "key", "kind"))
+def _indexed_kinds(state: Edition) -> Sequence[str]:
+    """An index that does not say which kinds it holds has them all."""
+    return state.facts.get("indexed_kinds", _KINDS) if MENTIONS in state else ()
 
 
-def projects_mentioning(draft: Draft, keys: DataFrame) -> Selection:
-    """The projects that have ever referred to one of ``keys``. As in the reports, null refers to null."""
-    if MENTIONS not in draft:
-        record_mentions(draft, {name: draft.read(name) for name in _REFERENCES})
+def record_mentions(draft: Draft, rows: Arrivals, kinds: Sequence[str] = ()) -> None:
+    """Add to the index what some rows of the growing tables mention, of some ``kinds`` or of those that it holds.
+
+    Repeated mentions stay: a lookup drops them, whereas dropping them here would shuffle all mentions once more.
+    """
+    kinds = kinds or _indexed_kinds(draft)
+    references = {name: column for name, column in _REFERENCES.items() if name in rows and column in kinds}
+    if found := [as_keys(rows[name], column, "codigo_projeto") for name, column in references.items()]:
+        draft.append(MENTIONS, union_all(found), by_key(draft, "key", "kind"))
+
+
+def projects_mentioning(draft: Draft, keys: DataFrame, kinds: Sequence[str] = _KINDS) -> Selection:
+    """The projects that have ever referred to one of ``keys``, which are of these ``kinds``.
+
+    As in the reports, null refers to null.
+    """
+    indexed = _indexed_kinds(draft)
+    if missing := [kind for kind in kinds if kind not in indexed]:
+        record_mentions(draft, {name: draft.read(name) for name in _REFERENCES}, missing)
+        draft.facts["indexed_kinds"] = [*indexed, *missing]
     return Selection(draft, Selection(draft, keys).rows(MENTIONS).select("codigo_projeto"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.lists import SEPARATOR
 from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.merging import union_all
-from quartermill.operators.skew import is_small, shuffle_partitions
+from quartermill.operators.skew import shuffle_partitions
 from quartermill.period import CURRENT_PERIOD, Period
 from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.basis import ReportBasis
@@ -44,7 +44,14 @@ from quartermill.plans.revisions.kept_indicators import (
 )
 from quartermill.plans.revisions.mentions import MENTIONS, corrected_keys, projects_mentioning, record_mentions
 from quartermill.session import literal_table, run_together
-from quartermill.sinks.key_buckets import Selection, aligned_buckets, by_key, patch_buckets, stage_with_buckets
+from quartermill.sinks.key_buckets import (
+    Selection,
+    aligned_buckets,
+    by_key,
+    needs_gathering,
+    patch_buckets,
+    stage_with_buckets,
+)
 from quartermill.sinks.table_sets import Draft, Edition, TableSet, bucket_count
 from quartermill.sources.schemas import SCHEMAS, SHEET_SCHEMAS
 from quartermill.sources.tables import Inputs, read_inputs
@@ -208,8 +215,7 @@ class MaintainedReport:
         unit indicators are kept current as well, and with ``companies`` the company report.
         """
         spark, filings, known = self._tables.spark, known["pedidos_pi"], _with_code(known)
-        partitions = shuffle_partitions(filings)
-        buckets = buckets or aligned_buckets(bucket_count(known.values()), partitions)
+        buckets = buckets or aligned_buckets(bucket_count(known.values()), shuffle_partitions(filings))
         with self._tables.change() as draft:
             draft.schemas, draft.folders = {}, {}
             draft.facts = {"period": [*map(str, astuple(period))], "buckets": buckets, "shuffle_hash": True}
@@ -221,7 +227,7 @@ class MaintainedReport:
             )
             basis = _basis(draft, {name: draft.read(name) for name in GROWING_TABLES}, whole=True)
             # The report comes from a shuffle by project code, so with aligned buckets it is grouped already.
-            gather = is_small(known["portfolio"]) or buckets != aligned_buckets(buckets, partitions)
+            gather = needs_gathering(draft, known["portfolio"])
             stored = draft.replace(REPORT, PROJECT_REPORT.build(basis), by_key(draft, _REPORTED_CODE), gather)
             if companies:
                 start_company_report(draft, basis)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.merging import net_sums
+from quartermill.operators.skew import is_small, shuffle_partitions
 from quartermill.sinks.table_sets import Arrangement, Draft, Edition
 from quartermill.storage import stage_observing
 
@@ -29,6 +30,16 @@ def aligned_buckets(least: int, partitions: int) -> int:
     return next(buckets for buckets in count(least) if partitions % buckets == 0 or buckets % partitions == 0)
 
 
+def needs_gathering(state: Edition, stored: DataFrame) -> bool:
+    """Whether rows made from a ``stored`` table must move between a shuffle by their key and the buckets of that key.
+
+    With aligned buckets they are grouped for both. Few rows are gathered all the same, so that they fill few files.
+    """
+    buckets = state.facts["buckets"]
+    is_aligned = state.facts.get("shuffle_hash") and buckets == aligned_buckets(buckets, shuffle_partitions(stored))
+    return not is_aligned or is_small(stored)
+
+
 def stage_with_buckets(state: Edition, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[int]]:
     """Stage some rows and, in the same pass, find the buckets of their keys."""
     staged, (buckets,) = stage_observing(rows, "keyed-rows", F.collect_set(by_key(state, *key).part))
@@ -80,5 +91,6 @@ def adjust_sums(
     change, buckets = stage_with_buckets(draft, net_sums(key, gained, lost), key)
     before = draft.read(name, buckets)
     if buckets:
-        replace_buckets(draft, name, net_sums(key, before.unionByName(change)), key, buckets)
+        sums = net_sums(key, before.unionByName(change))
+        draft.replace_parts(name, sums, by_key(draft, *key), buckets, needs_gathering(draft, before))
     return before, draft.read(name, buckets)

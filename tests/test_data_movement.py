@@ -13,8 +13,9 @@ from quartermill.plans.delivery.close import close_period
 from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.quarterly import REPORTS, shared_basis
 from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
+from quartermill.plans.revisions.mentions import as_keys, projects_mentioning
 from quartermill.plans.revisions.refresh import MaintainedReport
-from quartermill.sinks.key_buckets import Selection, by_key
+from quartermill.sinks.key_buckets import Selection, adjust_sums, by_key
 from quartermill.sinks.table_sets import Edition, TableSet
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import stage
@@ -135,3 +136,30 @@ def test_a_selection_shuffles_only_its_own_rows(spark, data_dir, as_if_large, tm
     rows = Selection(draft, portfolio.where("unidade = 'u7'").select("codigo_projeto")).rows("portfolio")
     assert shuffled_rows("titulo_publico", rows) < FEW
     assert bag(rows, "codigo_projeto") == Counter([("p7",)])
+
+
+def test_each_kind_of_mention_is_shuffled_once_and_only_when_it_is_asked_for(spark, data_dir, written, tmp_path):
+    known = read_arrivals(spark, data_dir)
+    unit = as_keys(known["portfolio"].where("unidade = 'u7'"), "unidade")
+    company = as_keys(known["projetos_empresas"].where("cnpj = 'c8'"), "cnpj")
+    with TableSet(spark, str(tmp_path)).change() as draft:
+        draft.facts["buckets"] = 2
+        for name, rows in known.items():
+            draft.replace(name, rows, by_key(draft, "codigo_projeto"))
+        found = projects_mentioning(draft, unit, ["unidade"]).rows("portfolio")
+    assert bag(found, "codigo_projeto") == Counter([("p7",)])
+    assert shuffled_rows("kind", *written) < ROWS + FEW
+    with TableSet(spark, str(tmp_path)).change() as draft:
+        found = projects_mentioning(draft, unit.union(company)).rows("portfolio")
+    assert bag(found, "codigo_projeto") == Counter([("p7",), ("p8",)])
+
+
+def test_adjusted_sums_are_stored_where_they_are_added_up(spark, written, tmp_path):
+    sums = spark.range(ROWS).selectExpr("id", "1L AS links")
+    with TableSet(spark, str(tmp_path)).change() as draft:
+        draft.facts = {"buckets": 2, "shuffle_hash": True}
+        draft.replace("sums", sums, by_key(draft, "id"))
+        written.clear()
+        adjust_sums(draft, "sums", ["id"], sums.where("id < 10"))
+    assert shuffled_rows("_part", *written) == 0
+    assert bag(draft.read("sums"), "links") == Counter({(1,): ROWS - 10, (2,): 10})
