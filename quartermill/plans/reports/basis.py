@@ -25,7 +25,12 @@ from quartermill.operators.periods import up_to
 from quartermill.operators.skew import HotKeys, broadcast_if_small, is_small
 from quartermill.period import Period
 from quartermill.plans.entities import Links
-from quartermill.plans.reports.dimensions import build_company_dimension, build_unit_dimension
+from quartermill.plans.reports.dimensions import (
+    build_company_dimension,
+    build_unit_dimension,
+    with_lookup_texts,
+    without_lookup_texts,
+)
 from quartermill.session import run_together
 from quartermill.sources.schemas import AMOUNT_COLUMNS
 from quartermill.sources.tables import Inputs
@@ -55,7 +60,7 @@ def unit_type(institution_kind: str) -> Column:
 
 
 class PartnerBlocks(NamedTuple):
-    """The reported ``links`` in blocks of entries, and those blocks ``described`` by each matching company row."""
+    """The reported ``links`` in blocks of entries, and those blocks ``described`` by each matching slim company."""
 
     links: Links
     described: DataFrame
@@ -87,14 +92,19 @@ class ReportBasis:
         )
         return broadcast_if_small(units, self.inputs.info_unidades)
 
+    @cached_property
+    def _dated(self) -> DataFrame:
+        return up_to(parse_dates(self.inputs.portfolio, "data_contrato"), "data_contrato", self.period)
+
+    def _with_units(self, rows: DataFrame) -> DataFrame:
+        hot = HotKeys() if is_small(self.inputs.info_unidades) else HotKeys.of(self.inputs.portfolio, "unidade")
+        placed = lookup(rows, self.units, ["unidade"], null_safe=True, hot=hot)
+        return placed.fillna({"unit_rows": 1, "unit_type": PRIVATE})
+
     @cached_property
     def contracts(self) -> DataFrame:
         """The portfolio rows contracted by the period's end, with their unit. An unknown unit counts as one row."""
-        portfolio = self.inputs.portfolio
-        dated = up_to(parse_dates(portfolio, "data_contrato"), "data_contrato", self.period)
-        return lookup(dated, self.units, ["unidade"], null_safe=True, hot=HotKeys.of(portfolio, "unidade")).fillna(
-            {"unit_rows": 1, "unit_type": PRIVATE}
-        )
+        return self._with_units(self._dated)
 
     @cached_property
     def contracted(self) -> DataFrame:
@@ -102,13 +112,19 @@ class ReportBasis:
 
         ``versions`` is how many combinations of portfolio row and unit row each of its links meets.
         Projects without a link may be among them, so this is for joining to links. Unless a code is hot,
-        aggregating before the shuffle would sort the wide rows once more and remove hardly any.
+        aggregating before the shuffle would sort the wide rows once more and remove hardly any. Units that can be
+        broadcast are looked up after that shuffle; the others meet only the codes, and never the wide rows.
         """
-        totalled = self.contracts.withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
+        totalled = self._dated.where("codigo_projeto IS NOT NULL").withColumn("valor_total", row_total(*AMOUNT_COLUMNS))
         rows = totalled if self.crowded_projects.without_null() else totalled.repartition("codigo_projeto")
-        picked = known_groups(rows, "codigo_projeto").agg(
-            *first_values(UNIT_VALUES + PROJECT_VALUES, ["linha"]), F.sum("unit_rows").alias("versions")
-        )
+        of_unit, own = (first_values(names, ["linha"]) for names in (UNIT_VALUES, PROJECT_VALUES))
+        versions = F.sum("unit_rows").alias("versions")
+        if is_small(self.inputs.info_unidades):
+            picked = self._with_units(rows).groupBy("codigo_projeto").agg(*of_unit, *own, versions)
+        else:
+            placed = known_groups(self.contracts, "codigo_projeto").agg(*of_unit, versions)
+            joined = rows.groupBy("codigo_projeto").agg(*own).join(placed, "codigo_projeto")
+            picked = joined.select("codigo_projeto", *UNIT_VALUES, *PROJECT_VALUES, "versions")
         filings = up_to(self.inputs.pedidos_pi, "data_pedido", self.period)
         return attach_child_count(parse_dates(picked, "data_termino"), filings, ["codigo_projeto"], "filings")
 
@@ -132,6 +148,24 @@ class ReportBasis:
         """The company dimension."""
         return build_company_dimension(self.inputs.informacoes_empresas, self.inputs.municipios, self.inputs.cnae)
 
+    @cached_property
+    def _defers_lookups(self) -> bool:
+        """Whether the links are many, and both lookups can be broadcast and have their rows found by position."""
+
+        def is_handy(table: DataFrame) -> bool:
+            return is_small(table) and table.selectExpr("count(*) = count(DISTINCT linha)").first()[0]
+
+        return not is_small(self.links.sheet) and is_handy(self.inputs.municipios) and is_handy(self.inputs.cnae)
+
+    @property
+    def slim_companies(self) -> DataFrame:
+        """The :attr:`companies` for rows that are yet to be shuffled, and then get :meth:`with_company_texts`."""
+        return without_lookup_texts(self.companies) if self._defers_lookups else self.companies
+
+    def with_company_texts(self, rows: DataFrame) -> DataFrame:
+        """Rows made from :attr:`slim_companies`, with the names and codes of their places and industries."""
+        return with_lookup_texts(rows, self.inputs.municipios, self.inputs.cnae) if self._defers_lookups else rows
+
     def staged(self) -> ReportBasis:
         """Store the project table and the company dimension, once, and continue from the stored copies.
 

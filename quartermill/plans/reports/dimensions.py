@@ -7,6 +7,7 @@ in :mod:`quartermill.plans.quality` show where that happens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartermill.functions.text import AliasRules, fold_name, rewrite_aliases
 from quartermill.operators.joins import lookup
@@ -59,6 +60,22 @@ def build_company_dimension(informacoes_empresas: DataFrame, municipios: DataFra
     )
 
 
+def without_lookup_texts(companies: DataFrame) -> DataFrame:
+    """The company dimension less all that the positions of its place and industry tell. Unmatched texts stay."""
+    positions = {"municipio": "municipio_linha", "cnae_subclasse": "cnae_linha"}
+    unmatched = {name: F.when(F.isnull(position), F.col(name)) for name, position in positions.items()}
+    return companies.withColumns(unmatched).drop("cod_municipio", "cod_uf", "nome_subclasse")
+
+
+def with_lookup_texts(rows: DataFrame, municipios: DataFrame, cnae: DataFrame) -> DataFrame:
+    """Undo :func:`without_lookup_texts` wherever the rows are by now, by broadcasting both lookups."""
+    places = official_places(municipios).select("municipio_linha", "no_municipio", "cod_municipio", "cod_uf")
+    industries = cnae.selectExpr("linha AS cnae_linha", "subclasse2", "nome_subclasse")
+    found = lookup(lookup(rows, F.broadcast(places), ["municipio_linha"]), F.broadcast(industries), ["cnae_linha"])
+    matched = {"municipio": "no_municipio", "cnae_subclasse": "subclasse2"}
+    return found.withColumns({name: F.coalesce(name, text) for name, text in matched.items()}).drop(*matched.values())
+
+
 def build_unit_dimension(info_unidades: DataFrame, municipios: DataFrame) -> DataFrame:
     """One row per unit row and matching place."""
     return resolve_places(info_unidades, municipios, UNIT_PLACE_ALIASES).selectExpr(

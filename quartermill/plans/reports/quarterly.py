@@ -47,10 +47,11 @@ def _project_rows(basis: ReportBasis) -> DataFrame:
     if basis.partner_blocks:
         described = basis.partner_blocks.described.where("first_entry = 1")
     else:
-        described = links.join_companies(links.sheet, basis.companies, null_safe=True, crowded=basis.crowded_companies)
+        companies = basis.slim_companies
+        described = links.join_companies(links.sheet, companies, null_safe=True, crowded=basis.crowded_companies)
     described, hot = described.where("codigo_projeto IS NOT NULL"), links.hot_projects.without_null()
     partners = lookup(described, versions, ["codigo_projeto"], how="inner", hot=hot, crowded=basis.crowded_projects)
-    lists = ordered_concat(partners, "codigo_projeto", LINK_ORDER, PARTNER_LISTS, hot)
+    lists = ordered_concat(basis.with_company_texts(partners), "codigo_projeto", LINK_ORDER, PARTNER_LISTS, hot)
     return basis.contracted.join(lists, "codigo_projeto")
 
 
@@ -126,7 +127,7 @@ def _partner_blocks(basis: ReportBasis) -> PartnerBlocks:
     blocks = _entry_blocks(weighted_links(basis, basis.contracted))
     links = Links(blocks, weight="report_rows")
     per_company = known_groups(blocks, "cnpj").agg(F.sum("report_rows").alias("company_rows"))
-    companies = basis.companies.withColumn("is_known", F.lit(True)).join(per_company, "cnpj", "full")
+    companies = basis.slim_companies.withColumn("is_known", F.lit(True)).join(per_company, "cnpj", "full")
     described = links.join_companies(blocks, companies, null_safe=True, crowded=basis.crowded_companies)
     return PartnerBlocks(links, described.drop("report_rows", "porte", "uf"))
 
@@ -155,7 +156,7 @@ def _company_rows(basis: ReportBasis) -> DataFrame:
     per_project = known_groups(links.sheet, "codigo_projeto").agg(F.sum("report_rows").alias("project_rows"))
     flagged = per_project.withColumn("cooperative", cooperative("project_rows"))
     partners = described.withColumn("known_cnpj", F.when(F.col("is_known"), F.col("cnpj")))
-    rows = links.join_projects(partners, basis.contracted.join(flagged, "codigo_projeto"))
+    rows = basis.with_company_texts(links.join_projects(partners, basis.contracted.join(flagged, "codigo_projeto")))
     return rows.selectExpr("*", "explode(sequence(first_entry, last_entry)) AS entry")
 
 

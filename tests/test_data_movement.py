@@ -8,17 +8,21 @@ import pytest
 
 from quartermill.operators import key_filter
 from quartermill.operators.merging import upsert
+from quartermill.operators.skew import estimated_bytes
 from quartermill.period import CURRENT_PERIOD
 from quartermill.plans.delivery.close import close_period
 from quartermill.plans.quality.cleansing import merge_sheet
+from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.quarterly import REPORTS, shared_basis
 from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
 from quartermill.plans.revisions.mentions import as_keys, projects_mentioning
 from quartermill.plans.revisions.refresh import MaintainedReport
+from quartermill.session import setting
 from quartermill.sinks.key_buckets import Selection, adjust_sums, by_key
 from quartermill.sinks.table_sets import Edition, TableSet
 from quartermill.sources.tables import read_inputs
 from quartermill.storage import stage
+from tests.messy import messy_tables
 from tests.support import assert_matches_sql, bag, shuffled_rows, write_inputs
 from tests.test_definitions import sql_of
 
@@ -163,3 +167,24 @@ def test_adjusted_sums_are_stored_where_they_are_added_up(spark, written, tmp_pa
         adjust_sums(draft, "sums", ["id"], sums.where("id < 10"))
     assert shuffled_rows("_part", *written) == 0
     assert bag(draft.read("sums"), "links") == Counter({(1,): ROWS - 10, (2,): 10})
+
+
+def test_titles_are_shuffled_once_although_the_units_cannot_be_broadcast(spark, data_dir, as_if_large):
+    basis = ReportBasis(read_inputs(spark, data_dir), CURRENT_PERIOD)
+    assert shuffled_rows("titulo_publico", basis.contracted) == ROWS
+
+
+def test_texts_of_small_lookups_are_attached_after_the_shuffles(spark, tmp_path):
+    tables = messy_tables(seed=1)
+    # Made-up links of unknown projects make this sheet larger than the lookups.
+    padding = [{"linha": 10**6 + n, "codigo_projeto": f"absent {n}"} for n in range(10 * ROWS)]
+    folder = write_inputs(tmp_path, **tables | {"projetos_empresas": tables["projetos_empresas"] + padding})
+    inputs = read_inputs(spark, folder)
+    limit = max(map(estimated_bytes, (inputs.municipios, inputs.cnae, inputs.info_unidades)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(limit)):
+        shared, alone = shared_basis(inputs, CURRENT_PERIOD), ReportBasis(inputs, CURRENT_PERIOD)
+        assert not {"cod_municipio", "nome_subclasse"} & set(shared.partner_blocks.described.columns)
+        assert shuffled_rows("unit_no_municipio", alone.contracted) == 0
+        for report in REPORTS:
+            for basis in (shared, alone):
+                assert_matches_sql(report.build(basis), folder, sql_of(report.name))
