@@ -23,7 +23,7 @@ from quartermill.plans.reports.dimensions import (
     official_places,
 )
 from quartermill.plans.revisions.arrivals import Arrivals
-from quartermill.sinks.key_buckets import Selection, by_key
+from quartermill.sinks.key_buckets import Selection, by_key, stays_in_place
 from quartermill.sinks.table_sets import Draft, Edition
 from quartermill.storage import stage
 
@@ -72,13 +72,20 @@ def projects_mentioning(draft: Draft, keys: DataFrame, kinds: Sequence[str] = _K
     return Selection(draft, Selection(draft, keys).rows(MENTIONS).select("codigo_projeto"))
 
 
+def _corrections(state: Edition, name: str, sheet: DataFrame) -> DataFrame:
+    """Both editions of the companies or units lie in the same buckets, so large ones are compared bucket by bucket."""
+    stored, key = state.read(name), _DIMENSIONS[name][0] if name in _DIMENSIONS else None
+    is_grouped = key and stays_in_place(state, stored.unionByName(sheet), key)
+    return stage(differing_rows(stored, sheet, key if is_grouped else None), "corrections")
+
+
 def corrected_keys(state: Edition, sheets: Mapping[str, DataFrame]) -> DataFrame:
     """The companies and units that may be described otherwise once ``sheets`` replace the stored ones.
 
     They are those with a row that came, went or changed, and those that match such a row of a lookup. A changed lookup
     row counts with its old key and its new one, since it leaves the rows of the one and joins those of the other.
     """
-    differing = {name: stage(differing_rows(state.read(name), sheet), "corrections") for name, sheet in sheets.items()}
+    differing = {name: _corrections(state, name, sheet) for name, sheet in sheets.items()}
     reached = []
     for name, (key, aliases) in _DIMENSIONS.items():
         stored = state.read(name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quartermill.operators.key_filter import KeyFilter
 from quartermill.operators.merging import net_sums
-from quartermill.operators.skew import is_small, shuffle_partitions
+from quartermill.operators.skew import HotKeys, is_small, shuffle_partitions
 from quartermill.sinks.table_sets import Arrangement, Draft, Edition
 from quartermill.storage import stage_observing
 
@@ -40,6 +40,11 @@ def needs_gathering(state: Edition, stored: DataFrame) -> bool:
     return not is_aligned or is_small(stored)
 
 
+def stays_in_place(state: Edition, stored: DataFrame, key: str) -> bool:
+    """Whether rows that are ``stored`` in the buckets of ``key`` can be staged by it without a shuffle."""
+    return not needs_gathering(state, stored) and not HotKeys.of(stored, key)
+
+
 def stage_with_buckets(state: Edition, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[int]]:
     """Stage some rows and, in the same pass, find the buckets of their keys."""
     staged, (buckets,) = stage_observing(rows, "keyed-rows", F.collect_set(by_key(state, *key).part))

@@ -15,7 +15,7 @@ from quartermill.plans.quality.cleansing import merge_sheet
 from quartermill.plans.reports.basis import ReportBasis
 from quartermill.plans.reports.quarterly import REPORTS, shared_basis
 from quartermill.plans.revisions.arrivals import read_arrivals, revised_portfolio
-from quartermill.plans.revisions.mentions import as_keys, projects_mentioning
+from quartermill.plans.revisions.mentions import as_keys, corrected_keys, projects_mentioning
 from quartermill.plans.revisions.refresh import MaintainedReport
 from quartermill.session import setting
 from quartermill.sinks.key_buckets import Selection, adjust_sums, by_key
@@ -188,3 +188,19 @@ def test_texts_of_small_lookups_are_attached_after_the_shuffles(spark, tmp_path)
         for report in REPORTS:
             for basis in (shared, alone):
                 assert_matches_sql(report.build(basis), folder, sql_of(report.name))
+
+
+def test_a_corrected_sheet_is_compared_in_its_buckets(spark, data_dir, written, tmp_path):
+    name, tables = "informacoes_empresas", TableSet(spark, str(tmp_path))
+    sheet = read_inputs(spark, data_dir).informacoes_empresas
+    with tables.change() as draft:
+        draft.facts = {"buckets": 2, "shuffle_hash": True}
+        draft.replace(name, sheet, by_key(draft, "cnpj"))
+        draft.replace("info_unidades", read_inputs(spark, data_dir).info_unidades)
+    with tables.change() as draft:
+        edited = sheet.replace("c7", None, "cnpj").union(sheet.where("cnpj = 'c8'"))
+        corrected = draft.replace(name, edited, by_key(draft, "cnpj"))
+        written.clear()
+        keys = corrected_keys(tables.current(), {name: corrected})
+    assert bag(keys, "key") == Counter([("c7",), (None,), ("c8",)])
+    assert shuffled_rows("empresa", *written) == 0
