@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import start_of_day
@@ -45,11 +45,14 @@ def arrived(tables: Arrivals, since: date | None = None, before: date | None = N
     return {name: within(name) for name in tables}
 
 
-def revised_portfolio(portfolio: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The portfolio in which each revised project has one row, its winning revision. Others keep all their rows."""
+def revised_portfolio(portfolio: DataFrame, revisions: DataFrame, part: Column | None = None) -> DataFrame:
+    """The portfolio in which each revised project has one row, its winning revision. Others keep all their rows.
+
+    If the portfolio is grouped by ``part``, its unrevised rows stay so.
+    """
     winners = latest_rows(revisions.select(*STORED_COLUMNS), ["codigo_projeto"], REVISION_ORDER)
     revised = KeyFilter(revisions.select("codigo_projeto").dropna().distinct())
-    _, unrevised = revised.split(portfolio.select("linha", *PROJECT_FIELDS), ["codigo_projeto"])
+    _, unrevised = revised.split(portfolio.select("linha", *PROJECT_FIELDS), ["codigo_projeto"], part)
     return unrevised.unionByName(winners.select(F.col("revisao_id").alias("linha"), *PROJECT_FIELDS))
 
 

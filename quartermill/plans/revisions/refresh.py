@@ -51,11 +51,12 @@ from quartermill.sinks.key_buckets import (
     needs_gathering,
     patch_buckets,
     stage_with_buckets,
+    stays_in_place,
 )
 from quartermill.sinks.table_sets import Draft, Edition, TableSet, bucket_count
 from quartermill.sources.schemas import SCHEMAS, SHEET_SCHEMAS
 from quartermill.sources.tables import Inputs, read_inputs
-from quartermill.storage import output_folder, stage, stage_counting
+from quartermill.storage import output_folder, stage, stage_by_key, stage_counting
 
 FIXED_TABLES = tuple(name for name in SHEET_SCHEMAS if name not in GROWING_TABLES)
 REPORT, LOG = PROJECT_REPORT.name, "report_changes"
@@ -90,17 +91,20 @@ def _store_sheet(draft: Draft, name: str, sheet: DataFrame) -> DataFrame:
 def _basis(state: Edition, known: Arrivals, whole: bool = False) -> ReportBasis:
     """The basis of the projects whose rows are all in ``known``.
 
-    Unless that is the ``whole`` portfolio, only their own companies and units are read.
+    Unless that is the ``whole`` portfolio, only their own companies and units are read. If it is, its rows keep the
+    grouping by code that they were stored in, so that titles and amounts are not shuffled a second time.
     """
 
     def used(name: str, users: DataFrame) -> DataFrame:
         return state.read(name) if whole else Selection(state, users.select(_SHEET_KEYS[name])).rows(name)
 
-    portfolio, companies = run_together(
-        state.spark,
-        lambda: stage(revised_portfolio(known["portfolio"], known["portfolio_revisoes"]), "revised-portfolio"),
-        partial(used, "informacoes_empresas", known[_LINKS]),
-    )
+    def revised() -> DataFrame:
+        rows = partial(revised_portfolio, known["portfolio"], known["portfolio_revisoes"])
+        if whole and stays_in_place(state, known["portfolio"], _CODE):
+            return stage_by_key(rows(by_key(state, _CODE).part), _CODE, "revised-portfolio", gather=False)
+        return stage(rows(), "revised-portfolio")
+
+    portfolio, companies = run_together(state.spark, revised, partial(used, "informacoes_empresas", known[_LINKS]))
     inputs = Inputs(
         portfolio=portfolio,
         projetos_empresas=known[_LINKS],

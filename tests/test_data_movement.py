@@ -204,3 +204,11 @@ def test_a_corrected_sheet_is_compared_in_its_buckets(spark, data_dir, written,
         keys = corrected_keys(tables.current(), {name: corrected})
     assert bag(keys, "key") == Counter([("c7",), (None,), ("c8",)])
     assert shuffled_rows("empresa", *written) == 0
+
+
+def test_a_start_shuffles_titles_only_to_store_them(spark, data_dir, written, tmp_path):
+    maintained = MaintainedReport(spark, str(tmp_path))
+    maintained.start(read_inputs(spark, data_dir), read_arrivals(spark, data_dir), CURRENT_PERIOD)
+    titled = [df.withColumnRenamed("proj_09_titulo_projeto", "titulo_publico") for df in written]
+    assert shuffled_rows("titulo_publico", *titled) < ROWS + FEW
+    assert bag(maintained.report(), "proj_09_titulo_projeto") == Counter({(None,): ROWS - 1, ("revised",): 1})
